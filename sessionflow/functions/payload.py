@@ -72,7 +72,7 @@ def is_single_object(value_col="value", doc: Column | None = None) -> Column:
 
 def field(doc: Column, name: str, type_: str | None = None) -> Column:
     path = f"$.x.{name}"
-    return F.variant_get(doc, path, type_ or "variant")
+    return F.try_variant_get(doc, path, type_ or "variant")
 
 
 def json_type(doc: Column, name: str) -> Column:

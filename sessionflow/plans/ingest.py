@@ -49,7 +49,7 @@ def parse_event_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload timestamp text of every JSON-object message, parsed to UTC or null."""
     m = spread(tables.ride_messages(spark, tables_dir))
     d = with_document(m)
-    text = F.variant_get(F.col(DOC), "$.x.timestamp", "string")
+    text = F.try_variant_get(F.col(DOC), "$.x.timestamp", "string")
     is_text = F.schema_of_variant(F.variant_get(F.col(DOC), "$.x.timestamp", "variant")) == "STRING"
     return (
         d.filter(is_single_object(F.col("value"), F.col(DOC)) & F.coalesce(is_text, F.lit(False)))
@@ -69,7 +69,7 @@ def extra_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     m = spread(tables.ride_messages(spark, tables_dir))
     d = with_document(m).filter(is_single_object(F.col("value"), F.col(DOC)))
-    obj = F.variant_get(F.col(DOC), "$.x", "map<string,variant>")
+    obj = F.try_variant_get(F.col(DOC), "$.x", "map<string,variant>")
     keys = d.select(F.explode(obj).alias("key_name", "_v"))
     return (
         keys.filter(~F.col("key_name").isin(*PAYLOAD_FIELDS))
