@@ -98,41 +98,46 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     Adds ``timestamp_text`` (the payload's timestamp as text) and the nine
     payload fields typed as in the raw event table, with ``timestamp`` the UTC
     event time. ``reason`` is null for accepted messages.
+
+    The checks and typed values are computed in one projection; ``reason`` is
+    then produced by a generator over them, so a filter on ``reason`` stays
+    above that projection and never re-runs the JSON lookups or the
+    timestamp parse.
     """
     v = F.col(value_col)
     d = with_document(df, value_col)
     doc = F.col(DOC)
-    one_object = is_single_object(v, doc)
     types_ok = F.lit(True)
     for name in PAYLOAD_FIELDS:
         types_ok = types_ok & _type_ok(doc, name)
     present = F.lit(True)
     for name in PAYLOAD_FIELDS:
         present = present & field(doc, name).isNotNull()
-    d = d.withColumn("timestamp_text", field(doc, "timestamp", "string")).withColumn(
-        "_event_time", parse_event_time(F.col("timestamp_text"))
+    text = field(doc, "timestamp", "string")
+    derived = F.struct(
+        is_single_object(v, doc).alias("_one_object"),
+        types_ok.alias("_types_ok"),
+        present.alias("_present"),
+        text.alias("timestamp_text"),
+        field(doc, "ride_id", "string").alias("ride_id"),
+        field(doc, "point_idx", "bigint").alias("point_idx"),
+        field(doc, "latitude", "double").alias("latitude"),
+        field(doc, "longitude", "double").alias("longitude"),
+        parse_event_time(text).alias("timestamp"),
+        field(doc, "meter_reading", "double").alias("meter_reading"),
+        field(doc, "meter_increment", "double").alias("meter_increment"),
+        field(doc, "ride_status", "string").alias("ride_status"),
+        field(doc, "passenger_count", "bigint").alias("passenger_count"),
     )
+    d = d.select("*", derived.alias("_d")).select(*df.columns, DOC, "_d.*")
     reason = (
-        F.when(~one_object | ~types_ok, F.lit(MALFORMED))
-        .when(~present, F.lit(MISSING_FIELD))
-        .when(F.col("_event_time").isNull(), F.lit(BAD_TIMESTAMP))
-        .when(field(doc, "ride_id", "string").isNull(), F.lit(NULL_KEY))
+        F.when(~F.col("_one_object") | ~F.col("_types_ok"), F.lit(MALFORMED))
+        .when(~F.col("_present"), F.lit(MISSING_FIELD))
+        .when(F.col("timestamp").isNull(), F.lit(BAD_TIMESTAMP))
+        .when(F.col("ride_id").isNull(), F.lit(NULL_KEY))
     )
-    d = d.withColumn("reason", reason)
-    typed = {
-        "ride_id": field(doc, "ride_id", "string"),
-        "point_idx": field(doc, "point_idx", "bigint"),
-        "latitude": field(doc, "latitude", "double"),
-        "longitude": field(doc, "longitude", "double"),
-        "timestamp": F.col("_event_time"),
-        "meter_reading": field(doc, "meter_reading", "double"),
-        "meter_increment": field(doc, "meter_increment", "double"),
-        "ride_status": field(doc, "ride_status", "string"),
-        "passenger_count": field(doc, "passenger_count", "bigint"),
-    }
-    for name, expr in typed.items():
-        d = d.withColumn(name, expr)
-    return d.drop("_event_time")
+    d = d.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
+    return d.drop("_one_object", "_types_ok", "_present")
 
 
 def top_level_keys(value_col="value") -> Column:

@@ -85,9 +85,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a CPU-heavy step over the cores when the input has few splits.
 
     Large inputs already have many splits and are returned unchanged, so the
-    extra round-robin shuffle only happens for small inputs.
+    extra shuffle only happens for small inputs. Rows are hash-partitioned on
+    the first column with an explicit partition count: unlike a round-robin
+    repartition this needs no sort to stay deterministic on retries, and
+    adaptive execution keeps the requested count.
     """
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < n:
-        return df.repartition(n)
+        return df.repartition(n, df.columns[0])
     return df
