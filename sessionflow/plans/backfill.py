@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_SECOND, floor_to_second, micros, utc_date
 from ..operators.aggregates import count_if, speed, speed_stats
+from ..operators.sequence import with_previous
 from ..operators.sessionize import (
     RUN_MAX,
     SEQ,
@@ -22,6 +23,7 @@ from ..operators.sessionize import (
     points_rule,
     session_rows,
     summarize,
+    terminal_flag,
 )
 from ..runtime import work_dir
 from ..schemas import DROPOFF, GARBAGE_COLLECTION, REJECT_TABLE_BY_DAY, SESSION_TABLE
@@ -127,14 +129,49 @@ def _session_counts() -> list:
 def session_counts_by_gap(
     spark: SparkSession, tables_dir: str, gaps: tuple[int, ...] = (60, 300, 900, 3600, 43200)
 ) -> DataFrame:
-    """Session counts of the stored events for several inactivity gaps."""
-    out = None
-    for gap in gaps:
-        s = point_sessions(spark, tables_dir, gap).agg(*_session_counts()).select(
-            F.lit(gap).cast("long").alias("gap_seconds"), "*"
+    """Session counts of the stored events for several inactivity gaps, in one pass.
+
+    Stored events are walked by event time, so a row opens a session exactly
+    when it has no previous row, the previous row is a dropoff, or it is later
+    than the previous row's time (truncated to the second) plus the gap. With
+    the previous row's values every gap is evaluated on the same rows:
+    sessions are rows that open, dropoff sessions are dropoff rows (each
+    closes one session), and a session has more than one event exactly when
+    its second row does not open while the row before it did.
+    """
+    rule = points_rule()
+    p = tables.ride_points(spark, tables_dir).filter(F.col("ride_id").isNotNull())
+    p = p.select("ride_id", "timestamp", "point_idx", "ride_status", "meter_reading", "passenger_count").withColumn(
+        TERM, terminal_flag(rule)
+    )
+    walk = list(rule.walk)
+    r = with_previous(p, "ride_id", walk, ["timestamp", TERM], position_col="_pos")
+    prev_second = micros("prev_timestamp") - F.pmod(micros("prev_timestamp"), F.lit(MICROS_PER_SECOND))
+    for g in gaps:
+        r = r.withColumn(
+            f"_open_{g}",
+            ~F.col("has_previous")
+            | F.col(f"prev_{TERM}")
+            | (micros("timestamp") > prev_second + F.lit(g * MICROS_PER_SECOND)),
         )
-        out = s if out is None else out.unionByName(s)
-    return out
+    r = r.drop("prev_timestamp", f"prev_{TERM}", "has_previous")
+    r = with_previous(r, "ride_id", walk + ["_pos"], [f"_open_{g}" for g in gaps])
+    counts = r.agg(
+        F.count(F.lit(1)).alias("events"),
+        count_if(F.col(TERM)).alias("dropoffs"),
+        *[count_if(F.col(f"_open_{g}")).alias(f"s{g}") for g in gaps],
+        *[count_if(~F.col(f"_open_{g}") & F.col(f"prev__open_{g}")).alias(f"m{g}") for g in gaps],
+    )
+    stack = ", ".join(f"{g}L, s{g}, m{g}" for g in gaps)
+    long = counts.selectExpr("events", "dropoffs", f"stack({len(gaps)}, {stack}) AS (gap_seconds, s, m)")
+    return long.select(
+        F.col("gap_seconds").cast("long").alias("gap_seconds"),
+        F.col("s").alias("sessions"),
+        F.col("dropoffs").alias("dropoff_sessions"),
+        (F.col("s") - F.col("dropoffs")).alias("gc_sessions"),
+        (F.col("s") - F.col("m")).alias("single_event_sessions"),
+        F.col("events"),
+    )
 
 
 def session_counts_by_clock(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import seconds_between, utc_date
 from ..operators.aggregates import approx_quantiles, count_if
+from ..operators.sequence import with_previous
 from ..operators.sessionize import TERM, points_rule, terminal_flag
 from ..schemas import PAYLOAD_FIELDS
 from ..sources import tables
@@ -60,10 +61,6 @@ def _walk(p: DataFrame) -> DataFrame:
     return p.filter(F.col("ride_id").isNotNull()).withColumn(TERM, terminal_flag(points_rule()))
 
 
-def _walk_order() -> list:
-    return [F.col(c).asc_nulls_first() for c in points_rule().walk]
-
-
 def ride_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last known position and status of every ride, by the stored-event walk order."""
     p = _walk(tables.ride_points(spark, tables_dir))
@@ -82,37 +79,14 @@ def ride_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _previous_rows(p: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
-    """Each row with the values of the row just before it in its ride's walk.
-
-    The walk is ordered by event time, so rows are partitioned by (ride, hour
-    of event time) and only the first row of each hour needs the last row of
-    the ride's previous non-empty hour, found from a per-hour table. A hot
-    ride therefore spreads over one task per hour.
-    """
-    rule = points_rule(chunk_seconds=chunk_seconds)
-    w = _walk(p).withColumn(
-        "_chunk", F.floor(F.unix_micros("timestamp") / F.lit(chunk_seconds * 1_000_000))
+def _previous_rows(p: DataFrame) -> DataFrame:
+    """Each stored event with the meter reading and time of the row before it in
+    its ride's walk (event time, point index, terminal last, meter, passengers)."""
+    rows = with_previous(
+        _walk(p), "ride_id", list(points_rule().walk), ["meter_reading", "timestamp"]
     )
-    in_chunk = Window.partitionBy("ride_id", "_chunk").orderBy(*_walk_order())
-    w = w.withColumn("_prev_meter", F.lag("meter_reading").over(in_chunk)).withColumn(
-        "_prev_ts", F.lag("timestamp").over(in_chunk)
-    ).withColumn("_first", F.row_number().over(in_chunk) == 1)
-    key = F.struct(*[F.col(c) for c in rule.walk])
-    last = w.groupBy("ride_id", "_chunk").agg(F.max(F.struct(key.alias("k"), "meter_reading")).alias("_last"))
-    last = last.withColumn(
-        "_before", F.lag("_last").over(Window.partitionBy("ride_id").orderBy("_chunk"))
-    ).select("ride_id", "_chunk", "_before")
-    w = w.join(last, ["ride_id", "_chunk"])
-    return w.select(
-        *PAYLOAD_FIELDS,
-        F.when(F.col("_first"), F.col("_before.meter_reading")).otherwise(F.col("_prev_meter")).alias(
-            "previous_meter_reading"
-        ),
-        F.when(F.col("_first"), F.col("_before.k.timestamp")).otherwise(F.col("_prev_ts")).alias(
-            "previous_timestamp"
-        ),
-        (F.col("_first") & F.col("_before").isNull()).alias("is_ride_first"),
+    return rows.withColumnRenamed("prev_meter_reading", "previous_meter_reading").withColumnRenamed(
+        "prev_timestamp", "previous_timestamp"
     )
 
 
@@ -126,7 +100,7 @@ def meter_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_tuning_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time between consecutive events of a ride: exact counts over thresholds and quantiles."""
-    r = _previous_rows(tables.ride_points(spark, tables_dir)).filter(~F.col("is_ride_first"))
+    r = _previous_rows(tables.ride_points(spark, tables_dir)).filter(F.col("has_previous"))
     iv = r.select(seconds_between(F.col("previous_timestamp"), F.col("timestamp")).alias("interval"))
     return iv.agg(
         F.count(F.lit(1)).alias("intervals"),
