@@ -51,7 +51,7 @@ WITH valid AS (
     END AS event_time
   FROM ts
 )
-SELECT arrival_seq, message_id, publish_time, attr_ts, value, timestamp_text,
+SELECT arrival_seq, message_id, publish_time, attr_ts, value, timestamp_text, one_object, event_time,
   CASE WHEN NOT one_object OR NOT types_ok THEN 'malformed'
        WHEN NOT present THEN 'missing_field'
        WHEN event_time IS NULL THEN 'bad_timestamp'

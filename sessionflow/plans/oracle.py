@@ -279,3 +279,56 @@ METER_REGRESSIONS_SQL = """WITH walk AS (
 )
 SELECT ride_id, "timestamp", point_idx, meter_reading, previous_meter_reading, previous_timestamp
 FROM walk WHERE meter_reading < previous_meter_reading"""
+
+PARSE_EVENT_TIMESTAMPS_SQL = _with_decoded("x AS (SELECT 1)") + """
+SELECT arrival_seq, timestamp_text, event_time FROM decoded
+WHERE one_object AND timestamp_text IS NOT NULL"""
+
+RAW_EVENT_ROWS_SQL = _accepted_body("") + """
+SELECT ride_id, point_idx, latitude, longitude, "timestamp", meter_reading, meter_increment, ride_status,
+  passenger_count, CAST(timezone('UTC', "timestamp") AS DATE) AS event_date
+FROM accepted"""
+
+OPEN_SESSIONS_AT_END_SQL = (
+    "WITH s AS (" + message_sessions_sql(300) + "),\n"
+    + "lp AS (SELECT max(publish_time) AS last_publish FROM (" + DECODED_MESSAGES_SQL + ") WHERE reason IS NULL)\n"
+    + """SELECT ride_id, session_start_time, session_end_time, number_of_ride_events,
+  make_timestamptz(epoch_us(session_end_time) - epoch_us(session_end_time) % 1000000 + 300000000) AS deadline
+FROM s, lp
+WHERE session_reason = 'GARBAGE_COLLECTION'
+  AND epoch_us(session_end_time) - epoch_us(session_end_time) % 1000000 + 300000000 >= epoch_us(last_publish)"""
+)
+
+RUN_METRICS_SQL = (
+    "WITH s AS (" + message_sessions_sql(300) + "),\n"
+    + "d AS (" + DECODED_MESSAGES_SQL + "),\n"
+    + """lp AS (SELECT max(publish_time) AS last_publish FROM d WHERE reason IS NULL),
+still_open AS (
+  SELECT s.* FROM s, lp WHERE session_reason = 'GARBAGE_COLLECTION'
+    AND epoch_us(session_end_time) - epoch_us(session_end_time) % 1000000 + 300000000 >= epoch_us(last_publish)
+)
+SELECT (SELECT count(*) FROM d) AS messages,
+  (SELECT count(*) FROM d WHERE reason IS NOT NULL) AS rejected_messages,
+  (SELECT count(*) FROM d WHERE reason IS NULL) AS events_received,
+  (SELECT count(*) FROM s) - (SELECT count(*) FROM still_open) AS sessions_processed,
+  (SELECT sum(number_of_ride_events) FROM s) - (SELECT coalesce(sum(number_of_ride_events), 0) FROM still_open)
+    AS events_processed,
+  (SELECT coalesce(sum(number_of_ride_events), 0) FROM still_open) AS open_events"""
+)
+
+EVENTS_PER_MINUTE_SQL = _accepted_body("") + """
+SELECT timezone('UTC', date_trunc('minute', timezone('UTC', "timestamp"))) AS window_start, count(*) AS events,
+  count(*) FILTER (WHERE ride_status = 'dropoff') AS dropoff_events, count(DISTINCT ride_id) AS rides
+FROM accepted GROUP BY ALL"""
+
+MESSAGE_THROUGHPUT_SQL = _with_decoded("x AS (SELECT 1)") + """
+SELECT timezone('UTC', date_trunc('minute', timezone('UTC', publish_time))) AS window_start, count(*) AS messages,
+  sum(coalesce(strlen(value), 0)) AS payload_bytes, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+  max(coalesce(strlen(value), 0)) AS max_payload_bytes
+FROM decoded GROUP BY ALL"""
+
+SESSIONS_FOR_DAY_SQL = (
+    "WITH s AS (" + point_sessions_sql(300) + "),\n"
+    + """d AS (SELECT CAST(timezone('UTC', min("timestamp")) AS DATE) + 7 AS day FROM ride_points)
+SELECT s.* FROM s, d WHERE s.session_date = d.day"""
+)

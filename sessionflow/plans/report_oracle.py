@@ -127,3 +127,45 @@ SELECT column_name, n AS "rows", null_rows, null_rows / n AS null_share
 FROM c UNPIVOT (null_rows FOR column_name IN (ride_id, point_idx, latitude, longitude, "timestamp",
   meter_reading, meter_increment, ride_status, passenger_count))
 """
+
+CONCURRENT_SESSIONS_PER_HOUR_SQL = f"""
+WITH s AS {DISTINCT_SESSIONS},
+b AS (
+  SELECT date_trunc('hour', timezone('UTC', min(session_start_time))) AS lo,
+    date_trunc('hour', timezone('UTC', max(session_end_time))) AS hi FROM s
+),
+h AS (SELECT timezone('UTC', unnest(generate_series(lo, hi, INTERVAL 1 HOUR))) AS hour_start FROM b)
+SELECT h.hour_start, count(s.session_id) AS active_sessions, count(DISTINCT s.ride_id) AS active_rides,
+  count(s.session_id) FILTER (WHERE s.session_start_time >= h.hour_start
+    AND s.session_start_time < h.hour_start + INTERVAL 1 HOUR) AS started_sessions
+FROM h LEFT JOIN s ON s.session_start_time < h.hour_start + INTERVAL 1 HOUR AND s.session_end_time >= h.hour_start
+GROUP BY h.hour_start
+"""
+
+_SESSION_COLS = ("ride_id, session_id, total_meter_reading, passenger_count, journey_length_seconds, "
+                 "number_of_ride_events, session_reason, session_start_time, session_end_time")
+
+APPEND_SESSIONS_BY_DAY_SQL = f"""
+SELECT {_SESSION_COLS}, {_utc_date('session_end_time')} AS session_date
+FROM (SELECT * FROM trip_sessions UNION ALL SELECT * FROM session_appends)
+"""
+
+MERGE_SESSION_BATCH_SQL = f"""
+SELECT {_SESSION_COLS}, {_utc_date('session_end_time')} AS session_date
+FROM (
+  SELECT * FROM trip_sessions
+  UNION ALL
+  SELECT * FROM (SELECT DISTINCT * FROM session_appends)
+  WHERE session_id NOT IN (SELECT session_id FROM trip_sessions WHERE session_id IS NOT NULL)
+)
+"""
+
+DEDUPE_SESSION_TABLE_SQL = f"""
+SELECT session_id, ride_id, total_meter_reading, passenger_count, journey_length_seconds, number_of_ride_events,
+  session_reason, session_start_time, session_end_time, {_utc_date('session_end_time')} AS session_date
+FROM {DISTINCT_SESSIONS}
+"""
+
+COMPACT_SESSION_PARTITIONS_SQL = f"""
+SELECT {_SESSION_COLS}, {_utc_date('session_end_time')} AS session_date FROM trip_sessions
+"""

@@ -45,6 +45,14 @@ CASES = {
     "raw_vs_session_reconciliation": (backfill.raw_vs_session_reconciliation, oracle.RAW_VS_SESSION_RECONCILIATION_SQL),
     "batch_sessions_from_messages": (backfill.message_sessions, oracle.BATCH_SESSIONS_FROM_MESSAGES_SQL),
     "parse_ride_messages": (ingest.parse_ride_messages, oracle.PARSE_RIDE_MESSAGES_SQL),
+    "parse_event_timestamps": (ingest.parse_event_timestamps, oracle.PARSE_EVENT_TIMESTAMPS_SQL),
+    "quarantine_bad_messages": (ingest.quarantine_bad_messages, oracle.QUARANTINE_BAD_MESSAGES_SQL),
+    "append_raw_events_by_day": (ingest.append_raw_events_by_day, oracle.RAW_EVENT_ROWS_SQL),
+    "open_sessions_at_end": (backfill.open_sessions_at_end, oracle.OPEN_SESSIONS_AT_END_SQL),
+    "run_metrics": (backfill.run_metrics, oracle.RUN_METRICS_SQL),
+    "sessions_for_day": (backfill.sessions_for_day, oracle.SESSIONS_FOR_DAY_SQL),
+    "concurrent_sessions_per_hour": (session_reports.concurrent_sessions_per_hour,
+                                     report_oracle.CONCURRENT_SESSIONS_PER_HOUR_SQL),
 }
 
 
