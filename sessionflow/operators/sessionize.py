@@ -33,11 +33,11 @@ from pyspark.sql import types as T
 
 from ..functions.ids import uuid_text
 from ..functions.time import MICROS_PER_SECOND, floor_to_second, micros, seconds_between, utc_date
-from ..runtime import materialize
+from ..runtime import materialize, materialize_counted
+from .chunks import CHUNK, DEFAULT_MAX_HOT_KEYS, DEFAULT_TARGET_ROWS, with_chunks
 from ..schemas import DROPOFF, GARBAGE_COLLECTION
 
 TERM = "_s_term"
-CHUNK = "_s_chunk"
 LEG = "_s_leg"
 OPENS = "_s_opens"
 SEQ = "_s_seq"
@@ -57,7 +57,10 @@ class SessionRule:
     the last event when several share the greatest event time: the one
     ``earliest`` or ``latest`` in the walk. ``id_cols`` name columns of the
     opening row that make the session id; when empty the id comes from the
-    session's ordinal within its key.
+    session's ordinal within its key. ``chunk_seconds`` is the default slice
+    of clock time scanned by one task; keys with more than
+    ``chunk_target_rows`` rows get narrower slices (see
+    :mod:`sessionflow.operators.chunks`).
     """
 
     key: str = "ride_id"
@@ -70,10 +73,21 @@ class SessionRule:
     gap_seconds: float = 300.0
     chunk_seconds: int = 3600
     id_cols: tuple[str, ...] = field(default=("publish_time", "arrival_seq"))
+    chunk_target_rows: int = DEFAULT_TARGET_ROWS
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS
 
     def with_gap(self, gap_seconds: float) -> "SessionRule":
         return SessionRule(**{**self.__dict__, "gap_seconds": float(gap_seconds)})
 
+    def with_chunks(self, chunk_seconds: int, chunk_target_rows: int | None = None) -> "SessionRule":
+        return SessionRule(
+            **{
+                **self.__dict__,
+                "chunk_seconds": int(chunk_seconds),
+                "chunk_target_rows": chunk_target_rows or self.chunk_target_rows,
+            }
+        )
+
 
 def message_rule(gap_seconds: float = 300.0, chunk_seconds: int = 3600) -> SessionRule:
     """Messages walked in delivery order: publish time, then arrival sequence."""
@@ -148,19 +162,22 @@ def label_sessions(df: DataFrame, rule: SessionRule, checkpoint: bool = True) ->
     greatest event time in the row's session up to and including the row).
     Rows with a null key are left out.
 
-    With ``checkpoint`` the rows are materialized in the checkpoint folder
-    after the first scan, so the carries and the final rows do not recompute
-    the input (for messages, a JSON decode) once per branch of the plan.
+    With ``checkpoint`` the input and the rows after the first scan are
+    materialized in the checkpoint folder, so the per-key counts, the carries
+    and the final rows do not recompute the input (for messages, a JSON
+    decode) once per branch of the plan.
     """
     key, ts = rule.key, rule.event_time
     gap_us = int(round(rule.gap_seconds * MICROS_PER_SECOND))
-    chunk_us = int(rule.chunk_seconds) * MICROS_PER_SECOND
     unbounded = Window.unboundedPreceding
 
-    rows = (
-        df.filter(F.col(key).isNotNull())
-        .withColumn(TERM, terminal_flag(rule))
-        .withColumn(CHUNK, F.floor(micros(rule.clock) / F.lit(chunk_us)))
+    rows = df.filter(F.col(key).isNotNull()).withColumn(TERM, terminal_flag(rule))
+    n_rows = None
+    if checkpoint:
+        # The input is read twice below (per-key counts and the rows).
+        rows, n_rows = materialize_counted(rows)
+    rows = with_chunks(
+        rows, key, rule.clock, rule.chunk_seconds, rule.chunk_target_rows, rule.max_hot_keys, known_rows=n_rows
     )
     in_chunk = Window.partitionBy(key, CHUNK).orderBy(*_walk_order(rule))
     before = in_chunk.rowsBetween(unbounded, -1)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_SECOND, floor_to_second, micros, utc_date
 from ..operators.aggregates import count_if, speed, speed_stats
+from ..operators.chunks import with_chunks
 from ..operators.sequence import with_previous
 from ..operators.sessionize import (
     RUN_MAX,
@@ -145,7 +146,8 @@ def session_counts_by_gap(
         TERM, terminal_flag(rule)
     )
     walk = list(rule.walk)
-    r = with_previous(p, "ride_id", walk, ["timestamp", TERM], position_col="_pos")
+    p = with_chunks(p, "ride_id", "timestamp")
+    r = with_previous(p, "ride_id", walk, ["timestamp", TERM], position_col="_pos", chunked=True)
     prev_second = micros("prev_timestamp") - F.pmod(micros("prev_timestamp"), F.lit(MICROS_PER_SECOND))
     for g in gaps:
         r = r.withColumn(
@@ -155,7 +157,7 @@ def session_counts_by_gap(
             | (micros("timestamp") > prev_second + F.lit(g * MICROS_PER_SECOND)),
         )
     r = r.drop("prev_timestamp", f"prev_{TERM}", "has_previous")
-    r = with_previous(r, "ride_id", walk + ["_pos"], [f"_open_{g}" for g in gaps])
+    r = with_previous(r, "ride_id", walk + ["_pos"], [f"_open_{g}" for g in gaps], chunked=True)
     counts = r.agg(
         F.count(F.lit(1)).alias("events"),
         count_if(F.col(TERM)).alias("dropoffs"),

@@ -123,11 +123,12 @@ def _model(rows, gap):
     return sorted(out, key=lambda x: tuple((v is None, v) for v in x))
 
 
-@pytest.mark.parametrize("seed,chunk_seconds", [(1, 3600), (2, 600), (3, 86400)])
-def test_matches_row_model(spark, seed, chunk_seconds):
+@pytest.mark.parametrize("seed,chunk_seconds,target_rows", [(1, 3600, None), (2, 600, None), (3, 86400, None),
+                                                             (4, 86400, 40), (5, 3600, 7)])
+def test_matches_row_model(spark, seed, chunk_seconds, target_rows):
     rows = _random_rides(seed)
     df = spark.createDataFrame(rows, SCHEMA).repartition(7)
-    rule = message_rule(300, chunk_seconds=chunk_seconds)
+    rule = message_rule(300).with_chunks(chunk_seconds, target_rows)
     got = session_rows(summarize(label_sessions(df, rule), rule), rule).collect()
     mine = sorted(
         [
@@ -192,3 +193,15 @@ def test_points_rule_walks_terminal_last(spark):
                                      "meter_reading double, passenger_count bigint")
     got = session_rows(summarize(label_sessions(df, rule), rule), rule).collect()
     assert [(r["number_of_ride_events"], r["session_reason"]) for r in got] == [(2, "DROPOFF")]
+
+
+def test_hot_keys_get_narrow_chunks(spark):
+    from sessionflow.operators.chunks import CHUNK, with_chunks
+
+    df = spark.createDataFrame(_random_rides(6), SCHEMA)
+    chunked = with_chunks(df, "ride_id", "publish_time", chunk_seconds=86400 * 30, target_rows=100)
+    per_key = {r["ride_id"]: r["n"] for r in chunked.groupBy("ride_id").agg(F.countDistinct(CHUNK).alias("n")).collect()}
+    assert per_key["hot"] >= 10
+    assert all(n == 1 for k, n in per_key.items() if k != "hot")
+    biggest = chunked.groupBy("ride_id", CHUNK).count().agg(F.max("count")).first()[0]
+    assert biggest < 1500 // 4
