@@ -29,7 +29,7 @@ from ..operators.sessionize import (
 from ..runtime import work_dir
 from ..schemas import DROPOFF, GARBAGE_COLLECTION, REJECT_TABLE_BY_DAY, SESSION_TABLE
 from ..sources import tables
-from ..sources.sinks import DayPartitionedTable
+from ..sources.sinks import DayPartitionedTable, input_fingerprint
 from .ingest import accepted_events, decode_messages
 
 SESSION_COLUMNS = [f.name for f in SESSION_TABLE.fields]
@@ -74,12 +74,12 @@ def batch_sessions_from_messages(
         spark, reject_target, REJECT_TABLE_BY_DAY, "publish_date"
     )
     decoded = decode_messages(messages)
-    rejects.append(
-        decoded.filter(F.col("reason").isNotNull()).withColumn("publish_date", utc_date("publish_time"))
-    )
+    bad = decoded.filter(F.col("reason").isNotNull()).withColumn("publish_date", utc_date("publish_time"))
+    rejects.append_once(bad, input_fingerprint(messages, "rejects"))
     table = DayPartitionedTable(spark, session_target, SESSION_TABLE, "session_date")
-    table.create_if_missing()
-    table.append(message_sessions(spark, tables_dir, gap_seconds))
+    table.append_once(
+        message_sessions(spark, tables_dir, gap_seconds), input_fingerprint(messages, "sessions", str(gap_seconds))
+    )
     return table.read()
 
 
@@ -89,8 +89,8 @@ def backfill_sessions_from_points(
     """Rebuild sessions from the stored events and append them to a session table by day."""
     session_target = session_target or work_dir(spark, "sessions")
     table = DayPartitionedTable(spark, session_target, SESSION_TABLE, "session_date")
-    table.create_if_missing()
-    table.append(point_sessions(spark, tables_dir, gap_seconds))
+    points = tables.ride_points(spark, tables_dir)
+    table.append_once(point_sessions(spark, tables_dir, gap_seconds), input_fingerprint(points, str(gap_seconds)))
     return table.read()
 
 

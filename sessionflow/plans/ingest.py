@@ -1,16 +1,16 @@
 """Message validation and parsing jobs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.payload import DOC, is_single_object, with_decoded, with_document
 from ..functions.time import MICROS_PER_SECOND, micros, seconds_between, utc_date, utc_hour
 from ..functions.timestamps import parse_event_time
-from ..operators.aggregates import approx_quantiles, with_grand_total
-from ..runtime import spread, work_dir
+from ..operators.aggregates import approx_quantiles
+from ..runtime import materialize, spread, work_dir
 from ..schemas import PAYLOAD_FIELDS, RAW_TABLE, REJECT_TABLE_BY_DAY
 from ..sources import tables
-from ..sources.sinks import DayPartitionedTable
+from ..sources.sinks import DayPartitionedTable, input_fingerprint
 
 ENVELOPE_COLS = ("arrival_seq", "message_id", "publish_time")
 
@@ -205,20 +205,27 @@ def terminal_events_per_ride(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_rides_by_events(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """The k rides with the most accepted events: the hot keys of the stream."""
-    e = _accepted(spark, tables_dir)
-    per_ride = e.groupBy("ride_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum(F.coalesce(F.col("ride_status") == "dropoff", F.lit(False)).cast("long")).alias("dropoff_events"),
+    """The k rides with the most accepted events: the hot keys of the stream.
+
+    The per-ride counts are materialized once; the total of accepted events is
+    observed while they are computed, so the input is decoded only once.
+    """
+    obs = Observation("accepted")
+    e = _accepted(spark, tables_dir).observe(obs, F.count(F.lit(1)).alias("events"))
+    per_ride = materialize(
+        e.groupBy("ride_id").agg(
+            F.count(F.lit(1)).alias("events"),
+            F.sum(F.coalesce(F.col("ride_status") == "dropoff", F.lit(False)).cast("long")).alias("dropoff_events"),
+        )
     )
-    per_ride = with_grand_total(per_ride, "events", "_all")
+    total = obs.get["events"]
     order = [F.col("events").desc(), F.col("ride_id").asc()]
     top = per_ride.orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
         "ride_id",
         "events",
-        (F.col("events") / F.col("_all")).alias("share"),
+        F.try_divide(F.col("events"), F.lit(total).cast("double")).alias("share"),
         "dropoff_events",
     )
 
@@ -248,8 +255,7 @@ def quarantine_bad_messages(
     table = DayPartitionedTable(
         spark, reject_target or work_dir(spark, "rejects"), REJECT_TABLE_BY_DAY, "publish_date"
     )
-    table.create_if_missing()
-    table.append(rejects)
+    table.append_once(rejects, input_fingerprint(rejects, "rejects"))
     return table.read().drop("publish_date")
 
 
@@ -261,9 +267,11 @@ def raw_event_rows(events: DataFrame) -> DataFrame:
 def append_raw_events_by_day(spark: SparkSession, tables_dir: str, raw_target: str | None = None) -> DataFrame:
     """Append every parsed event (each delivery) to the raw event table by UTC day.
 
-    Returns the raw table's content after the run.
+    The append is keyed by a fingerprint of the input files, so rerunning the
+    job after a stop or a crash writes no delivery twice. Returns the raw
+    table's content after the run.
     """
     table = DayPartitionedTable(spark, raw_target or work_dir(spark, "raw-events"), RAW_TABLE, "event_date")
-    table.create_if_missing()
-    table.append(raw_event_rows(accepted_events(tables.ride_messages(spark, tables_dir))))
+    rows = raw_event_rows(accepted_events(tables.ride_messages(spark, tables_dir)))
+    table.append_once(rows, input_fingerprint(rows, "raw-events"))
     return table.read()

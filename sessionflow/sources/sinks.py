@@ -9,6 +9,7 @@ sees either the old files or the new ones, never a mix.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,20 @@ from pyspark.sql import types as T
 POINTER = "_CURRENT"
 
 
+def input_fingerprint(df: DataFrame, *parts: str) -> str:
+    """An id for "this input": its files with their sizes and modification
+    times, plus any job parameters. Reruns over the same input share it."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    items = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        items.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(items + list(parts)).encode("utf-8")).hexdigest()[:32]
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns, in order, cast to its types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -119,6 +134,43 @@ class DayPartitionedTable:
             self._version_path(self.current_version())
         )
 
+    def append_once(self, df: DataFrame, batch_id: str) -> bool:
+        """Append ``df`` exactly once for ``batch_id``; returns whether it wrote.
+
+        The rows are first written to a staging folder of the table; then each
+        file is moved into its partition (a rename, atomic per file) and a
+        commit marker is written. A rerun after a crash reuses a complete
+        staging folder and moves only the files still there; a rerun after
+        the commit does nothing. A restart therefore writes no row twice.
+        """
+        self.create_if_missing()
+        fs = self._fs
+        marker = fs.child(f"_commits/{batch_id}")
+        if fs.exists(marker):
+            return False
+        staging = f"{self.path}/_staging/{batch_id}"
+        jvm = fs._jvm
+        staging_path = jvm.org.apache.hadoop.fs.Path(staging)
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(staging, "_SUCCESS")):
+            conform(df, self.schema).write.mode("overwrite").partitionBy(self.partition_col).parquet(staging)
+        version_dir = self._version_path(self.current_version())
+        files = fs.fs.listFiles(staging_path, True)
+        moves = []
+        while files.hasNext():
+            status = files.next()
+            name = status.getPath().getName()
+            if not name.endswith(".parquet"):
+                continue
+            rel = status.getPath().toUri().getPath()[len(staging_path.toUri().getPath()):].lstrip("/")
+            moves.append((status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{version_dir}/{rel}")))
+        for src, dst in moves:
+            fs.fs.mkdirs(dst.getParent())
+            if not fs.fs.exists(dst):
+                fs.fs.rename(src, dst)
+        fs.write_text(marker, batch_id + "\n")
+        fs.fs.delete(staging_path, True)
+        return True
+
     def replace_partitions(self, df: DataFrame) -> None:
         """Overwrite only the day partitions that ``df`` has rows for."""
         self.create_if_missing()

@@ -75,3 +75,28 @@ def test_compaction_splits_large_days(spark, table):
         assert files[day][0] <= n
     assert table.read().count() == 400
     assert os.path.isdir(table.path)
+
+
+def test_append_once_survives_a_crash_between_staging_and_commit(spark, table):
+    rows = [_session(i, i * 5) for i in range(12)]
+    df = spark.createDataFrame(rows, SESSION)
+    # A crashed run: the staging folder is complete but nothing was moved.
+    maintenance.with_session_date(df).write.mode("overwrite").partitionBy("session_date").parquet(
+        f"{table.path}/_staging/run-1"
+    )
+    assert table.append_once(maintenance.with_session_date(df), "run-1")
+    assert table.read().count() == 12
+    assert not table.append_once(maintenance.with_session_date(df), "run-1")
+    assert table.read().count() == 12
+
+
+def test_rerun_of_backfill_writes_nothing_twice(spark, data_dir, tmp_path):
+    from sessionflow.plans import backfill, ingest
+
+    d = os.path.join(data_dir, "sf0.001")
+    target = str(tmp_path / "sessions")
+    first = backfill.backfill_sessions_from_points(spark, d, session_target=target).count()
+    assert backfill.backfill_sessions_from_points(spark, d, session_target=target).count() == first
+    raw = str(tmp_path / "raw")
+    n = ingest.append_raw_events_by_day(spark, d, raw_target=raw).count()
+    assert ingest.append_raw_events_by_day(spark, d, raw_target=raw).count() == n
