@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from ..functions.ids import uuid_text
 from ..functions.time import MICROS_PER_SECOND, floor_to_second, micros, seconds_between, utc_date
-from ..runtime import materialize, materialize_counted
+from ..runtime import materialize_bucketed, materialize_counted
 from .chunks import CHUNK, DEFAULT_MAX_HOT_KEYS, DEFAULT_TARGET_ROWS, with_chunks
 from ..schemas import DROPOFF, GARBAGE_COLLECTION
 
@@ -162,10 +162,11 @@ def label_sessions(df: DataFrame, rule: SessionRule, checkpoint: bool = True) ->
     greatest event time in the row's session up to and including the row).
     Rows with a null key are left out.
 
-    With ``checkpoint`` the input and the rows after the first scan are
-    materialized in the checkpoint folder, so the per-key counts, the carries
-    and the final rows do not recompute the input (for messages, a JSON
-    decode) once per branch of the plan.
+    With ``checkpoint`` the input is materialized in the checkpoint folder
+    (it is read twice: per-key counts and rows), and the rows after the first
+    scan are written as a table bucketed by (key, chunk), so the carries and
+    the final rows neither recompute the input (for messages, a JSON decode)
+    nor shuffle the rows again.
     """
     key, ts = rule.key, rule.event_time
     gap_us = int(round(rule.gap_seconds * MICROS_PER_SECOND))
@@ -193,7 +194,7 @@ def label_sessions(df: DataFrame, rule: SessionRule, checkpoint: bool = True) ->
         _LOCAL_PREV_MAX, F.when(F.col("_s_prev.l") == F.col(_LOCAL_LEG), F.col("_s_prev.t"))
     ).drop("_s_prev")
     if checkpoint:
-        rows = materialize(rows)
+        rows = materialize_bucketed(rows, [key, CHUNK])
 
     # Carry 1, per chunk: terminal rows in earlier chunks, and the greatest
     # event time of the leg still open when the chunk starts.

@@ -81,6 +81,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_bucketed(df: DataFrame, cols: list[str], buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table bucketed by ``cols`` in the checkpoint
+    folder and read it back.
+
+    Unlike a checkpoint, the result keeps its partitioning: aggregates,
+    windows and joins on ``cols`` read the buckets in place instead of
+    shuffling the rows again. The catalog entry is dropped as soon as the
+    table is read (the table is external, so its files stay for this
+    DataFrame); nothing is left in the user's catalog.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"sessionflow_scan_{uuid.uuid4().hex}"
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").bucketBy(buckets, *cols).option("path", path).saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, also returning the row count observed while writing."""
     from pyspark.sql import Observation
