@@ -257,19 +257,3 @@ def session_end_forecast(spark: SparkSession, tables_dir: str, holdout_share: fl
         F.coalesce("test_correct", F.lit(0)).cast("long").alias("test_correct"),
     )
 
-
-__all__ = [
-    "approx_journey_length_percentiles",
-    "concurrent_sessions_per_hour",
-    "daily_session_report",
-    "daily_speed_stats",
-    "hourly_demand",
-    "passenger_mix",
-    "longest_sessions",
-    "zero_length_session_share",
-    "ride_session_history",
-    "sessions_per_ride_histogram",
-    "sessions_crossing_midnight",
-    "session_table_duplicates",
-    "session_end_forecast",
-]

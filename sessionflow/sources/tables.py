@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schemas import ENVELOPE, RIDE_EVENT, SESSION, column_names
+from ..schemas import ENVELOPE, RIDE_EVENT, SESSION
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -54,13 +54,3 @@ def distinct_sessions(sessions: DataFrame) -> DataFrame:
     """
     return sessions.distinct()
 
-
-__all__ = [
-    "table_path",
-    "ride_messages",
-    "ride_points",
-    "trip_sessions",
-    "session_appends",
-    "distinct_sessions",
-    "column_names",
-]

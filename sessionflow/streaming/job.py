@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from ..functions.payload import with_decoded
 from ..functions.time import utc_date
 from ..plans.ingest import raw_event_rows
-from ..schemas import ENVELOPE, PAYLOAD_FIELDS, RIDE_EVENT
+from ..schemas import ENVELOPE, RIDE_EVENT
 from .sessionizer import END_KEY, END_OF_INPUT, sessionize_stream
 
 
@@ -199,5 +199,3 @@ def start_points_session_job(
         .start()
     )
 
-
-__all__ = ["PAYLOAD_FIELDS", "JobMetrics", "start_session_job", "start_points_session_job"]

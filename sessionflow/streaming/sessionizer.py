@@ -128,7 +128,7 @@ def _clean(r) -> tuple:
     return (int(clock), _opt_int(tie), int(ts), bool(term), _opt_float(meter), _opt_int(pax))
 
 
-def _sort_key(rows: list[tuple]) -> list[tuple]:
+def _in_walk_order(rows: list[tuple]) -> list[tuple]:
     def k(r):
         clock, tie, _ts, term, meter, pax = r
         return (
@@ -182,7 +182,7 @@ def make_handler(gap_seconds: float, last_ties: str = "earliest", id_from_openin
                     rows.append(_clean(r))
         ready = [r for r in rows if r[0] < watermark_us]
         waiting = [r for r in rows if r[0] >= watermark_us]
-        for r in _sort_key(ready):
+        for r in _in_walk_order(ready):
             w.walk(r)
         if w.s is not None and w.deadline_us() < watermark_us:
             w.emit(GARBAGE_COLLECTION)
