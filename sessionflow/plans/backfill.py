@@ -26,7 +26,7 @@ from ..operators.sessionize import (
     summarize,
     terminal_flag,
 )
-from ..runtime import work_dir
+from ..runtime import materialize, work_dir
 from ..schemas import DROPOFF, GARBAGE_COLLECTION, REJECT_TABLE_BY_DAY, SESSION_TABLE
 from ..sources import tables
 from ..sources.sinks import DayPartitionedTable, input_fingerprint
@@ -353,13 +353,20 @@ def run_metrics(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0
     )
 
 
-def late_reopened_sessions(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0) -> DataFrame:
+def late_reopened_sessions(
+    spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0, bucket_seconds: int = 3600
+) -> DataFrame:
     """Sessions opened by stragglers: an earlier-opened session of the same ride
     ends at or after their start.
 
-    A running maximum of earlier sessions' end times (by opening order) keeps
-    only sessions that can overlap; only those are matched against the
-    earlier sessions of their ride to count the overlaps.
+    An earlier session E overlaps S only if E's end lies between S's start and
+    the greatest end of all sessions opened before S (a running maximum in
+    opening order). So each candidate S (whose start is not after that
+    maximum) is expanded over the hour buckets of that interval, each session
+    is keyed by the hour bucket of its end, and the equi-join on (ride,
+    bucket) only pairs sessions that end in the hours where an overlap is
+    possible. The work follows the overlaps, not the number of sessions per
+    ride.
     """
     rule = message_rule(gap_seconds)
     s = summarize(label_sessions(_accepted_slim(spark, tables_dir), rule), rule).select(
@@ -370,18 +377,34 @@ def late_reopened_sessions(spark: SparkSession, tables_dir: str, gap_seconds: fl
         F.col("n").cast("long").alias("number_of_ride_events"),
         F.when(F.col("has_terminal"), F.lit(DROPOFF)).otherwise(F.lit(GARBAGE_COLLECTION)).alias("session_reason"),
     )
+    s = materialize(s)
+    bucket_us = int(bucket_seconds) * MICROS_PER_SECOND
+
+    def bucket(c):
+        return F.floor(micros(c) / F.lit(bucket_us))
+
     before = Window.partitionBy("ride_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    cand = s.withColumn("_max_end_before", F.max("session_end_time").over(before)).filter(
-        F.col("_max_end_before") >= F.col("session_start_time")
+    cand = (
+        s.withColumn("_max_end_before", F.max("session_end_time").over(before))
+        .filter(F.col("_max_end_before") >= F.col("session_start_time"))
+        .withColumn(
+            "_bucket",
+            F.explode(F.sequence(bucket("session_start_time"), bucket("_max_end_before"))),
+        )
     )
     e = s.select(
-        F.col("ride_id").alias("_e_ride"), F.col("seq").alias("_e_seq"), F.col("session_end_time").alias("_e_end")
+        F.col("ride_id").alias("_e_ride"),
+        F.col("seq").alias("_e_seq"),
+        F.col("session_end_time").alias("_e_end"),
+        bucket("session_end_time").alias("_e_bucket"),
     )
     pairs = cand.join(
         e,
-        (cand["ride_id"] == e["_e_ride"]) & (e["_e_seq"] < cand["seq"]) & (e["_e_end"] >= cand["session_start_time"]),
+        (cand["ride_id"] == e["_e_ride"])
+        & (cand["_bucket"] == e["_e_bucket"])
+        & (e["_e_seq"] < cand["seq"])
+        & (e["_e_end"] >= cand["session_start_time"]),
     )
     return pairs.groupBy(
         "ride_id", "seq", "session_start_time", "session_end_time", "number_of_ride_events", "session_reason"
     ).agg(F.count(F.lit(1)).alias("overlapped_sessions")).drop("seq")
-
