@@ -322,14 +322,21 @@ def summarize(
 
 
 def session_id(rule: SessionRule) -> Column:
-    """Deterministic UUID text from the key and the opening row."""
+    """Deterministic UUID text from the key and the opening row.
+
+    Without id columns (stored events have no message id), the id hashes the
+    key, the session's start and the session's rank among the key's sessions
+    with that same start (only repeated rows share one), so any computation
+    that sees a session whole gives it the same id.
+    """
     if rule.id_cols:
         parts = [F.col(rule.key)] + [
             F.unix_micros(F.col(f"opening.{c}")) if c in ("publish_time", "timestamp") else F.col(f"opening.{c}")
             for c in rule.id_cols
         ]
     else:
-        parts = [F.col(rule.key), F.col(SEQ)]
+        same_start = Window.partitionBy(rule.key, "start").orderBy(SEQ)
+        parts = [F.col(rule.key), F.unix_micros(F.col("start")), F.row_number().over(same_start)]
     return uuid_text(*parts)
 
 

@@ -100,21 +100,56 @@ def sessions_for_day(
     day: dt.date | None = None,
     gap_seconds: float = 300.0,
     session_target: str | None = None,
+    lookback_days: float = 1.0,
 ) -> DataFrame:
     """Recompute one UTC day's sessions and replace only that day's partition.
 
-    The day's sessions are those of the whole backfill that end on the day, so
-    a session that began the day before is kept whole.
+    The day's sessions are those of the whole backfill that end on the day.
+    For stored events a row opens a session or not from its previous row
+    alone, so they are computed from a window of rows (``lookback_days``
+    before the day up to its end plus the gap) plus each ride's last row
+    before the window. A session that still contains that earlier row began
+    before the window; only its rides are recomputed from their whole history.
+    Sessions are therefore whole and equal to the full backfill's, ids
+    included, while the sessionizer only sees about the window's rows.
     """
     points = tables.ride_points(spark, tables_dir)
     if day is None:
         first = points.agg(F.min("timestamp").alias("t")).select(utc_date("t").alias("d")).first()
         day = first["d"] + dt.timedelta(days=7)
-    session_target = session_target or work_dir(spark, "sessions")
-    table = DayPartitionedTable(spark, session_target, SESSION_TABLE, "session_date")
-    day_sessions = point_sessions(spark, tables_dir, gap_seconds).filter(F.col("session_date") == F.lit(day))
-    table.replace_partitions(day_sessions)
-    return table.read().filter(F.col("session_date") == F.lit(day))
+    rule = points_rule(gap_seconds)
+    day_us = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * MICROS_PER_SECOND
+    lo = day_us - int(lookback_days * 86400 * MICROS_PER_SECOND)
+    hi = day_us + 86400 * MICROS_PER_SECOND + int(round(gap_seconds * MICROS_PER_SECOND)) + MICROS_PER_SECOND
+    keyed = points.filter(F.col("ride_id").isNotNull()).select("point_idx", *_SLIM)
+    ts_us = micros("timestamp")
+    window = keyed.filter((ts_us >= lo) & (ts_us <= hi)).withColumn("_context", F.lit(False))
+    walk_cols = [c for c in rule.walk if c != TERM]
+    last_before = (
+        keyed.filter(ts_us < lo)
+        .withColumn(TERM, terminal_flag(rule))
+        .groupBy("ride_id")
+        .agg(F.max(F.struct(*[F.col(c) for c in rule.walk], "ride_status")).alias("_last"))
+        .select("ride_id", *[F.col(f"_last.{c}").alias(c) for c in walk_cols + ["ride_status"]])
+        .withColumn("_context", F.lit(True))
+    )
+    labeled = label_sessions(window.unionByName(last_before), rule)
+    summary = summarize(labeled, rule)
+    began_earlier = labeled.filter(F.col("_context")).select("ride_id", SEQ)
+    whole = summary.join(began_earlier, ["ride_id", SEQ], "left_anti")
+    on_day = F.col("session_date") == F.lit(day)
+    sessions = session_rows(whole, rule).filter(on_day)
+    partial_rides = (
+        summary.join(began_earlier, ["ride_id", SEQ], "left_semi")
+        .filter(utc_date("end") == F.lit(day))
+        .select("ride_id")
+        .distinct()
+    )
+    rest = keyed.join(partial_rides, "ride_id", "left_semi")
+    sessions = sessions.unionByName(session_rows(summarize(label_sessions(rest, rule), rule), rule).filter(on_day))
+    table = DayPartitionedTable(spark, session_target or work_dir(spark, "sessions"), SESSION_TABLE, "session_date")
+    table.replace_partitions(sessions)
+    return table.read().filter(on_day)
 
 
 def _session_counts() -> list:

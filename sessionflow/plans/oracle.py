@@ -240,7 +240,8 @@ walk AS (
 ), labeled AS (
   SELECT *, sum(opens) OVER (PARTITION BY ride_id ORDER BY {order} ROWS UNBOUNDED PRECEDING) AS seq FROM opened
 )
-SELECT ride_id, {_uuid("ride_id || '/' || seq")} AS session_id,
+SELECT ride_id,
+  {_uuid("ride_id || '/' || epoch_us(min(\"timestamp\")) || '/' || row_number() OVER (PARTITION BY ride_id, min(\"timestamp\") ORDER BY seq)")} AS session_id,
   last(meter_reading ORDER BY {order}) AS total_meter_reading,
   last(passenger_count ORDER BY {order}) AS passenger_count,
   (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS journey_length_seconds,

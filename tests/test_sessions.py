@@ -205,3 +205,14 @@ def test_hot_keys_get_narrow_chunks(spark):
     assert all(n == 1 for k, n in per_key.items() if k != "hot")
     biggest = chunked.groupBy("ride_id", CHUNK).count().agg(F.max("count")).first()[0]
     assert biggest < 1500 // 4
+
+
+@pytest.mark.parametrize("lookback_days", [1.0, 0.01])
+def test_sessions_for_day_equal_full_backfill(spark, data_dir, lookback_days, tmp_path):
+    d = os.path.join(data_dir, "sf0.01")
+    day = dt.date(2026, 3, 8)
+    full = backfill.point_sessions(spark, d).filter(F.col("session_date") == F.lit(day))
+    one = backfill.sessions_for_day(spark, d, day=day, lookback_days=lookback_days,
+                                    session_target=str(tmp_path / "t"))
+    assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in full.collect())
+    assert one.count() > 0
