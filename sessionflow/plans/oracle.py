@@ -333,3 +333,40 @@ SESSIONS_FOR_DAY_SQL = (
     + """d AS (SELECT CAST(timezone('UTC', min("timestamp")) AS DATE) + 7 AS day FROM ride_points)
 SELECT s.* FROM s, d WHERE s.session_date = d.day"""
 )
+
+_TS_PATTERN = (
+    r"^(\d{4}-\d{1,2}-\d{1,2})[Tt](\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,6})?)"
+    r"(?:Z|([+-])(\d\d):?([0-5]\d)(?::?([0-5]\d))?)$"
+)
+
+
+def timestamp_parse_sql(col: str) -> str:
+    """A DuckDB expression giving the UTC instant of an offset timestamp text, or null."""
+
+    def g(i: int) -> str:
+        return f"regexp_extract({col}, '{_TS_PATTERN}', {i})"
+
+    def part(i: int, sep: str, k: int) -> str:
+        return f"split_part({g(i)}, '{sep}', {k})"
+
+    offset = (
+        f"(CASE WHEN {g(3)} = '-' THEN -1 ELSE 1 END) * (coalesce(TRY_CAST(nullif({g(4)}, '') AS INT), 0) * 3600"
+        f" + coalesce(TRY_CAST(nullif({g(5)}, '') AS INT), 0) * 60 + coalesce(TRY_CAST(nullif({g(6)}, '') AS INT), 0))"
+    )
+    wall = f"try_cast({g(1)} || ' ' || {g(2)} AS TIMESTAMP)"
+    return (
+        f"CASE WHEN regexp_matches({col}, '{_TS_PATTERN}') AND {part(1, '-', 1)} <> '0000'"
+        f" AND TRY_CAST({part(2, ':', 1)} AS INT) < 24 AND TRY_CAST({part(2, ':', 2)} AS INT) < 60"
+        f" AND TRY_CAST(split_part({part(2, ':', 3)}, '.', 1) AS INT) < 60"
+        f" AND coalesce(TRY_CAST(nullif({g(4)}, '') AS INT), 0) < 24"
+        f" THEN timezone('UTC', {wall} - to_seconds({offset})) END"
+    )
+
+
+ATTRIBUTE_TIME_CHECK_SQL = _accepted_body("") + f"""
+SELECT CASE WHEN attr_ts IS NULL THEN 'missing'
+            WHEN attr_ts = timestamp_text THEN 'same_text'
+            WHEN {timestamp_parse_sql('attr_ts')} = "timestamp" THEN 'same_instant'
+            ELSE 'different' END AS attr_class,
+  count(*) AS messages
+FROM accepted GROUP BY ALL"""
