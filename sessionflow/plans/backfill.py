@@ -8,8 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import MICROS_PER_SECOND, floor_to_second, micros, utc_date
-from ..operators.aggregates import count_if, speed, speed_stats
+from ..functions.time import MICROS_PER_SECOND, floor_to_second, micros, seconds_between, utc_date
+from ..operators.aggregates import approx_quantiles, count_if, speed, speed_stats
 from ..operators.chunks import with_chunks
 from ..operators.sequence import with_previous
 from ..operators.sessionize import (
@@ -443,3 +443,42 @@ def late_reopened_sessions(
     return pairs.groupBy(
         "ride_id", "seq", "session_start_time", "session_end_time", "number_of_ride_events", "session_reason"
     ).agg(F.count(F.lit(1)).alias("overlapped_sessions")).drop("seq")
+
+
+def session_opening_status(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0) -> DataFrame:
+    """How sessions begin: per status of each session's first event (least event
+    time, earliest in the walk on ties), the sessions, how many end in a dropoff
+    and their mean number of events. Sessions that do not begin with a pickup
+    are rides split by silence or reopened by stragglers."""
+    labeled, rule = _labeled_messages(spark, tables_dir, gap_seconds)
+    s = summarize(labeled, rule, carry=("ride_status",))
+    return s.groupBy(F.col("first_row.ride_status").alias("first_status")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        count_if(F.col("has_terminal")).alias("dropoff_sessions"),
+        F.avg("n").alias("mean_events"),
+    )
+
+
+def idle_time_between_sessions(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0) -> DataFrame:
+    """Idle time between consecutive sessions of a ride, in opening order: from one
+    session's end to the next one's start, in seconds (negative when a straggler
+    session overlaps the one before). Reports the pairs, the overlapping pairs,
+    those idle for at most an hour, and approximate quantiles.
+
+    Consecutive sessions are paired by an equi-join on (ride, ordinal) and
+    (ride, ordinal + 1), so a ride with very many sessions spreads over many
+    join keys instead of one window partition.
+    """
+    labeled, rule = _labeled_messages(spark, tables_dir, gap_seconds)
+    s = materialize(summarize(labeled, rule).select("ride_id", F.col(SEQ).alias("seq"), "start", "end"))
+    nxt = s.select(
+        "ride_id", (F.col("seq") - 1).alias("seq"), F.col("start").alias("next_start")
+    )
+    pairs = s.join(nxt, ["ride_id", "seq"])
+    idle = seconds_between(F.col("end"), F.col("next_start"))
+    return pairs.select(idle.alias("idle")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        count_if(F.col("idle") < 0).alias("overlapping_pairs"),
+        count_if((F.col("idle") >= 0) & (F.col("idle") <= 3600)).alias("within_hour_pairs"),
+        *approx_quantiles("idle", [0.5, 0.9, 0.99], ["p50", "p90", "p99"]),
+    )

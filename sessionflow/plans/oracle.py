@@ -370,3 +370,12 @@ SELECT CASE WHEN attr_ts IS NULL THEN 'missing'
             ELSE 'different' END AS attr_class,
   count(*) AS messages
 FROM accepted GROUP BY ALL"""
+
+SESSION_OPENING_STATUS_SQL = _labeled() + """
+SELECT first_status, count(*) AS sessions, count(*) FILTER (WHERE dropoff) AS dropoff_sessions,
+  avg(n) AS mean_events
+FROM (
+  SELECT first(ride_status ORDER BY "timestamp", publish_time, arrival_seq) AS first_status,
+    bool_or(ride_status = 'dropoff') AS dropoff, count(*) AS n
+  FROM labeled GROUP BY ride_id, seq
+) GROUP BY first_status"""

@@ -139,3 +139,21 @@ def test_ride_latest_position_is_last_in_walk(spark, data_dir):
         micros = calendar.timegm(t.timetuple()) * 1_000_000 + t.microsecond
         assert micros == expected[r["ride_id"]]
         assert r["events"] == counts[r["ride_id"]]
+
+
+def test_idle_time_between_sessions(spark, sf):
+    con = duckdb.connect()
+    from sessionflow.plans import oracle
+
+    con.execute(f"CREATE VIEW ride_messages AS SELECT * FROM '{sf}/ride_messages.parquet'")
+    rows = con.execute(
+        "WITH s AS (" + oracle._session_summary_sql() + """ SELECT * FROM summary)
+        SELECT (epoch_us(b.start_ts) - epoch_us(a.end_ts)) / 1e6 FROM s a JOIN s b
+        ON a.ride_id = b.ride_id AND b.seq = a.seq + 1""").fetchall()
+    idle = sorted(r[0] for r in rows)
+    r = backfill.idle_time_between_sessions(spark, sf).first()
+    assert r["pairs"] == len(idle)
+    assert r["overlapping_pairs"] == sum(1 for v in idle if v < 0)
+    assert r["within_hour_pairs"] == sum(1 for v in idle if 0 <= v <= 3600)
+    for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+        assert _rank_ok(min(idle, key=lambda v: abs(v - r[col])), idle, q), col
