@@ -153,6 +153,34 @@ def _struct(cols: list[Column], names: list[str]) -> Column:
     return F.struct(*[c.alias(n) for c, n in zip(cols, names)])
 
 
+def _chunk_carry(per_chunk: DataFrame, key: str, before_name: str, carry_name: str) -> DataFrame:
+    """Carry totals across a key's chunks (a segmented scan over a small table).
+
+    ``per_chunk`` has one row per (key, chunk) with ``_n`` (how many segment
+    starts, such as terminal rows or opened sessions, the chunk holds) and
+    ``_tail_max`` (the greatest event time after the chunk's last segment
+    start, or over the whole chunk when it has none). Returns, per chunk,
+    ``before_name``: the ``_n`` of all earlier chunks, and ``carry_name``: the
+    greatest ``_tail_max`` over the earlier chunks back to and including the
+    last one with a segment start, i.e. of the segment still open when the
+    chunk begins. The table has one row per chunk, not per event.
+    """
+    unbounded = Window.unboundedPreceding
+    per_key = Window.partitionBy(key).orderBy(CHUNK)
+    return (
+        per_chunk.withColumn(
+            before_name, F.coalesce(F.sum("_n").over(per_key.rowsBetween(unbounded, -1)), F.lit(0).cast("long"))
+        )
+        .withColumn("_grp", F.sum((F.col("_n") > 0).cast("long")).over(per_key.rowsBetween(unbounded, 0)))
+        .withColumn(
+            "_grp_max",
+            F.max("_tail_max").over(Window.partitionBy(key, "_grp").orderBy(CHUNK).rowsBetween(unbounded, 0)),
+        )
+        .withColumn(carry_name, F.lag("_grp_max").over(per_key))
+        .select(key, CHUNK, before_name, carry_name)
+    )
+
+
 def label_sessions(df: DataFrame, rule: SessionRule, checkpoint: bool = True) -> DataFrame:
     """Label every row with its session.
 
@@ -198,29 +226,10 @@ def label_sessions(df: DataFrame, rule: SessionRule, checkpoint: bool = True) ->
 
     # Carry 1, per chunk: terminal rows in earlier chunks, and the greatest
     # event time of the leg still open when the chunk starts.
-    per_key = Window.partitionBy(key).orderBy(CHUNK)
     tail = F.max(_struct([F.col(_LOCAL_LEG), F.col(ts)], ["l", "t"]))
-    legs = rows.groupBy(key, CHUNK).agg(
-        F.sum(F.col(TERM).cast("long")).alias("_n_term"), tail.alias("_tail")
-    )
-    legs = (
-        legs.withColumn("_tail_max", F.when(F.col("_tail.l") == F.col("_n_term"), F.col("_tail.t")))
-        .withColumn(
-            "_legs_before",
-            F.coalesce(F.sum("_n_term").over(per_key.rowsBetween(unbounded, -1)), F.lit(0).cast("long")),
-        )
-        .withColumn(
-            "_grp", F.sum((F.col("_n_term") > 0).cast("long")).over(per_key.rowsBetween(unbounded, 0))
-        )
-        .withColumn(
-            "_grp_max",
-            F.max("_tail_max").over(
-                Window.partitionBy(key, "_grp").orderBy(CHUNK).rowsBetween(unbounded, 0)
-            ),
-        )
-        .withColumn("_carry_max", F.lag("_grp_max").over(per_key))
-        .select(key, CHUNK, "_legs_before", "_carry_max")
-    )
+    legs = rows.groupBy(key, CHUNK).agg(F.sum(F.col(TERM).cast("long")).alias("_n"), tail.alias("_tail"))
+    legs = legs.withColumn("_tail_max", F.when(F.col("_tail.l") == F.col("_n"), F.col("_tail.t")))
+    legs = _chunk_carry(legs, key, "_legs_before", "_carry_max")
 
     rows = rows.join(legs, [key, CHUNK])
     prev_max = F.when(
@@ -242,26 +251,10 @@ def label_sessions(df: DataFrame, rule: SessionRule, checkpoint: bool = True) ->
     # Carry 2, per chunk: sessions opened in earlier chunks, and the greatest
     # event time of the session still open when the chunk starts.
     opens = rows.groupBy(key, CHUNK).agg(
-        F.sum(F.col(OPENS).cast("long")).alias("_n_open"),
+        F.sum(F.col(OPENS).cast("long")).alias("_n"),
         F.max(_struct([F.col(_LOCAL_OPENS), F.col(ts)], ["o", "t"])).getField("t").alias("_tail_max"),
     )
-    opens = (
-        opens.withColumn(
-            "_opens_before",
-            F.coalesce(F.sum("_n_open").over(per_key.rowsBetween(unbounded, -1)), F.lit(0).cast("long")),
-        )
-        .withColumn(
-            "_grp", F.sum((F.col("_n_open") > 0).cast("long")).over(per_key.rowsBetween(unbounded, 0))
-        )
-        .withColumn(
-            "_grp_max",
-            F.max("_tail_max").over(
-                Window.partitionBy(key, "_grp").orderBy(CHUNK).rowsBetween(unbounded, 0)
-            ),
-        )
-        .withColumn("_carry_smax", F.lag("_grp_max").over(per_key))
-        .select(key, CHUNK, "_opens_before", "_carry_smax")
-    )
+    opens = _chunk_carry(opens, key, "_opens_before", "_carry_smax")
     rows = rows.join(opens, [key, CHUNK])
     run_max = F.when(
         F.col(_LOCAL_OPENS) == 0, F.greatest(F.col("_carry_smax"), F.col(_SEG_MAX))
