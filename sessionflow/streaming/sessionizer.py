@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -69,44 +70,71 @@ def _uuid_text(*parts) -> str:
     return f"{h[0:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:32]}"
 
 
+@dataclass
+class _OpenSession:
+    """The fixed-size summary of a ride's open session (times in epoch microseconds)."""
+
+    start_us: int
+    end_us: int
+    events: int
+    has_terminal: bool
+    last_ts_us: int
+    last_meter: float | None
+    last_passengers: int | None
+    opening_clock_us: int
+    opening_tie: int | None
+
+    def as_state(self) -> tuple:
+        return (
+            self.start_us, self.end_us, self.events, self.has_terminal, self.last_ts_us,
+            self.last_meter, self.last_passengers, self.opening_clock_us, self.opening_tie,
+        )
+
+
 class _Walker:
+    """Applies the session rule to one ride's rows, in walk order."""
+
     def __init__(self, key: str, gap_us: int, last_ties: str, id_from_opening: bool):
         self.key = key
         self.gap_us = gap_us
         self.latest_ties = last_ties == "latest"
         self.id_from_opening = id_from_opening
-        self.s = None
+        self.open: _OpenSession | None = None
         self.out: list[tuple] = []
 
     def load(self, st) -> list[tuple]:
+        """Restore the open session from the state; return the waiting rows."""
         if st is not None and st[0]:
-            self.s = list(st[1:10])
+            self.open = _OpenSession(*st[1:10])
         return list(st[10]) if st is not None and st[10] is not None else []
 
     def deadline_us(self) -> int:
-        end = self.s[1]
+        end = self.open.end_us
         return end - (end % 1_000_000) + self.gap_us
 
     def emit(self, reason: str) -> None:
-        start, end, n, has_term, _lts, meter, pax, oc, ot = self.s
-        sid = _uuid_text(self.key, oc, ot) if self.id_from_opening else str(uuid.uuid4())
-        self.out.append((self.key, sid, meter, pax, (end - start) / 1e6, n, reason, start, end))
-        self.s = None
+        o = self.open
+        sid = _uuid_text(self.key, o.opening_clock_us, o.opening_tie) if self.id_from_opening else str(uuid.uuid4())
+        self.out.append(
+            (self.key, sid, o.last_meter, o.last_passengers, (o.end_us - o.start_us) / 1e6, o.events, reason,
+             o.start_us, o.end_us)
+        )
+        self.open = None
 
     def walk(self, r) -> None:
         clock, tie, ts, term, meter, pax = r
-        if self.s is not None and clock > self.deadline_us():
+        if self.open is not None and clock > self.deadline_us():
             self.emit(GARBAGE_COLLECTION)
-        if self.s is None:
-            self.s = [ts, ts, 1, bool(term), ts, meter, pax, clock, tie]
+        o = self.open
+        if o is None:
+            self.open = _OpenSession(ts, ts, 1, bool(term), ts, meter, pax, clock, tie)
         else:
-            s = self.s
-            s[0] = min(s[0], ts)
-            s[1] = max(s[1], ts)
-            s[2] += 1
-            s[3] = s[3] or bool(term)
-            if ts > s[4] or (self.latest_ties and ts == s[4]):
-                s[4], s[5], s[6] = ts, meter, pax
+            o.start_us = min(o.start_us, ts)
+            o.end_us = max(o.end_us, ts)
+            o.events += 1
+            o.has_terminal = o.has_terminal or bool(term)
+            if ts > o.last_ts_us or (self.latest_ties and ts == o.last_ts_us):
+                o.last_ts_us, o.last_meter, o.last_passengers = ts, meter, pax
         if term:
             self.emit(DROPOFF)
 
@@ -154,6 +182,7 @@ def _to_frame(out: list[tuple]) -> pd.DataFrame:
 
 
 def make_handler(gap_seconds: float, last_ties: str = "earliest", id_from_opening: bool = True):
+    """The per-ride state function for ``applyInPandasWithState``."""
     gap_us = int(round(gap_seconds * 1_000_000))
 
     def handle(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -184,17 +213,20 @@ def make_handler(gap_seconds: float, last_ties: str = "earliest", id_from_openin
         waiting = [r for r in rows if r[0] >= watermark_us]
         for r in _in_walk_order(ready):
             w.walk(r)
-        if w.s is not None and w.deadline_us() < watermark_us:
+        # Progress has passed the deadline: no row that is not late can still
+        # join the session, so it closes now.
+        if w.open is not None and w.deadline_us() < watermark_us:
             w.emit(GARBAGE_COLLECTION)
-        if w.s is None and not waiting:
+        if w.open is None and not waiting:
             if state.exists:
                 state.remove()
         else:
+            # Wake up when the watermark passes the next waiting row or the deadline.
             wake = [r[0] // 1000 for r in waiting]
-            if w.s is not None:
+            if w.open is not None:
                 wake.append(w.deadline_us() // 1000)
-            s = w.s if w.s is not None else [None] * 9
-            state.update((w.s is not None, *s, waiting))
+            summary = w.open.as_state() if w.open is not None else (None,) * 9
+            state.update((w.open is not None, *summary, waiting))
             state.setTimeoutTimestamp(max(min(wake), state.getCurrentWatermarkMs() + 1))
         if w.out:
             yield _to_frame(w.out)
