@@ -141,3 +141,19 @@ def test_late_rows_are_dropped_not_misplaced(spark, tmp_path):
         q.awaitTermination()
     stream = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "sessions")).select(*COLS).collect())
     assert stream == _batch(spark, rows, tmp_path)
+
+
+def test_watermark_drops_keeps_late_rows(spark, tmp_path):
+    from sessionflow.streaming import monitors
+
+    rows = _messages(seed=3, rides=3, per_ride=20)
+    valid = next(r[4] for r in rows if r[4].startswith('{"ride_id"'))
+    late = (len(rows) + 1, "late", T0, None, valid)
+    source = str(tmp_path / "source")
+    _write_files(spark, rows + [late], source, 3)
+    q = monitors.start_watermark_drops(spark, source, str(tmp_path / "drops"), str(tmp_path / "cp"),
+                                       lateness="1 minute", max_files_per_trigger=1)
+    q.awaitTermination()
+    drops = monitors.read_watermark_drops(spark, str(tmp_path / "drops")).collect()
+    assert [r["message_id"] for r in drops] == ["late"]
+    assert drops[0]["seconds_behind_watermark"] > 0
