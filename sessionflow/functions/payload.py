@@ -80,8 +80,25 @@ def json_type(doc: Column, name: str) -> Column:
     return F.schema_of_variant(field(doc, name))
 
 
-def _type_ok(doc: Column, name: str) -> Column:
-    t = json_type(doc, name)
+# The nine known fields as variants, fetched with one lookup; an absent key
+# gives SQL NULL and an explicit JSON null a VOID variant.
+PARTS_TYPE = "struct<" + ",".join(f"{n}:variant" for n in PAYLOAD_FIELDS) + ">"
+
+_TARGET_TYPES = {
+    "ride_id": "string",
+    "point_idx": "bigint",
+    "latitude": "double",
+    "longitude": "double",
+    "timestamp": "string",
+    "meter_reading": "double",
+    "meter_increment": "double",
+    "ride_status": "string",
+    "passenger_count": "bigint",
+}
+
+
+def _type_ok(part: Column, name: str) -> Column:
+    t = F.schema_of_variant(part)
     if name in TEXT_FIELDS:
         ok = t.isin("STRING", "VOID")
     elif name in INTEGER_FIELDS:
@@ -89,7 +106,7 @@ def _type_ok(doc: Column, name: str) -> Column:
     else:
         ok = t.isin("BIGINT", "DOUBLE", "VOID") | t.startswith("DECIMAL")
     # An absent key has no type; it is judged by the missing-field check.
-    return field(doc, name).isNull() | ok
+    return part.isNull() | ok
 
 
 def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -107,27 +124,24 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     v = F.col(value_col)
     d = with_document(df, value_col)
     doc = F.col(DOC)
+    d = d.withColumn("_parts", F.try_variant_get(doc, "$.x", PARTS_TYPE))
+    parts = {n: F.col("_parts").getField(n) for n in PAYLOAD_FIELDS}
     types_ok = F.lit(True)
-    for name in PAYLOAD_FIELDS:
-        types_ok = types_ok & _type_ok(doc, name)
     present = F.lit(True)
     for name in PAYLOAD_FIELDS:
-        present = present & field(doc, name).isNotNull()
-    text = field(doc, "timestamp", "string")
+        types_ok = types_ok & _type_ok(parts[name], name)
+        present = present & parts[name].isNotNull()
+    typed = {n: F.try_variant_get(parts[n], "$", t) for n, t in _TARGET_TYPES.items()}
+    text = typed["timestamp"]
     derived = F.struct(
         is_single_object(v, doc).alias("_one_object"),
         types_ok.alias("_types_ok"),
         present.alias("_present"),
         text.alias("timestamp_text"),
-        field(doc, "ride_id", "string").alias("ride_id"),
-        field(doc, "point_idx", "bigint").alias("point_idx"),
-        field(doc, "latitude", "double").alias("latitude"),
-        field(doc, "longitude", "double").alias("longitude"),
-        parse_event_time(text).alias("timestamp"),
-        field(doc, "meter_reading", "double").alias("meter_reading"),
-        field(doc, "meter_increment", "double").alias("meter_increment"),
-        field(doc, "ride_status", "string").alias("ride_status"),
-        field(doc, "passenger_count", "bigint").alias("passenger_count"),
+        *[
+            (parse_event_time(text) if n == "timestamp" else typed[n]).alias(n)
+            for n in PAYLOAD_FIELDS
+        ],
     )
     d = d.select("*", derived.alias("_d")).select(*df.columns, DOC, "_d.*")
     reason = (

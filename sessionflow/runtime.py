@@ -70,15 +70,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage: write ``df`` to the checkpoint folder and read it back.
+    """Cut the lineage: write ``df`` as Parquet in the checkpoint folder and
+    read it back.
 
     Used where a plan would otherwise recompute an expensive input once per
-    branch. The result keeps the input's partitioning, so a join on the
-    partitioning columns does not shuffle again, and it survives the loss of
+    branch. Parquet is columnar and compressed, so the copy is small and
+    reads only the columns each branch needs; it survives the loss of
     executors because it lives in shared storage.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "materialized")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def materialize_bucketed(df: DataFrame, cols: list[str], buckets: int | None = None) -> DataFrame:
