@@ -89,7 +89,7 @@ class JobMetrics(StreamingQueryListener):
 
 def start_session_job(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     session_target: str,
     checkpoint_dir: str,
     gap_seconds: float = 300.0,
@@ -101,7 +101,11 @@ def start_session_job(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> dict[str, StreamingQuery]:
-    """Start the session job's streaming queries and return them by name."""
+    """Start the session job's streaming queries and return them by name.
+
+    ``source`` is a folder of envelope files, or a streaming DataFrame with the
+    envelope columns (for example :func:`sessionflow.sources.messages.read_kafka_messages`).
+    """
     if raw_events and not raw_target:
         raise ValueError("raw_events needs a raw_target")
 
@@ -111,6 +115,8 @@ def start_session_job(
         return writer.trigger(processingTime=processing_time or "10 seconds")
 
     def messages() -> DataFrame:
+        if isinstance(source, DataFrame):
+            return source
         return read_message_stream(spark, source, max_files_per_trigger)
 
     queries: dict[str, StreamingQuery] = {}
