@@ -41,7 +41,12 @@ def read_kafka_messages(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-    raw = reader.load()
+    return kafka_to_envelope(reader.load(), ts_header)
+
+
+def kafka_to_envelope(raw: DataFrame, ts_header: str = "ts") -> DataFrame:
+    """Project Kafka records (key, value, partition, offset, timestamp, headers)
+    to the envelope columns."""
     header = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(ts_header))
     return raw.select(
         F.shiftleft(F.col("offset"), _PARTITION_BITS).bitwiseOR(F.col("partition").cast("long")).alias("arrival_seq"),
@@ -50,6 +55,6 @@ def read_kafka_messages(
             F.concat_ws("/", F.col("partition").cast("string"), F.col("offset").cast("string")),
         ).alias("message_id"),
         F.col("timestamp").alias("publish_time"),
-        F.element_at(header, 1)["value"].cast("string").alias("attr_ts"),
+        F.try_element_at(header, F.lit(1))["value"].cast("string").alias("attr_ts"),
         F.col("value").cast("string").alias("value"),
     )
