@@ -153,6 +153,19 @@ def _struct(cols: list[Column], names: list[str]) -> Column:
     return F.struct(*[c.alias(n) for c, n in zip(cols, names)])
 
 
+ROWS_PER_BUCKET = 1_000_000
+
+
+def _bucket_count(spark, n_rows: int | None) -> int:
+    """Buckets for the scanned rows: about a million rows each, at least one
+    per core, at most the configured number of shuffle partitions."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_rows is None:
+        return shuffle
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(shuffle, max(cores, -(-n_rows // ROWS_PER_BUCKET))))
+
+
 def _chunk_carry(per_chunk: DataFrame, key: str, before_name: str, carry_name: str) -> DataFrame:
     """Carry totals across a key's chunks (a segmented scan over a small table).
 
@@ -222,7 +235,7 @@ def label_sessions(df: DataFrame, rule: SessionRule, checkpoint: bool = True) ->
         _LOCAL_PREV_MAX, F.when(F.col("_s_prev.l") == F.col(_LOCAL_LEG), F.col("_s_prev.t"))
     ).drop("_s_prev")
     if checkpoint:
-        rows = materialize_bucketed(rows, [key, CHUNK])
+        rows = materialize_bucketed(rows, [key, CHUNK], _bucket_count(df.sparkSession, n_rows))
 
     # Carry 1, per chunk: terminal rows in earlier chunks, and the greatest
     # event time of the leg still open when the chunk starts.
