@@ -145,8 +145,9 @@ def sessions_for_day(
         .select("ride_id")
         .distinct()
     )
-    rest = keyed.join(partial_rides, "ride_id", "left_semi")
-    sessions = sessions.unionByName(session_rows(summarize(label_sessions(rest, rule), rule), rule).filter(on_day))
+    if not partial_rides.isEmpty():
+        rest = keyed.join(partial_rides, "ride_id", "left_semi")
+        sessions = sessions.unionByName(session_rows(summarize(label_sessions(rest, rule), rule), rule).filter(on_day))
     table = DayPartitionedTable(spark, session_target or work_dir(spark, "sessions"), SESSION_TABLE, "session_date")
     table.replace_partitions(sessions)
     return table.read().filter(on_day)
