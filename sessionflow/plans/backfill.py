@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_SECOND, floor_to_second, micros, seconds_between, utc_date
@@ -122,11 +122,17 @@ def sessions_for_day(
     lo = day_us - int(lookback_days * 86400 * MICROS_PER_SECOND)
     hi = day_us + 86400 * MICROS_PER_SECOND + int(round(gap_seconds * MICROS_PER_SECOND)) + MICROS_PER_SECOND
     keyed = points.filter(F.col("ride_id").isNotNull()).select("point_idx", *_SLIM)
-    ts_us = micros("timestamp")
-    window = keyed.filter((ts_us >= lo) & (ts_us <= hi)).withColumn("_context", F.lit(False))
+
+    def at(us: int) -> Column:
+        return F.lit(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=us))
+
+    # Plain comparisons on the column, so the Parquet scan skips row groups.
+    window = keyed.filter((F.col("timestamp") >= at(lo)) & (F.col("timestamp") <= at(hi))).withColumn(
+        "_context", F.lit(False)
+    )
     walk_cols = [c for c in rule.walk if c != TERM]
     last_before = (
-        keyed.filter(ts_us < lo)
+        keyed.filter(F.col("timestamp") < at(lo))
         .withColumn(TERM, terminal_flag(rule))
         .groupBy("ride_id")
         .agg(F.max(F.struct(*[F.col(c) for c in rule.walk], "ride_status")).alias("_last"))
