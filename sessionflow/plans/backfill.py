@@ -70,16 +70,26 @@ def batch_sessions_from_messages(
     session_target = session_target or work_dir(spark, "sessions")
     reject_target = reject_target or work_dir(spark, "rejects")
     messages = tables.ride_messages(spark, tables_dir)
-    rejects = DayPartitionedTable(
-        spark, reject_target, REJECT_TABLE_BY_DAY, "publish_date"
+    # Decode once: rejected rows keep their payload for the reject table,
+    # accepted rows keep the typed fields the sessionizer needs.
+    decoded = materialize(
+        decode_messages(messages).select(
+            "arrival_seq",
+            "message_id",
+            "publish_time",
+            F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
+            "reason",
+            *_SLIM,
+        )
     )
-    decoded = decode_messages(messages)
+    rejects = DayPartitionedTable(spark, reject_target, REJECT_TABLE_BY_DAY, "publish_date")
     bad = decoded.filter(F.col("reason").isNotNull()).withColumn("publish_date", utc_date("publish_time"))
     rejects.append_once(bad, input_fingerprint(messages, "rejects"))
+    rule = message_rule(gap_seconds)
+    accepted = decoded.filter(F.col("reason").isNull()).select("publish_time", "arrival_seq", *_SLIM)
+    sessions = session_rows(summarize(label_sessions(accepted, rule), rule), rule)
     table = DayPartitionedTable(spark, session_target, SESSION_TABLE, "session_date")
-    table.append_once(
-        message_sessions(spark, tables_dir, gap_seconds), input_fingerprint(messages, "sessions", str(gap_seconds))
-    )
+    table.append_once(sessions, input_fingerprint(messages, "sessions", str(gap_seconds)))
     return table.read()
 
 
