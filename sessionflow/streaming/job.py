@@ -83,6 +83,22 @@ class JobMetrics(StreamingQueryListener):
     def onQueryIdle(self, event) -> None:
         pass
 
+    def wait_for(self, queries, timeout_seconds: float = 30.0) -> None:
+        """Wait until the (asynchronous) progress events of the given finished
+        queries have all arrived, so the totals are complete."""
+        import time
+
+        deadline = time.monotonic() + timeout_seconds
+        for q in queries:
+            last = q.lastProgress
+            if last is None:
+                continue
+            want = (last["name"], last["batchId"])
+            while not any((b["name"], b["batch_id"]) == want for b in self.batches):
+                if time.monotonic() > deadline:
+                    return
+                time.sleep(0.05)
+
     def onQueryTerminated(self, event) -> None:
         pass
 

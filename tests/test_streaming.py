@@ -98,6 +98,7 @@ def test_stream_equals_batch(spark, rows, tmp_path):
         )
         for q in queries.values():
             q.awaitTermination()
+        listener.wait_for(queries.values())
     finally:
         spark.streams.removeListener(listener)
     stream = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "sessions")).select(*COLS).collect())
