@@ -1,10 +1,11 @@
 """Day-partitioned Parquet tables with atomic rewrites.
 
 A table lives in a folder. Its rows are the Parquet files of one *version*
-folder, named by the pointer file ``_CURRENT``. Appends add files to the
-current version. Rewrites (de-duplication, compaction) write a complete new
-version and then replace the pointer with a file-system rename, so a reader
-sees either the old files or the new ones, never a mix.
+folder, named by the newest pointer file in ``_pointers`` (files numbered
+1, 2, ...). Appends add files to the current version. Rewrites
+(de-duplication, compaction) write a complete new version and then publish a
+new pointer with a file-system rename to a fresh name, so a reader sees
+either the old files or the new ones, never a mix, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-POINTER = "_CURRENT"
+POINTERS = "_pointers"
 
 
 def input_fingerprint(df: DataFrame, *parts: str) -> str:
@@ -78,21 +79,32 @@ class DayPartitionedTable:
         self._fs = _FS(spark, self.path)
 
     # -- versions -------------------------------------------------------
+    def _pointer_numbers(self) -> list[int]:
+        folder = self._fs.child(POINTERS)
+        if not self._fs.exists(folder):
+            return []
+        return sorted(int(st.getPath().getName()) for st in self._fs.fs.listStatus(folder)
+                      if st.getPath().getName().isdigit())
+
     def current_version(self) -> str | None:
-        p = self._fs.child(POINTER)
-        return self._fs.read_text(p) if self._fs.exists(p) else None
+        numbers = self._pointer_numbers()
+        if not numbers:
+            return None
+        return self._fs.read_text(self._fs.child(f"{POINTERS}/{numbers[-1]:012d}"))
 
     def _version_path(self, version: str) -> str:
         return f"{self.path}/{version}"
 
     def _point_to(self, version: str) -> None:
-        tmp = self._fs.child(f".{POINTER}.{uuid.uuid4().hex}")
+        numbers = self._pointer_numbers()
+        nxt = (numbers[-1] + 1) if numbers else 1
+        tmp = self._fs.child(f".pointer-{uuid.uuid4().hex}")
         self._fs.write_text(tmp, version + "\n")
-        target = self._fs.child(POINTER)
-        # Rename over the pointer; on stores that refuse to replace, remove then rename.
-        if not self._fs.fs.rename(tmp, target):
-            self._fs.fs.delete(target, False)
-            self._fs.fs.rename(tmp, target)
+        self._fs.fs.mkdirs(self._fs.child(POINTERS))
+        # Renaming to a name that does not exist yet is atomic; a concurrent
+        # rewrite that took the same number makes this one fail loudly.
+        if not self._fs.fs.rename(tmp, self._fs.child(f"{POINTERS}/{nxt:012d}")):
+            raise RuntimeError(f"another rewrite of {self.path} committed version {nxt} first")
 
     def create_if_missing(self) -> None:
         """Create the table, empty, with its fixed schema."""
@@ -141,7 +153,8 @@ class DayPartitionedTable:
         file is moved into its partition (a rename, atomic per file) and a
         commit marker is written. A rerun after a crash reuses a complete
         staging folder and moves only the files still there; a rerun after
-        the commit does nothing. A restart therefore writes no row twice.
+        the commit does nothing. A restart therefore writes no row twice. The
+        emptied staging folder is left in place.
         """
         self.create_if_missing()
         fs = self._fs
@@ -168,7 +181,6 @@ class DayPartitionedTable:
             if not fs.fs.exists(dst):
                 fs.fs.rename(src, dst)
         fs.write_text(marker, batch_id + "\n")
-        fs.fs.delete(staging_path, True)
         return True
 
     def replace_partitions(self, df: DataFrame) -> None:
