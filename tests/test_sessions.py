@@ -216,3 +216,15 @@ def test_sessions_for_day_equal_full_backfill(spark, data_dir, lookback_days, tm
                                     session_target=str(tmp_path / "t"))
     assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in full.collect())
     assert one.count() > 0
+
+
+def test_plan_shape(spark, data_dir):
+    """No Python in the batch plan, and no second shuffle of the rows by (ride, chunk)."""
+    s = backfill.message_sessions(spark, os.path.join(data_dir, "sf0.001"))
+    s.write.format("noop").mode("overwrite").save()
+    plan = s._jdf.queryExecution().executedPlan().toString()
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert python_node not in plan
+    assert "Bucketed: true" in plan
+    reshuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(ride_id" in line and "_s_chunk" in line]
+    assert reshuffles == []
