@@ -194,7 +194,9 @@ def _chunk_carry(per_chunk: DataFrame, key: str, before_name: str, carry_name: s
     )
 
 
-def label_sessions(df: DataFrame, rule: SessionRule, checkpoint: bool = True) -> DataFrame:
+def label_sessions(
+    df: DataFrame, rule: SessionRule, checkpoint: bool = True, input_materialized: bool = False
+) -> DataFrame:
     """Label every row with its session.
 
     Adds ``_s_seq`` (the session's ordinal within its key, in opening order,
@@ -207,7 +209,8 @@ def label_sessions(df: DataFrame, rule: SessionRule, checkpoint: bool = True) ->
     (it is read twice: per-key counts and rows), and the rows after the first
     scan are written as a table bucketed by (key, chunk), so the carries and
     the final rows neither recompute the input (for messages, a JSON decode)
-    nor shuffle the rows again.
+    nor shuffle the rows again. With ``input_materialized`` the input is
+    already a stored table and is only counted, not copied.
     """
     key, ts = rule.key, rule.event_time
     gap_us = int(round(rule.gap_seconds * MICROS_PER_SECOND))
@@ -215,7 +218,9 @@ def label_sessions(df: DataFrame, rule: SessionRule, checkpoint: bool = True) ->
 
     rows = df.filter(F.col(key).isNotNull()).withColumn(TERM, terminal_flag(rule))
     n_rows = None
-    if checkpoint:
+    if checkpoint and input_materialized:
+        n_rows = rows.count()
+    elif checkpoint:
         # The input is read twice below (per-key counts and the rows).
         rows, n_rows = materialize_counted(rows)
     rows = with_chunks(

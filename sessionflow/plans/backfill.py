@@ -87,7 +87,7 @@ def batch_sessions_from_messages(
     rejects.append_once(bad, input_fingerprint(messages, "rejects"))
     rule = message_rule(gap_seconds)
     accepted = decoded.filter(F.col("reason").isNull()).select("publish_time", "arrival_seq", *_SLIM)
-    sessions = session_rows(summarize(label_sessions(accepted, rule), rule), rule)
+    sessions = session_rows(summarize(label_sessions(accepted, rule, input_materialized=True), rule), rule)
     table = DayPartitionedTable(spark, session_target, SESSION_TABLE, "session_date")
     table.append_once(sessions, input_fingerprint(messages, "sessions", str(gap_seconds)))
     return table.read()
