@@ -25,9 +25,19 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
     }
 
 
-def build_session(master: str = "local[*]", app_name: str = "sessionflow", **conf: str) -> SparkSession:
-    """A SparkSession with ``recommended_conf`` plus any overrides."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "sessionflow", **conf: str) -> SparkSession:
+    """A SparkSession with ``recommended_conf`` plus any overrides.
+
+    Without ``master`` the one given by ``spark-submit`` is used (or
+    ``local[*]`` when there is none).
+    """
+    from pyspark import SparkConf
+
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    elif SparkSession.getActiveSession() is None and not SparkConf().contains("spark.master"):
+        builder = builder.master("local[*]")
     for k, v in {**recommended_conf(), **conf}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

@@ -158,3 +158,18 @@ def test_watermark_drops_keeps_late_rows(spark, tmp_path):
     drops = monitors.read_watermark_drops(spark, str(tmp_path / "drops")).collect()
     assert [r["message_id"] for r in drops] == ["late"]
     assert drops[0]["seconds_behind_watermark"] > 0
+
+
+def test_command_line_runs_the_job(spark, rows, tmp_path):
+    from sessionflow.streaming.__main__ import main, parse_args
+
+    assert parse_args(["--source", "s", "--session-target", "t", "--checkpoint-dir", "c"]).raw_events is False
+    source = str(tmp_path / "source")
+    _write_files(spark, rows, source, 2)
+    _marker(spark, source)
+    code = main(["--source", source, "--session-target", str(tmp_path / "sessions"), "--checkpoint-dir",
+                 str(tmp_path / "cp"), "--raw-events", "--raw-target", str(tmp_path / "raw"), "--available-now"])
+    assert code == 0
+    stream = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "sessions")).select(*COLS).collect())
+    assert stream == _batch(spark, rows, tmp_path)
+    assert spark.read.parquet(str(tmp_path / "raw")).count() == len(rows) - 1
