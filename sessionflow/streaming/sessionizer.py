@@ -17,7 +17,6 @@ micro-batch closes every open session. It produces no session.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -57,6 +56,7 @@ STATE = T.StructType(
         T.StructField("last_pax", T.LongType()),
         T.StructField("open_clock_us", T.LongType()),
         T.StructField("open_tie", T.LongType()),
+        T.StructField("open_rank", T.LongType()),
         T.StructField("pending", T.ArrayType(ROW)),
     ]
 )
@@ -83,11 +83,12 @@ class _OpenSession:
     last_passengers: int | None
     opening_clock_us: int
     opening_tie: int | None
+    opening_rank: int
 
     def as_state(self) -> tuple:
         return (
             self.start_us, self.end_us, self.events, self.has_terminal, self.last_ts_us,
-            self.last_meter, self.last_passengers, self.opening_clock_us, self.opening_tie,
+            self.last_meter, self.last_passengers, self.opening_clock_us, self.opening_tie, self.opening_rank,
         )
 
 
@@ -101,12 +102,17 @@ class _Walker:
         self.id_from_opening = id_from_opening
         self.open: _OpenSession | None = None
         self.out: list[tuple] = []
+        # Start and rank of the last session opened: sessions of a ride that
+        # share a start (only repeated rows do) are told apart by their rank.
+        self.last_start: int | None = None
+        self.last_rank = 0
 
     def load(self, st) -> list[tuple]:
         """Restore the open session from the state; return the waiting rows."""
         if st is not None and st[0]:
-            self.open = _OpenSession(*st[1:10])
-        return list(st[10]) if st is not None and st[10] is not None else []
+            self.open = _OpenSession(*st[1:11])
+            self.last_start, self.last_rank = self.open.start_us, self.open.opening_rank
+        return list(st[11]) if st is not None and st[11] is not None else []
 
     def deadline_us(self) -> int:
         end = self.open.end_us
@@ -114,7 +120,10 @@ class _Walker:
 
     def emit(self, reason: str) -> None:
         o = self.open
-        sid = _uuid_text(self.key, o.opening_clock_us, o.opening_tie) if self.id_from_opening else str(uuid.uuid4())
+        if self.id_from_opening:
+            sid = _uuid_text(self.key, o.opening_clock_us, o.opening_tie)
+        else:
+            sid = _uuid_text(self.key, o.start_us, o.opening_rank)
         self.out.append(
             (self.key, sid, o.last_meter, o.last_passengers, (o.end_us - o.start_us) / 1e6, o.events, reason,
              o.start_us, o.end_us)
@@ -127,7 +136,9 @@ class _Walker:
             self.emit(GARBAGE_COLLECTION)
         o = self.open
         if o is None:
-            self.open = _OpenSession(ts, ts, 1, bool(term), ts, meter, pax, clock, tie)
+            rank = self.last_rank + 1 if self.last_start == ts else 1
+            self.last_start, self.last_rank = ts, rank
+            self.open = _OpenSession(ts, ts, 1, bool(term), ts, meter, pax, clock, tie, rank)
         else:
             o.start_us = min(o.start_us, ts)
             o.end_us = max(o.end_us, ts)
@@ -225,7 +236,7 @@ def make_handler(gap_seconds: float, last_ties: str = "earliest", id_from_openin
             wake = [r[0] // 1000 for r in waiting]
             if w.open is not None:
                 wake.append(w.deadline_us() // 1000)
-            summary = w.open.as_state() if w.open is not None else (None,) * 9
+            summary = w.open.as_state() if w.open is not None else (None,) * 10
             state.update((w.open is not None, *summary, waiting))
             state.setTimeoutTimestamp(max(min(wake), state.getCurrentWatermarkMs() + 1))
         if w.out:
@@ -249,7 +260,10 @@ def sessionize_stream(
     ``events`` needs the key, the clock, the tie-break column, ``timestamp``,
     ``ride_status``, ``meter_reading`` and ``passenger_count``. Rows whose
     clock is more than ``lateness`` behind the greatest clock seen are dropped
-    by Spark as late.
+    by Spark as late. Session ids hash the key with the opening row's clock
+    and tie-break (``id_from_opening``), or with the session's start and its
+    rank among the key's sessions with that start, as the batch backfill of
+    stored events does.
     """
     rows = events.withWatermark(clock, lateness).select(
         F.col(key).alias("ride_id"),
