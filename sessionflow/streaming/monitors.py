@@ -18,25 +18,26 @@ def start_events_per_minute(
     lateness: str = "36 hours",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Accepted events and dropoffs per one-minute window of event time, per ride.
+    """Accepted events, dropoffs and distinct rides per one-minute window of event time.
 
-    Finalized (window, ride) rows are appended to ``target`` once the event
-    time watermark passes the window; :func:`read_events_per_minute` rolls
-    them up per minute, with exact distinct rides.
+    Two chained streaming aggregations: per (minute, ride), then per minute,
+    which makes the distinct ride count exact. Each minute is appended to
+    ``target`` once, when the event-time watermark has passed it.
     """
     d = decode_stream(read_message_stream(spark, source, max_files_per_trigger))
-    accepted = d.filter(F.col("reason").isNull() | F.col("is_marker"))
-    per_ride = (
-        accepted.withWatermark("timestamp", lateness)
-        .groupBy(F.window("timestamp", "1 minute").alias("w"), "ride_id")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            count_if(F.coalesce(F.col("ride_status") == "dropoff", F.lit(False))).alias("dropoff_events"),
-        )
-        .select(F.col("w.start").alias("window_start"), "ride_id", "events", "dropoff_events")
+    accepted = d.filter(F.col("reason").isNull() | F.col("is_marker")).withWatermark("timestamp", lateness)
+    per_ride = accepted.groupBy(F.window("timestamp", "1 minute").alias("w"), "ride_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        count_if(F.coalesce(F.col("ride_status") == "dropoff", F.lit(False))).alias("dropoff_events"),
+    )
+    per_minute = per_ride.groupBy("w").agg(
+        F.sum("events").cast("long").alias("events"),
+        F.sum("dropoff_events").cast("long").alias("dropoff_events"),
+        F.count(F.lit(1)).alias("rides"),
     )
     return (
-        per_ride.writeStream.queryName("events_per_minute")
+        per_minute.select(F.col("w.start").alias("window_start"), "events", "dropoff_events", "rides")
+        .writeStream.queryName("events_per_minute")
         .format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -47,13 +48,8 @@ def start_events_per_minute(
 
 
 def read_events_per_minute(spark: SparkSession, target: str) -> DataFrame:
-    """Per minute: events, dropoff events and distinct rides, from the finalized rows."""
-    rows = spark.read.parquet(target)
-    return rows.groupBy("window_start").agg(
-        F.sum("events").cast("long").alias("events"),
-        F.sum("dropoff_events").cast("long").alias("dropoff_events"),
-        F.count(F.lit(1)).alias("rides"),
-    )
+    """The finalized per-minute rows written by :func:`start_events_per_minute`."""
+    return spark.read.parquet(target)
 
 
 def start_message_throughput(
