@@ -379,3 +379,11 @@ FROM (
     bool_or(ride_status = 'dropoff') AS dropoff, count(*) AS n
   FROM labeled GROUP BY ride_id, seq
 ) GROUP BY first_status"""
+
+EXTRA_KEY_INVENTORY_SQL = _with_decoded("x AS (SELECT 1)") + """
+SELECT key_name, count(*) AS messages,
+  max(length(CAST(json_extract(value, '$."' || key_name || '"') AS VARCHAR))) AS max_value_chars
+FROM (SELECT value, unnest(json_keys(value)) AS key_name FROM decoded WHERE one_object)
+WHERE key_name NOT IN ('ride_id', 'point_idx', 'latitude', 'longitude', 'timestamp', 'meter_reading',
+  'meter_increment', 'ride_status', 'passenger_count')
+GROUP BY key_name"""
