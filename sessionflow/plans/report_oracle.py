@@ -169,3 +169,22 @@ FROM {DISTINCT_SESSIONS}
 COMPACT_SESSION_PARTITIONS_SQL = f"""
 SELECT {_SESSION_COLS}, {_utc_date('session_end_time')} AS session_date FROM trip_sessions
 """
+
+# The stored-event walk, then (among rows tied in it, where any may be
+# reported) latitude, longitude and status, nulls lowest.
+_POINTS_WALK = ("(epoch_us(\"timestamp\"), point_idx IS NOT NULL, coalesce(point_idx, 0), "
+                "coalesce(ride_status = 'dropoff', false), meter_reading IS NOT NULL, coalesce(meter_reading, 0), "
+                "passenger_count IS NOT NULL, coalesce(passenger_count, 0), latitude IS NOT NULL, "
+                "coalesce(latitude, 0), longitude IS NOT NULL, coalesce(longitude, 0), ride_status IS NOT NULL, "
+                "coalesce(ride_status, ''))")
+
+RIDE_LATEST_POSITION_SQL = f"""
+WITH last AS (
+  SELECT ride_id, arg_max({{'t': "timestamp", 'p': point_idx, 'lat': latitude, 'lon': longitude,
+    's': ride_status, 'm': meter_reading}}, {_POINTS_WALK}) AS r, count(*) AS events
+  FROM ride_points WHERE ride_id IS NOT NULL GROUP BY ride_id
+)
+SELECT ride_id, r.t AS last_time, r.p AS point_idx, r.lat AS latitude, r.lon AS longitude, r.s AS ride_status,
+  r.m AS meter_reading, events
+FROM last
+"""

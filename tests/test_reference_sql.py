@@ -54,6 +54,7 @@ CASES = {
     "attribute_time_check": (ingest.attribute_time_check, oracle.ATTRIBUTE_TIME_CHECK_SQL),
     "session_opening_status": (backfill.session_opening_status, oracle.SESSION_OPENING_STATUS_SQL),
     "extra_key_inventory": (ingest.extra_key_inventory, oracle.EXTRA_KEY_INVENTORY_SQL),
+    "ride_latest_position": (points.ride_latest_position, report_oracle.RIDE_LATEST_POSITION_SQL),
     "concurrent_sessions_per_hour": (session_reports.concurrent_sessions_per_hour,
                                      report_oracle.CONCURRENT_SESSIONS_PER_HOUR_SQL),
 }
