@@ -9,7 +9,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-DECODED_MESSAGES_SQL = (_HERE / "ingest_oracle.sql").read_text()
+DECODED_MESSAGES_SQL = (_HERE / "decoded_messages.sql").read_text()
 
 
 def _with_decoded(body: str) -> str:
