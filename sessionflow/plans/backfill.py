@@ -229,12 +229,17 @@ def session_counts_by_gap(
 
 
 def session_counts_by_clock(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0) -> DataFrame:
-    """Sessions with publish time as the progress clock versus event time alone."""
-    by_publish = message_sessions(spark, tables_dir, gap_seconds)
-    by_event = message_sessions(spark, tables_dir, gap_seconds, event_clock_message_rule(gap_seconds))
-    a = by_publish.agg(*_session_counts()).select(F.lit("publish").alias("clock"), "*")
-    b = by_event.agg(*_session_counts()).select(F.lit("event").alias("clock"), "*")
-    return a.unionByName(b)
+    """Sessions with publish time as the progress clock versus event time alone.
+
+    The messages are decoded once; both sessionings read the stored result.
+    """
+    accepted = materialize(_accepted_slim(spark, tables_dir))
+    out = None
+    for name, rule in (("publish", message_rule(gap_seconds)), ("event", event_clock_message_rule(gap_seconds))):
+        sessions = session_rows(summarize(label_sessions(accepted, rule, input_materialized=True), rule), rule)
+        counts = sessions.agg(*_session_counts()).select(F.lit(name).alias("clock"), "*")
+        out = counts if out is None else out.unionByName(counts)
+    return out
 
 
 def raw_vs_session_reconciliation(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0) -> DataFrame:
@@ -354,10 +359,15 @@ def _open_at_end(sessions: DataFrame, last_publish: DataFrame, gap_seconds: floa
 
 
 def open_sessions_at_end(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0) -> DataFrame:
-    """Sessions a live stream would still hold open when its input stops."""
-    accepted = _accepted_slim(spark, tables_dir)
+    """Sessions a live stream would still hold open when its input stops.
+
+    The messages are decoded once; the last publish time and the sessions
+    both read the stored result.
+    """
+    accepted = materialize(_accepted_slim(spark, tables_dir))
     last_publish = accepted.agg(F.max("publish_time").alias("_last_publish"))
-    sessions = message_sessions(spark, tables_dir, gap_seconds)
+    rule = message_rule(gap_seconds)
+    sessions = session_rows(summarize(label_sessions(accepted, rule, input_materialized=True), rule), rule)
     return _open_at_end(sessions, last_publish, gap_seconds).select(
         "ride_id", "session_start_time", "session_end_time", "number_of_ride_events", "deadline"
     )
