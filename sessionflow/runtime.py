@@ -138,3 +138,32 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < n:
         return df.repartition(n, df.columns[0])
     return df
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``sessionflow`` importable in the Python workers (``addPyFile``).
+
+    Stateful stream operators run this package's code in Python workers, which
+    do not see a package that is only on the driver's path. The package is
+    zipped once per SparkContext, next to the job's work files, and shipped
+    like ``--py-files`` would.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_sessionflow_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = work_dir(spark, "python")
+    if "://" in folder and not folder.startswith("file:"):
+        folder = tempfile.mkdtemp(prefix="sessionflow-python-")
+    folder = folder.replace("file:", "", 1)
+    archive = os.path.join(folder, "sessionflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(root, name)
+                    z.write(path, os.path.join("sessionflow", os.path.relpath(path, package_dir)))
+    sc.addPyFile(archive)
+    sc._sessionflow_shipped = True

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.time import utc_date
+from ..runtime import ship_package
 from ..schemas import DROPOFF, GARBAGE_COLLECTION, SESSION_TABLE
 
 END_OF_INPUT = "__end_of_input__"
@@ -265,6 +266,7 @@ def sessionize_stream(
     rank among the key's sessions with that start, as the batch backfill of
     stored events does.
     """
+    ship_package(events.sparkSession)
     rows = events.withWatermark(clock, lateness).select(
         F.col(key).alias("ride_id"),
         F.col(clock),
