@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
-from functools import cache
+from functools import cache, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,7 +28,7 @@ from sessionflow.llm.columns import Remembered, with_python_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encoded pieces that one worker remembers before it starts afresh.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 150_000
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -36,16 +36,21 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
+def tokens_by_rank(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each id; ids without an entry are empty."""
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
 class BytePairCodec:
-    """Encodes single pieces and decodes ids for one vocabulary."""
+    """Encodes single pieces with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         import ahocorasick
 
-        self.ranks = ranks
-        self.tokens: list[bytes] = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+        self.ranks, self.tokens = ranks, tokens_by_rank(ranks)
         self.halves: dict[int, tuple[int, int]] = {}
         self.trie = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         self.entries: dict[str, int] = {}  # those that merging can produce, as Latin-1 text
@@ -59,10 +64,16 @@ class BytePairCodec:
                     self.halves[rank] = (ranks[parts[0]], ranks[parts[1]])
         self.lengths = [len(token) for token in self.tokens]
         self.widest = max(self.lengths, default=0)
+        # The longest entry that each path of the trie starts with.
+        self.longest: dict[str, int] = {"": -1}
+        for entry in sorted(self.entries, key=len):
+            for size in range(1, len(entry) + 1):
+                if entry[:size] not in self.longest:
+                    self.longest[entry[:size]] = self.entries.get(entry[:size], self.longest[entry[: size - 1]])
         self.shorter = [-1] * len(self.tokens)
         for entry, rank in self.entries.items():
-            self.shorter[rank] = self._longest(entry[:-1])
-        self.compatible = cache(self._compatible)
+            self.shorter[rank] = self.longest[entry[:-1]]
+        self.compatible = lru_cache(REMEMBERED_PIECES)(self._compatible)
 
     def _merge_below(self, token: bytes, limit: int) -> list[bytes]:
         """``token`` merged by rank, with the entries below ``limit`` only."""
@@ -92,30 +103,23 @@ class BytePairCodec:
             else:
                 limit, right = right + 1, self.halves[right][0]
 
-    def _longest(self, text: str) -> int:
-        """The longest entry that ``text`` starts with, or -1."""
-        entries = self.entries
-        for size in range(self.trie.longest_prefix(text), 0, -1):
-            if text[:size] in entries:
-                return entries[text[:size]]
-        return -1
-
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """Ids of one piece, as merging by rank gives them; a piece that is an entry is one id."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return (whole,)
         text, size, widest = piece.decode("latin-1"), len(piece), self.widest
-        longest, lengths, compatible = self._longest, self.lengths, self.compatible
+        longest, path, lengths, compatible = self.longest, self.trie.longest_prefix, self.lengths, self.compatible
         dead_ends: set[int] = set()
         ids: list[int] = []
-        at, token = 0, longest(text[:widest])
+        at, token = 0, longest[text[: path(text[:widest])]]
         while at < size:
             end = at + lengths[token]
             if end not in dead_ends and (not ids or compatible(ids[-1], token)):
                 ids.append(token)
                 at = end
-                token = longest(text[at : at + widest])
+                rest = text[at : at + widest]
+                token = longest[rest[: path(rest)]]
             elif self.shorter[token] >= 0:
                 token = self.shorter[token]
             else:  # nothing fits here: no valid encoding ends at this byte
@@ -124,10 +128,6 @@ class BytePairCodec:
                 at -= lengths[token]
         return tuple(ids)
 
-    def decode(self, ids) -> bytes:
-        """The bytes that ``ids`` stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 class _Ambiguous(Exception):
     """White space next to white space: only the split pattern tells where pieces end."""
@@ -147,14 +147,19 @@ class TextEncoder:
         self.codec, self.find = codec, regex.compile(pattern).findall
         self.by_words = pattern == SPLIT_PATTERN
         self.pieces = Remembered(lambda piece: codec.encode_piece(piece.encode("utf-8")), REMEMBERED_PIECES)
-        self.spaced = Remembered(lambda word: self._word(word, " " + word), 2 * REMEMBERED_PIECES)
-        self.bare = Remembered(lambda word: self._word(word, word), REMEMBERED_PIECES // 4)
+        self.spaced = Remembered(lambda word: self._word(word, " "), 2 * REMEMBERED_PIECES)
+        self.bare = Remembered(lambda word: self._word(word, ""), REMEMBERED_PIECES // 4)
         self.newline = codec.ranks.get(b"\n")
 
-    def _word(self, word: str, text: str) -> tuple[int, ...]:
+    def _word(self, word: str, space: str) -> tuple[int, ...]:
+        """Ids of a word with the space before it, if any."""
+        if word.isalpha():
+            return self.codec.encode_piece((space + word).encode("utf-8"))
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Ambiguous
-        return tuple(chain.from_iterable(map(self._piece, self.find(text))))
+        if word[-1] in ".,;:!?" and word[:-1].isalpha():
+            return (self.spaced if space else self.bare)[word[:-1]] + self.pieces[word[-1]]
+        return tuple(chain.from_iterable(map(self._piece, self.find(space + word))))
 
     def _piece(self, piece: str) -> tuple[int, ...]:
         return self.pieces[piece] if len(piece) < 64 else self.codec.encode_piece(piece.encode("utf-8"))
@@ -220,12 +225,12 @@ def decode(df: DataFrame, rank_data: bytes, ids: str = "token_ids", to: str = "d
     ranks = df.sparkSession.sparkContext.broadcast(rank_data)
 
     def make():
-        codec = _codec(ranks.value)
+        token = tokens_by_rank(parse_ranks(ranks.value)).__getitem__
 
         def compute(lists: pa.Array) -> list[pa.Array]:
             values = lists.flatten().to_pylist()
             ends = np.cumsum([n or 0 for n in lists.value_lengths().to_pylist()]).tolist()
-            return [pa.array([codec.decode(values[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())]
+            return [pa.array([b"".join(map(token, values[a:b])) for a, b in zip([0, *ends], ends)], pa.binary())]
 
         return compute
 
