@@ -41,7 +41,9 @@ def utc_minute(ts) -> Column:
 
 def utc_date(ts) -> Column:
     """UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    us = micros(ts)
+    # A whole number of days: the division is exact however far the date is.
+    return F.date_from_unix_date(((us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_hour_of_day(ts) -> Column:

@@ -1,13 +1,10 @@
 """Time chunks that split each key's rows into bounded slices.
 
-The chunked scans partition rows by (key, chunk of clock time). A default
-width suits ordinary keys; a key with very many rows gets a narrower width,
-sized so that one of its chunks holds about ``target_rows`` rows (assuming
-its rows spread evenly over its time span). The widths of the hottest keys
-come from an exact per-key count, a map-side partial aggregate, and at most
-``max_hot_keys`` of them are broadcast, so the broadcast has a fixed bound
-whatever the data size. Keys beyond that bound keep the default width: the
-result is the same, only their tasks are larger.
+The chunked scans partition rows by (key, chunk of clock time). A chunk is an
+interval of ``chunk_seconds``; where a key has more than ``target_rows`` rows in
+one, that interval alone is cut into slices of about ``target_rows`` rows. The
+crowded intervals come from an exact count, a map-side partial aggregate, so
+rows far away in time do not change how a busy hour is cut.
 """
 
 from __future__ import annotations
@@ -16,30 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import MICROS_PER_SECOND
+from ..runtime import materialize
 
 CHUNK = "_s_chunk"
 DEFAULT_TARGET_ROWS = 1_000_000
-DEFAULT_MAX_HOT_KEYS = 10_000
+#: Crowded intervals that are broadcast (under 100 bytes each); more are joined by a shuffle.
+BROADCAST_INTERVALS = 1_000_000
 
 
-def hot_key_widths(
-    df: DataFrame,
-    key: str,
-    clock_us: str,
-    target_rows: int = DEFAULT_TARGET_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> DataFrame:
-    """(key, _width_us) for the keys with more than ``target_rows`` rows, at most
-    ``max_hot_keys`` of them (the largest)."""
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(clock_us).alias("_lo"), F.max(clock_us).alias("_hi")
-    )
-    hot = stats.filter(F.col("_n") > target_rows).orderBy(F.col("_n").desc()).limit(max_hot_keys)
-    width = F.greatest(
-        F.lit(1).cast("long"),
-        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(float(target_rows)) / F.col("_n")).cast("long"),
+def crowded_intervals(df: DataFrame, key: str, interval: str, clock_us: str, target_rows: int) -> DataFrame:
+    """(key, interval, _from_us, _width_us): where to start cutting, and into what, for each interval with too many rows."""
+    counts = df.groupBy(key, interval).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(clock_us).alias("_from_us"), F.max(clock_us).alias("_to_us")
     )
-    return hot.select(key, width.alias("_width_us"))
+    span = F.col("_to_us") - F.col("_from_us") + 1
+    width = F.greatest(F.lit(1).cast("long"), F.ceil(span * F.lit(float(target_rows)) / F.col("_n")).cast("long"))
+    return counts.filter(F.col("_n") > target_rows).select(key, interval, "_from_us", width.alias("_width_us"))
 
 
 def with_chunks(
@@ -48,23 +37,19 @@ def with_chunks(
     clock: str,
     chunk_seconds: int = 3600,
     target_rows: int = DEFAULT_TARGET_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    known_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``_s_chunk``: the row's slice of clock time, narrower for hot keys.
+    """Add ``_s_chunk``: the start of the row's slice of clock time, in microseconds.
 
-    ``df`` is read twice (the per-key count and the rows), so callers
-    materialize an expensive input first. When ``known_rows`` (the input's
-    row count) is at most ``target_rows`` no key can be hot and the per-key
-    count is skipped.
+    Chunks of a key rise with time. ``df`` is read twice (the counts and the
+    rows), so callers materialize an expensive input first.
     """
-    clock_us = "_s_clock_us"
-    rows = df.withColumn(clock_us, F.unix_micros(F.col(clock)))
-    default_us = F.lit(int(chunk_seconds) * MICROS_PER_SECOND)
-    if known_rows is not None and known_rows <= target_rows:
-        return rows.withColumn(CHUNK, F.floor(F.col(clock_us) / default_us)).drop(clock_us)
-    widths = hot_key_widths(rows, key, clock_us, target_rows, max_hot_keys)
-    rows = rows.join(F.broadcast(widths), key, "left")
-    return rows.withColumn(
-        CHUNK, F.floor(F.col(clock_us) / F.coalesce(F.col("_width_us"), default_us))
-    ).drop(clock_us, "_width_us")
+    us, interval = "_s_clock_us", "_s_interval"
+    chunk_us = F.lit(int(chunk_seconds) * MICROS_PER_SECOND)
+    rows = df.withColumn(us, F.unix_micros(F.col(clock))).withColumn(interval, F.col(us) - F.pmod(F.col(us), chunk_us))
+    crowded = materialize(crowded_intervals(rows, key, interval, us, target_rows))
+    if crowded.count() <= BROADCAST_INTERVALS:
+        crowded = F.broadcast(crowded)
+    since = F.col(us) - F.col("_from_us")
+    slice_start = F.col("_from_us") + since - F.pmod(since, F.col("_width_us"))
+    rows = rows.join(crowded, [key, interval], "left")
+    return rows.withColumn(CHUNK, F.coalesce(slice_start, F.col(interval))).drop(us, interval, "_from_us", "_width_us")

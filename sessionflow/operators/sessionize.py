@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from ..functions.ids import uuid_text
 from ..functions.time import MICROS_PER_SECOND, floor_to_second, micros, seconds_between, utc_date
 from ..runtime import materialize_bucketed, materialize_counted
-from .chunks import CHUNK, DEFAULT_MAX_HOT_KEYS, DEFAULT_TARGET_ROWS, with_chunks
+from .chunks import CHUNK, DEFAULT_TARGET_ROWS, with_chunks
 from ..schemas import DROPOFF, GARBAGE_COLLECTION
 
 TERM = "_s_term"
@@ -58,8 +58,8 @@ class SessionRule:
     ``earliest`` or ``latest`` in the walk. ``id_cols`` name columns of the
     opening row that make the session id; when empty the id comes from the
     session's ordinal within its key. ``chunk_seconds`` is the default slice
-    of clock time scanned by one task; keys with more than
-    ``chunk_target_rows`` rows get narrower slices (see
+    of clock time scanned by one task; slices in which a
+    key has more than ``chunk_target_rows`` rows are cut further (see
     :mod:`sessionflow.operators.chunks`).
     """
 
@@ -74,7 +74,6 @@ class SessionRule:
     chunk_seconds: int = 3600
     id_cols: tuple[str, ...] = field(default=("publish_time", "arrival_seq"))
     chunk_target_rows: int = DEFAULT_TARGET_ROWS
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS
 
     def with_gap(self, gap_seconds: float) -> "SessionRule":
         return SessionRule(**{**self.__dict__, "gap_seconds": float(gap_seconds)})
@@ -157,13 +156,11 @@ ROWS_PER_BUCKET = 1_000_000
 
 
 def _bucket_count(spark, n_rows: int | None) -> int:
-    """Buckets for the scanned rows: about a million rows each, at least one
-    per core, at most the configured number of shuffle partitions."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets for the scanned rows: about a million rows each, at least one per core."""
     if n_rows is None:
-        return shuffle
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(shuffle, max(cores, -(-n_rows // ROWS_PER_BUCKET))))
+    return max(cores, -(-n_rows // ROWS_PER_BUCKET))
 
 
 def _chunk_carry(per_chunk: DataFrame, key: str, before_name: str, carry_name: str) -> DataFrame:
@@ -223,9 +220,7 @@ def label_sessions(
     elif checkpoint:
         # The input is read twice below (per-key counts and the rows).
         rows, n_rows = materialize_counted(rows)
-    rows = with_chunks(
-        rows, key, rule.clock, rule.chunk_seconds, rule.chunk_target_rows, rule.max_hot_keys, known_rows=n_rows
-    )
+    rows = with_chunks(rows, key, rule.clock, rule.chunk_seconds, rule.chunk_target_rows)
     in_chunk = Window.partitionBy(key, CHUNK).orderBy(*_walk_order(rule))
     before = in_chunk.rowsBetween(unbounded, -1)
     upto = in_chunk.rowsBetween(unbounded, Window.currentRow)

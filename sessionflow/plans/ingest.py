@@ -194,7 +194,7 @@ def terminal_events_per_ride(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ride: events, exact dropoffs, and near-dropoff spellings the exact test ignores."""
     e = _accepted(spark, tables_dir)
     exact = F.coalesce(F.col("ride_status") == "dropoff", F.lit(False))
-    near = ~exact & F.coalesce(F.lower(F.trim(F.col("ride_status"))) == "dropoff", F.lit(False))
+    near = ~exact & F.coalesce(F.lower(F.regexp_replace("ride_status", r"^\s+|\s+$", "")) == "dropoff", F.lit(False))
     return e.groupBy("ride_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(exact.cast("long")).alias("dropoff_events"),

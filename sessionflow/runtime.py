@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
-    """Settings the jobs assume: UTC, adaptive execution and skew handling."""
+def recommended_conf() -> dict[str, str]:
+    """Settings the jobs assume: UTC, adaptive execution and skew handling.
+
+    Sizes, such as the number of shuffle partitions, are the cluster's to set.
+    """
     return {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

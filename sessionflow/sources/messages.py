@@ -26,8 +26,8 @@ def read_kafka_messages(
 ) -> DataFrame:
     """A Kafka topic as the message envelope.
 
-    ``publish_time`` is the broker timestamp, ``message_id`` the record key
-    (or partition/offset when there is none), ``attr_ts`` the ``ts`` header,
+    ``publish_time`` is the broker timestamp, ``message_id`` its
+    partition and offset (the record key is the ride in a topic keyed by ride), ``attr_ts`` the ``ts`` header,
     and ``arrival_seq`` the offset and partition packed together: unique, and
     increasing within a partition, which is where one ride's messages live
     when the topic is keyed by ride.
@@ -50,10 +50,7 @@ def kafka_to_envelope(raw: DataFrame, ts_header: str = "ts") -> DataFrame:
     header = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(ts_header))
     return raw.select(
         F.shiftleft(F.col("offset"), _PARTITION_BITS).bitwiseOR(F.col("partition").cast("long")).alias("arrival_seq"),
-        F.coalesce(
-            F.col("key").cast("string"),
-            F.concat_ws("/", F.col("partition").cast("string"), F.col("offset").cast("string")),
-        ).alias("message_id"),
+        F.concat_ws("/", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("message_id"),
         F.col("timestamp").alias("publish_time"),
         F.try_element_at(header, F.lit(1))["value"].cast("string").alias("attr_ts"),
         F.col("value").cast("string").alias("value"),

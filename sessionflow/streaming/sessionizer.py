@@ -19,8 +19,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ from ..schemas import DROPOFF, GARBAGE_COLLECTION, SESSION_TABLE
 
 END_OF_INPUT = "__end_of_input__"
 END_KEY = "\u0000end-of-input"
+#: A watermark beyond the year 2150 can only come from the end of input; it closes every session.
+END_WATERMARK_US = int(datetime(2150, 1, 1, tzinfo=UTC).timestamp()) * 1_000_000
 
 ROW = T.StructType(
     [
@@ -45,6 +47,10 @@ ROW = T.StructType(
     ]
 )
 
+#: Columns of the operator's input, with a flag for each that can be null: pandas would turn a
+#: column of integers with nulls into rounded floats.
+IN_COLUMNS = ("clock_us", "tie", "ts_us", "term", "meter", "pax", "no_tie", "no_meter", "no_pax")
+
 STATE = T.StructType(
     [
         T.StructField("has_open", T.BooleanType()),
@@ -62,7 +68,13 @@ STATE = T.StructType(
     ]
 )
 
-OUTPUT = T.StructType(SESSION_TABLE.fields)
+TIMES = ("session_start_time", "session_end_time")
+#: The session table's columns as they leave pandas, which cannot hold dates after 2262 and takes a
+#: reading that is not a number for a missing one: times as epoch microseconds, readings as text.
+AS_SENT = {**dict.fromkeys(TIMES, T.LongType()), "total_meter_reading": T.StringType()}
+OUTPUT = T.StructType(
+    [T.StructField(f.name, AS_SENT.get(f.name, f.dataType)) for f in SESSION_TABLE.fields if f.name != "session_date"]
+)
 _OUT_COLS = [f.name for f in OUTPUT.fields]
 
 
@@ -151,23 +163,6 @@ class _Walker:
             self.emit(DROPOFF)
 
 
-def _opt_int(v):
-    if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)):
-        return None
-    return int(v)
-
-
-def _opt_float(v):
-    if v is None or v is pd.NA or (isinstance(v, float) and np.isnan(v)):
-        return None
-    return float(v)
-
-
-def _clean(r) -> tuple:
-    clock, tie, ts, term, meter, pax = r
-    return (int(clock), _opt_int(tie), int(ts), bool(term), _opt_float(meter), _opt_int(pax))
-
-
 def _in_walk_order(rows: list[tuple]) -> list[tuple]:
     def k(r):
         clock, tie, _ts, term, meter, pax = r
@@ -183,13 +178,11 @@ def _in_walk_order(rows: list[tuple]) -> list[tuple]:
 
 
 def _to_frame(out: list[tuple]) -> pd.DataFrame:
-    df = pd.DataFrame(out, columns=_OUT_COLS[:-1])
-    df["total_meter_reading"] = pd.array([_opt_float(v) for v in df["total_meter_reading"]], dtype="Float64")
-    df["passenger_count"] = pd.array([_opt_int(v) for v in df["passenger_count"]], dtype="Int64")
+    df = pd.DataFrame(out, columns=_OUT_COLS)
+    # Built from the rows: a pandas column with nulls would have rounded large numbers.
+    df["total_meter_reading"] = pd.Series([None if r[2] is None else repr(float(r[2])) for r in out], dtype="object")
+    df["passenger_count"] = pd.array([r[3] for r in out], dtype="Int64")
     df["number_of_ride_events"] = df["number_of_ride_events"].astype("int64")
-    df["session_start_time"] = pd.to_datetime(df["session_start_time"], unit="us", utc=True)
-    df["session_end_time"] = pd.to_datetime(df["session_end_time"], unit="us", utc=True)
-    df["session_date"] = df["session_end_time"].dt.date
     return df
 
 
@@ -206,28 +199,21 @@ def make_handler(gap_seconds: float, last_ties: str = "earliest", id_from_openin
                 state.remove()
             return
         w = _Walker(ride, gap_us, last_ties, id_from_opening)
-        rows = [_clean(r) for r in w.load(state.get if state.exists else None)]
+        rows = [tuple(r) for r in w.load(state.get if state.exists else None)]
         watermark_us = state.getCurrentWatermarkMs() * 1000
         if not state.hasTimedOut:
             for pdf in pdfs:
                 # Rows already behind the watermark are late; they are dropped.
                 pdf = pdf[pdf["clock_us"] >= watermark_us]
-                for r in zip(
-                    pdf["clock_us"].tolist(),
-                    pdf["tie"].tolist(),
-                    pdf["ts_us"].tolist(),
-                    pdf["term"].tolist(),
-                    pdf["meter"].tolist(),
-                    pdf["pax"].tolist(),
-                ):
-                    rows.append(_clean(r))
+                for clock, tie, ts, term, meter, pax, no_tie, no_meter, no_pax in zip(*(pdf[c].tolist() for c in IN_COLUMNS)):
+                    rows.append((clock, None if no_tie else tie, ts, term, None if no_meter else meter, None if no_pax else pax))
         ready = [r for r in rows if r[0] < watermark_us]
         waiting = [r for r in rows if r[0] >= watermark_us]
         for r in _in_walk_order(ready):
             w.walk(r)
         # Progress has passed the deadline: no row that is not late can still
         # join the session, so it closes now.
-        if w.open is not None and w.deadline_us() < watermark_us:
+        if w.open is not None and min(w.deadline_us(), END_WATERMARK_US) < watermark_us:
             w.emit(GARBAGE_COLLECTION)
         if w.open is None and not waiting:
             if state.exists:
@@ -236,7 +222,7 @@ def make_handler(gap_seconds: float, last_ties: str = "earliest", id_from_openin
             # Wake up when the watermark passes the next waiting row or the deadline.
             wake = [r[0] // 1000 for r in waiting]
             if w.open is not None:
-                wake.append(w.deadline_us() // 1000)
+                wake.append(min(w.deadline_us(), END_WATERMARK_US) // 1000)
             summary = w.open.as_state() if w.open is not None else (None,) * 10
             state.update((w.open is not None, *summary, waiting))
             state.setTimeoutTimestamp(max(min(wake), state.getCurrentWatermarkMs() + 1))
@@ -271,11 +257,14 @@ def sessionize_stream(
         F.col(key).alias("ride_id"),
         F.col(clock),
         F.unix_micros(F.col(clock)).alias("clock_us"),
-        F.col(tie).cast("long").alias("tie"),
+        F.coalesce(F.col(tie).cast("long"), F.lit(0)).alias("tie"),
         F.unix_micros(F.col("timestamp")).alias("ts_us"),
         F.coalesce(F.col("ride_status") == "dropoff", F.lit(False)).alias("term"),
-        F.col("meter_reading").cast("double").alias("meter"),
-        F.col("passenger_count").cast("long").alias("pax"),
+        F.coalesce(F.col("meter_reading").cast("double"), F.lit(0.0)).alias("meter"),
+        F.coalesce(F.col("passenger_count").cast("long"), F.lit(0)).alias("pax"),
+        F.col(tie).isNull().alias("no_tie"),
+        F.col("meter_reading").isNull().alias("no_meter"),
+        F.col("passenger_count").isNull().alias("no_pax"),
     )
     sessions = rows.groupBy("ride_id").applyInPandasWithState(
         make_handler(gap_seconds, last_ties, id_from_opening),
@@ -284,6 +273,6 @@ def sessionize_stream(
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    # The day is recomputed on the JVM side; the projection also turns the
-    # operator's Arrow-backed rows into ordinary rows for the sinks.
-    return sessions.withColumn("session_date", utc_date("session_end_time"))
+    # The projection also turns the operator's Arrow-backed rows into ordinary rows for the sinks.
+    typed = {**{c: F.timestamp_micros(c) for c in TIMES}, "total_meter_reading": F.col("total_meter_reading").cast("double")}
+    return sessions.withColumns(typed).withColumn("session_date", utc_date("session_end_time"))

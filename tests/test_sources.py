@@ -17,9 +17,9 @@ def test_kafka_records_become_envelopes(spark):
         (None, b"not json", "rides", 0, 8, t, 0, []),
     ]
     env = kafka_to_envelope(spark.createDataFrame(rows, KAFKA)).collect()
-    assert [r["message_id"] for r in env] == ["m-1", "0/8"]
+    assert [r["message_id"] for r in env] == ["3/7", "0/8"]
     assert env[0]["arrival_seq"] == (7 << 16) | 3 and env[1]["arrival_seq"] == 8 << 16
     assert env[0]["attr_ts"] == "2024-01-01T00:00:00Z" and env[1]["attr_ts"] is None
     decoded = {r["message_id"]: r["reason"] for r in ingest.decode_messages(
         kafka_to_envelope(spark.createDataFrame(rows, KAFKA))).collect()}
-    assert decoded == {"m-1": None, "0/8": "malformed"}
+    assert decoded == {"3/7": None, "0/8": "malformed"}

@@ -7,6 +7,7 @@ import random
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionflow.plans import backfill
 from sessionflow.schemas import ENVELOPE
@@ -110,6 +111,32 @@ def test_stream_equals_batch(spark, rows, tmp_path):
     assert listener.totals["sessions_processed"] == len(stream)
 
 
+def test_far_dates_and_large_numbers_survive(spark, tmp_path):
+    """Made-up messages: events dated in the year 3000, and a passenger count beyond 2^53 beside a null."""
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    events = [
+        ("a", "3000-01-01T00:00:00Z", "dropoff", 1), ("b", "3000-01-01T00:00:00Z", "enroute", 1),
+        ("c", "2026-03-01T00:00:00Z", "enroute", None), ("c", "2026-03-01T00:00:01Z", "dropoff", 9007199254740993),
+    ]
+    rows = []
+    for i, (ride, ts, status, passengers) in enumerate(events):
+        body = dict(ride_id=ride, point_idx=i, latitude=1.0, longitude=2.0, timestamp=ts, meter_reading=0.5,
+                    meter_increment=0.5, ride_status=status, passenger_count=passengers)
+        rows.append((i + 1, str(i), start + dt.timedelta(seconds=i), None, json.dumps(body)))
+    source = str(tmp_path / "source")
+    _write_files(spark, rows, source, 2)
+    _marker(spark, source)
+    for q in job.start_session_job(spark, source, str(tmp_path / "sessions"), str(tmp_path / "cp"), max_files_per_trigger=1).values():
+        q.awaitTermination()
+    found = spark.read.parquet(str(tmp_path / "sessions"))
+    as_text = [F.col(c).cast("string") for c in COLS]  # Python has no local time for the year 3000 everywhere
+    stream = sorted(tuple(r) for r in found.select(*as_text).collect())
+    tables = tmp_path / "tables"
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(str(tables / "ride_messages.parquet"))
+    assert stream == sorted(tuple(r) for r in backfill.message_sessions(spark, str(tables)).select(*as_text).collect())
+    assert len(stream) == 3 and "9007199254740993" in stream[2]
+
+
 def test_restart_continues_open_sessions(spark, rows, tmp_path):
     source = str(tmp_path / "source")
     half = len(rows) // 2
