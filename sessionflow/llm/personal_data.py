@@ -26,14 +26,17 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from sessionflow.llm.columns import Remembered, with_python_columns
 
 KINDS = ("email", "ip", "card", "phone")
+#: A match of numbers can only begin where the digits begin, which keeps long runs of digits linear.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+#: An e-mail address is its at sign with what stands before and after it.
+MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
 #: Words in a row that hold a digit or an at sign; only these are searched by the field.
-SUSPICIOUS = re.compile(r"[^\s0-9@]*(?:[0-9@]|[(\[]at[)\]])\S*(?:[ \t](?:[^\s0-9@]*[0-9@]\S*|[(\[]at[)\]]\S*))*")
+SUSPICIOUS = re.compile(r"(?<!\S)[^\s0-9@]*(?:[0-9@]|[(\[]at[)\]])\S*(?:[ \t](?:[^\s0-9@]*[0-9@]\S*|[(\[]at[)\]]\S*))*")
 TOKEN = re.compile(r"[^\W_]+|\S|\s+")
 ADDRESS = re.compile(r"[\w.%+-]+(?:@|[(\[]at[)\]])[\w-]+(?:\.[\w-]+)+")
 MAX_TOKENS = 16
@@ -50,9 +53,19 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
+def email_spans(text: str) -> Iterable[tuple[int, int]]:
+    """Leftmost matches of ``[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\\.[A-Za-z0-9-]+)+`` that do not overlap, in linear time."""
+    last = 0
+    for m in DOMAIN.finditer(text):
+        start = m.start()
+        while start > last and text[start - 1] in MAILBOX:
+            start -= 1
+        if start < m.start():
+            yield start, m.end()
+            last = m.end()
+
+
 def _valid(kind: str, span: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
         return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in span.split("."))
     digits = re.sub(r"[^0-9]", "", span)
@@ -61,8 +74,8 @@ def _valid(kind: str, span: str) -> bool:
 
 def pattern_spans(text: str) -> list[Found]:
     """Kind, start and end of the patterns' matches, by kind, then start."""
-    kinds = [k for k in KINDS if (k != "email" or "@" in text) and (k != "phone" or "+" in text)]
-    return [(k, *m.span()) for k in kinds for m in PATTERNS[k].finditer(text) if _valid(k, m[0])]
+    numbers = [(k, *m.span()) for k, pattern in PATTERNS.items() for m in pattern.finditer(text) if _valid(k, m[0])]
+    return [*(("email", *span) for span in email_spans(text)), *numbers]
 
 
 def span_features(span: str, left: str, right: str) -> tuple[str, ...]:

@@ -1,6 +1,8 @@
 """The operators that work text by text, against plain versions on small made-up rows."""
 
+import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -122,3 +124,17 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
 def test_toxicity_without_toxic_labels_scores_low(docs):
     model = toxicity.fit(["a b c", "d e f"], [False, False])
     assert all(r.toxicity < 0.5 for r in toxicity.score(docs, model).collect())
+
+
+def test_patterns_agree_with_plain_search_and_stay_linear():
+    """Made-up strings of pattern fragments, then very long words."""
+    plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    pick = random.Random(5)
+    for _ in range(5000):
+        text = "".join(pick.choice(["a", "@", ".", "1", " ", "%", "-", "é", "@b.c"]) for _ in range(pick.randint(0, 20)))
+        assert [*personal_data.email_spans(text)] == [m.span() for m in plain.finditer(text)]
+    for text in ("1" * 500_000, "a" * 500_000 + " @", "a@" * 200_000):
+        began = time.monotonic()
+        personal_data.pattern_spans(text)
+        [*personal_data._runs(text)]
+        assert time.monotonic() - began < 20
