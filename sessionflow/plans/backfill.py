@@ -29,10 +29,12 @@ from ..operators.sessionize import (
 from ..runtime import materialize, work_dir
 from ..schemas import DROPOFF, GARBAGE_COLLECTION, REJECT_TABLE_BY_DAY, SESSION_TABLE
 from ..sources import tables
-from ..sources.sinks import DayPartitionedTable, input_fingerprint
-from .ingest import accepted_events, decode_messages
+from ..sources.sinks import DayPartitionedTable, conform
+from .ingest import accepted_events, add_rejects, decode_messages
 
 SESSION_COLUMNS = [f.name for f in SESSION_TABLE.fields]
+#: Seconds since 1970 of the first and last instant that an event can have (years 1 to 9999).
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 _SLIM = ("ride_id", "timestamp", "ride_status", "meter_reading", "passenger_count")
 
 
@@ -84,23 +86,36 @@ def batch_sessions_from_messages(
     )
     rejects = DayPartitionedTable(spark, reject_target, REJECT_TABLE_BY_DAY, "publish_date")
     bad = decoded.filter(F.col("reason").isNotNull()).withColumn("publish_date", utc_date("publish_time"))
-    rejects.append_once(bad, input_fingerprint(messages, "rejects"))
+    add_rejects(rejects, bad)
     rule = message_rule(gap_seconds)
     accepted = decoded.filter(F.col("reason").isNull()).select("publish_time", "arrival_seq", *_SLIM)
     sessions = session_rows(summarize(label_sessions(accepted, rule, input_materialized=True), rule), rule)
     table = DayPartitionedTable(spark, session_target, SESSION_TABLE, "session_date")
-    table.append_once(sessions, input_fingerprint(messages, "sessions", str(gap_seconds)))
+    put_sessions(table, sessions)
     return table.read()
 
 
+def put_sessions(table: DayPartitionedTable, sessions: DataFrame) -> None:
+    """Add rebuilt sessions, in place of all earlier ones of the same rides.
+
+    A backfill computes every session of a ride, so running it again, also
+    after new input, leaves no session twice. Readers see the old content until
+    the new one is complete.
+    """
+    if table.current_version() is None:
+        return table.replace(sessions)
+    sessions = materialize(conform(sessions, table.schema))
+    others = table.read().join(sessions.select("ride_id").distinct(), "ride_id", "left_anti")
+    table.replace(others.unionByName(sessions))
+
+
 def backfill_sessions_from_points(
     spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0, session_target: str | None = None
 ) -> DataFrame:
     """Rebuild sessions from the stored events and append them to a session table by day."""
     session_target = session_target or work_dir(spark, "sessions")
     table = DayPartitionedTable(spark, session_target, SESSION_TABLE, "session_date")
-    points = tables.ride_points(spark, tables_dir)
-    table.append_once(point_sessions(spark, tables_dir, gap_seconds), input_fingerprint(points, str(gap_seconds)))
+    put_sessions(table, point_sessions(spark, tables_dir, gap_seconds))
     return table.read()
 
 
@@ -165,7 +180,7 @@ def sessions_for_day(
         rest = keyed.join(partial_rides, "ride_id", "left_semi")
         sessions = sessions.unionByName(session_rows(summarize(label_sessions(rest, rule), rule), rule).filter(on_day))
     table = DayPartitionedTable(spark, session_target or work_dir(spark, "sessions"), SESSION_TABLE, "session_date")
-    table.replace_partitions(sessions)
+    table.replace_partition(day, sessions)
     return table.read().filter(on_day)
 
 
@@ -421,14 +436,11 @@ def late_reopened_sessions(
     """Sessions opened by stragglers: an earlier-opened session of the same ride
     ends at or after their start.
 
-    An earlier session E overlaps S only if E's end lies between S's start and
-    the greatest end of all sessions opened before S (a running maximum in
-    opening order). So each candidate S (whose start is not after that
-    maximum) is expanded over the hour buckets of that interval, each session
-    is keyed by the hour bucket of its end, and the equi-join on (ride,
-    bucket) only pairs sessions that end in the hours where an overlap is
-    possible. The work follows the overlaps, not the number of sessions per
-    ride.
+    Only sessions that take part in an overlap are compared; running extremes in
+    opening order tell which. An earlier session is found by the hour of its end:
+    it is filed under that hour and under the 2, 4, 8, ... hours around it. All
+    hours after a start are a few such blocks, so the work for a session does not
+    grow with the length of an overlap, however far ahead an event is dated.
     """
     rule = message_rule(gap_seconds)
     s = summarize(label_sessions(_accepted_slim(spark, tables_dir), rule), rule).select(
@@ -439,31 +451,36 @@ def late_reopened_sessions(
         F.col("n").cast("long").alias("number_of_ride_events"),
         F.when(F.col("has_terminal"), F.lit(DROPOFF)).otherwise(F.lit(GARBAGE_COLLECTION)).alias("session_reason"),
     )
-    s = materialize(s)
-    bucket_us = int(bucket_seconds) * MICROS_PER_SECOND
+    in_order = Window.partitionBy("ride_id").orderBy("seq")
+    latest_end = F.max("session_end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earliest_start = F.min("session_start_time").over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    s = materialize(
+        s.withColumns({"_late": latest_end >= F.col("session_start_time"), "_early": earliest_start <= F.col("session_end_time")})
+        .filter("_late OR _early")
+    )
+    levels = range(((LAST_SECOND - FIRST_SECOND) // bucket_seconds).bit_length())
 
     def bucket(c):
-        return F.floor(micros(c) / F.lit(bucket_us))
-
-    before = Window.partitionBy("ride_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    cand = (
-        s.withColumn("_max_end_before", F.max("session_end_time").over(before))
-        .filter(F.col("_max_end_before") >= F.col("session_start_time"))
-        .withColumn(
-            "_bucket",
-            F.explode(F.sequence(bucket("session_start_time"), bucket("_max_end_before"))),
-        )
-    )
-    e = s.select(
+        since = micros(c) - F.lit(FIRST_SECOND * MICROS_PER_SECOND)
+        return F.floor(since / F.lit(bucket_seconds * MICROS_PER_SECOND)).cast("long")
+
+    def block(level: int, number: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), number.alias("number"))
+
+    start, end = bucket("session_start_time"), bucket("session_end_time")
+    # A block after the start is the right neighbour of each left-hand block around it.
+    later = [F.when(F.shiftright(start, k) % 2 == 0, block(k, F.shiftright(start, k) + 1)) for k in levels]
+    cand = s.filter("_late").withColumn("_block", F.explode(F.array_compact(F.array(block(-1, start), *later))))
+    e = s.filter("_early").select(
         F.col("ride_id").alias("_e_ride"),
         F.col("seq").alias("_e_seq"),
         F.col("session_end_time").alias("_e_end"),
-        bucket("session_end_time").alias("_e_bucket"),
+        F.explode(F.array(block(-1, end), *(block(k, F.shiftright(end, k)) for k in levels))).alias("_e_block"),
     )
     pairs = cand.join(
         e,
         (cand["ride_id"] == e["_e_ride"])
-        & (cand["_bucket"] == e["_e_bucket"])
+        & (cand["_block"] == e["_e_block"])
         & (e["_e_seq"] < cand["seq"])
         & (e["_e_end"] >= cand["session_start_time"]),
     )

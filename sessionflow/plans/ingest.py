@@ -8,9 +8,9 @@ from ..functions.time import MICROS_PER_SECOND, micros, seconds_between, utc_dat
 from ..functions.timestamps import parse_event_time
 from ..operators.aggregates import approx_quantiles
 from ..runtime import materialize, spread, work_dir
-from ..schemas import PAYLOAD_FIELDS, RAW_TABLE, REJECT_TABLE_BY_DAY
+from ..schemas import ENVELOPE, PAYLOAD_FIELDS, RAW_TABLE, REJECT_TABLE_BY_DAY
 from ..sources import tables
-from ..sources.sinks import DayPartitionedTable, input_fingerprint
+from ..sources.sinks import DayPartitionedTable, conform
 
 ENVELOPE_COLS = ("arrival_seq", "message_id", "publish_time")
 
@@ -255,10 +255,15 @@ def quarantine_bad_messages(
     table = DayPartitionedTable(
         spark, reject_target or work_dir(spark, "rejects"), REJECT_TABLE_BY_DAY, "publish_date"
     )
-    table.append_once(rejects, input_fingerprint(rejects, "rejects"))
+    add_rejects(table, rejects)
     return table.read().drop("publish_date")
 
 
+def add_rejects(table: DayPartitionedTable, rejects: DataFrame) -> None:
+    """Append the rejected deliveries that the table does not hold yet."""
+    table.append(rejects.join(table.read().select("arrival_seq"), "arrival_seq", "left_anti"))
+
+
 def raw_event_rows(events: DataFrame) -> DataFrame:
     """Parsed events in the raw table's shape, with their UTC event day."""
     return events.select(*PAYLOAD_FIELDS, utc_date("timestamp").alias("event_date"))
@@ -267,11 +272,20 @@ def raw_event_rows(events: DataFrame) -> DataFrame:
 def append_raw_events_by_day(spark: SparkSession, tables_dir: str, raw_target: str | None = None) -> DataFrame:
     """Append every parsed event (each delivery) to the raw event table by UTC day.
 
-    The append is keyed by a fingerprint of the input files, so rerunning the
-    job after a stop or a crash writes no delivery twice. Returns the raw
-    table's content after the run.
+    Spark's file source notes in the table's ``_progress`` folder which input
+    files it has read, and each of its batches is appended once. A rerun after a
+    stop or a crash therefore writes no delivery twice, and a rerun after new
+    files came in adds only theirs. Returns the raw table's content.
     """
     table = DayPartitionedTable(spark, raw_target or work_dir(spark, "raw-events"), RAW_TABLE, "event_date")
-    rows = raw_event_rows(accepted_events(tables.ride_messages(spark, tables_dir)))
-    table.append_once(rows, input_fingerprint(rows, "raw-events"))
+    table.create_if_missing()
+    path = tables.table_path(tables_dir, "ride_messages")
+    # The source takes folders and patterns, so a single file is named by a pattern.
+    files = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+    def add(batch: DataFrame, number: int) -> None:
+        table.append_once(raw_event_rows(accepted_events(conform(batch, ENVELOPE))), f"raw-events-{number}")
+
+    writer = files.writeStream.foreachBatch(add).option("checkpointLocation", f"{table.path}/_progress")
+    writer.trigger(availableNow=True).start().awaitTermination()
     return table.read()

@@ -29,14 +29,14 @@ def append_sessions(table: DayPartitionedTable, batch: DataFrame) -> None:
 def merge_sessions(table: DayPartitionedTable, batch: DataFrame) -> int:
     """Idempotent upsert: add one row per batch session id not yet in the table.
 
-    Only the day partitions the batch touches are read (the anti-join is on
-    the partition column too, so Spark prunes the others) and written.
+    Only the day partitions that the batch touches are read and written: its
+    distinct days, one value each, filter the scan of the table.
     Merging the same batch again adds nothing. Returns the rows added.
     """
     table.create_if_missing()
     new = with_session_date(batch).dropDuplicates(["session_id"])
-    dates = new.select("session_date").distinct()
-    existing = table.read().join(dates, "session_date", "left_semi").select("session_date", "session_id")
+    days = [r.session_date for r in new.select("session_date").distinct().collect()]
+    existing = table.read().filter(F.col("session_date").isin(days)).select("session_date", "session_id")
     to_add = new.join(existing, ["session_date", "session_id"], "left_anti")
     to_add = to_add.persist()
     try:
@@ -67,10 +67,11 @@ def compact(table: DayPartitionedTable, target_file_bytes: int = DEFAULT_TARGET_
     spark = table.spark
     buckets = spark.createDataFrame([(d, n) for d, n in plan.items()], "session_date string, _files int")
     rows = table.read()
-    rows = rows.join(F.broadcast(buckets), rows["session_date"].cast("string") == buckets["session_date"]).drop(
+    rows = rows.join(F.broadcast(buckets), rows["session_date"].cast("string") == buckets["session_date"], "left").drop(
         buckets["session_date"]
     )
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("session_id"), F.col("_files")))
+    # Days that are not in the listing, such as those without a date, get one file.
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("session_id"), F.coalesce("_files", F.lit(1))))
     n_tasks = max(1, sum(plan.values()))
     rows = rows.repartition(n_tasks, "session_date", "_bucket").drop("_files", "_bucket")
     table.replace(rows)

@@ -4,7 +4,7 @@ Every report first reduces the table to one row per session id: rows sharing
 an id are copies left by retried appends.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_date, utc_hour, utc_hour_of_day
@@ -15,6 +15,7 @@ from ..operators.aggregates import (
     speed_stats,
     with_grand_total,
 )
+from ..runtime import materialize
 from ..schemas import DROPOFF, GARBAGE_COLLECTION
 from ..sources import tables
 
@@ -211,49 +212,49 @@ def session_table_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_end_forecast(spark: SparkSession, tables_dir: str, holdout_share: float = 0.2) -> DataFrame:
     """Dropoff likelihood of a session from what is known while it is open.
 
-    A frequency model learned with plain aggregations: sessions are bucketed by
-    their event count and their length (powers of two), and each bucket's
-    dropoff rate is learned on a training split of the session ids. Sessions of
-    the held-out split are scored with their bucket's rate (a bucket predicts
-    ``DROPOFF`` when the rate is at least one half; unseen buckets fall back to
-    the overall rate). Each bucket row reports the rate, the prediction and the
-    held-out sessions and correct predictions, so the model's accuracy can be
-    judged against always predicting the majority reason.
+    Sessions are cut off after 1, 2, 4, 8, ... events, as long as they were still
+    open then: one that times out is open after its last event, one that ends in a
+    dropoff is not. What is known at a cut is the number of events so far and,
+    from the second event on, their mean interval (vehicles report at a steady
+    pace, so the whole session's mean stands for it), in powers of two.
+
+    Each row holds the dropoff rate of one such state, learned on a training split
+    of the session ids, with its prediction, and how many cut sessions of the
+    held-out split were in that state and were predicted rightly. States without
+    training sessions predict by the overall rate.
     """
     s = _sessions(spark, tables_dir)
-    bucketed = s.select(
-        F.floor(F.log2(F.greatest(F.col("number_of_ride_events"), F.lit(1)))).cast("int").alias("events_bucket"),
-        F.floor(F.log2(F.greatest(F.col("journey_length_seconds"), F.lit(0.0)) + 1)).cast("int").alias(
-            "length_bucket"
-        ),
-        (F.col("session_reason") == DROPOFF).cast("int").alias("is_dropoff"),
+    n, dropped = F.col("number_of_ride_events"), F.coalesce(F.col("session_reason") == DROPOFF, F.lit(False))
+    interval = F.col("journey_length_seconds") / F.greatest(n - 1, F.lit(1))
+    open_until = n - dropped.cast("int")
+    groups = s.filter(open_until >= 1).groupBy(
+        F.floor(F.log2(open_until)).cast("int").alias("last_cut"),
+        F.floor(F.log2(F.greatest(interval, F.lit(0.0)) + 1)).cast("int").alias("interval"),
+        dropped.alias("dropped"),
         (F.pmod(F.xxhash64("session_id"), F.lit(1000)) < int(holdout_share * 1000)).alias("held_out"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
+    train, test, dropoff = ~F.col("held_out"), F.col("held_out"), F.col("dropped")
+    states = materialize(
+        groups.withColumn("cut", F.explode(F.sequence(F.lit(0), F.col("last_cut"))))
+        .groupBy("cut", F.when(F.col("cut") > 0, F.col("interval")).alias("interval_bucket"))
+        .agg(
+            total(train).alias("train_sessions"), total(train & dropoff).alias("train_dropoffs"),
+            total(test).alias("test_sessions"), total(test & dropoff).alias("test_dropoffs"),
+        )
     )
-    train = bucketed.filter(~F.col("held_out"))
-    test = bucketed.filter(F.col("held_out"))
-    model = train.groupBy("events_bucket", "length_bucket").agg(
-        F.count(F.lit(1)).alias("train_sessions"), F.avg("is_dropoff").alias("dropoff_rate")
-    )
-    overall = train.agg(F.avg("is_dropoff").alias("_overall")).withColumn("_one", F.lit(1))
-    scored_test = (
-        test.join(model, ["events_bucket", "length_bucket"], "left")
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(overall), "_one")
-        .withColumn("_rate", F.coalesce("dropoff_rate", "_overall"))
-        .withColumn("_correct", ((F.col("_rate") >= 0.5).cast("int") == F.col("is_dropoff")).cast("int"))
-        .groupBy("events_bucket", "length_bucket")
-        .agg(F.count(F.lit(1)).alias("test_sessions"), F.sum("_correct").cast("long").alias("test_correct"))
-    )
-    out = model.join(scored_test, ["events_bucket", "length_bucket"], "full")
-    return out.select(
-        "events_bucket",
-        "length_bucket",
-        F.coalesce("train_sessions", F.lit(0)).cast("long").alias("train_sessions"),
-        "dropoff_rate",
-        F.when(F.col("dropoff_rate") >= 0.5, F.lit(DROPOFF))
-        .when(F.col("dropoff_rate").isNotNull(), F.lit(GARBAGE_COLLECTION))
-        .alias("predicted_reason"),
-        F.coalesce("test_sessions", F.lit(0)).cast("long").alias("test_sessions"),
-        F.coalesce("test_correct", F.lit(0)).cast("long").alias("test_correct"),
+    overall = states.agg(F.try_divide(F.sum("train_dropoffs"), F.sum("train_sessions"))).first()[0]
+    rate = F.try_divide(F.col("train_dropoffs"), F.col("train_sessions"))
+    expects_dropoff = F.coalesce(rate, F.lit(overall), F.lit(0.0)) >= 0.5
+    return states.select(
+        F.pow(F.lit(2.0), "cut").cast("long").alias("events_so_far"),
+        "interval_bucket",
+        "train_sessions",
+        rate.alias("dropoff_rate"),
+        F.when(expects_dropoff, DROPOFF).otherwise(GARBAGE_COLLECTION).alias("predicted_reason"),
+        "test_sessions",
+        F.when(expects_dropoff, F.col("test_dropoffs")).otherwise(F.col("test_sessions") - F.col("test_dropoffs")).alias("test_correct"),
     )
-

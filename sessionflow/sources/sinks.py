@@ -10,7 +10,7 @@ either the old files or the new ones, never a mix, and nothing is deleted.
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +20,6 @@ from pyspark.sql import types as T
 POINTERS = "_pointers"
 
 
-def input_fingerprint(df: DataFrame, *parts: str) -> str:
-    """An id for "this input": its files with their sizes and modification
-    times, plus any job parameters. Reruns over the same input share it."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    items = []
-    for f in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        st = path.getFileSystem(conf).getFileStatus(path)
-        items.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha256("\n".join(items + list(parts)).encode("utf-8")).hexdigest()[:32]
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns, in order, cast to its types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -178,21 +164,16 @@ class DayPartitionedTable:
             moves.append((status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{version_dir}/{rel}")))
         for src, dst in moves:
             fs.fs.mkdirs(dst.getParent())
-            if not fs.fs.exists(dst):
-                fs.fs.rename(src, dst)
+            if not fs.fs.exists(dst) and not fs.fs.rename(src, dst):
+                raise RuntimeError(f"could not move {src} to {dst}; run the job again to finish the batch")
         fs.write_text(marker, batch_id + "\n")
         return True
 
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Overwrite only the day partitions that ``df`` has rows for."""
+    def replace_partition(self, day: dt.date, df: DataFrame) -> None:
+        """Overwrite the partition of one day with ``df``; without rows it ends up empty."""
         self.create_if_missing()
-        (
-            conform(df, self.schema)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_col)
-            .parquet(self._version_path(self.current_version()))
-        )
+        folder = f"{self._version_path(self.current_version())}/{self.partition_col}={day.isoformat()}"
+        conform(df, self.schema).drop(self.partition_col).write.mode("overwrite").parquet(folder)
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole content atomically with a new version."""

@@ -62,9 +62,9 @@ def start_message_throughput(
 ) -> StreamingQuery:
     """Messages, payload bytes and rejects per minute of publish time.
 
-    The lateness allowance on publish time is wide (redeliveries keep their
-    original publish time), so no row is dropped; each minute is appended
-    once the watermark has passed it.
+    Each minute is appended once, when no message published in it can be more than
+    ``lateness`` behind the newest; messages later than that are not counted. To
+    count every message of a bounded input, give a lateness longer than its history.
     """
     d = decode_stream(read_message_stream(spark, source, max_files_per_trigger))
     size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")
