@@ -45,6 +45,15 @@ def session_appends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, table_path(tables_dir, "session_appends"), SESSION)
 
 
+def shop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shop's event log; times without a zone are UTC, whatever the session's zone is."""
+    df = spark.read.parquet(table_path(tables_dir, "events"))
+    ts = F.col("ts")
+    if df.schema["ts"].dataType.typeName() == "timestamp_ntz":
+        ts = F.concat(ts.cast("string"), F.lit("Z")).cast("timestamp")
+    return df.select("event_id", "user_id", "event_type", ts.alias("ts"))
+
+
 def distinct_sessions(sessions: DataFrame) -> DataFrame:
     """One row per session_id; copies left by retried appends are equal rows.
 

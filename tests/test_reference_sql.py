@@ -7,11 +7,15 @@ import os
 import duckdb
 import pytest
 
-from sessionflow.plans import backfill, ingest, oracle, points, report_oracle, session_reports
+from sessionflow.plans import backfill, ingest, oracle, points, report_oracle, session_reports, trip_sql, trips
 
-TABLES = ("ride_messages", "ride_points", "trip_sessions", "session_appends")
+TABLES = ("ride_messages", "ride_points", "trip_sessions", "session_appends", "events")
 
 CASES = {
+    "purchase_journeys": (trips.purchase_journeys, trip_sql.PURCHASE_JOURNEYS_SQL),
+    "stitch_split_sessions": (trips.stitch_split_sessions, trip_sql.STITCH_SPLIT_SESSIONS_SQL),
+    "trip_distance_vs_meter": (trips.trip_distance_vs_meter, trip_sql.TRIP_DISTANCE_VS_METER_SQL),
+    "trip_flows_between_areas": (trips.trip_flows_between_areas, trip_sql.TRIP_FLOWS_BETWEEN_AREAS_SQL),
     "daily_session_report": (session_reports.daily_session_report, report_oracle.DAILY_SESSION_REPORT_SQL),
     "daily_speed_stats": (session_reports.daily_speed_stats, report_oracle.DAILY_SPEED_STATS_SQL),
     "hourly_demand": (session_reports.hourly_demand, report_oracle.HOURLY_DEMAND_SQL),
