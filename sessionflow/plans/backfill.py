@@ -105,8 +105,8 @@ def put_sessions(table: DayPartitionedTable, sessions: DataFrame) -> None:
     if table.current_version() is None:
         return table.replace(sessions)
     sessions = materialize(conform(sessions, table.schema))
-    others = table.read().join(sessions.select("ride_id").distinct(), "ride_id", "left_anti")
-    table.replace(others.unionByName(sessions))
+    rides = sessions.select("ride_id").distinct()
+    table.rewrite(lambda stored: stored.join(rides, "ride_id", "left_anti").unionByName(sessions))
 
 
 def backfill_sessions_from_points(

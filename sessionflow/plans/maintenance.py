@@ -50,7 +50,7 @@ def merge_sessions(table: DayPartitionedTable, batch: DataFrame) -> int:
 
 def dedupe_sessions(table: DayPartitionedTable) -> None:
     """Rewrite the table with one row per session id (copies are equal rows)."""
-    table.replace(table.read().distinct())
+    table.rewrite(lambda rows: rows.distinct())
 
 
 def compact(table: DayPartitionedTable, target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> dict[str, int]:
@@ -66,13 +66,13 @@ def compact(table: DayPartitionedTable, target_file_bytes: int = DEFAULT_TARGET_
     plan = {d: max(1, math.ceil(b / target_file_bytes)) for d, (_, b) in sizes.items()}
     spark = table.spark
     buckets = spark.createDataFrame([(d, n) for d, n in plan.items()], "session_date string, _files int")
-    rows = table.read()
-    rows = rows.join(F.broadcast(buckets), rows["session_date"].cast("string") == buckets["session_date"], "left").drop(
-        buckets["session_date"]
-    )
-    # Days that are not in the listing, such as those without a date, get one file.
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("session_id"), F.coalesce("_files", F.lit(1))))
-    n_tasks = max(1, sum(plan.values()))
-    rows = rows.repartition(n_tasks, "session_date", "_bucket").drop("_files", "_bucket")
-    table.replace(rows)
+
+    def arranged(rows: DataFrame) -> DataFrame:
+        day = rows["session_date"].cast("string") == buckets["session_date"]
+        rows = rows.join(F.broadcast(buckets), day, "left").drop(buckets["session_date"])
+        # Days that are not in the listing, such as those without a date, get one file.
+        rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("session_id"), F.coalesce("_files", F.lit(1))))
+        return rows.repartition(max(1, sum(plan.values())), "session_date", "_bucket").drop("_files", "_bucket")
+
+    table.rewrite(arranged)
     return plan

@@ -68,6 +68,9 @@ REJECT_TABLE = T.StructType(
 
 REJECT_TABLE_BY_DAY = T.StructType(REJECT_TABLE.fields + [T.StructField("publish_date", T.DateType())])
 
+#: ``message_id`` of the message that marks the end of a bounded input.
+END_OF_INPUT = "__end_of_input__"
+
 DROPOFF = "DROPOFF"
 GARBAGE_COLLECTION = "GARBAGE_COLLECTION"
 

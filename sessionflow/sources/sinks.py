@@ -5,19 +5,24 @@ folder, named by the newest pointer file in ``_pointers`` (files numbered
 1, 2, ...). Appends add files to the current version. Rewrites
 (de-duplication, compaction) write a complete new version and then publish a
 new pointer with a file-system rename to a fresh name, so a reader sees
-either the old files or the new ones, never a mix, and nothing is deleted.
+either the old files or the new ones, never a mix, and nothing is deleted. Files that an
+append adds while a rewrite runs are moved into the new version, by the rewrite
+or by the append, whichever notices first.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POINTERS = "_pointers"
+#: File of a version that names the data files its rewrite has read.
+REWRITTEN = "_rewritten"
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -127,10 +132,7 @@ class DayPartitionedTable:
     # -- writes -----------------------------------------------------------
     def append(self, df: DataFrame) -> None:
         """Append rows (conformed to the schema) into their day partitions."""
-        self.create_if_missing()
-        conform(df, self.schema).write.mode("append").partitionBy(self.partition_col).parquet(
-            self._version_path(self.current_version())
-        )
+        self.append_once(df, f"append-{uuid.uuid4().hex}")
 
     def append_once(self, df: DataFrame, batch_id: str) -> bool:
         """Append ``df`` exactly once for ``batch_id``; returns whether it wrote.
@@ -149,26 +151,45 @@ class DayPartitionedTable:
             return False
         staging = f"{self.path}/_staging/{batch_id}"
         jvm = fs._jvm
-        staging_path = jvm.org.apache.hadoop.fs.Path(staging)
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(staging, "_SUCCESS")):
             conform(df, self.schema).write.mode("overwrite").partitionBy(self.partition_col).parquet(staging)
-        version_dir = self._version_path(self.current_version())
-        files = fs.fs.listFiles(staging_path, True)
-        moves = []
-        while files.hasNext():
-            status = files.next()
-            name = status.getPath().getName()
-            if not name.endswith(".parquet"):
-                continue
-            rel = status.getPath().toUri().getPath()[len(staging_path.toUri().getPath()):].lstrip("/")
-            moves.append((status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{version_dir}/{rel}")))
-        for src, dst in moves:
-            fs.fs.mkdirs(dst.getParent())
-            if not fs.fs.exists(dst) and not fs.fs.rename(src, dst):
-                raise RuntimeError(f"could not move {src} to {dst}; run the job again to finish the batch")
+        version = self.current_version()
+        self._move_files(staging, version)
+        while (now := self.current_version()) != version:  # rewritten meanwhile
+            self._carry_over(version)
+            version = now
         fs.write_text(marker, batch_id + "\n")
         return True
 
+    def _data_files(self, folder: str) -> list[str]:
+        """Data files below ``folder``, as paths relative to it."""
+        root = self._fs._jvm.org.apache.hadoop.fs.Path(folder)
+        base = self._fs.fs.makeQualified(root).toUri().getPath()
+        files, found = self._fs.fs.listFiles(root, True), []
+        while files.hasNext():
+            path = files.next().getPath()
+            relative = path.toUri().getPath()[len(base):].lstrip("/")
+            if path.getName().endswith(".parquet") and not relative.startswith("_temporary"):
+                found.append(relative)
+        return found
+
+    def _move_files(self, folder: str, version: str, but: set[str] = frozenset()) -> None:
+        """Move the data files of ``folder`` into a version; one that someone else moved first is left alone."""
+        path, fs = self._fs._jvm.org.apache.hadoop.fs.Path, self._fs.fs
+        for relative in self._data_files(folder):
+            if relative in but:
+                continue
+            source, target = path(f"{folder}/{relative}"), path(f"{self._version_path(version)}/{relative}")
+            fs.mkdirs(target.getParent())
+            if not fs.rename(source, target) and fs.exists(source):
+                raise RuntimeError(f"could not move {source} to {target}; run the job again to finish the batch")
+
+    def _carry_over(self, old: str) -> None:
+        """Move what was appended to a rewritten version after its rewrite had read it."""
+        read = self._fs.child(f"{old}/{REWRITTEN}")
+        if self._fs.exists(read):
+            self._move_files(self._version_path(old), self.current_version(), but=set(self._fs.read_text(read).split("\t")))
+
     def replace_partition(self, day: dt.date, df: DataFrame) -> None:
         """Overwrite the partition of one day with ``df``; without rows it ends up empty."""
         self.create_if_missing()
@@ -182,3 +203,13 @@ class DayPartitionedTable:
             self._version_path(version)
         )
         self._point_to(version)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the content by ``change`` of it; rows that others append meanwhile are kept."""
+        self.create_if_missing()
+        old = self.current_version()
+        rows = self.read()
+        files = [name.rsplit(f"/{old}/", 1)[-1] for name in rows.inputFiles()]
+        self._fs.write_text(self._fs.child(f"{old}/{REWRITTEN}"), "\t".join(files) + "\n")
+        self.replace(change(rows))
+        self._carry_over(old)

@@ -1,7 +1,7 @@
 """Run the session job: ``spark-submit --py-files sessionflow.zip -m sessionflow.streaming ...``
 or ``python -m sessionflow.streaming ...``.
 
-Reads the message stream from ``--source``, writes sessions to
+Reads the message stream from ``--source``, or from a broker's ``--topic``, writes sessions to
 ``--session-target`` (and rejects, and with ``--raw-events`` every parsed event)
 and keeps its checkpoints under ``--checkpoint-dir``. Runs until stopped, or,
 with ``--available-now``, until the input present at start is processed.
@@ -14,12 +14,16 @@ import json
 import sys
 
 from ..runtime import build_session
-from .job import JobMetrics, start_session_job
+from ..sources.messages import read_kafka_messages
+from .job import MAX_FILES, JobMetrics, await_all, start_session_job
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="sessionflow.streaming", description=__doc__)
-    p.add_argument("--source", required=True, help="folder of message files (envelope columns)")
+    where = p.add_mutually_exclusive_group(required=True)
+    where.add_argument("--source", help="folder of message files (envelope columns)")
+    where.add_argument("--bootstrap-servers", help="message broker (Kafka) to read --topic from")
+    p.add_argument("--topic")
     p.add_argument("--session-target", required=True)
     p.add_argument("--checkpoint-dir", required=True)
     p.add_argument("--reject-target")
@@ -30,10 +34,12 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--raw-target")
     p.add_argument("--trigger", default="30 seconds", help="processing-time trigger interval")
     p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
-    p.add_argument("--max-files-per-trigger", type=int)
+    p.add_argument("--max-files-per-trigger", type=int, default=MAX_FILES)
     args = p.parse_args(argv)
     if args.raw_events and not args.raw_target:
         p.error("--raw-events needs --raw-target")
+    if bool(args.bootstrap_servers) != bool(args.topic):
+        p.error("--bootstrap-servers and --topic belong together")
     return args
 
 
@@ -44,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark.streams.addListener(metrics)
     queries = start_session_job(
         spark,
-        args.source,
+        args.source or read_kafka_messages(spark, args.bootstrap_servers, args.topic),
         args.session_target,
         args.checkpoint_dir,
         gap_seconds=args.gap_seconds,
@@ -56,8 +62,7 @@ def main(argv: list[str] | None = None) -> int:
         processing_time=args.trigger,
         max_files_per_trigger=args.max_files_per_trigger,
     )
-    for q in queries.values():
-        q.awaitTermination()
+    await_all(queries.values())
     metrics.wait_for(queries.values())
     print(json.dumps(metrics.totals))
     return 0

@@ -4,8 +4,8 @@
 schema), decodes and validates every message, and starts up to three
 streaming queries, each with its own checkpoint:
 
-* ``sessions``: the stateful sessionizer, appending sessions by
-  ``session_date`` to a Parquet table;
+* ``sessions``: the stateful sessionizer, appending each micro-batch once to
+  the session table that backfills and maintenance jobs also use;
 * ``rejects``: rejected messages with their reason, by ``publish_date``;
 * ``raw_events`` (only with ``raw_events=True``): every parsed event, by
   ``event_date``.
@@ -13,26 +13,32 @@ streaming queries, each with its own checkpoint:
 The file sink's commit log and the checkpoints make every output
 exactly-once: a restart replays the last unfinished micro-batch without
 duplicating files, and the sessionizer's state carries open sessions across
-the restart. Counters (events received, sessions and events processed) are
-attached with ``observe`` and reported by :class:`JobMetrics`.
+the restart. Counters (events received, processed and dropped as late, sessions,
+speeds) are attached with ``observe`` and reported by :class:`JobMetrics`.
 """
 
 from __future__ import annotations
 
+import time
+from collections import deque
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from ..functions.payload import with_decoded
 from ..functions.time import utc_date
 from ..plans.ingest import raw_event_rows
-from ..schemas import ENVELOPE, RIDE_EVENT
-from .sessionizer import END_KEY, END_OF_INPUT, sessionize_stream
+from ..schemas import DROPOFF, END_OF_INPUT, ENVELOPE, RIDE_EVENT, SESSION, SESSION_TABLE
+from ..sources.sinks import DayPartitionedTable
+from .sessionizer import END_KEY, sessionize_stream
 
+#: Files that a micro-batch reads at most, so that a backlog never passes through state at once.
+MAX_FILES = 1000
 
-def read_message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def read_message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     """The message stream: new Parquet files of the envelope schema in ``source``."""
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
@@ -56,51 +62,93 @@ def session_input(decoded: DataFrame) -> DataFrame:
     )
 
 
+#: How two batches' values of a metric combine; all others are added.
+COMBINED = {"speed_min": min, "speed_max": max}
+
+
 @dataclass
 class JobMetrics(StreamingQueryListener):
-    """Sums the observed counters of every micro-batch, by metric name."""
+    """Totals of the running job's own counters, readable at any time, and its latest micro-batches.
+
+    A batch that is replayed after a restart counts once. ``keep_batches`` bounds what is held.
+    """
+
+    totals: dict[str, float] = field(default_factory=dict)
+    keep_batches: int = 10_000
 
-    totals: dict[str, int] = field(default_factory=dict)
-    batches: list[dict] = field(default_factory=list)
+    def __post_init__(self) -> None:
+        self.batches: deque[dict] = deque(maxlen=self.keep_batches)
+        self.last_batch: dict[str, int] = {}
 
     def onQueryStarted(self, event) -> None:
         pass
 
     def onQueryProgress(self, event) -> None:
         p = event.progress
-        row = {"name": p.name, "batch_id": p.batchId}
-        for name, metrics in (p.observedMetrics or {}).items():
-            for k, v in metrics.asDict().items():
-                if isinstance(v, (int, float)) and v is not None:
-                    self.totals[k] = self.totals.get(k, 0) + v
-                    row[k] = v
+        query = str(p.id)
+        if p.batchId <= self.last_batch.get(query, -1) and p.observedMetrics:
+            return
+        row = {"name": p.name, "batch_id": p.batchId, "processing_ms": p.batchDuration}
+        for metrics in (p.observedMetrics or {}).values():
+            row.update({k: v for k, v in metrics.asDict().items() if v is not None})
         ops = p.stateOperators or []
         if ops:
             row["state_rows"] = sum(o.numRowsTotal for o in ops)
-            row["dropped_by_watermark"] = sum(o.numRowsDroppedByWatermark for o in ops)
+            row["events_dropped"] = row.get("events_dropped", 0) + sum(o.numRowsDroppedByWatermark for o in ops)
+        for k, v in row.items():
+            if k not in ("name", "batch_id", "processing_ms", "state_rows"):
+                combine = COMBINED.get(k, lambda a, b: a + b)
+                self.totals[k] = combine(self.totals[k], v) if k in self.totals else v
         self.batches.append(row)
+        self.last_batch[query] = p.batchId
 
     def onQueryIdle(self, event) -> None:
         pass
 
-    def wait_for(self, queries, timeout_seconds: float = 30.0) -> None:
-        """Wait until the (asynchronous) progress events of the given finished
-        queries have all arrived, so the totals are complete."""
-        import time
+    def onQueryTerminated(self, event) -> None:
+        pass
 
+    def wait_for(self, queries, timeout_seconds: float = 60.0) -> None:
+        """Wait until the (asynchronous) progress events of the given finished queries have all arrived."""
         deadline = time.monotonic() + timeout_seconds
         for q in queries:
             last = q.lastProgress
-            if last is None:
-                continue
-            want = (last["name"], last["batchId"])
-            while not any((b["name"], b["batch_id"]) == want for b in self.batches):
+            while last is not None and self.last_batch.get(str(q.id), -1) < last["batchId"]:
                 if time.monotonic() > deadline:
-                    return
+                    raise TimeoutError(f"no progress report of {last['name']} for batch {last['batchId']}")
                 time.sleep(0.05)
 
-    def onQueryTerminated(self, event) -> None:
-        pass
+
+def await_all(queries) -> None:
+    """Wait until all ``queries`` have ended; the first that fails stops the others and raises its error."""
+    queries = list(queries)
+    try:
+        while any([q.isActive for q in queries]):
+            for q in queries:
+                q.awaitTermination(1)
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            q.stop()
+
+
+def session_table(spark: SparkSession, path: str) -> DayPartitionedTable:
+    """The session table that the stream, backfills and maintenance share."""
+    return DayPartitionedTable(spark, path, SESSION_TABLE, "session_date")
+
+
+def write_to_table(sessions: DataFrame, path: str, checkpoint: str, name: str) -> DataStreamWriter:
+    """A writer that appends each micro-batch of ``sessions`` once to the session table at ``path``."""
+    table = session_table(sessions.sparkSession, path)
+    table.create_if_missing()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # The query's id stays the same over restarts and changes with a new checkpoint.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.append_once(batch, f"{query}-{batch_id}")
+
+    return sessions.writeStream.queryName(name).foreachBatch(append).option("checkpointLocation", checkpoint)
 
 
 def start_session_job(
@@ -115,7 +163,7 @@ def start_session_job(
     reject_target: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES,
 ) -> dict[str, StreamingQuery]:
     """Start the session job's streaming queries and return them by name.
 
@@ -141,19 +189,8 @@ def start_session_job(
         "events",
         F.sum((~F.col("is_marker")).cast("long")).alias("events_received"),
     )
-    sessions = sessionize_stream(events, gap_seconds, lateness).observe(
-        "sessions",
-        F.count(F.lit(1)).alias("sessions_processed"),
-        F.coalesce(F.sum("number_of_ride_events"), F.lit(0)).alias("events_processed"),
-    )
-    queries["sessions"] = trigger(
-        sessions.writeStream.queryName("sessions")
-        .format("parquet")
-        .outputMode("append")
-        .partitionBy("session_date")
-        .option("checkpointLocation", f"{checkpoint_dir}/sessions")
-        .option("path", session_target)
-    ).start()
+    sessions = sessionize_stream(events, gap_seconds, lateness)
+    queries["sessions"] = trigger(write_to_table(sessions, session_target, f"{checkpoint_dir}/sessions", "sessions")).start()
 
     if reject_target:
         rejects = decode_stream(messages()).filter(F.col("reason").isNotNull() & ~F.col("is_marker"))
@@ -181,7 +218,7 @@ def start_session_job(
     return queries
 
 
-def read_points_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_points_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     reader = spark.readStream.schema(RIDE_EVENT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -195,7 +232,7 @@ def start_points_session_job(
     checkpoint_dir: str,
     gap_seconds: float = 300.0,
     lateness: str = "1 hour",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = MAX_FILES,
 ) -> StreamingQuery:
     """Sessionize new files of the raw event table, event time being the only clock.
 
@@ -210,14 +247,30 @@ def start_points_session_job(
     sessions = sessionize_stream(
         rows, gap_seconds, lateness, clock="timestamp", tie="point_idx", last_ties="latest", id_from_opening=False
     )
+    writer = write_to_table(sessions, session_target, f"{checkpoint_dir}/sessions", "point_sessions")
+    return writer.trigger(availableNow=True).start()
+
+
+def start_finished_trips(
+    spark: SparkSession,
+    source: str | DataFrame,
+    target: str,
+    checkpoint: str,
+    gap_seconds: float = 300.0,
+    lateness: str = "1 hour",
+    max_files_per_trigger: int | None = MAX_FILES,
+) -> StreamingQuery:
+    """Write each trip in the micro-batch that reads its dropoff, with the dropoff's ``closing_arrival_seq``.
+
+    Rows of a ride are walked in order of arrival and none waits for stragglers, which
+    join or open a later session. Sessions without a dropoff time out and are not written.
+    """
+    messages = source if isinstance(source, DataFrame) else read_message_stream(spark, source, max_files_per_trigger)
+    trips = sessionize_stream(session_input(decode_stream(messages)), gap_seconds, lateness, at_once=True)
+    trips = trips.filter(F.col("session_reason") == DROPOFF)
+    columns = [f.name for f in SESSION.fields if f.name != "session_reason"]
     return (
-        sessions.writeStream.queryName("point_sessions")
-        .format("parquet")
-        .outputMode("append")
-        .partitionBy("session_date")
-        .option("checkpointLocation", f"{checkpoint_dir}/sessions")
-        .option("path", session_target)
-        .trigger(availableNow=True)
-        .start()
+        trips.select(F.col("closing_tie").alias("closing_arrival_seq"), *columns)
+        .writeStream.queryName("finished_trips").format("parquet")
+        .option("checkpointLocation", checkpoint).option("path", target).trigger(availableNow=True).start()
     )
-

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -190,7 +192,7 @@ class _ProgressFile:
             out.close()
 
 
-def open_sessions_gauge(spark: SparkSession, batches: list[dict]) -> DataFrame:
+def open_sessions_gauge(spark: SparkSession, batches: Iterable[dict]) -> DataFrame:
     """Per micro-batch of the session query: rides held in state, and events
     received, processed and still open (received minus processed minus late)."""
     rows = []
@@ -200,7 +202,7 @@ def open_sessions_gauge(spark: SparkSession, batches: list[dict]) -> DataFrame:
             continue
         received += int(b.get("events_received", 0) or 0)
         processed += int(b.get("events_processed", 0) or 0)
-        dropped += int(b.get("dropped_by_watermark", 0) or 0)
+        dropped += int(b.get("events_dropped", 0) or 0)
         rows.append(
             (
                 int(b["batch_id"]),

@@ -29,9 +29,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.time import utc_date
 from ..runtime import ship_package
-from ..schemas import DROPOFF, GARBAGE_COLLECTION, SESSION_TABLE
+from ..operators.aggregates import speed
+from ..schemas import DROPOFF, END_OF_INPUT, GARBAGE_COLLECTION, SESSION_TABLE
 
-END_OF_INPUT = "__end_of_input__"
 END_KEY = "\u0000end-of-input"
 #: A watermark beyond the year 2150 can only come from the end of input; it closes every session.
 END_WATERMARK_US = int(datetime(2150, 1, 1, tzinfo=UTC).timestamp()) * 1_000_000
@@ -72,8 +72,11 @@ TIMES = ("session_start_time", "session_end_time")
 #: The session table's columns as they leave pandas, which cannot hold dates after 2262 and takes a
 #: reading that is not a number for a missing one: times as epoch microseconds, readings as text.
 AS_SENT = {**dict.fromkeys(TIMES, T.LongType()), "total_meter_reading": T.StringType()}
+#: ``closing_tie`` is the tie-break of the row that closed the session; a row without a session
+#: reports ``late_rows`` instead, the rows that came too late to be walked.
 OUTPUT = T.StructType(
     [T.StructField(f.name, AS_SENT.get(f.name, f.dataType)) for f in SESSION_TABLE.fields if f.name != "session_date"]
+    + [T.StructField("closing_tie", T.LongType()), T.StructField("late_rows", T.LongType())]
 )
 _OUT_COLS = [f.name for f in OUTPUT.fields]
 
@@ -131,7 +134,7 @@ class _Walker:
         end = self.open.end_us
         return end - (end % 1_000_000) + self.gap_us
 
-    def emit(self, reason: str) -> None:
+    def emit(self, reason: str, closing_tie: int | None = None) -> None:
         o = self.open
         if self.id_from_opening:
             sid = _uuid_text(self.key, o.opening_clock_us, o.opening_tie)
@@ -139,7 +142,7 @@ class _Walker:
             sid = _uuid_text(self.key, o.start_us, o.opening_rank)
         self.out.append(
             (self.key, sid, o.last_meter, o.last_passengers, (o.end_us - o.start_us) / 1e6, o.events, reason,
-             o.start_us, o.end_us)
+             o.start_us, o.end_us, closing_tie, 0)
         )
         self.open = None
 
@@ -160,7 +163,7 @@ class _Walker:
             if ts > o.last_ts_us or (self.latest_ties and ts == o.last_ts_us):
                 o.last_ts_us, o.last_meter, o.last_passengers = ts, meter, pax
         if term:
-            self.emit(DROPOFF)
+            self.emit(DROPOFF, tie)
 
 
 def _in_walk_order(rows: list[tuple]) -> list[tuple]:
@@ -182,12 +185,16 @@ def _to_frame(out: list[tuple]) -> pd.DataFrame:
     # Built from the rows: a pandas column with nulls would have rounded large numbers.
     df["total_meter_reading"] = pd.Series([None if r[2] is None else repr(float(r[2])) for r in out], dtype="object")
     df["passenger_count"] = pd.array([r[3] for r in out], dtype="Int64")
-    df["number_of_ride_events"] = df["number_of_ride_events"].astype("int64")
+    for column in ("number_of_ride_events", *TIMES, "closing_tie"):
+        df[column] = pd.array([r[_OUT_COLS.index(column)] for r in out], dtype="Int64")
     return df
 
 
-def make_handler(gap_seconds: float, last_ties: str = "earliest", id_from_opening: bool = True):
-    """The per-ride state function for ``applyInPandasWithState``."""
+def make_handler(gap_seconds: float, last_ties: str = "earliest", id_from_opening: bool = True, at_once: bool = False):
+    """The per-ride state function for ``applyInPandasWithState``.
+
+    With ``at_once`` rows are walked as they arrive, ordered by the tie-break, and none waits.
+    """
     gap_us = int(round(gap_seconds * 1_000_000))
 
     def handle(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -201,15 +208,18 @@ def make_handler(gap_seconds: float, last_ties: str = "earliest", id_from_openin
         w = _Walker(ride, gap_us, last_ties, id_from_opening)
         rows = [tuple(r) for r in w.load(state.get if state.exists else None)]
         watermark_us = state.getCurrentWatermarkMs() * 1000
+        late = 0
         if not state.hasTimedOut:
             for pdf in pdfs:
-                # Rows already behind the watermark are late; they are dropped.
-                pdf = pdf[pdf["clock_us"] >= watermark_us]
+                if not at_once:  # rows already behind the watermark are late; they are dropped
+                    on_time = pdf["clock_us"] >= watermark_us
+                    late += int((~on_time).sum())
+                    pdf = pdf[on_time]
                 for clock, tie, ts, term, meter, pax, no_tie, no_meter, no_pax in zip(*(pdf[c].tolist() for c in IN_COLUMNS)):
                     rows.append((clock, None if no_tie else tie, ts, term, None if no_meter else meter, None if no_pax else pax))
-        ready = [r for r in rows if r[0] < watermark_us]
-        waiting = [r for r in rows if r[0] >= watermark_us]
-        for r in _in_walk_order(ready):
+        ready = [r for r in rows if at_once or r[0] < watermark_us]
+        waiting = [] if at_once else [r for r in rows if r[0] >= watermark_us]
+        for r in sorted(ready, key=lambda r: r[1]) if at_once else _in_walk_order(ready):
             w.walk(r)
         # Progress has passed the deadline: no row that is not late can still
         # join the session, so it closes now.
@@ -226,6 +236,8 @@ def make_handler(gap_seconds: float, last_ties: str = "earliest", id_from_openin
             summary = w.open.as_state() if w.open is not None else (None,) * 10
             state.update((w.open is not None, *summary, waiting))
             state.setTimeoutTimestamp(max(min(wake), state.getCurrentWatermarkMs() + 1))
+        if late:
+            w.out.append((*(None,) * (len(_OUT_COLS) - 1), late))
         if w.out:
             yield _to_frame(w.out)
 
@@ -241,6 +253,7 @@ def sessionize_stream(
     tie: str = "arrival_seq",
     last_ties: str = "earliest",
     id_from_opening: bool = True,
+    at_once: bool = False,
 ) -> DataFrame:
     """Sessions of a stream of ride events, emitted once when they close.
 
@@ -251,6 +264,13 @@ def sessionize_stream(
     and tie-break (``id_from_opening``), or with the session's start and its
     rank among the key's sessions with that start, as the batch backfill of
     stored events does.
+
+    With ``at_once`` a session closes in the micro-batch that reads its dropoff: rows
+    are walked by the tie-break as they arrive, and a straggler joins or opens a later
+    session. The result has the closing row's tie-break as ``closing_tie``.
+
+    The stream observes, as ``sessions``, the sessions and their events, the rows dropped
+    as late, and the speeds; see :class:`sessionflow.streaming.job.JobMetrics`.
     """
     ship_package(events.sparkSession)
     rows = events.withWatermark(clock, lateness).select(
@@ -267,7 +287,7 @@ def sessionize_stream(
         F.col("passenger_count").isNull().alias("no_pax"),
     )
     sessions = rows.groupBy("ride_id").applyInPandasWithState(
-        make_handler(gap_seconds, last_ties, id_from_opening),
+        make_handler(gap_seconds, last_ties, id_from_opening, at_once),
         OUTPUT,
         STATE,
         "append",
@@ -275,4 +295,17 @@ def sessionize_stream(
     )
     # The projection also turns the operator's Arrow-backed rows into ordinary rows for the sinks.
     typed = {**{c: F.timestamp_micros(c) for c in TIMES}, "total_meter_reading": F.col("total_meter_reading").cast("double")}
-    return sessions.withColumns(typed).withColumn("session_date", utc_date("session_end_time"))
+    sessions = sessions.withColumns(typed)
+    pace = speed(F.col("total_meter_reading"), F.col("journey_length_seconds"))
+    observed = sessions.observe(
+        "sessions",
+        F.count("session_id").alias("sessions_processed"),
+        F.coalesce(F.sum("number_of_ride_events"), F.lit(0)).alias("events_processed"),
+        F.coalesce(F.sum("late_rows"), F.lit(0)).alias("events_dropped"),
+        F.count(pace).alias("speed_count"),
+        F.sum(pace).alias("speed_sum"),
+        F.min(pace).alias("speed_min"),
+        F.max(pace).alias("speed_max"),
+    )
+    found = observed.filter(F.col("session_id").isNotNull()).drop("late_rows", *([] if at_once else ["closing_tie"]))
+    return found.withColumn("session_date", utc_date("session_end_time"))

@@ -1,6 +1,7 @@
 import datetime as dt
 
 from sessionflow.plans import ingest
+from sessionflow.schemas import END_OF_INPUT
 from sessionflow.sources.messages import kafka_to_envelope
 
 KAFKA = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -15,11 +16,12 @@ def test_kafka_records_become_envelopes(spark):
     rows = [
         (b"m-1", body, "rides", 3, 7, t, 0, [("ts", b"2024-01-01T00:00:00Z")]),
         (None, b"not json", "rides", 0, 8, t, 0, []),
+        (END_OF_INPUT.encode(), None, "rides", 0, 9, t, 0, []),
     ]
     env = kafka_to_envelope(spark.createDataFrame(rows, KAFKA)).collect()
-    assert [r["message_id"] for r in env] == ["3/7", "0/8"]
+    assert [r["message_id"] for r in env] == ["rides/3/7", "rides/0/8", END_OF_INPUT]
     assert env[0]["arrival_seq"] == (7 << 16) | 3 and env[1]["arrival_seq"] == 8 << 16
     assert env[0]["attr_ts"] == "2024-01-01T00:00:00Z" and env[1]["attr_ts"] is None
     decoded = {r["message_id"]: r["reason"] for r in ingest.decode_messages(
-        kafka_to_envelope(spark.createDataFrame(rows, KAFKA))).collect()}
-    assert decoded == {"3/7": None, "0/8": "malformed"}
+        kafka_to_envelope(spark.createDataFrame(rows[:2], KAFKA))).collect()}
+    assert decoded == {"rides/3/7": None, "rides/0/8": "malformed"}

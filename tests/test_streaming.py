@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionflow.plans import backfill
-from sessionflow.schemas import ENVELOPE
+from sessionflow.schemas import END_OF_INPUT, ENVELOPE
 from sessionflow.streaming import job
-from sessionflow.streaming.sessionizer import END_OF_INPUT
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 END = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
@@ -102,7 +101,7 @@ def test_stream_equals_batch(spark, rows, tmp_path):
         listener.wait_for(queries.values())
     finally:
         spark.streams.removeListener(listener)
-    stream = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "sessions")).select(*COLS).collect())
+    stream = sorted(tuple(r) for r in job.session_table(spark, str(tmp_path / "sessions")).read().select(*COLS).collect())
     assert stream == _batch(spark, rows, tmp_path)
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 1
     assert spark.read.parquet(str(tmp_path / "raw")).count() == len(rows) - 1
@@ -128,7 +127,7 @@ def test_far_dates_and_large_numbers_survive(spark, tmp_path):
     _marker(spark, source)
     for q in job.start_session_job(spark, source, str(tmp_path / "sessions"), str(tmp_path / "cp"), max_files_per_trigger=1).values():
         q.awaitTermination()
-    found = spark.read.parquet(str(tmp_path / "sessions"))
+    found = job.session_table(spark, str(tmp_path / "sessions")).read()
     as_text = [F.col(c).cast("string") for c in COLS]  # Python has no local time for the year 3000 everywhere
     stream = sorted(tuple(r) for r in found.select(*as_text).collect())
     tables = tmp_path / "tables"
@@ -150,7 +149,7 @@ def test_restart_continues_open_sessions(spark, rows, tmp_path):
     _marker(spark, source)
     for q in job.start_session_job(*args).values():
         q.awaitTermination()
-    stream = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "sessions")).select(*COLS).collect())
+    stream = sorted(tuple(r) for r in job.session_table(spark, str(tmp_path / "sessions")).read().select(*COLS).collect())
     assert stream == _batch(spark, rows, tmp_path)
 
 
@@ -164,11 +163,44 @@ def test_late_rows_are_dropped_not_misplaced(spark, tmp_path):
     source = str(tmp_path / "source")
     _write_files(spark, rows + [late], source, 4)
     _marker(spark, source)
-    for q in job.start_session_job(spark, source, str(tmp_path / "sessions"), str(tmp_path / "cp"),
-                                   max_files_per_trigger=1).values():
-        q.awaitTermination()
-    stream = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "sessions")).select(*COLS).collect())
+    metrics = job.JobMetrics()
+    spark.streams.addListener(metrics)
+    try:
+        queries = job.start_session_job(spark, source, str(tmp_path / "sessions"), str(tmp_path / "cp"), max_files_per_trigger=1)
+        job.await_all(queries.values())
+        metrics.wait_for(queries.values())
+    finally:
+        spark.streams.removeListener(metrics)
+    stream = sorted(tuple(r) for r in job.session_table(spark, str(tmp_path / "sessions")).read().select(*COLS).collect())
     assert stream == _batch(spark, rows, tmp_path)
+    totals = metrics.totals
+    assert totals["events_dropped"] == 1 and totals["events_received"] == totals["events_processed"] + 1
+    speeds = [r.total_meter_reading / r.journey_length_seconds
+              for r in job.session_table(spark, str(tmp_path / "sessions")).read().collect() if r.journey_length_seconds]
+    assert totals["speed_count"] == len(speeds)
+    assert (totals["speed_min"], totals["speed_max"]) == (min(speeds), max(speeds))
+
+
+def test_finished_trips_do_not_wait(spark, tmp_path):
+    """Every dropoff is written without any later message; sessions are those of a walk in arrival order."""
+    rows = _messages(seed=5, rides=4, per_ride=40)
+    source = str(tmp_path / "source")
+    _write_files(spark, rows, source, 3)
+    job.start_finished_trips(spark, source, str(tmp_path / "trips"), str(tmp_path / "cp"), max_files_per_trigger=1).awaitTermination()
+    found = {r.closing_arrival_seq: (r.ride_id, r.number_of_ride_events) for r in spark.read.parquet(str(tmp_path / "trips")).collect()}
+    expected, held = {}, {}
+    for seq, _, published, _, value in rows:
+        if not value.startswith('{"ride_id"'):
+            continue
+        body = json.loads(value)
+        ride, at = body["ride_id"], dt.datetime.fromisoformat(body["timestamp"])
+        n, latest = held.get(ride, (0, None))
+        if latest and published > latest.replace(microsecond=0) + dt.timedelta(seconds=300):
+            n, latest = 0, None
+        held[ride] = (n + 1, max(latest or at, at))
+        if body["ride_status"] == "dropoff":
+            expected[seq] = (ride, held.pop(ride)[0])
+    assert found == expected
 
 
 def test_watermark_drops_keeps_late_rows(spark, tmp_path):
@@ -197,6 +229,6 @@ def test_command_line_runs_the_job(spark, rows, tmp_path):
     code = main(["--source", source, "--session-target", str(tmp_path / "sessions"), "--checkpoint-dir",
                  str(tmp_path / "cp"), "--raw-events", "--raw-target", str(tmp_path / "raw"), "--available-now"])
     assert code == 0
-    stream = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "sessions")).select(*COLS).collect())
+    stream = sorted(tuple(r) for r in job.session_table(spark, str(tmp_path / "sessions")).read().select(*COLS).collect())
     assert stream == _batch(spark, rows, tmp_path)
     assert spark.read.parquet(str(tmp_path / "raw")).count() == len(rows) - 1
