@@ -219,3 +219,14 @@ def open_sessions_gauge(spark: SparkSession, batches: Iterable[dict]) -> DataFra
         "events_processed bigint, events_dropped_late bigint, open_events bigint"
     )
     return spark.createDataFrame(rows, schema)
+
+
+def job_totals(spark: SparkSession, totals: dict[str, float]) -> DataFrame:
+    """The session job's own totals as one row: events received, processed and dropped as late, sessions, speeds."""
+    counts = ("events_received", "events_processed", "events_dropped", "sessions_processed", "speed_count")
+    speeds = ("speed_sum", "speed_min", "speed_max")
+    row = [*(int(totals.get(c, 0)) for c in counts), *(totals.get(c) for c in speeds)]
+    schema = ", ".join([*(f"{c} bigint" for c in counts), *(f"{c} double" for c in speeds)])
+    return spark.createDataFrame([tuple(row)], schema).withColumn(
+        "speed_mean", F.try_divide("speed_sum", F.col("speed_count").cast("double"))
+    )

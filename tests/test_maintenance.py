@@ -100,3 +100,14 @@ def test_rerun_of_backfill_writes_nothing_twice(spark, data_dir, tmp_path):
     raw = str(tmp_path / "raw")
     n = ingest.append_raw_events_by_day(spark, d, raw_target=raw).count()
     assert ingest.append_raw_events_by_day(spark, d, raw_target=raw).count() == n
+
+
+def test_rows_appended_during_a_rewrite_are_kept(spark, table):
+    maintenance.append_sessions(table, spark.createDataFrame([_session(1), _session(1)], SESSION))
+
+    def change(rows):
+        maintenance.append_sessions(table, spark.createDataFrame([_session(2), _session(3, 48)], SESSION))
+        return rows.distinct()
+
+    table.rewrite(change)
+    assert sorted(r.session_id for r in table.read().collect()) == ["id-1", "id-2", "id-3"]
