@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -41,15 +42,20 @@ def word_entries(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in PREFIXES if len(word) >= n)]
 
 
+def bucket(entry: str) -> int:
+    """Where an entry is counted; the same in every process, so equal input gives equal scores."""
+    return crc32(entry.encode("utf-8", "surrogatepass")) % BUCKETS
+
+
 def find_entries(texts: list[str], toxic: np.ndarray, most: int = MAX_ENTRIES) -> list[str]:
     """Entries that occur in toxic texts far more often than in others, the most telling first.
 
     Occurrences are counted by hash first, so that only promising entries are held as text.
     """
     counts = np.zeros((2, BUCKETS), np.int32)
-    hashed = []
+    buckets = Remembered(lambda w: [bucket(e) for e in word_entries(w)], 200_000)
     for text, label in zip(texts, toxic):
-        found = {hash(e) % BUCKETS for w in set(WORD.findall(text.lower())) for e in word_entries(w)}
+        found = set(chain.from_iterable(buckets[w] for w in set(WORD.findall(text.lower()))))
         hashed = np.fromiter(found, np.int64, len(found))
         counts[int(label), hashed] += 1
     n_toxic, n_other = max(int(toxic.sum()), 1), max(int((~toxic).sum()), 1)
@@ -60,8 +66,8 @@ def find_entries(texts: list[str], toxic: np.ndarray, most: int = MAX_ENTRIES) -
     for text, label in zip(texts, toxic):
         if label:
             words = set(WORD.findall(text.lower()))
-            held.update({e for w in words for e in word_entries(w) if telling[hash(e) % BUCKETS]})
-    ranked = sorted((e for e, n in held.items() if n >= 3), key=lambda e: (-weight[hash(e) % BUCKETS], e))
+            held.update({e for w in words for e in word_entries(w) if telling[bucket(e)]})
+    ranked = sorted((e for e, n in held.items() if n >= 3), key=lambda e: (-weight[bucket(e)], e))
     return ranked[:most]
 
 
@@ -186,7 +192,7 @@ def train(df: DataFrame, labels: DataFrame, key: str, text: str = "text", label:
     )
     rows = df.select(F.col(key).alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t")).join(F.broadcast(chosen), "k")
     texts, toxic = [], []
-    for row in rows.select("t", "y").toLocalIterator():
+    for row in rows.orderBy("k").select("t", "y").toLocalIterator():
         texts.append(row.t)
         toxic.append(row.y)
     return fit(texts, toxic)
