@@ -133,7 +133,7 @@ def sessions_for_day(
     For stored events a row opens a session or not from its previous row
     alone, so they are computed from a window of rows (``lookback_days``
     before the day up to its end plus the gap) plus each ride's last row
-    before the window. A session that still contains that earlier row began
+    before the window, if it is near enough to share a session with it. A session that still contains that earlier row began
     before the window; only its rides are recomputed from their whole history.
     Sessions are therefore whole and equal to the full backfill's, ids
     included, while the sessionizer only sees about the window's rows.
@@ -145,7 +145,8 @@ def sessions_for_day(
     rule = points_rule(gap_seconds)
     day_us = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp()) * MICROS_PER_SECOND
     lo = day_us - int(lookback_days * 86400 * MICROS_PER_SECOND)
-    hi = day_us + 86400 * MICROS_PER_SECOND + int(round(gap_seconds * MICROS_PER_SECOND)) + MICROS_PER_SECOND
+    reach = int(round(gap_seconds * MICROS_PER_SECOND)) + MICROS_PER_SECOND
+    hi = day_us + 86400 * MICROS_PER_SECOND + reach
     keyed = points.filter(F.col("ride_id").isNotNull()).select("point_idx", *_SLIM)
 
     def at(us: int) -> Column:
@@ -157,7 +158,7 @@ def sessions_for_day(
     )
     walk_cols = [c for c in rule.walk if c != TERM]
     last_before = (
-        keyed.filter(F.col("timestamp") < at(lo))
+        keyed.filter((F.col("timestamp") < at(lo)) & (F.col("timestamp") >= at(lo - reach)))
         .withColumn(TERM, terminal_flag(rule))
         .groupBy("ride_id")
         .agg(F.max(F.struct(*[F.col(c) for c in rule.walk], "ride_status")).alias("_last"))
