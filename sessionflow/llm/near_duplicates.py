@@ -9,8 +9,9 @@ recall.
 
 The trees work on sketches of 64 bytes and propose groups with a margin below the
 threshold. Within each group the full shingle sets then decide. Groups too large for
-one task are split by further trees whose leaves compare full sets. Only links that
-connect something new are kept, so a group of copies costs a row per copy, not per pair.
+one task are compared in blocks: a few members with all others, then whatever is still
+unconnected with the whole group. Only links that connect something new are kept, so a
+group of copies costs a row per copy, not per pair.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ MARGIN = 0.2
 #: Documents that a leaf compares by sketch, and shingles that a task compares in full.
 LEAF_DOCUMENTS = 512
 LEAF_SHINGLES = 4_000_000
+#: Members of a large group that are compared with all others first.
+FIRST_MEMBERS = 8
 #: Chance that a pair at the threshold is missed by all trees.
 MISS = 1e-7
 #: Documents whose keys are broadcast to fetch their texts; beyond, a shuffle join does it.
@@ -121,15 +124,15 @@ def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def connecting_links(size: int, first: int, similar: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+def connecting_links(component: np.ndarray, first: int, similar: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect whatever ``similar`` (true for each member like the given one) connects.
 
+    ``component`` has equal numbers for members that are connected already; it is updated.
     Compares ``first`` with all members, then every member that is not yet connected
     with it. Two members that are never compared therefore both belong to its component.
     """
-    component = np.arange(size)
     links: list[tuple[int, int]] = []
-    compared = np.zeros(size, bool)
+    compared = np.zeros(len(component), bool)
     at = first
     while True:
         compared[at] = True
@@ -150,7 +153,7 @@ def _links_by_sketch(least: float):
         for group in grouped(batches):
             ids = group.column(1).to_numpy()
             rows = np.frombuffer(b"".join(group.column(2).to_pylist()), np.uint8).reshape(len(ids), -1)
-            for i, j in connecting_links(len(ids), 0, lambda i: (rows == rows[i]).sum(axis=1) >= least * COMPARED):
+            for i, j in connecting_links(np.arange(len(ids)), 0, lambda i: (rows == rows[i]).sum(axis=1) >= least * COMPARED):
                 a.append(ids[i])
                 b.append(ids[j])
             if len(a) > 10_000:
@@ -162,7 +165,10 @@ def _links_by_sketch(least: float):
 
 
 def _links_by_set(percent: int, width: int):
-    """Exact links: 100 times the intersection is at least ``percent`` times the union."""
+    """Exact links: 100 times the intersection is at least ``percent`` times the union.
+
+    Rows are ``leaf``, ``id``, ``text`` and ``part``, which is equal for members that are connected already.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches):
@@ -172,6 +178,8 @@ def _links_by_set(percent: int, width: int):
             if len(own_sets) < 2:
                 continue
             ids, sets = np.array([*own_sets]), [*own_sets.values()]
+            parts = dict(zip(group.column(1).to_pylist(), group.column(3).to_pylist()))
+            component = np.unique([parts[i] for i in own_sets], return_inverse=True)[1]
             sizes = np.array([len(s) for s in sets])
             starts = np.cumsum(sizes) - sizes
             _, flat, common = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -183,7 +191,7 @@ def _links_by_set(percent: int, width: int):
                 shared = np.add.reduceat(own[flat], starts)
                 return 100 * shared >= percent * (sizes + sizes[i] - shared)
 
-            links = connecting_links(len(ids), central, similar)
+            links = connecting_links(component, central, similar)
             if links:
                 i, j = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids[j])], ["a", "b"])
@@ -230,6 +238,44 @@ def _by_leaf(df: DataFrame) -> DataFrame:
     return df.repartition("leaf").sortWithinPartitions("leaf")
 
 
+def meetings(rows: DataFrame, limit: int) -> DataFrame:
+    """Leaves in which every ``loose`` row meets all rows of its ``root``, with the other columns of ``rows``.
+
+    Rows are dealt to blocks of about ``limit`` by ``weight``; a heavy one has a block of
+    its own. A leaf is a block of all rows with a block of loose ones, so a row can be in
+    it twice.
+    """
+
+    def placed(part: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        sizes = materialize(part.groupBy("root").agg(F.ceil(F.sum("weight") / limit).alias("blocks")))
+        block = F.when(4 * F.col("weight") > limit, F.col("id")).otherwise(F.pmod(F.xxhash64("id"), "blocks"))
+        dealt = part.join(sizes, "root").withColumn(name, block).drop("blocks", "weight", "loose")
+        return dealt, materialize(dealt.select("root", name).distinct())
+
+    everyone, blocks = placed(rows, "block")
+    loose, loose_blocks = placed(rows.where("loose"), "loose_block")
+    met = everyone.join(loose_blocks, "root").unionByName(loose.join(blocks, "root"))
+    return met.withColumn("leaf", F.xxhash64("root", "block", "loose_block")).drop("root", "block", "loose_block")
+
+
+def _links_in_large_groups(groups: DataFrame, compare: Callable[[DataFrame], DataFrame], limit: int) -> DataFrame:
+    """Links within ``groups`` (``root``, ``id``, ``weight``) that do not fit in one task; no pair is left out.
+
+    A few members meet all others, which connects most of a group of copies. Then every
+    member outside the largest component of its group meets the whole group.
+    """
+    counts = materialize(groups.groupBy("root").agg(F.count(F.lit(1)).alias("n")))
+    chosen = F.pmod(F.xxhash64("id", F.lit("first")), "n") < FIRST_MEMBERS
+    few = groups.join(counts, "root").withColumn("loose", chosen).drop("n").withColumn("part", F.col("id"))
+    links = materialize(compare(meetings(few, limit // 2)))
+    linked = connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("part"))
+    parts = materialize(groups.join(linked, "id", "left").withColumn("part", F.coalesce("part", "id")))
+    weights = parts.groupBy("root", "part").agg(F.sum("weight").alias("weight"))
+    largest = materialize(weights.groupBy("root").agg(F.max_by("part", F.struct("weight", "part")).alias("largest")))
+    rest = parts.join(largest, "root").withColumn("loose", F.col("part") != F.col("largest")).drop("largest")
+    return links.unionByName(compare(meetings(rest, limit // 2)))
+
+
 def find_near_duplicates(
     df: DataFrame,
     key: str = "doc_id",
@@ -273,12 +319,16 @@ def _groups(
     )
     sizes = groups.groupBy("root").agg(F.sum("weight").alias("size"))
     large = materialize(sizes.where(F.col("size") > leaf_shingles).select("root"))
-    tasks = groups.join(large, "root", "left_anti").select(F.col("root").alias("leaf"), "id")
-    if not large.isEmpty():
-        split = grow_trees(groups.join(large, "root", "left_semi").drop("key"), 3 * trees, leaf_shingles)
-        tasks = tasks.unionByName(split.select("leaf", "id"))
     texts = _texts_of(docs, groups)
-    links = _by_leaf(tasks.join(texts, "id").select("leaf", "id", "text")).mapInArrow(_links_by_set(percent, width), "a long, b long")
+
+    def compare(tasks: DataFrame) -> DataFrame:
+        found = _by_leaf(tasks.join(texts, "id").select("leaf", "id", "text", "part"))
+        return found.mapInArrow(_links_by_set(percent, width), "a long, b long")
+
+    links = compare(groups.join(large, "root", "left_anti").select(F.col("root").alias("leaf"), "id", F.col("id").alias("part")))
+    if not large.isEmpty():
+        split = groups.join(large, "root", "left_semi").select("root", "id", "weight")
+        links = links.unionByName(_links_in_large_groups(split, compare, leaf_shingles))
     linked = connected_components(links)
     named = linked.join(classes, linked.node == classes.set_id).select("node", "root", "key")
     names = named.groupBy("root").agg(F.min("key").alias("component"))

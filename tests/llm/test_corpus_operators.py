@@ -69,6 +69,19 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(k for k, (_, top) in _groups(rows, 5).items() if k == top)
 
 
+def test_groups_too_large_for_a_task_are_compared_whole(spark):
+    words = [f"w{i}" for i in range(400)]
+    # Two long texts at a time share 81 to 83 % of their words; each is too large for a task.
+    rows = []
+    for k in range(40):
+        own = [f"{k}-{w}" for w in words]
+        rows += [(2 * k, " ".join(own[: 362 + k % 5])), (2 * k + 1, " ".join(own[36 - k % 5 :]))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.find_near_duplicates(df, width=1, leaf_shingles=100).collect()
+    assert {r.doc_id: (r.n_shingles, r.component) for r in found} == _groups(rows, 1)
+    assert all(r.component == r.doc_id // 2 * 2 for r in found)
+
+
 def test_repeated_and_missing_keys_leave_one_row_of_each_group(spark):
     text, other = " ".join(map(str, range(50))), " ".join(map(str, range(100, 150)))
     rows = [(1, text), (1, text), (1, other), (2, text), (None, other), (3, None), (3, None), (None, "x y")]
