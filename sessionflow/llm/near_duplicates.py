@@ -3,9 +3,11 @@
 Documents with equal sets of word shingles are one class from the start. For the
 classes, random trees are grown: in every node a document follows the smallest of its
 shingles under the node's hash function, so similar documents tend to stay together.
-Nodes that are small enough are compared exhaustively, larger ones branch again, and
-enough independent trees are grown that a pair at the threshold meets with the wanted
-recall.
+Nodes that are small enough are compared exhaustively. In a larger node all are compared
+with one member first, and only those unlike it, with whatever may be like them, go on:
+a few meet the rest of the node in blocks, many branch again. Every branching makes
+several children under hash functions of their own, so that a pair at the threshold is
+not lost with depth, and enough trees are grown for the wanted recall.
 
 The trees work on sketches of 64 bytes and propose groups with a margin below the
 threshold. Within each group the full shingle sets then decide. Groups too large for
@@ -147,13 +149,13 @@ def connecting_links(component: np.ndarray, first: int, similar: Callable[[int],
         at = int(rest[0])
 
 
-def _links_by_sketch(least: float):
+def _links_by_sketch(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
         for group in grouped(batches):
-            ids = group.column(1).to_numpy()
-            rows = np.frombuffer(b"".join(group.column(2).to_pylist()), np.uint8).reshape(len(ids), -1)
-            for i, j in connecting_links(np.arange(len(ids)), 0, lambda i: (rows == rows[i]).sum(axis=1) >= least * COMPARED):
+            ids, own = np.unique(group.column(1).to_numpy(), return_index=True)
+            rows = np.frombuffer(b"".join(group.column(2).to_pylist()), np.uint8).reshape(group.num_rows, -1)[own]
+            for i, j in connecting_links(np.arange(len(ids)), 0, lambda i: (rows == rows[i]).sum(axis=1) >= least):
                 a.append(ids[i])
                 b.append(ids[j])
             if len(a) > 10_000:
@@ -199,41 +201,6 @@ def _links_by_set(percent: int, width: int):
     return run
 
 
-def _token(level: int) -> Column:
-    """The sketch's token that a tree follows at a level; no tree uses a hash function twice."""
-    step = 2 * F.pmod(F.xxhash64("tree", F.lit("step")), F.lit(FUNCTIONS // 2)) + 1
-    place = F.pmod(F.xxhash64("tree") % FUNCTIONS + step * level, F.lit(FUNCTIONS)).cast("int") + 1
-    return F.concat(F.substring("sketch", place, F.lit(1)), F.substring("sketch", place + FUNCTIONS, F.lit(1)))
-
-
-def grow_trees(rows: DataFrame, trees: int, limit: int, levels: int = 40) -> DataFrame:
-    """Leaves (``leaf``, ``id``, ``sketch``) of ``trees`` trees over ``rows`` (``root``, ``id``, ``sketch``, ``weight``).
-
-    Rows meet only within their ``root``. A node whose weights add up to more than
-    ``limit`` branches. Rows that agree in all ``levels`` are almost equal sets: such a
-    node is cut into blocks that share one member.
-    """
-    open_rows = rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).withColumn(
-        "leaf", F.xxhash64("root", "tree", _token(0), _token(1))
-    )
-    leaves = None
-    for level in range(2, levels + 1):
-        large = materialize(open_rows.groupBy("leaf").agg(F.sum("weight").alias("size")).where(F.col("size") > limit))
-        small = open_rows.join(large, "leaf", "left_anti").select("leaf", "id", "sketch")
-        leaves = small if leaves is None else leaves.unionByName(small)
-        if large.isEmpty():
-            return leaves
-        inner = open_rows.join(large, "leaf")
-        if level == levels:
-            shared = inner.groupBy("leaf").agg(F.min(F.struct("id", "sketch")).alias("one"), F.first("size").alias("size"))
-            blocks = F.ceil(2 * F.col("size") / limit).cast("int")
-            everywhere = shared.select("leaf", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), "one.id", "one.sketch")
-            own = inner.select("leaf", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), "id", "sketch")
-            return leaves.unionByName(own.unionByName(everywhere).select(F.xxhash64("leaf", "block").alias("leaf"), "id", "sketch"))
-        open_rows = materialize(inner.drop("size").withColumn("leaf", F.xxhash64("leaf", _token(level))))
-    return leaves
-
-
 def _by_leaf(df: DataFrame) -> DataFrame:
     return df.repartition("leaf").sortWithinPartitions("leaf")
 
@@ -258,6 +225,73 @@ def meetings(rows: DataFrame, limit: int) -> DataFrame:
     return met.withColumn("leaf", F.xxhash64("root", "block", "loose_block")).drop("root", "block", "loose_block")
 
 
+def _token(place: Column) -> Column:
+    """The sketch's token for one hash function."""
+    at = F.pmod(place, F.lit(FUNCTIONS)).cast("int") + 1
+    return F.concat(F.substring("sketch", at, F.lit(1)), F.substring("sketch", at + FUNCTIONS, F.lit(1)))
+
+
+def tree_plan(similar: float) -> tuple[int, int]:
+    """Number of trees, and of children of a branching node, that leave a pair as ``similar`` apart with the chance ``MISS``.
+
+    A pair stays together in each child with the chance ``similar``. With more than one
+    such child on average, it has a chance to meet at any depth.
+    """
+    children = int(1 / similar) + 1
+    lost = 0.0
+    for _ in range(1000):
+        lost = (1 - similar + similar * lost) ** children
+    return math.ceil(math.log(MISS) / math.log(1 - similar**2 * (1 - lost))), children
+
+
+def _with_agreement(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``agree``, the number of compared bytes that ``sketch`` has in common with ``its``, which is dropped."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("sketch", "its"))
+                agree = (a[:, :COMPARED] == b[:, :COMPARED]).sum(axis=1)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("leaf", "id", "sketch", "one")), pa.array(agree, pa.int64())], names=["leaf", "id", "sketch", "one", "agree"])
+
+    return rows.select("leaf", "id", "sketch", "one", "its").mapInArrow(run, "leaf long, id long, sketch binary, one long, agree long")
+
+
+def grow_trees(rows: DataFrame, trees: int, children: int, limit: int, least: int, levels: int = 40) -> tuple[DataFrame, DataFrame]:
+    """Leaves (``leaf``, ``id``, ``sketch``) of ``trees`` trees over ``rows`` (``id``, ``sketch``), and links found on the way.
+
+    In a node of more than ``limit`` rows, all are compared with one of them. Those that
+    agree in ``least`` bytes are linked with it. A linked row goes on only if a row that is
+    not linked can agree with it in as many. What is left after ``levels`` meets in blocks.
+    """
+    two = F.xxhash64("tree", F.lit("first")), F.xxhash64("tree", F.lit("first")) + 1 + F.pmod(F.xxhash64("tree", F.lit("step")), F.lit(FUNCTIONS - 1))
+    open_rows = rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).select(
+        F.xxhash64("tree", *map(_token, two)).alias("leaf"), "id", "sketch"
+    )
+    leaves, links = None, rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    for level in range(levels):
+        large = materialize(open_rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).select("leaf"))
+        small = open_rows.join(large, "leaf", "left_anti")
+        leaves = small if leaves is None else leaves.unionByName(small)
+        if large.isEmpty():
+            break
+        inner = open_rows.join(large, "leaf")
+        ones = inner.groupBy("leaf").agg(F.min(F.struct(F.xxhash64("leaf", "id").alias("order"), "id", "sketch")).alias("one"))
+        ones = materialize(ones.select("leaf", F.col("one.id").alias("one"), F.col("one.sketch").alias("its")))
+        compared = materialize(_with_agreement(inner.join(ones, "leaf")))
+        links = links.unionByName(compared.where((F.col("agree") >= least) & (F.col("id") != F.col("one"))).select(F.col("one").alias("a"), F.col("id").alias("b")))
+        unlike = compared.where(F.col("agree") < least).groupBy("leaf")
+        unlike = materialize(unlike.agg(F.count(F.lit(1)).alias("n"), F.max("agree").alias("nearest")))
+        # Two rows that agree in ``least`` bytes differ from a third in numbers at most COMPARED - least apart.
+        rest = compared.join(unlike, "leaf").where(F.col("agree") <= F.col("nearest") + COMPARED - least)
+        few = F.col("n") <= (limit if level < levels - 1 else F.lit(1 << 62))
+        meeting = rest.where(few).select(F.col("leaf").alias("root"), "id", "sketch", F.lit(1).alias("weight"), (F.col("agree") < least).alias("loose"))
+        leaves = leaves.unionByName(meetings(meeting, limit).select("leaf", "id", "sketch"))
+        branches = rest.where(~few).select("leaf", "id", "sketch", F.explode(F.sequence(F.lit(1), F.lit(children))).alias("child"))
+        open_rows = materialize(branches.select(F.xxhash64("leaf", "child", _token(F.xxhash64("leaf", "child"))).alias("leaf"), "id", "sketch"))
+    return leaves, links
+
+
 def _links_in_large_groups(groups: DataFrame, compare: Callable[[DataFrame], DataFrame], limit: int) -> DataFrame:
     """Links within ``groups`` (``root``, ``id``, ``weight``) that do not fit in one task; no pair is left out.
 
@@ -310,12 +344,12 @@ def _groups(
         sets.where("n_shingles > 0").groupBy("set_id")
         .agg(F.min("key").alias("key"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n"))
     )
-    trees = math.ceil(math.log(MISS) / math.log(1 - (percent / 100) ** 2))
-    members = classes.select(F.lit(0).alias("root"), F.col("set_id").alias("id"), "sketch", F.lit(1).alias("weight"))
-    leaves = grow_trees(members, trees, leaf_documents).withColumn("sketch", F.substring("sketch", 1, COMPARED))
-    proposed = connected_components(_by_leaf(leaves).mapInArrow(_links_by_sketch(percent / 100 - MARGIN), "a long, b long"))
+    least = math.ceil((percent / 100 - MARGIN) * COMPARED)
+    leaves, near = grow_trees(classes.select(F.col("set_id").alias("id"), "sketch"), *tree_plan(percent / 100), leaf_documents, least)
+    leaves = leaves.withColumn("sketch", F.substring("sketch", 1, COMPARED))
+    proposed = connected_components(near.unionByName(_by_leaf(leaves).mapInArrow(_links_by_sketch(least), "a long, b long")))
     groups = materialize(
-        proposed.join(classes, proposed.node == classes.set_id).select("root", F.col("node").alias("id"), "key", "sketch", F.col("n").alias("weight"))
+        proposed.join(classes, proposed.node == classes.set_id).select("root", F.col("node").alias("id"), "key", F.col("n").alias("weight"))
     )
     sizes = groups.groupBy("root").agg(F.sum("weight").alias("size"))
     large = materialize(sizes.where(F.col("size") > leaf_shingles).select("root"))

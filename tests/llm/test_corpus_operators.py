@@ -69,6 +69,15 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(k for k, (_, top) in _groups(rows, 5).items() if k == top)
 
 
+def test_additions_to_a_crowded_template_are_found(spark):
+    template = [f"t{i}" for i in range(195)]
+    rows = [(i, " ".join(template + [f"{i}-{k}" for k in range(5)])) for i in range(1500)]
+    # Each adds words of its own, and is like the copies in 81 % of its words.
+    rows += [(i, " ".join(template + [f"{i}-{k}" for k in range(40)])) for i in range(1500, 1540)]
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()
+    assert len(found) == 1540 and {r.component for r in found} == {0}
+
+
 def test_groups_too_large_for_a_task_are_compared_whole(spark):
     words = [f"w{i}" for i in range(400)]
     # Two long texts at a time share 81 to 83 % of their words; each is too large for a task.
