@@ -9,7 +9,7 @@ a few meet the rest of the node in blocks, many branch again. Every branching ma
 several children under hash functions of their own, so that a pair at the threshold is
 not lost with depth, and enough trees are grown for the wanted recall.
 
-The trees work on sketches of 64 bytes and propose groups with a margin below the
+The trees work on sketches of 128 bytes and propose groups with a margin below the
 threshold. Within each group the full shingle sets then decide. Groups too large for
 one task are compared in blocks: a few members with all others, then whatever is still
 unconnected with the whole group. Only links that connect something new are kept, so a
@@ -34,9 +34,10 @@ from sessionflow.runtime import materialize, ship_package
 
 #: Hash functions of a sketch; its first half holds their low bytes, the second their high bytes.
 FUNCTIONS = 128
-#: Low bytes that leaves compare.
-COMPARED = 64
-#: How far below the threshold a sketch may estimate a pair that is still looked at: four standard errors.
+#: Low bytes that nodes and leaves compare: all.
+COMPARED = FUNCTIONS
+#: How far below the threshold a sketch may estimate a pair that is still looked at. A pair
+#: with 80 % in common is estimated lower with a chance of 8 in 100 million.
 MARGIN = 0.2
 #: Documents that a leaf compares by sketch, and shingles that a task compares in full.
 LEAF_DOCUMENTS = 512

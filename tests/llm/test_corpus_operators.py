@@ -69,6 +69,12 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(k for k, (_, top) in _groups(rows, 5).items() if k == top)
 
 
+def test_sketches_hardly_ever_miss_a_pair_at_the_threshold():
+    n = near_duplicates.COMPARED
+    least = math.ceil((0.8 - near_duplicates.MARGIN) * n)
+    assert sum(math.comb(n, k) * 0.8**k * 0.2 ** (n - k) for k in range(least)) < near_duplicates.MISS
+
+
 def test_additions_to_a_crowded_template_are_found(spark):
     template = [f"t{i}" for i in range(195)]
     rows = [(i, " ".join(template + [f"{i}-{k}" for k in range(5)])) for i in range(1500)]
