@@ -20,15 +20,17 @@ from pyspark.sql.types import StringType, StructField
 from sessionflow.llm.columns import with_python_columns
 
 #: Elements whose content is never markup.
-RAW = "script style textarea title noscript template iframe svg math object select".split()
+RAW = "script style textarea title noscript template iframe object select".split()
 #: Elements that hold no article text.
-FURNITURE = set("nav footer header aside form menu dialog button fieldset head figcaption".split()) | set(RAW)
-#: Words in a class, id or role that mark an element as furniture.
+FURNITURE = set("nav footer header aside form menu dialog button fieldset head".split()) | set(RAW)
+#: Classes, ids and roles that mark an element as furniture, also as the last word of a longer name.
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo related replies "
     "reply share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo search".split()
 )
+#: Those of them that are also given to parts of an article, such as its headings and the remarks in its code.
+ARTICLE_NAMES = set("banner comment header masthead notice notices reply search".split())
 #: Elements that start a line of their own.
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer "
@@ -51,15 +53,17 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
         return not (name == "header" and in_article)
     if name in ARTICLE or name in ("body", "html"):
         return False
+    names = FURNITURE_NAMES - ARTICLE_NAMES if in_article else FURNITURE_NAMES
     return bool(attributes) and any(
-        word in FURNITURE_NAMES
-        for found in NAMES.findall(attributes)
-        for word in re.split(r"[\s_-]+", "".join(found).lower())
+        re.split(r"[_-]+", own)[-1] in names for found in NAMES.findall(attributes) for own in "".join(found).lower().split()
     )
 
 
-def text_lines(page: str) -> list[tuple[str, bool]]:
-    """One line per block with its text (empty for furniture), and whether it lies in an article element."""
+def text_lines(page: str, shown: frozenset[str] = frozenset({"main"})) -> list[tuple[str, bool]]:
+    """One line per block with its text (empty for furniture), and whether it lies in an article element.
+
+    An element that holds one of the elements ``shown`` is no furniture from there on.
+    """
     lines: list[tuple[str, bool]] = []
     held: list[str] = []
     open_elements: list[tuple[str, bool]] = []  # name, furniture
@@ -83,7 +87,7 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
             continue
         if name in BLOCKS or name in FURNITURE:
             close_line()
-        elif name == "br":
+        elif name in ("br", "text"):  # a text of a drawing stands by itself
             held.append(" ")
         if token[1]:
             if any(name == x for x, _ in open_elements):
@@ -99,6 +103,9 @@ def text_lines(page: str) -> list[tuple[str, bool]]:
             furniture = _is_furniture(name, token[3], articles > 0)
             if name == "p" and open_elements and open_elements[-1][0] == "p":  # a paragraph ends the one before
                 hidden -= open_elements.pop()[1]
+            if hidden and name in shown:
+                open_elements = [(x, False) for x, _ in open_elements]
+                hidden = 0
             open_elements.append((name, furniture))
             hidden += furniture
             articles += name in ARTICLE
@@ -109,9 +116,12 @@ def main_text(page: str, width: int = 3, surge: int = 80) -> str:
 
     A page with article elements starts from them alone, and any text there is a
     surge. Elsewhere ``width`` neighbouring lines must hold ``surge`` characters;
-    a page that never reaches that keeps all its lines.
+    a page that never reaches that keeps all its lines. Articles within furniture, such
+    as comments, count only on a page that has no others.
     """
     lines = text_lines(page)
+    if any(inside for _, inside in lines) and not any(inside and text for text, inside in lines):
+        lines = text_lines(page, frozenset(ARTICLE))
     if any(inside and text for text, inside in lines):
         lines, surge = [(text, inside) for text, inside in lines if inside], 1
     sizes = [len(text) for text, _ in lines if text]

@@ -99,6 +99,17 @@ def test_main_text_leaves_the_furniture_out():
     assert html_text.main_text("<p") == "<p" and html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_keeps_all_parts_of_the_article():
+    text = html_text.main_text
+    for wrapped in ('<div class="content-sidebar-wrap">', '<div class="has-sidebar">', "<form>", '<div id="widget">'):
+        assert text(f"<nav>Home</nav>{wrapped}<main><p>One.</p></main>") == "One."
+        assert text(f"<nav>Home</nav>{wrapped}<article><p>One.</p></article>") == "One."
+    assert text('<article><div class="section-header"><h2>Head</h2></div><p>One.</p></article>') == "Head\nOne."
+    drawn = "<figure><svg><text>North</text><text>South</text></svg><figcaption>Map</figcaption></figure>"
+    assert text(f"<article><p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.</p>{drawn}</article>") == "If x=2.\nNorth South\nMap"
+    assert text('<article>One.</article><div id="comments"><article>First!</article></div>') == "One."
+
+
 def test_personal_data_keeps_pattern_spans_and_adds_others(spark):
     # Made-up contacts and numbers.
     texts = [f"write to jo.{i}@mail{i}.example.com or call +1 (017) 555-77{i:02d} from 10.0.{i}.7 today" for i in range(40)]
