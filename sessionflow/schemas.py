@@ -68,6 +68,34 @@ REJECT_TABLE = T.StructType(
 
 REJECT_TABLE_BY_DAY = T.StructType(REJECT_TABLE.fields + [T.StructField("publish_date", T.DateType())])
 
+#: Events that the session stream dropped because they came too far behind its watermark.
+LATE_ROW_TABLE = T.StructType(
+    [
+        T.StructField("ride_id", T.StringType()),
+        T.StructField("arrival_seq", T.LongType()),
+        T.StructField("publish_time", T.TimestampType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("watermark", T.TimestampType()),
+        T.StructField("seconds_behind_watermark", T.DoubleType()),
+        T.StructField("publish_date", T.DateType()),
+    ]
+)
+
+#: What the session stream counts in a micro-batch, and from its start to there (``total_``, ``rides_held``).
+_COUNTS = ("events_received", "events_processed", "events_dropped", "sessions_processed", "speed_count")
+_SPEEDS = ("speed_sum", "speed_min", "speed_max")
+BATCH_REPORT = T.StructType(
+    [
+        T.StructField("batch", T.LongType()),
+        T.StructField("processing_ms", T.LongType()),
+        T.StructField("busiest_ride_id", T.StringType()),
+        T.StructField("busiest_rows", T.LongType()),
+        T.StructField("rides_held", T.LongType()),
+    ]
+    + [T.StructField(f"{prefix}{c}", T.LongType()) for prefix in ("", "total_") for c in _COUNTS]
+    + [T.StructField(f"{prefix}{c}", T.DoubleType()) for prefix in ("", "total_") for c in _SPEEDS]
+)
+
 #: ``message_id`` of the message that marks the end of a bounded input.
 END_OF_INPUT = "__end_of_input__"
 

@@ -15,7 +15,12 @@ import sys
 
 from ..runtime import build_session
 from ..sources.messages import read_kafka_messages
-from .job import MAX_FILES, JobMetrics, await_all, start_session_job
+from .job import MAX_FILES, REPORT, await_all, start_session_job
+from .report import JobReport, job_totals
+
+
+#: Records of a topic that a micro-batch reads at most, so that a backlog never passes through state at once.
+MAX_OFFSETS = 10_000_000
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
@@ -24,9 +29,12 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     where.add_argument("--source", help="folder of message files (envelope columns)")
     where.add_argument("--bootstrap-servers", help="message broker (Kafka) to read --topic from")
     p.add_argument("--topic")
+    p.add_argument("--max-offsets-per-trigger", type=int, default=MAX_OFFSETS,
+                   help="records of the topic that a micro-batch reads at most")
     p.add_argument("--session-target", required=True)
     p.add_argument("--checkpoint-dir", required=True)
     p.add_argument("--reject-target")
+    p.add_argument("--late-target", help="table of the events that are dropped as late")
     p.add_argument("--gap-seconds", type=float, default=300.0)
     p.add_argument("--lateness", default="1 hour", help="allowed lateness of publish time")
     p.add_argument("--raw-events", action=argparse.BooleanOptionalAction, default=False,
@@ -46,11 +54,11 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 def main(argv: list[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     spark = build_session()
-    metrics = JobMetrics()
-    spark.streams.addListener(metrics)
     queries = start_session_job(
         spark,
-        args.source or read_kafka_messages(spark, args.bootstrap_servers, args.topic),
+        args.source or read_kafka_messages(
+            spark, args.bootstrap_servers, args.topic, max_offsets_per_trigger=args.max_offsets_per_trigger
+        ),
         args.session_target,
         args.checkpoint_dir,
         gap_seconds=args.gap_seconds,
@@ -61,10 +69,10 @@ def main(argv: list[str] | None = None) -> int:
         available_now=args.available_now,
         processing_time=args.trigger,
         max_files_per_trigger=args.max_files_per_trigger,
+        late_target=args.late_target,
     )
     await_all(queries.values())
-    metrics.wait_for(queries.values())
-    print(json.dumps(metrics.totals))
+    print(json.dumps(job_totals(JobReport(spark, f"{args.checkpoint_dir}/{REPORT}")).first().asDict()))
     return 0
 
 

@@ -10,32 +10,32 @@ streaming queries, each with its own checkpoint:
 * ``raw_events`` (only with ``raw_events=True``): every parsed event, by
   ``event_date``.
 
-The file sink's commit log and the checkpoints make every output
-exactly-once: a restart replays the last unfinished micro-batch without
-duplicating files, and the sessionizer's state carries open sessions across
-the restart. Counters (events received, processed and dropped as late, sessions,
-speeds) are attached with ``observe`` and reported by :class:`JobMetrics`.
+Every output is written exactly once: a restart replays the last unfinished
+micro-batch without adding rows twice, and the sessionizer's state carries open
+sessions across the restart. With every micro-batch the job adds a row of counters
+(events received, processed and dropped as late, sessions, speeds) to its report.
 """
 
 from __future__ import annotations
 
 import time
-from collections import deque
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..functions.payload import with_decoded
 from ..functions.time import utc_date
 from ..plans.ingest import raw_event_rows
-from ..schemas import DROPOFF, END_OF_INPUT, ENVELOPE, RIDE_EVENT, SESSION, SESSION_TABLE
+from ..schemas import DROPOFF, END_OF_INPUT, ENVELOPE, LATE_ROW_TABLE, REJECT_TABLE_BY_DAY, RIDE_EVENT, SESSION, SESSION_TABLE
 from ..sources.sinks import DayPartitionedTable
-from .sessionizer import END_KEY, sessionize_stream
+from . import report
+from .sessionizer import END_KEY, closed_sessions, keyed_state_store, walk_stream
 
 #: Files that a micro-batch reads at most, so that a backlog never passes through state at once.
 MAX_FILES = 1000
+#: Folder of the job's report (:class:`sessionflow.streaming.report.JobReport`), beside its checkpoints.
+REPORT = "report"
 
 
 def read_message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
@@ -62,63 +62,6 @@ def session_input(decoded: DataFrame) -> DataFrame:
     )
 
 
-#: How two batches' values of a metric combine; all others are added.
-COMBINED = {"speed_min": min, "speed_max": max}
-
-
-@dataclass
-class JobMetrics(StreamingQueryListener):
-    """Totals of the running job's own counters, readable at any time, and its latest micro-batches.
-
-    A batch that is replayed after a restart counts once. ``keep_batches`` bounds what is held.
-    """
-
-    totals: dict[str, float] = field(default_factory=dict)
-    keep_batches: int = 10_000
-
-    def __post_init__(self) -> None:
-        self.batches: deque[dict] = deque(maxlen=self.keep_batches)
-        self.last_batch: dict[str, int] = {}
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        p = event.progress
-        query = str(p.id)
-        if p.batchId <= self.last_batch.get(query, -1) and p.observedMetrics:
-            return
-        row = {"name": p.name, "batch_id": p.batchId, "processing_ms": p.batchDuration}
-        for metrics in (p.observedMetrics or {}).values():
-            row.update({k: v for k, v in metrics.asDict().items() if v is not None})
-        ops = p.stateOperators or []
-        if ops:
-            row["state_rows"] = sum(o.numRowsTotal for o in ops)
-            row["events_dropped"] = row.get("events_dropped", 0) + sum(o.numRowsDroppedByWatermark for o in ops)
-        for k, v in row.items():
-            if k not in ("name", "batch_id", "processing_ms", "state_rows"):
-                combine = COMBINED.get(k, lambda a, b: a + b)
-                self.totals[k] = combine(self.totals[k], v) if k in self.totals else v
-        self.batches.append(row)
-        self.last_batch[query] = p.batchId
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
-
-    def wait_for(self, queries, timeout_seconds: float = 60.0) -> None:
-        """Wait until the (asynchronous) progress events of the given finished queries have all arrived."""
-        deadline = time.monotonic() + timeout_seconds
-        for q in queries:
-            last = q.lastProgress
-            while last is not None and self.last_batch.get(str(q.id), -1) < last["batchId"]:
-                if time.monotonic() > deadline:
-                    raise TimeoutError(f"no progress report of {last['name']} for batch {last['batchId']}")
-                time.sleep(0.05)
-
-
 def await_all(queries) -> None:
     """Wait until all ``queries`` have ended; the first that fails stops the others and raises its error."""
     queries = list(queries)
@@ -138,17 +81,51 @@ def session_table(spark: SparkSession, path: str) -> DayPartitionedTable:
     return DayPartitionedTable(spark, path, SESSION_TABLE, "session_date")
 
 
-def write_to_table(sessions: DataFrame, path: str, checkpoint: str, name: str) -> DataStreamWriter:
-    """A writer that appends each micro-batch of ``sessions`` once to the session table at ``path``."""
-    table = session_table(sessions.sparkSession, path)
-    table.create_if_missing()
+def reject_table(spark: SparkSession, path: str) -> DayPartitionedTable:
+    """The reject table that the stream and backfills share."""
+    return DayPartitionedTable(spark, path, REJECT_TABLE_BY_DAY, "publish_date")
+
+
+def late_table(spark: SparkSession, path: str) -> DayPartitionedTable:
+    """The table of events that the stream dropped as late."""
+    return DayPartitionedTable(spark, path, LATE_ROW_TABLE, "publish_date")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        # The query's id stays the same over restarts and changes with a new checkpoint.
-        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        table.append_once(batch, f"{query}-{batch_id}")
 
-    return sessions.writeStream.queryName(name).foreachBatch(append).option("checkpointLocation", checkpoint)
+def _batch_name(batch: DataFrame, number: int) -> str:
+    # The query's id stays the same over restarts and changes with a new checkpoint.
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+
+
+def write_sessions(
+    walked: DataFrame, path: str, checkpoint: str, name: str, report_target: str | None = None, late_target: str | None = None
+) -> DataStreamWriter:
+    """A writer that appends each micro-batch's sessions once to the session table at ``path``.
+
+    ``walked`` is the output of :func:`walk_stream`. Rows dropped as late go to
+    ``late_target``, and each micro-batch's counts to the report at ``report_target``.
+    """
+    spark = walked.sparkSession
+    table = session_table(spark, path)
+    table.create_if_missing()
+    late = late_table(spark, late_target) if late_target else None
+    if late:
+        late.create_if_missing()
+    counted = report.JobReport(spark, report_target) if report_target else None
+
+    def append(batch: DataFrame, number: int) -> None:
+        started, name = time.monotonic(), _batch_name(batch, number)
+        # Stored, so that the session operator runs once for all outputs.
+        batch = batch.persist()
+        try:
+            table.append_once(closed_sessions(batch), name)
+            if late:
+                late.append_once(report.late_rows(batch), name)
+            if counted:
+                counted.add(batch, number, int(1000 * (time.monotonic() - started)))
+        finally:
+            batch.unpersist()
+
+    return walked.writeStream.queryName(name).foreachBatch(append).option("checkpointLocation", checkpoint)
 
 
 def start_session_job(
@@ -164,11 +141,15 @@ def start_session_job(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = MAX_FILES,
+    late_target: str | None = None,
+    initial: DataFrame | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the session job's streaming queries and return them by name.
 
     ``source`` is a folder of envelope files, or a streaming DataFrame with the
     envelope columns (for example :func:`sessionflow.sources.messages.read_kafka_messages`).
+    ``initial`` holds the rides that a backfill has left open
+    (:func:`sessionflow.streaming.handover.backfill_history`); a restart ignores it.
     """
     if raw_events and not raw_target:
         raise ValueError("raw_events needs a raw_target")
@@ -184,25 +165,20 @@ def start_session_job(
         return read_message_stream(spark, source, max_files_per_trigger)
 
     queries: dict[str, StreamingQuery] = {}
-    decoded = decode_stream(messages())
-    events = session_input(decoded).observe(
-        "events",
-        F.sum((~F.col("is_marker")).cast("long")).alias("events_received"),
-    )
-    sessions = sessionize_stream(events, gap_seconds, lateness)
-    queries["sessions"] = trigger(write_to_table(sessions, session_target, f"{checkpoint_dir}/sessions", "sessions")).start()
+    walked = walk_stream(session_input(decode_stream(messages())), gap_seconds, lateness, initial=initial)
+    writer = write_sessions(walked, session_target, f"{checkpoint_dir}/sessions", "sessions", f"{checkpoint_dir}/{REPORT}", late_target)
+    with keyed_state_store(spark):
+        queries["sessions"] = trigger(writer).start()
 
     if reject_target:
         rejects = decode_stream(messages()).filter(F.col("reason").isNotNull() & ~F.col("is_marker"))
-        rejects = rejects.select(
-            "arrival_seq", "message_id", "publish_time", "value", "reason", utc_date("publish_time").alias("publish_date")
-        )
+        table = reject_table(spark, reject_target)
+        table.create_if_missing()
+        rejects = rejects.withColumn("publish_date", utc_date("publish_time")).select(*table.schema.names)
         queries["rejects"] = trigger(
             rejects.writeStream.queryName("rejects")
-            .format("parquet")
-            .partitionBy("publish_date")
+            .foreachBatch(lambda batch, number: table.append_once(batch, _batch_name(batch, number)) and None)
             .option("checkpointLocation", f"{checkpoint_dir}/rejects")
-            .option("path", reject_target)
         ).start()
 
     if raw_events:
@@ -244,11 +220,12 @@ def start_points_session_job(
     rows = points.filter(F.col("ride_id").isNotNull() | marker).withColumn(
         "ride_id", F.when(marker, F.lit(END_KEY)).otherwise(F.col("ride_id"))
     )
-    sessions = sessionize_stream(
+    walked = walk_stream(
         rows, gap_seconds, lateness, clock="timestamp", tie="point_idx", last_ties="latest", id_from_opening=False
     )
-    writer = write_to_table(sessions, session_target, f"{checkpoint_dir}/sessions", "point_sessions")
-    return writer.trigger(availableNow=True).start()
+    writer = write_sessions(walked, session_target, f"{checkpoint_dir}/sessions", "point_sessions")
+    with keyed_state_store(spark):
+        return writer.trigger(availableNow=True).start()
 
 
 def start_finished_trips(
@@ -266,11 +243,12 @@ def start_finished_trips(
     join or open a later session. Sessions without a dropoff time out and are not written.
     """
     messages = source if isinstance(source, DataFrame) else read_message_stream(spark, source, max_files_per_trigger)
-    trips = sessionize_stream(session_input(decode_stream(messages)), gap_seconds, lateness, at_once=True)
+    trips = closed_sessions(walk_stream(session_input(decode_stream(messages)), gap_seconds, lateness, at_once=True))
     trips = trips.filter(F.col("session_reason") == DROPOFF)
     columns = [f.name for f in SESSION.fields if f.name != "session_reason"]
-    return (
-        trips.select(F.col("closing_tie").alias("closing_arrival_seq"), *columns)
-        .writeStream.queryName("finished_trips").format("parquet")
-        .option("checkpointLocation", checkpoint).option("path", target).trigger(availableNow=True).start()
-    )
+    with keyed_state_store(spark):
+        return (
+            trips.select(F.col("closing_tie").alias("closing_arrival_seq"), *columns)
+            .writeStream.queryName("finished_trips").format("parquet")
+            .option("checkpointLocation", checkpoint).option("path", target).trigger(availableNow=True).start()
+        )

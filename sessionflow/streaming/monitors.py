@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -90,143 +88,3 @@ def start_message_throughput(
         .trigger(availableNow=True)
         .start()
     )
-
-
-def start_watermark_drops(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    checkpoint: str,
-    lateness: str = "1 hour",
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Keep the accepted messages a publish-time watermark would drop as late.
-
-    The watermark follows Spark's rule: after each micro-batch it becomes the
-    greatest publish time seen so far minus the lateness, and a later row whose
-    publish time is below it is late. Each micro-batch writes its late rows,
-    with how far behind the watermark they were, to the ``batch_id=<n>``
-    partition of ``target`` (overwritten if a batch is replayed after a
-    failure), and records the greatest publish time seen in the checkpoint
-    folder, so a restart continues with the same watermark.
-    """
-    lateness_us = int(spark.sql(f"SELECT unix_micros(TIMESTAMP'1970-01-01 00:00:00Z' + INTERVAL {lateness})").first()[0])
-    d = decode_stream(read_message_stream(spark, source, max_files_per_trigger))
-    accepted = d.filter(F.col("reason").isNull() & ~F.col("is_marker")).select(
-        "arrival_seq", "message_id", "publish_time", "ride_id", "timestamp"
-    )
-    progress = _ProgressFile(spark, f"{checkpoint}/watermark-progress")
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = progress.read_before(batch_id)
-        if seen is not None:
-            wm = seen - lateness_us
-            late = batch.filter(F.unix_micros("publish_time") < F.lit(wm)).select(
-                "arrival_seq",
-                "message_id",
-                "publish_time",
-                "ride_id",
-                "timestamp",
-                F.timestamp_micros(F.lit(wm)).alias("watermark"),
-                ((F.lit(wm) - F.unix_micros("publish_time")) / 1e6).alias("seconds_behind_watermark"),
-            )
-            late.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-        top = batch.agg(F.max(F.unix_micros("publish_time"))).first()[0]
-        progress.write(batch_id, max(v for v in (seen, top) if v is not None) if (seen or top) else None)
-
-    return (
-        accepted.writeStream.queryName("watermark_drops")
-        .foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def read_watermark_drops(spark: SparkSession, target: str) -> DataFrame:
-    """The late rows kept by :func:`start_watermark_drops`, with their micro-batch."""
-    schema = (
-        "arrival_seq bigint, message_id string, publish_time timestamp, ride_id string, timestamp timestamp, "
-        "watermark timestamp, seconds_behind_watermark double, batch_id bigint"
-    )
-    try:
-        return spark.read.schema(schema).parquet(target)
-    except Exception as e:  # no batch has written late rows yet
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-class _ProgressFile:
-    """Greatest publish time seen after each micro-batch, one small file per batch."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self.folder = jvm.org.apache.hadoop.fs.Path(folder)
-        self.fs = self.folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def read_before(self, batch_id: int) -> int | None:
-        if not self.fs.exists(self.folder):
-            return None
-        best = None
-        for st in self.fs.listStatus(self.folder):
-            name = st.getPath().getName()
-            if name.isdigit() and int(name) < batch_id and (best is None or int(name) > best[0]):
-                best = (int(name), st.getPath())
-        if best is None:
-            return None
-        stream = self.fs.open(best[1])
-        try:
-            text = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
-        finally:
-            stream.close()
-        return None if text in (None, "", "none") else int(text)
-
-    def write(self, batch_id: int, value: int | None) -> None:
-        self.fs.mkdirs(self.folder)
-        out = self.fs.create(self._jvm.org.apache.hadoop.fs.Path(self.folder, str(batch_id)), True)
-        try:
-            out.write(bytearray(("none" if value is None else str(value)).encode("utf-8")))
-        finally:
-            out.close()
-
-
-def open_sessions_gauge(spark: SparkSession, batches: Iterable[dict]) -> DataFrame:
-    """Per micro-batch of the session query: rides held in state, and events
-    received, processed and still open (received minus processed minus late)."""
-    rows = []
-    received = processed = dropped = 0
-    for b in batches:
-        if b.get("name") != "sessions":
-            continue
-        received += int(b.get("events_received", 0) or 0)
-        processed += int(b.get("events_processed", 0) or 0)
-        dropped += int(b.get("events_dropped", 0) or 0)
-        rows.append(
-            (
-                int(b["batch_id"]),
-                int(b.get("state_rows", 0) or 0),
-                int(b.get("sessions_processed", 0) or 0),
-                received,
-                processed,
-                dropped,
-                received - processed - dropped,
-            )
-        )
-    schema = (
-        "batch_id bigint, rides_in_state bigint, sessions_closed bigint, events_received bigint, "
-        "events_processed bigint, events_dropped_late bigint, open_events bigint"
-    )
-    return spark.createDataFrame(rows, schema)
-
-
-def job_totals(spark: SparkSession, totals: dict[str, float]) -> DataFrame:
-    """The session job's own totals as one row: events received, processed and dropped as late, sessions, speeds."""
-    counts = ("events_received", "events_processed", "events_dropped", "sessions_processed", "speed_count")
-    speeds = ("speed_sum", "speed_min", "speed_max")
-    row = [*(int(totals.get(c, 0)) for c in counts), *(totals.get(c) for c in speeds)]
-    schema = ", ".join([*(f"{c} bigint" for c in counts), *(f"{c} double" for c in speeds)])
-    return spark.createDataFrame([tuple(row)], schema).withColumn(
-        "speed_mean", F.try_divide("speed_sum", F.col("speed_count").cast("double"))
-    )

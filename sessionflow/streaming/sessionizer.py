@@ -1,15 +1,20 @@
 """The session rule as a stateful streaming operator.
 
-``groupBy(ride).applyInPandasWithState`` keeps, per ride, a fixed-size summary
-of the open session plus the rows that are not yet behind the watermark. Rows
-are walked only once the watermark (on the progress clock, publish time by
-default) has passed them: no row that is not late can still arrive before
-them, so the walk order is the batch backfill's order and the stream's
-sessions equal the backfill's, redeliveries and slightly late rows included.
-A session closes on a dropoff as soon as the watermark passes it, and on
-inactivity when the watermark passes its deadline (an event-time timeout).
-
-End of input: a message whose ``message_id`` is :data:`END_OF_INPUT`, with a
+``transformWithState`` keeps, per ride, a fixed-size summary of the open session and the
+rows that are not yet behind the watermark. Rows are walked only once the watermark (on
+the progress clock, publish time by default) has passed them: no row that is not late can
+still arrive before them, so the walk order is the batch backfill's order and the
+stream's sessions equal the backfill's, redeliveries and slightly late rows included.
+A session closes on a dropoff as soon as the watermark passes it, and on inactivity when
+the watermark passes its deadline (an event-time timer).
+
+Waiting rows are held by minute of their clock, so a micro-batch reads and writes only the
+minutes that it adds to or walks, however many rows a ride has waiting.
+
+The state can start from sessions and rows that a backfill has left open (see
+:mod:`sessionflow.streaming.handover`).
+
+End of input: a message whose ``message_id`` is ``__end_of_input__``, with a
 far-future publish time (before 2262, the end of pandas' nanosecond range), moves the watermark past every deadline so the next
 micro-batch closes every open session. It produces no session.
 """
@@ -18,19 +23,22 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..functions.time import utc_date
 from ..runtime import ship_package
-from ..operators.aggregates import speed
-from ..schemas import DROPOFF, END_OF_INPUT, GARBAGE_COLLECTION, SESSION_TABLE
+from ..schemas import DROPOFF, GARBAGE_COLLECTION, SESSION_TABLE
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 END_KEY = "\u0000end-of-input"
 #: A watermark beyond the year 2150 can only come from the end of input; it closes every session.
@@ -51,6 +59,15 @@ ROW = T.StructType(
 #: column of integers with nulls into rounded floats.
 IN_COLUMNS = ("clock_us", "tie", "ts_us", "term", "meter", "pax", "no_tie", "no_meter", "no_pax")
 
+#: The initial state has waiting rows in the columns above and, where ``is_open``, a ride's open session:
+#: its opening row's clock and tie-break, its last event, and these columns.
+SUMMARY = ("start_us", "end_us", "events")
+
+#: Waiting rows are held in slices of this length.
+SLICE_US = 60_000_000
+SLICE = T.StructType([T.StructField("slice", T.LongType())])
+ROWS = T.StructType([T.StructField("rows", T.ArrayType(ROW))])
+
 STATE = T.StructType(
     [
         T.StructField("has_open", T.BooleanType()),
@@ -64,7 +81,10 @@ STATE = T.StructType(
         T.StructField("open_clock_us", T.LongType()),
         T.StructField("open_tie", T.LongType()),
         T.StructField("open_rank", T.LongType()),
-        T.StructField("pending", T.ArrayType(ROW)),
+        # The timer that is set, and each slice with waiting rows and the least clock among them.
+        T.StructField("wake_ms", T.LongType()),
+        T.StructField("slices", T.ArrayType(T.LongType())),
+        T.StructField("firsts_us", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -72,13 +92,14 @@ TIMES = ("session_start_time", "session_end_time")
 #: The session table's columns as they leave pandas, which cannot hold dates after 2262 and takes a
 #: reading that is not a number for a missing one: times as epoch microseconds, readings as text.
 AS_SENT = {**dict.fromkeys(TIMES, T.LongType()), "total_meter_reading": T.StringType()}
-#: ``closing_tie`` is the tie-break of the row that closed the session; a row without a session
-#: reports ``late_rows`` instead, the rows that came too late to be walked.
+#: Beside sessions (``closing_tie`` is the tie-break of the row that closed one), the operator reports per
+#: micro-batch and ride how many rows it ``received`` and whether state is now ``held`` for it (1) or no
+#: longer (-1), and each row that came too late to be walked, with the watermark it was behind.
+REPORTED = ("closing_tie", "received", "held", "late_tie", "late_clock_us", "late_ts_us", "watermark_us")
 OUTPUT = T.StructType(
     [T.StructField(f.name, AS_SENT.get(f.name, f.dataType)) for f in SESSION_TABLE.fields if f.name != "session_date"]
-    + [T.StructField("closing_tie", T.LongType()), T.StructField("late_rows", T.LongType())]
+    + [T.StructField(name, T.LongType()) for name in REPORTED]
 )
-_OUT_COLS = [f.name for f in OUTPUT.fields]
 
 
 def _uuid_text(*parts) -> str:
@@ -117,18 +138,15 @@ class _Walker:
         self.latest_ties = last_ties == "latest"
         self.id_from_opening = id_from_opening
         self.open: _OpenSession | None = None
-        self.out: list[tuple] = []
+        self.out: list[dict] = []
         # Start and rank of the last session opened: sessions of a ride that
         # share a start (only repeated rows do) are told apart by their rank.
         self.last_start: int | None = None
         self.last_rank = 0
 
-    def load(self, st) -> list[tuple]:
-        """Restore the open session from the state; return the waiting rows."""
-        if st is not None and st[0]:
-            self.open = _OpenSession(*st[1:11])
-            self.last_start, self.last_rank = self.open.start_us, self.open.opening_rank
-        return list(st[11]) if st is not None and st[11] is not None else []
+    def resume(self, session: _OpenSession) -> None:
+        self.open = session
+        self.last_start, self.last_rank = session.start_us, session.opening_rank
 
     def deadline_us(self) -> int:
         end = self.open.end_us
@@ -141,8 +159,12 @@ class _Walker:
         else:
             sid = _uuid_text(self.key, o.start_us, o.opening_rank)
         self.out.append(
-            (self.key, sid, o.last_meter, o.last_passengers, (o.end_us - o.start_us) / 1e6, o.events, reason,
-             o.start_us, o.end_us, closing_tie, 0)
+            dict(
+                ride_id=self.key, session_id=sid, passenger_count=o.last_passengers,
+                total_meter_reading=None if o.last_meter is None else repr(float(o.last_meter)),
+                journey_length_seconds=(o.end_us - o.start_us) / 1e6, number_of_ride_events=o.events,
+                session_reason=reason, session_start_time=o.start_us, session_end_time=o.end_us, closing_tie=closing_tie,
+            )
         )
         self.open = None
 
@@ -180,132 +202,191 @@ def _in_walk_order(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=k)
 
 
-def _to_frame(out: list[tuple]) -> pd.DataFrame:
-    df = pd.DataFrame(out, columns=_OUT_COLS)
-    # Built from the rows: a pandas column with nulls would have rounded large numbers.
-    df["total_meter_reading"] = pd.Series([None if r[2] is None else repr(float(r[2])) for r in out], dtype="object")
-    df["passenger_count"] = pd.array([r[3] for r in out], dtype="Int64")
-    for column in ("number_of_ride_events", *TIMES, "closing_tie"):
-        df[column] = pd.array([r[_OUT_COLS.index(column)] for r in out], dtype="Int64")
-    return df
+def _to_frame(out: list[dict]) -> pd.DataFrame:
+    # Whole columns by type: pandas would round large numbers in a column with nulls.
+    kinds = {T.LongType(): "Int64", T.DoubleType(): "Float64", T.StringType(): "object"}
+    return pd.DataFrame({f.name: pd.Series([r.get(f.name) for r in out], dtype=kinds[f.dataType]) for f in OUTPUT.fields})
+
+
+def _rows_of(pdf: pd.DataFrame) -> list[tuple]:
+    return [
+        (clock, None if no_tie else tie, ts, term, None if no_meter else meter, None if no_pax else pax)
+        for clock, tie, ts, term, meter, pax, no_tie, no_meter, no_pax in zip(*(pdf[c].tolist() for c in IN_COLUMNS))
+    ]
 
 
-def make_handler(gap_seconds: float, last_ties: str = "earliest", id_from_opening: bool = True, at_once: bool = False):
-    """The per-ride state function for ``applyInPandasWithState``.
+class SessionProcessor(StatefulProcessor):
+    """Walks each ride's rows behind the watermark and returns its closed sessions.
 
     With ``at_once`` rows are walked as they arrive, ordered by the tie-break, and none waits.
     """
-    gap_us = int(round(gap_seconds * 1_000_000))
-
-    def handle(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        ride = key[0]
-        if ride == END_KEY:
-            for _ in pdfs:
-                pass
-            if state.exists:
-                state.remove()
-            return
-        w = _Walker(ride, gap_us, last_ties, id_from_opening)
-        rows = [tuple(r) for r in w.load(state.get if state.exists else None)]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        late = 0
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                if not at_once:  # rows already behind the watermark are late; they are dropped
-                    on_time = pdf["clock_us"] >= watermark_us
-                    late += int((~on_time).sum())
-                    pdf = pdf[on_time]
-                for clock, tie, ts, term, meter, pax, no_tie, no_meter, no_pax in zip(*(pdf[c].tolist() for c in IN_COLUMNS)):
-                    rows.append((clock, None if no_tie else tie, ts, term, None if no_meter else meter, None if no_pax else pax))
-        ready = [r for r in rows if at_once or r[0] < watermark_us]
-        waiting = [] if at_once else [r for r in rows if r[0] >= watermark_us]
-        for r in sorted(ready, key=lambda r: r[1]) if at_once else _in_walk_order(ready):
-            w.walk(r)
+
+    def __init__(self, gap_seconds: float, last_ties: str = "earliest", id_from_opening: bool = True, at_once: bool = False):
+        self.rule = (int(round(gap_seconds * 1_000_000)), last_ties, id_from_opening)
+        self.at_once = at_once
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.summary = handle.getValueState("session", STATE)
+        self.waiting = handle.getMapState("waiting", SLICE, ROWS)
+
+    def close(self) -> None:
+        pass
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        arrived = [row for pdf in rows for row in _rows_of(pdf)]
+        if key[0] != END_KEY:
+            yield from self._advance(key[0], arrived, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._advance(key[0], [], timerValues.getCurrentWatermarkInMs())
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        walker, slices, wake_ms = self._load(key[0])
+        # A column with nulls only in the session's row would come as floats, so none has any.
+        session, waiting = initialState[initialState.is_open], initialState[~initialState.is_open]
+        for (start, end, events), (clock, tie, ts, _, meter, pax) in zip(zip(*(session[c].tolist() for c in SUMMARY)), _rows_of(session)):
+            walker.resume(_OpenSession(start, end, events, False, ts, meter, pax, clock, tie, 1))
+        self._wait(_rows_of(waiting), slices)
+        self._save(walker, slices, wake_ms, timerValues.getCurrentWatermarkInMs())
+
+    def _load(self, ride: str) -> tuple[_Walker, dict[int, int], int | None]:
+        """The ride's walker, its slices with the least waiting clock of each, and the timer that is set."""
+        walker, held = _Walker(ride, *self.rule), self.summary.get()
+        if held is None:
+            return walker, {}, None
+        if held[0]:
+            walker.resume(_OpenSession(*held[1:11]))
+        return walker, dict(zip(held[12], held[13])), held[11]
+
+    def _wait(self, rows: list[tuple], slices: dict[int, int]) -> None:
+        """Add rows to the slices of their clocks."""
+        added: dict[int, list[tuple]] = {}
+        for row in rows:
+            added.setdefault(row[0] // SLICE_US, []).append(row)
+        for number, new in added.items():
+            before = [tuple(r) for r in self.waiting.getValue((number,))[0]] if number in slices else []
+            self.waiting.updateValue((number,), (before + new,))
+            slices[number] = min(r[0] for r in before + new)
+
+    def _passed(self, slices: dict[int, int], watermark_us: int) -> list[tuple]:
+        """Take the waiting rows that are behind the watermark out of their slices."""
+        passed = []
+        for number in [n for n, first in slices.items() if first < watermark_us]:
+            rows = [tuple(r) for r in self.waiting.getValue((number,))[0]]
+            self.waiting.removeKey((number,))
+            del slices[number]
+            passed += [r for r in rows if r[0] < watermark_us]
+            self._wait([r for r in rows if r[0] >= watermark_us], slices)
+        return passed
+
+    def _advance(self, ride: str, arrived: list[tuple], watermark_ms: int) -> Iterator[pd.DataFrame]:
+        watermark_us = watermark_ms * 1000
+        walker, slices, wake_ms = self._load(ride)
+        was_held = wake_ms is not None
+        if self.at_once:
+            ready, late = sorted(arrived, key=lambda r: r[1]), []
+        else:
+            ready, late = _in_walk_order(self._passed(slices, watermark_us)), [r for r in arrived if r[0] < watermark_us]
+            self._wait([r for r in arrived if r[0] >= watermark_us], slices)
+        for row in ready:
+            walker.walk(row)
         # Progress has passed the deadline: no row that is not late can still
         # join the session, so it closes now.
-        if w.open is not None and min(w.deadline_us(), END_WATERMARK_US) < watermark_us:
-            w.emit(GARBAGE_COLLECTION)
-        if w.open is None and not waiting:
-            if state.exists:
-                state.remove()
-        else:
-            # Wake up when the watermark passes the next waiting row or the deadline.
-            wake = [r[0] // 1000 for r in waiting]
-            if w.open is not None:
-                wake.append(min(w.deadline_us(), END_WATERMARK_US) // 1000)
-            summary = w.open.as_state() if w.open is not None else (None,) * 10
-            state.update((w.open is not None, *summary, waiting))
-            state.setTimeoutTimestamp(max(min(wake), state.getCurrentWatermarkMs() + 1))
-        if late:
-            w.out.append((*(None,) * (len(_OUT_COLS) - 1), late))
-        if w.out:
-            yield _to_frame(w.out)
-
-    return handle
-
-
-def sessionize_stream(
+        if walker.open is not None and min(walker.deadline_us(), END_WATERMARK_US) < watermark_us:
+            walker.emit(GARBAGE_COLLECTION)
+        held = self._save(walker, slices, wake_ms, watermark_ms)
+        out = walker.out + [dict(ride_id=ride, late_tie=r[1], late_clock_us=r[0], late_ts_us=r[2], watermark_us=watermark_us) for r in late]
+        if arrived or held != was_held:
+            out.append(dict(ride_id=ride, received=len(arrived), held=int(held) - int(was_held)))
+        if out:
+            yield _to_frame(out)
+
+    def _save(self, walker: _Walker, slices: dict[int, int], wake_ms: int | None, watermark_ms: int) -> bool:
+        """Store the ride's state and set its timer; returns whether there is anything to store."""
+        # Wake up when the watermark passes the next waiting row or the deadline.
+        wake = [first // 1000 for first in slices.values()]
+        if walker.open is not None:
+            wake.append(min(walker.deadline_us(), END_WATERMARK_US) // 1000)
+        new = max(min(wake), watermark_ms + 1) if wake else None
+        if new != wake_ms:
+            if wake_ms is not None:
+                self.handle.deleteTimer(wake_ms)
+            if new is not None:
+                self.handle.registerTimer(new)
+        if new is not None:
+            session = walker.open.as_state() if walker.open is not None else (None,) * 10
+            self.summary.update((walker.open is not None, *session, new, list(slices), list(slices.values())))
+        elif wake_ms is not None:
+            self.summary.clear()
+        return new is not None
+
+
+def with_flags(rows: DataFrame, tie: str = "arrival_seq", more: tuple[str, ...] = ()) -> DataFrame:
+    """``ride_id``, :data:`IN_COLUMNS` and ``more`` of ``rows``, which have ``clock_us`` and a ride event's columns."""
+    return rows.select(
+        "ride_id",
+        "clock_us",
+        F.coalesce(F.col(tie).cast("long"), F.lit(0)).alias("tie"),
+        F.unix_micros(F.col("timestamp")).alias("ts_us"),
+        F.coalesce(F.col("ride_status") == "dropoff", F.lit(False)).alias("term"),
+        F.coalesce(F.col("meter_reading").cast("double"), F.lit(0.0)).alias("meter"),
+        F.coalesce(F.col("passenger_count").cast("long"), F.lit(0)).alias("pax"),
+        F.col(tie).isNull().alias("no_tie"),
+        F.col("meter_reading").isNull().alias("no_meter"),
+        F.col("passenger_count").isNull().alias("no_pax"),
+        *more,
+    )
+
+
+def walk_stream(
     events: DataFrame,
     gap_seconds: float = 300.0,
     lateness: str = "1 hour",
-    key: str = "ride_id",
     clock: str = "publish_time",
     tie: str = "arrival_seq",
     last_ties: str = "earliest",
     id_from_opening: bool = True,
     at_once: bool = False,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Sessions of a stream of ride events, emitted once when they close.
+    """Sessions of a stream of ride events as they close, and the operator's reports (:data:`OUTPUT`).
 
-    ``events`` needs the key, the clock, the tie-break column, ``timestamp``,
+    ``events`` needs ``ride_id``, the clock, the tie-break column, ``timestamp``,
     ``ride_status``, ``meter_reading`` and ``passenger_count``. Rows whose
-    clock is more than ``lateness`` behind the greatest clock seen are dropped
-    by Spark as late. Session ids hash the key with the opening row's clock
+    clock is more than ``lateness`` behind the greatest clock seen are reported as late
+    and not walked. Session ids hash the key with the opening row's clock
     and tie-break (``id_from_opening``), or with the session's start and its
     rank among the key's sessions with that start, as the batch backfill of
-    stored events does.
+    stored events does. ``initial`` has ``ride_id``,
+    :data:`IN_COLUMNS`, ``is_open`` and :data:`SUMMARY` for rides that are open before the first row.
 
     With ``at_once`` a session closes in the micro-batch that reads its dropoff: rows
     are walked by the tie-break as they arrive, and a straggler joins or opens a later
-    session. The result has the closing row's tie-break as ``closing_tie``.
-
-    The stream observes, as ``sessions``, the sessions and their events, the rows dropped
-    as late, and the speeds; see :class:`sessionflow.streaming.job.JobMetrics`.
+    session.
     """
     ship_package(events.sparkSession)
-    rows = events.withWatermark(clock, lateness).select(
-        F.col(key).alias("ride_id"),
-        F.col(clock),
-        F.unix_micros(F.col(clock)).alias("clock_us"),
-        F.coalesce(F.col(tie).cast("long"), F.lit(0)).alias("tie"),
-        F.unix_micros(F.col("timestamp")).alias("ts_us"),
-        F.coalesce(F.col("ride_status") == "dropoff", F.lit(False)).alias("term"),
-        F.coalesce(F.col("meter_reading").cast("double"), F.lit(0.0)).alias("meter"),
-        F.coalesce(F.col("passenger_count").cast("long"), F.lit(0)).alias("pax"),
-        F.col(tie).isNull().alias("no_tie"),
-        F.col("meter_reading").isNull().alias("no_meter"),
-        F.col("passenger_count").isNull().alias("no_pax"),
+    # Only a number of the clock goes on: the operator itself decides which rows are late, and reports them.
+    rows = with_flags(events.withWatermark(clock, lateness).withColumn("clock_us", F.unix_micros(F.col(clock))), tie)
+    return rows.groupBy("ride_id").transformWithStateInPandas(
+        SessionProcessor(gap_seconds, last_ties, id_from_opening, at_once), OUTPUT, "Append", "EventTime",
+        initial.groupBy("ride_id") if initial is not None else None,
     )
-    sessions = rows.groupBy("ride_id").applyInPandasWithState(
-        make_handler(gap_seconds, last_ties, id_from_opening, at_once),
-        OUTPUT,
-        STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    # The projection also turns the operator's Arrow-backed rows into ordinary rows for the sinks.
+
+
+def closed_sessions(walked: DataFrame) -> DataFrame:
+    """The sessions in the output of :func:`walk_stream`, with the session table's columns and ``closing_tie``."""
     typed = {**{c: F.timestamp_micros(c) for c in TIMES}, "total_meter_reading": F.col("total_meter_reading").cast("double")}
-    sessions = sessions.withColumns(typed)
-    pace = speed(F.col("total_meter_reading"), F.col("journey_length_seconds"))
-    observed = sessions.observe(
-        "sessions",
-        F.count("session_id").alias("sessions_processed"),
-        F.coalesce(F.sum("number_of_ride_events"), F.lit(0)).alias("events_processed"),
-        F.coalesce(F.sum("late_rows"), F.lit(0)).alias("events_dropped"),
-        F.count(pace).alias("speed_count"),
-        F.sum(pace).alias("speed_sum"),
-        F.min(pace).alias("speed_min"),
-        F.max(pace).alias("speed_max"),
-    )
-    found = observed.filter(F.col("session_id").isNotNull()).drop("late_rows", *([] if at_once else ["closing_tie"]))
-    return found.withColumn("session_date", utc_date("session_end_time"))
+    sessions = walked.filter(F.col("session_id").isNotNull()).drop(*REPORTED[1:]).withColumns(typed)
+    return sessions.withColumn("session_date", utc_date("session_end_time"))
+
+
+@contextmanager
+def keyed_state_store(spark: SparkSession) -> Iterator[None]:
+    """Stream queries started inside keep their state in RocksDB, which the session operator needs."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)

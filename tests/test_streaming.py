@@ -5,13 +5,14 @@ import json
 import os
 import random
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from sessionflow.plans import backfill
 from sessionflow.schemas import END_OF_INPUT, ENVELOPE
-from sessionflow.streaming import job
+from sessionflow.streaming import handover, job, report
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 END = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
@@ -84,30 +85,43 @@ def rows():
     return _messages()
 
 
+def _totals(spark, tmp_path) -> dict:
+    return report.job_totals(report.JobReport(spark, str(tmp_path / "cp" / job.REPORT))).first().asDict()
+
+
+def _check_report(spark, tmp_path, rows, files: int) -> None:
+    """The busiest ride of each micro-batch, one file each; nothing is left open at the end."""
+    found = report.JobReport(spark, str(tmp_path / "cp" / job.REPORT))
+    size, expected = -(-len(rows) // files), []
+    for batch in range(files):
+        rides = Counter(json.loads(r[4])["ride_id"] for r in rows[batch * size:(batch + 1) * size] if r[4].startswith('{"ride_id"'))
+        ride, most = min(rides.items(), key=lambda item: (-item[1], item[0]))
+        expected.append((batch, rides.total(), ride, most, most / rides.total()))
+    lag = sorted(tuple(r) for r in report.hot_ride_lag(found).collect())
+    assert [r[:5] for r in lag] == expected and all(r[5] >= 0 for r in lag)
+    gauge = sorted(report.open_sessions_gauge(found).collect())
+    assert gauge[0].open_events > 0 and gauge[0].rides_in_state == 12
+    assert (gauge[-1].open_events, gauge[-1].rides_in_state) == (0, 0)
+
+
 def test_stream_equals_batch(spark, rows, tmp_path):
     source = str(tmp_path / "source")
     _write_files(spark, rows, source, 6)
     _marker(spark, source)
-    listener = job.JobMetrics()
-    spark.streams.addListener(listener)
-    try:
-        queries = job.start_session_job(
-            spark, source, str(tmp_path / "sessions"), str(tmp_path / "cp"),
-            reject_target=str(tmp_path / "rejects"), raw_events=True, raw_target=str(tmp_path / "raw"),
-            max_files_per_trigger=1,
-        )
-        for q in queries.values():
-            q.awaitTermination()
-        listener.wait_for(queries.values())
-    finally:
-        spark.streams.removeListener(listener)
+    queries = job.start_session_job(
+        spark, source, str(tmp_path / "sessions"), str(tmp_path / "cp"),
+        reject_target=str(tmp_path / "rejects"), raw_events=True, raw_target=str(tmp_path / "raw"),
+        max_files_per_trigger=1,
+    )
+    job.await_all(queries.values())
     stream = sorted(tuple(r) for r in job.session_table(spark, str(tmp_path / "sessions")).read().select(*COLS).collect())
     assert stream == _batch(spark, rows, tmp_path)
-    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 1
+    assert job.reject_table(spark, str(tmp_path / "rejects")).read().count() == 1
     assert spark.read.parquet(str(tmp_path / "raw")).count() == len(rows) - 1
-    assert listener.totals["events_received"] == len(rows) - 1
-    assert listener.totals["events_processed"] == len(rows) - 1
-    assert listener.totals["sessions_processed"] == len(stream)
+    totals = _totals(spark, tmp_path)
+    assert (totals["events_received"], totals["events_processed"]) == (len(rows) - 1, len(rows) - 1)
+    assert totals["sessions_processed"] == len(stream)
+    _check_report(spark, tmp_path, rows, files=6)
 
 
 def test_far_dates_and_large_numbers_survive(spark, tmp_path):
@@ -141,14 +155,19 @@ def test_restart_continues_open_sessions(spark, rows, tmp_path):
     half = len(rows) // 2
     _write_files(spark, rows[:half], source, 3)
     args = (spark, source, str(tmp_path / "sessions"), str(tmp_path / "cp"))
-    for q in job.start_session_job(*args).values():
-        q.awaitTermination()
+    job.await_all(job.start_session_job(*args).values())
+    # While sessions are open, Spark's state table shows who has rows waiting.
+    published = [r[2] for r in rows[:half] if r[4].startswith('{"ride_id"')]
+    waiting = sum(p >= max(published) - dt.timedelta(hours=1) for p in published)
+    held = report.waiting_rows_by_ride(spark, str(tmp_path / "cp" / "sessions"), top=100).collect()
+    assert sum(r.waiting_rows for r in held) == waiting and abs(sum(r.share for r in held) - 1) < 1e-9
     _write_files(spark, rows[half:], source + "-rest", 3)
     for name in sorted(os.listdir(source + "-rest")):
         os.replace(os.path.join(source + "-rest", name), os.path.join(source, "b-" + name))
     _marker(spark, source)
-    for q in job.start_session_job(*args).values():
-        q.awaitTermination()
+    job.await_all(job.start_session_job(*args).values())
+    totals = _totals(spark, tmp_path)
+    assert totals["events_received"] == totals["events_processed"] == len(rows) - 1
     stream = sorted(tuple(r) for r in job.session_table(spark, str(tmp_path / "sessions")).read().select(*COLS).collect())
     assert stream == _batch(spark, rows, tmp_path)
 
@@ -163,17 +182,15 @@ def test_late_rows_are_dropped_not_misplaced(spark, tmp_path):
     source = str(tmp_path / "source")
     _write_files(spark, rows + [late], source, 4)
     _marker(spark, source)
-    metrics = job.JobMetrics()
-    spark.streams.addListener(metrics)
-    try:
-        queries = job.start_session_job(spark, source, str(tmp_path / "sessions"), str(tmp_path / "cp"), max_files_per_trigger=1)
-        job.await_all(queries.values())
-        metrics.wait_for(queries.values())
-    finally:
-        spark.streams.removeListener(metrics)
+    queries = job.start_session_job(spark, source, str(tmp_path / "sessions"), str(tmp_path / "cp"), max_files_per_trigger=1,
+                                    late_target=str(tmp_path / "late"))
+    job.await_all(queries.values())
+    dropped = job.late_table(spark, str(tmp_path / "late")).read().collect()
+    assert [(r.ride_id, r.arrival_seq, r.publish_time.timestamp()) for r in dropped] == [("ride-0", late[0], T0.timestamp())]
+    assert dropped[0].seconds_behind_watermark == (dropped[0].watermark - dropped[0].publish_time).total_seconds() > 0
     stream = sorted(tuple(r) for r in job.session_table(spark, str(tmp_path / "sessions")).read().select(*COLS).collect())
     assert stream == _batch(spark, rows, tmp_path)
-    totals = metrics.totals
+    totals = _totals(spark, tmp_path)
     assert totals["events_dropped"] == 1 and totals["events_received"] == totals["events_processed"] + 1
     speeds = [r.total_meter_reading / r.journey_length_seconds
               for r in job.session_table(spark, str(tmp_path / "sessions")).read().collect() if r.journey_length_seconds]
@@ -203,20 +220,22 @@ def test_finished_trips_do_not_wait(spark, tmp_path):
     assert found == expected
 
 
-def test_watermark_drops_keeps_late_rows(spark, tmp_path):
-    from sessionflow.streaming import monitors
-
-    rows = _messages(seed=3, rides=3, per_ride=20)
-    valid = next(r[4] for r in rows if r[4].startswith('{"ride_id"'))
-    late = (len(rows) + 1, "late", T0, None, valid)
-    source = str(tmp_path / "source")
-    _write_files(spark, rows + [late], source, 3)
-    q = monitors.start_watermark_drops(spark, source, str(tmp_path / "drops"), str(tmp_path / "cp"),
-                                       lateness="1 minute", max_files_per_trigger=1)
-    q.awaitTermination()
-    drops = monitors.read_watermark_drops(spark, str(tmp_path / "drops")).collect()
-    assert [r["message_id"] for r in drops] == ["late"]
-    assert drops[0]["seconds_behind_watermark"] > 0
+@pytest.mark.parametrize("share", [0.1, 0.7])
+def test_stream_goes_on_from_a_backfill(spark, rows, tmp_path, share):
+    """Wherever the history ends, no session is lost, doubled or split, and its ids stay."""
+    cut, source = int(len(rows) * share), str(tmp_path / "source")
+    targets = dict(session_target=str(tmp_path / "sessions"), checkpoint_dir=str(tmp_path / "cp"), reject_target=str(tmp_path / "rejects"))
+    history = spark.createDataFrame(rows[:cut], ENVELOPE)
+    for _ in range(2):  # a repeated backfill writes nothing twice
+        initial = handover.backfill_history(spark, history, **targets)
+    written = job.session_table(spark, targets["session_target"]).read().count()
+    assert (written > 0) == (share > 0.5) and initial.select("ride_id").distinct().count() <= 12
+    _write_files(spark, rows[cut:], source, 3)
+    _marker(spark, source)
+    job.await_all(job.start_session_job(spark, source, initial=initial, max_files_per_trigger=1, **targets).values())
+    stream = sorted(tuple(r) for r in job.session_table(spark, targets["session_target"]).read().select(*COLS).collect())
+    assert stream == _batch(spark, rows, tmp_path)
+    assert job.reject_table(spark, targets["reject_target"]).read().count() == 1
 
 
 def test_command_line_runs_the_job(spark, rows, tmp_path):
