@@ -135,7 +135,7 @@ def shards(found: DataFrame, radius: int, limit: int) -> tuple[DataFrame, DataFr
 
     Every pair within ``radius`` meets in a shard or is connected by the links.
     """
-    open_sets, done = found.select(F.lit(0).cast("long").alias("leaf"), "id"), None
+    open_sets, done = materialize(found.select(F.lit(0).cast("long").alias("leaf"), "id")), None
     near = found.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     while True:
         large = materialize(open_sets.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("leaf", "id"), "id")).alias("one")).where(F.col("n") > limit))
