@@ -153,14 +153,16 @@ def _struct(cols: list[Column], names: list[str]) -> Column:
 
 
 ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
-def _bucket_count(spark, n_rows: int | None) -> int:
-    """Buckets for the scanned rows: about a million rows each, at least one per core."""
-    if n_rows is None:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _bucket_count(spark, n_rows: int) -> int:
+    """Buckets for the scanned rows: about a million rows each, at least one per core.
+
+    There are never more than Spark allows; beyond, buckets grow, and sorting them spills.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, -(-n_rows // ROWS_PER_BUCKET))
+    return min(max(cores, -(-n_rows // ROWS_PER_BUCKET)), int(spark.conf.get(MAX_BUCKETS)))
 
 
 def _chunk_carry(per_chunk: DataFrame, key: str, before_name: str, carry_name: str) -> DataFrame:
@@ -221,6 +223,10 @@ def label_sessions(
         # The input is read twice below (per-key counts and the rows).
         rows, n_rows = materialize_counted(rows)
     rows = with_chunks(rows, key, rule.clock, rule.chunk_seconds, rule.chunk_target_rows)
+    if checkpoint:
+        # The windows' shuffle deals rows just as the buckets below do, so a task writes one bucket.
+        buckets = _bucket_count(df.sparkSession, n_rows)
+        rows = rows.repartition(buckets, key, CHUNK)
     in_chunk = Window.partitionBy(key, CHUNK).orderBy(*_walk_order(rule))
     before = in_chunk.rowsBetween(unbounded, -1)
     upto = in_chunk.rowsBetween(unbounded, Window.currentRow)
@@ -235,7 +241,7 @@ def label_sessions(
         _LOCAL_PREV_MAX, F.when(F.col("_s_prev.l") == F.col(_LOCAL_LEG), F.col("_s_prev.t"))
     ).drop("_s_prev")
     if checkpoint:
-        rows = materialize_bucketed(rows, [key, CHUNK], _bucket_count(df.sparkSession, n_rows))
+        rows = materialize_bucketed(rows, [key, CHUNK], buckets)
 
     # Carry 1, per chunk: terminal rows in earlier chunks, and the greatest
     # event time of the leg still open when the chunk starts.

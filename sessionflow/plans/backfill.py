@@ -33,8 +33,6 @@ from ..sources.sinks import DayPartitionedTable, conform
 from .ingest import accepted_events, add_rejects, decode_messages
 
 SESSION_COLUMNS = [f.name for f in SESSION_TABLE.fields]
-#: Seconds since 1970 of the first and last instant that an event can have (years 1 to 9999).
-FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 _SLIM = ("ride_id", "timestamp", "ride_status", "meter_reading", "passenger_count")
 
 
@@ -401,7 +399,8 @@ def run_metrics(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0
         obs,
         F.count(F.lit(1)).alias("messages"),
         count_if(F.col("reason").isNotNull()).alias("rejected_messages"),
-        F.max(F.when(F.col("reason").isNull(), F.col("publish_time"))).alias("last_publish"),
+        # A number: Python would turn a timestamp into local time, which repeats an hour each autumn.
+        F.max(F.when(F.col("reason").isNull(), micros("publish_time"))).alias("last_publish_us"),
     )
     accepted = decoded.filter(F.col("reason").isNull()).select(
         *dict.fromkeys(("publish_time", "arrival_seq") + _SLIM)
@@ -410,7 +409,7 @@ def run_metrics(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0
     labeled = label_sessions(accepted, rule)  # the checkpoint runs the observed pass
     m = obs.get
     sessions = session_rows(summarize(labeled, rule), rule)
-    last = spark.createDataFrame([(m["last_publish"],)], "_last_publish timestamp")
+    last = spark.range(1).select(F.timestamp_micros(F.lit(m["last_publish_us"]).cast("long")).alias("_last_publish"))
     still_open = _open_at_end(sessions, last, gap_seconds)
     totals = sessions.agg(
         F.count(F.lit(1)).alias("_sessions"), F.sum("number_of_ride_events").cast("long").alias("_events")
@@ -431,17 +430,9 @@ def run_metrics(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0
     )
 
 
-def late_reopened_sessions(
-    spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0, bucket_seconds: int = 3600
-) -> DataFrame:
+def late_reopened_sessions(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0) -> DataFrame:
     """Sessions opened by stragglers: an earlier-opened session of the same ride
     ends at or after their start.
-
-    Only sessions that take part in an overlap are compared; running extremes in
-    opening order tell which. An earlier session is found by the hour of its end:
-    it is filed under that hour and under the 2, 4, 8, ... hours around it. All
-    hours after a start are a few such blocks, so the work for a session does not
-    grow with the length of an overlap, however far ahead an event is dated.
     """
     rule = message_rule(gap_seconds)
     s = summarize(label_sessions(_accepted_slim(spark, tables_dir), rule), rule).select(
@@ -452,42 +443,35 @@ def late_reopened_sessions(
         F.col("n").cast("long").alias("number_of_ride_events"),
         F.when(F.col("has_terminal"), F.lit(DROPOFF)).otherwise(F.lit(GARBAGE_COLLECTION)).alias("session_reason"),
     )
-    in_order = Window.partitionBy("ride_id").orderBy("seq")
-    latest_end = F.max("session_end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    earliest_start = F.min("session_start_time").over(in_order.rowsBetween(1, Window.unboundedFollowing))
-    s = materialize(
-        s.withColumns({"_late": latest_end >= F.col("session_start_time"), "_early": earliest_start <= F.col("session_end_time")})
-        .filter("_late OR _early")
-    )
-    levels = range(((LAST_SECOND - FIRST_SECOND) // bucket_seconds).bit_length())
-
-    def bucket(c):
-        since = micros(c) - F.lit(FIRST_SECOND * MICROS_PER_SECOND)
-        return F.floor(since / F.lit(bucket_seconds * MICROS_PER_SECOND)).cast("long")
-
-    def block(level: int, number: Column) -> Column:
-        return F.struct(F.lit(level).alias("level"), number.alias("number"))
-
-    start, end = bucket("session_start_time"), bucket("session_end_time")
-    # A block after the start is the right neighbour of each left-hand block around it.
-    later = [F.when(F.shiftright(start, k) % 2 == 0, block(k, F.shiftright(start, k) + 1)) for k in levels]
-    cand = s.filter("_late").withColumn("_block", F.explode(F.array_compact(F.array(block(-1, start), *later))))
-    e = s.filter("_early").select(
-        F.col("ride_id").alias("_e_ride"),
-        F.col("seq").alias("_e_seq"),
-        F.col("session_end_time").alias("_e_end"),
-        F.explode(F.array(block(-1, end), *(block(k, F.shiftright(end, k)) for k in levels))).alias("_e_block"),
-    )
-    pairs = cand.join(
-        e,
-        (cand["ride_id"] == e["_e_ride"])
-        & (cand["_block"] == e["_e_block"])
-        & (e["_e_seq"] < cand["seq"])
-        & (e["_e_end"] >= cand["session_start_time"]),
-    )
-    return pairs.groupBy(
-        "ride_id", "seq", "session_start_time", "session_end_time", "number_of_ride_events", "session_reason"
-    ).agg(F.count(F.lit(1)).alias("overlapped_sessions")).drop("seq")
+    s = materialize(s)
+    return s.join(count_overlaps(s), ["ride_id", "seq"]).drop("seq")
+
+
+def count_overlaps(sessions: DataFrame) -> DataFrame:
+    """``ride_id``, ``seq`` and ``overlapped_sessions``, the ride's sessions with a lower ``seq`` that end at or
+    after the session's start; only sessions with any.
+
+    A counting tree: the sessions before one are at most one block of 1, 2, 4, 8, ...
+    sessions each, aligned to their size. Every block's ends and the starts that ask for
+    it are sorted together once, and a running count answers them. Work grows with the
+    sessions times the depth of the tree, however many of them overlap.
+    """
+    depth = (sessions.agg(F.max("seq")).first()[0] or 0).bit_length()
+    if not depth:
+        return sessions.select("ride_id", "seq", F.lit(0).cast("long").alias("overlapped_sessions")).limit(0)
+
+    def blocks(asked: bool, time: str) -> DataFrame:
+        # Starts ask for the left neighbour of each right-hand block around them; ends are in the left-hand ones.
+        number = [F.shiftright("seq", k) for k in range(depth)]
+        side = [F.when(n % 2 == int(asked), F.struct(F.lit(k).alias("level"), (n - int(asked)).alias("number"))) for k, n in enumerate(number)]
+        found = F.explode(F.array_compact(F.array(*side)))
+        return sessions.select("ride_id", "seq", F.lit(asked).alias("asked"), F.col(time).alias("time"), found.alias("block"))
+
+    in_block = Window.partitionBy("ride_id", "block").orderBy(F.col("time").desc(), "asked")
+    ends = F.sum(F.when(~F.col("asked"), 1).otherwise(0)).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    both = blocks(False, "session_end_time").unionByName(blocks(True, "session_start_time"))
+    counts = both.withColumn("n", ends).where("asked").groupBy("ride_id", "seq").agg(F.sum("n").alias("overlapped_sessions"))
+    return counts.where("overlapped_sessions > 0")
 
 
 def session_opening_status(spark: SparkSession, tables_dir: str, gap_seconds: float = 300.0) -> DataFrame:

@@ -147,6 +147,10 @@ def trip_flows_between_areas(spark: SparkSession, tables_dir: str, cells_per_deg
     ).agg(F.count(F.lit(1)).alias("trips"), F.avg(seconds_between("a.timestamp", "b.timestamp")).alias("mean_trip_seconds"))
 
 
+#: Off: a join by ride and session id may use buckets by ride alone.
+BUCKETED_JOIN = "spark.sql.requireAllClusterKeysForCoPartition"
+
+
 def add_to_ride_buckets(sessions: DataFrame, table: str, buckets: int, path: str) -> None:
     """Append sessions to a catalog table bucketed by ride id, creating it at ``path`` if it is missing.
 
@@ -157,10 +161,29 @@ def add_to_ride_buckets(sessions: DataFrame, table: str, buckets: int, path: str
     rows.write.mode("append").bucketBy(buckets, "ride_id").option("path", path).saveAsTable(table)
 
 
+def new_for_ride_buckets(sessions: DataFrame, table: str, buckets: int) -> DataFrame:
+    """The ``sessions`` whose ids the bucketed table does not hold yet, one row each.
+
+    Copies of a session have the same ride. So the batch is dealt by ride into as many
+    parts as there are buckets, and the stored rows are joined where they are (see
+    :data:`BUCKETED_JOIN`).
+    """
+    stored = sessions.sparkSession.table(table)
+    by_ride = sessions.repartition(buckets, "ride_id").dropDuplicates(["ride_id", "session_id"])
+    known = by_ride.where("ride_id IS NOT NULL").join(stored.select("ride_id", "session_id"), ["ride_id", "session_id"], "left_anti")
+    without = by_ride.where("ride_id IS NULL").join(stored.where("ride_id IS NULL").select("session_id"), "session_id", "left_anti")
+    return known.select(sessions.columns).unionByName(without.select(sessions.columns))
+
+
 def merge_into_ride_buckets(sessions: DataFrame, table: str, buckets: int, path: str) -> None:
     """Add the sessions whose ids the bucketed table does not hold yet, one row each."""
-    stored = sessions.sparkSession.table(table).select("session_id")
-    new = materialize(sessions.dropDuplicates(["session_id"]).join(stored, "session_id", "left_anti").select(sessions.columns))
+    conf = sessions.sparkSession.conf
+    before = conf.get(BUCKETED_JOIN)
+    conf.set(BUCKETED_JOIN, "false")
+    try:
+        new = materialize(new_for_ride_buckets(sessions, table, buckets))
+    finally:
+        conf.set(BUCKETED_JOIN, before)
     add_to_ride_buckets(new, table, buckets, path)
 
 

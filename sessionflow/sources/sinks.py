@@ -191,10 +191,20 @@ class DayPartitionedTable:
             self._move_files(self._version_path(old), self.current_version(), but=set(self._fs.read_text(read).split("\t")))
 
     def replace_partition(self, day: dt.date, df: DataFrame) -> None:
-        """Overwrite the partition of one day with ``df``; without rows it ends up empty."""
+        """Overwrite the partition of one day with ``df``, which has rows of that day only; without rows it ends up empty.
+
+        Spark writes the new files aside and swaps the partition when all are complete.
+        """
         self.create_if_missing()
-        folder = f"{self._version_path(self.current_version())}/{self.partition_col}={day.isoformat()}"
-        conform(df, self.schema).drop(self.partition_col).write.mode("overwrite").parquet(folder)
+        version = self._version_path(self.current_version())
+        rows = conform(df, self.schema).persist()
+        try:
+            if rows.isEmpty():
+                rows.drop(self.partition_col).write.mode("overwrite").parquet(f"{version}/{self.partition_col}={day.isoformat()}")
+            else:
+                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col).parquet(version)
+        finally:
+            rows.unpersist()
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole content atomically with a new version."""

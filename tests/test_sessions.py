@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from sessionflow.operators import sessionize
 from sessionflow.operators.sessionize import label_sessions, message_rule, points_rule, session_rows, summarize
 from sessionflow.plans import backfill, oracle
 
@@ -228,3 +229,25 @@ def test_plan_shape(spark, data_dir):
     assert "Bucketed: true" in plan
     reshuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(ride_id" in line and "_s_chunk" in line]
     assert reshuffles == []
+
+
+def test_one_file_per_bucket_and_never_too_many_buckets(spark, data_dir, monkeypatch):
+    written = []
+    store = sessionize.materialize_bucketed
+
+    def remember(rows, cols, buckets):
+        stored = store(rows, cols, buckets)
+        written.append((buckets, len(stored.inputFiles())))
+        return stored
+
+    monkeypatch.setattr(sessionize, "materialize_bucketed", remember)
+    monkeypatch.setattr(sessionize, "ROWS_PER_BUCKET", 40)
+    folder = os.path.join(data_dir, "sf0.001")
+    before = backfill.message_sessions(spark, folder).count()
+    spark.conf.set(sessionize.MAX_BUCKETS, 7)
+    try:
+        assert backfill.message_sessions(spark, folder).count() == before
+    finally:
+        spark.conf.unset(sessionize.MAX_BUCKETS)
+    (many, files), (most, few) = written
+    assert many > 10 and files <= many and most == 7 and few <= 7

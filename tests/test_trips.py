@@ -44,6 +44,14 @@ def test_rides_keep_their_bucket(spark, data_dir, tmp_path):
     plan = stored.groupBy("ride_id").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     batch = tables.session_appends(spark, folder)
+    settings = {trips.BUCKETED_JOIN: "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    plan = trips.new_for_ride_buckets(batch, table, 4)._jdf.queryExecution().executedPlan().toString()
+    for name in settings:
+        spark.conf.unset(name)
+    by_ride = plan[:plan.index("SortMergeJoin [session_id")]  # sessions without a ride are compared apart
+    assert by_ride.count("Bucketed: true") == 1 and "hashpartitioning(session_id" not in by_ride
     trips.merge_into_ride_buckets(batch, table, 4, path)
     merged = trips.read_ride_buckets(spark, table, 4)
     n = merged.count()
