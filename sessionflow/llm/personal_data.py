@@ -14,8 +14,10 @@ them rewritten into the less usual forms.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -216,10 +218,12 @@ def all_spans(text: str, field: SpanField) -> list[tuple[str, int, int, bool]]:
     base = pattern_spans(text)
     spans = [(*s, True) for s in base]
     taken = sorted((a, b) for _, a, b in base)
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
     for run, start, left, right in _runs(text):
         for kind, a, b in field.best(run, left, right):
             a, b = a + start, b + start
-            if all(b <= x or a >= y for x, y in taken):
+            before = bisect_left(starts, b)  # pattern matches that start before this span ends
+            if not before or reach[before - 1] <= a:
                 spans.append((kind, a, b, False))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
 
@@ -232,8 +236,15 @@ SPANS = ArrayType(StructType([
 
 def train(df: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> SpanField:
     """Learn the field from at most ``sample_texts`` texts with digits or at signs, chosen by their hash."""
-    sample = df.select(F.col(text).alias("t")).where(F.col("t").rlike("[@+][A-Za-z0-9]|[0-9]{4}|[0-9][.][0-9]"))
-    return learn_field(r.t for r in sample.orderBy(F.xxhash64("t"), "t").limit(sample_texts).toLocalIterator())
+    texts = df.select(F.col(text).alias("t"), F.xxhash64(text).alias("h"))
+    usable = F.col("t").rlike("[@+][A-Za-z0-9]|[0-9]{4}|[0-9][.][0-9]")
+    # Only hashes are compared across tasks; then the chosen texts are fetched, repeated ones once.
+    hashes = texts.where(usable).select("h").distinct().orderBy("h").limit(sample_texts)
+    last = hashes.agg(F.max("h")).first()[0]
+    if last is None:
+        return learn_field([])
+    chosen = texts.where((F.col("h") <= last) & usable).groupBy("h").agg(F.min("t").alias("t"))
+    return learn_field(r.t for r in chosen.orderBy("h").toLocalIterator())
 
 
 def find_personal_data(df: DataFrame, field: SpanField, text: str = "text", to: str = "pii_spans") -> DataFrame:

@@ -134,15 +134,21 @@ def keep_good(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES
     return df.where(rejected_by(order_by_yield(df, rules, text), from_text(text)).isNull())
 
 
+#: Counts that the report returns for every document.
+REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and verdict for every document."""
+    """Counts and verdict for every document.
+
+    The rules find the reported counts ready; what else they need is counted from the
+    text of documents that no earlier rule has rejected.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     ordered = order_by_yield(docs)
-    counted = docs.select("doc_id", *(from_text()(name).cast("long").alias(name) for name in COUNTS))
+    counted = docs.select("doc_id", "text", *(from_text()(name).cast("long").alias(name) for name in REPORTED))
+    count = lambda name: F.col(name) if name in REPORTED else from_text()(name)
     failed = F.lit(False)
     for rule in BASE_RULES:
-        failed = failed | rule.rejects(F.col)
-    return counted.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), rejected_by(ordered, F.col).isNull().alias("kept"),
-    )
+        failed = failed | rule.rejects(count)
+    return counted.select("doc_id", *REPORTED, failed.alias("base_failed"), rejected_by(ordered, count).isNull().alias("kept"))

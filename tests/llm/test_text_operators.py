@@ -6,6 +6,7 @@ import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionflow.llm import byte_pairs, chat_format, decontamination, html_text, personal_data, quality_rules, toxicity
 
@@ -53,6 +54,25 @@ def test_quality_cascade_keeps_what_no_rule_rejects(spark, docs):
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
 
 
+def test_a_document_that_a_rule_rejects_reaches_no_later_rule(spark, docs):
+    fails = quality_rules.Rule("fails", lambda count: F.raise_error(F.lit("reached")).cast("boolean"))
+    ordered = [quality_rules.BASE_RULES[0], fails]
+    short = docs.where("text IS NULL OR length(text) < 50")
+    verdicts = short.select(quality_rules.rejected_by(ordered, quality_rules.from_text()).alias("rule")).collect()
+    assert verdicts and {r.rule for r in verdicts} == {"too_short"}
+
+
+def test_learning_from_few_texts_takes_those_of_the_smallest_hashes(spark, monkeypatch):
+    rows = [(f"made-up card {i} a{i}@example.org",) for i in range(30)] * 2 + [("nothing here",), (None,)]
+    df, seen = spark.createDataFrame(rows, "text string").repartition(4), []
+    monkeypatch.setattr(personal_data, "learn_field", lambda texts: seen.extend(texts))
+    personal_data.train(df, sample_texts=7)
+    usable = df.where("text LIKE '%@%'").distinct().orderBy(F.xxhash64("text")).limit(7)
+    assert seen == [r.text for r in usable.collect()]
+    personal_data.train(df.limit(0))
+    assert len(seen) == 7
+
+
 def test_contamination_equals_a_plain_search(spark, docs):
     passage = "One two THREE four five six seven eight nine ten eleven twelve"
     items = [("a", passage), ("b", "short one"), ("c", ""), ("d", None), ("b", "short one")]
