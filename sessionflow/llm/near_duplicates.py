@@ -266,17 +266,21 @@ def grow_trees(rows: DataFrame, trees: int, children: int, limit: int, least: in
     not linked can agree with it in as many. What is left after ``levels`` meets in blocks.
     """
     two = F.xxhash64("tree", F.lit("first")), F.xxhash64("tree", F.lit("first")) + 1 + F.pmod(F.xxhash64("tree", F.lit("step")), F.lit(FUNCTIONS - 1))
-    open_rows = rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).select(
-        F.xxhash64("tree", *map(_token, two)).alias("leaf"), "id", "sketch"
+    # Stored without sketches: most rows are alone in their node and never need them there.
+    open_rows = materialize(
+        rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees)))).select(F.xxhash64("tree", *map(_token, two)).alias("leaf"), "id")
     )
     leaves, links = None, rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     for level in range(levels):
-        large = materialize(open_rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).select("leaf"))
-        small = open_rows.join(large, "leaf", "left_anti")
+        nodes = materialize(open_rows.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+        placed = open_rows.join(nodes, "leaf")
+        if not level:
+            placed = materialize(placed.join(rows, "id"))
+        small = placed.where(F.col("n") <= limit).select("leaf", "id", "sketch")
         leaves = small if leaves is None else leaves.unionByName(small)
-        if large.isEmpty():
+        if nodes.where(F.col("n") > limit).isEmpty():
             break
-        inner = open_rows.join(large, "leaf")
+        inner = placed.where(F.col("n") > limit).select("leaf", "id", "sketch")
         ones = inner.groupBy("leaf").agg(F.min(F.struct(F.xxhash64("leaf", "id").alias("order"), "id", "sketch")).alias("one"))
         ones = materialize(ones.select("leaf", F.col("one.id").alias("one"), F.col("one.sketch").alias("its")))
         compared = materialize(_with_agreement(inner.join(ones, "leaf")))
