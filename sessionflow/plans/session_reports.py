@@ -214,9 +214,8 @@ def session_end_forecast(spark: SparkSession, tables_dir: str, holdout_share: fl
 
     Sessions are cut off after 1, 2, 4, 8, ... events, as long as they were still
     open then: one that times out is open after its last event, one that ends in a
-    dropoff is not. What is known at a cut is the number of events so far and,
-    from the second event on, their mean interval (vehicles report at a steady
-    pace, so the whole session's mean stands for it), in powers of two.
+    dropoff is not. What is known at a cut is the number of events so far and the
+    UTC hour in which the session began.
 
     Each row holds the dropoff rate of one such state, learned on a training split
     of the session ids, with its prediction, and how many cut sessions of the
@@ -225,11 +224,10 @@ def session_end_forecast(spark: SparkSession, tables_dir: str, holdout_share: fl
     """
     s = _sessions(spark, tables_dir)
     n, dropped = F.col("number_of_ride_events"), F.coalesce(F.col("session_reason") == DROPOFF, F.lit(False))
-    interval = F.col("journey_length_seconds") / F.greatest(n - 1, F.lit(1))
     open_until = n - dropped.cast("int")
     groups = s.filter(open_until >= 1).groupBy(
         F.floor(F.log2(open_until)).cast("int").alias("last_cut"),
-        F.floor(F.log2(F.greatest(interval, F.lit(0.0)) + 1)).cast("int").alias("interval"),
+        utc_hour_of_day("session_start_time").alias("start_hour"),
         dropped.alias("dropped"),
         (F.pmod(F.xxhash64("session_id"), F.lit(1000)) < int(holdout_share * 1000)).alias("held_out"),
     ).agg(F.count(F.lit(1)).alias("n"))
@@ -240,7 +238,7 @@ def session_end_forecast(spark: SparkSession, tables_dir: str, holdout_share: fl
     train, test, dropoff = ~F.col("held_out"), F.col("held_out"), F.col("dropped")
     states = materialize(
         groups.withColumn("cut", F.explode(F.sequence(F.lit(0), F.col("last_cut"))))
-        .groupBy("cut", F.when(F.col("cut") > 0, F.col("interval")).alias("interval_bucket"))
+        .groupBy("cut", "start_hour")
         .agg(
             total(train).alias("train_sessions"), total(train & dropoff).alias("train_dropoffs"),
             total(test).alias("test_sessions"), total(test & dropoff).alias("test_dropoffs"),
@@ -251,7 +249,7 @@ def session_end_forecast(spark: SparkSession, tables_dir: str, holdout_share: fl
     expects_dropoff = F.coalesce(rate, F.lit(overall), F.lit(0.0)) >= 0.5
     return states.select(
         F.pow(F.lit(2.0), "cut").cast("long").alias("events_so_far"),
-        "interval_bucket",
+        "start_hour",
         "train_sessions",
         rate.alias("dropoff_rate"),
         F.when(expects_dropoff, DROPOFF).otherwise(GARBAGE_COLLECTION).alias("predicted_reason"),
