@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
+#: Stands for a line break in a role, whose own line ends at the first one.
+BREAK = "<|newline|>"
 
 
 def escape(text: Column) -> Column:
@@ -47,34 +49,48 @@ def chat_windows(
 
     ``context_turns`` counts the repeated turns at the start of a window;
     ``loss_spans`` holds start and length, in characters of ``formatted``, of the
-    assistant texts to learn. A turn longer than a window gets one of its own and is
-    never cut. Null texts and roles are empty, rows of equal turn go by role and
+    assistant texts to learn. The system turn and repeated turns count towards the budget. A turn
+    too long for it gets a window of its own, with the system turn, and is never cut. Null texts and roles are empty, rows of equal turn go by role and
     text, rows without a conversation id form one conversation. Other columns of
     ``df`` are not used.
     """
     turns = df.select(
         F.col(conversation).alias("c"),
         F.col(turn).alias("t"),
-        F.regexp_replace(escape(F.coalesce(F.col(role), F.lit(""))), "\n", " ").alias("role"),
+        F.regexp_replace(escape(F.coalesce(F.col(role), F.lit(""))), "\n", BREAK).alias("role"),
         escape(F.coalesce(F.col(text), F.lit(""))).alias("text"),
         (token_estimate(F.coalesce(F.col(text), F.lit(""))) if tokens is None else tokens).alias("n"),
     )
     order = Window.partitionBy("c").orderBy("t", "role", "text")
-    step = (budget - history) // 2
+    led = F.first("role").over(order) == "system"
+    # Every window holds the system turn, so its tokens are taken off the budget and left out of the sums.
+    turns = turns.select(
+        "*",
+        F.row_number().over(order).alias("place"),
+        led.alias("led"),
+        (budget - F.when(led, F.first("n").over(order)).otherwise(0)).alias("room"),
+    )
+    system = F.col("led") & (F.col("place") == 1)
+    step = F.floor((F.col("room") - history) / 2)
     # The sum before a turn says which step it starts in. Turns longer than a step
     # stand alone, so all others of a step fit into a window.
     turns = (
-        turns.withColumn("before", F.sum("n").over(order) - F.col("n"))
-        .withColumn("place", F.row_number().over(order))
-        .withColumn("slot", F.struct(F.floor(F.col("before") / step).alias("step"), F.when(F.col("n") > step, F.col("place")).alias("own")))
-        .withColumn("opens", (~F.col("slot").eqNullSafe(F.lag("slot").over(order))).cast("int"))
+        turns.withColumn("n", F.when(system, 0).otherwise(F.col("n")))
+        .withColumn("before", F.sum("n").over(order) - F.col("n"))
+        .withColumn(
+            "slot",
+            F.struct(
+                F.floor(F.col("before") / F.greatest(step, F.lit(1))).alias("step"),
+                F.when((F.col("n") > step) | (step < 1), F.col("place")).alias("own"),
+            ),
+        )
+        .withColumn("opens", (~F.col("slot").eqNullSafe(F.lag("slot").over(order)) & ~(F.col("led") & (F.col("place") == 2))).cast("int"))
         .withColumn("window", F.sum("opens").over(order))
     )
     following = Window.partitionBy("c").orderBy("window").rangeBetween(1, 1)
     next_start, next_size = F.min("before").over(following), F.sum("n").over(following)
-    system = (F.col("place") == 1) & (F.col("role") == "system")
-    repeated = system | (next_start - F.col("before") <= F.least(F.lit(history), F.lit(budget) - next_size))
-    turns = turns.withColumn("again", F.coalesce(next_start.isNotNull() & repeated & ~system, F.lit(False)))
+    repeated = ~system & (next_start - F.col("before") <= F.least(F.lit(history), F.col("room") - next_size))
+    turns = turns.withColumn("again", F.coalesce(repeated, F.lit(False)))
     shown = turns.select(
         "c", "place", "role", "text",
         F.explode(F.when(F.col("again"), F.array(F.col("window"), F.col("window") + 1)).otherwise(F.array("window"))).alias("in_window"),
@@ -120,7 +136,7 @@ def read_windows(windows: DataFrame, conversation: str = "conv_id") -> DataFrame
     """Conversations read back from their windows: arrays ``turns`` (role, newline, text) and ``learned`` (texts)."""
     parts = F.slice(F.split("formatted", r"<\|im_start\|>"), 2, 1 << 30)
     fresh = F.filter(parts, lambda x, i: i >= F.col("context_turns"))
-    texts = F.transform(fresh, lambda x: unescape(F.regexp_replace(x, r"<\|im_end\|>\n$", "")))
+    texts = F.transform(fresh, lambda x: unescape(F.replace(F.regexp_replace(x, r"<\|im_end\|>\n$", ""), F.lit(BREAK), F.lit("\n"))))
     learned = F.transform("loss_spans", lambda s: unescape(F.substring(F.col("formatted"), s["start"] + 1, s["length"])))
     rows = F.sort_array(F.collect_list(F.struct("window", texts.alias("turns"), learned.alias("learned"))))
     return windows.groupBy(conversation).agg(rows.alias("w"), F.sum(F.length("formatted")).alias("formatted_chars")).select(
