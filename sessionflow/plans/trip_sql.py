@@ -86,3 +86,45 @@ SELECT CAST(floor(a.latitude * 100) AS INTEGER) AS from_lat, CAST(floor(a.longit
   count(*) AS trips, avg((b.t - a.t) / 1e6) AS mean_trip_seconds
 FROM trips WHERE {_PLACED.format("a.")} AND {_PLACED.format("b.")} GROUP BY ALL
 """
+
+TRAFFIC_SPEED_BY_AREA_SQL = f"""
+WITH walk AS (
+  SELECT *, row_number() OVER w AS place, lag("timestamp") OVER w AS before, lag(ride_status) OVER w AS status_before
+  FROM ride_points WHERE ride_id IS NOT NULL WINDOW w AS (PARTITION BY ride_id ORDER BY {_WALK})
+), numbered AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR status_before IS NOT DISTINCT FROM 'dropoff'
+      OR epoch_us("timestamp") > epoch_us(before) - epoch_us(before) % 1000000 + 300000000 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY ride_id ORDER BY place ROWS UNBOUNDED PRECEDING) AS seq FROM walk
+), steps AS (
+  SELECT ride_id, latitude AS lat0, longitude AS lon0, epoch_us("timestamp") AS t0,
+    lead(latitude) OVER w AS lat, lead(longitude) OVER w AS lon, lead(epoch_us("timestamp")) OVER w AS t
+  FROM numbered WHERE {_PLACED.format("")} WINDOW w AS (PARTITION BY ride_id, seq ORDER BY place)
+), measured AS (
+  SELECT *, 2 * 6371.0088 * asin(sqrt(pow(sin(radians(lat - lat0) / 2), 2)
+    + cos(radians(lat0)) * cos(radians(lat)) * pow(sin(radians(lon - lon0) / 2), 2))) AS km
+  FROM steps WHERE t > t0
+)
+SELECT CAST(floor(lat0 * 100) AS INTEGER) AS area_lat, CAST(floor(lon0 * 100) AS INTEGER) AS area_lon,
+  CAST(t0 // 3600000000 % 24 AS INTEGER) AS hour, count(*) AS steps, count(DISTINCT ride_id) AS rides,
+  sum(km) AS km, sum(km) / (sum(t - t0) / 3.6e9) AS speed_kmh
+FROM measured GROUP BY 1, 2, 3
+"""
+
+NEXT_PICKUP_NEAR_DROPOFF_SQL = f"""
+WITH points AS (SELECT DISTINCT * FROM ride_points WHERE ride_id IS NOT NULL AND {_PLACED.format("")}),
+dropoffs AS (SELECT *, row_number() OVER () AS id FROM points WHERE ride_status = 'dropoff'),
+pairs AS (
+  SELECT d.id, p.ride_id AS next_ride_id, p."timestamp" AS next_pickup_time,
+    2 * 6371.0088 * asin(sqrt(least(1, pow(sin(radians(p.latitude - d.latitude) / 2), 2)
+      + cos(radians(d.latitude)) * cos(radians(p.latitude)) * pow(sin(radians(p.longitude - d.longitude) / 2), 2)))) AS km
+  FROM dropoffs d JOIN points p ON p.ride_status = 'pickup' AND p.ride_id <> d.ride_id
+    AND p."timestamp" BETWEEN d."timestamp" AND d."timestamp" + INTERVAL 15 MINUTE
+), nearest AS (
+  SELECT id, count(*) AS candidates, first({{'r': next_ride_id, 't': next_pickup_time, 'km': km}}
+    ORDER BY km, next_pickup_time, next_ride_id) AS n
+  FROM pairs WHERE km <= 5 GROUP BY id
+)
+SELECT ride_id, "timestamp" AS dropoff_time, latitude, longitude, coalesce(candidates, 0) AS candidates,
+  n.r AS next_ride_id, n.t AS next_pickup_time, n.km AS next_km
+FROM dropoffs LEFT JOIN nearest USING (id)
+"""

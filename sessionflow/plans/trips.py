@@ -83,7 +83,7 @@ def stitch_split_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _positioned_rule(gap_seconds: float) -> SessionRule:
+def positioned_rule(gap_seconds: float) -> SessionRule:
     """The stored events' rule, with position as the last resort in the walk."""
     rule = points_rule(gap_seconds)
     return replace(rule, walk=(*rule.walk, "latitude", "longitude"))
@@ -107,7 +107,7 @@ def trip_distance_vs_meter(spark: SparkSession, tables_dir: str, gap_seconds: fl
     Rows without a valid position are passed over. A session with fewer than two
     positions has no distance.
     """
-    rule = _positioned_rule(gap_seconds)
+    rule = positioned_rule(gap_seconds)
     points = tables.ride_points(spark, tables_dir).select(
         "ride_id", "timestamp", "point_idx", "ride_status", "meter_reading", "passenger_count", "latitude", "longitude"
     )
@@ -131,7 +131,7 @@ def trip_flows_between_areas(spark: SparkSession, tables_dir: str, cells_per_deg
     A trip is all rows of a ride up to a dropoff, however long it is silent. Repeated
     rows count once; trips of one row or without a valid position at either end are left out.
     """
-    rule = _positioned_rule(NO_GAP_SECONDS)
+    rule = positioned_rule(NO_GAP_SECONDS)
     points = tables.ride_points(spark, tables_dir).filter(F.col("ride_id").isNotNull()).distinct()
     trips = label_sessions(points, rule).groupBy("ride_id", SEQ).agg(
         F.count(F.lit(1)).alias("n"), F.max(TERM).alias("ended"),

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from sessionflow.plans import backfill, ingest, oracle, points, report_oracle, session_reports, trip_sql, trips
+from sessionflow.plans import backfill, fleet, ingest, oracle, points, report_oracle, session_reports, trip_sql, trips
 
 TABLES = ("ride_messages", "ride_points", "trip_sessions", "session_appends", "events")
 
@@ -16,6 +16,8 @@ CASES = {
     "stitch_split_sessions": (trips.stitch_split_sessions, trip_sql.STITCH_SPLIT_SESSIONS_SQL),
     "trip_distance_vs_meter": (trips.trip_distance_vs_meter, trip_sql.TRIP_DISTANCE_VS_METER_SQL),
     "trip_flows_between_areas": (trips.trip_flows_between_areas, trip_sql.TRIP_FLOWS_BETWEEN_AREAS_SQL),
+    "traffic_speed_by_area": (fleet.traffic_speed_by_area, trip_sql.TRAFFIC_SPEED_BY_AREA_SQL),
+    "next_pickup_near_dropoff": (fleet.next_pickup_near_dropoff, trip_sql.NEXT_PICKUP_NEAR_DROPOFF_SQL),
     "daily_session_report": (session_reports.daily_session_report, report_oracle.DAILY_SESSION_REPORT_SQL),
     "daily_speed_stats": (session_reports.daily_speed_stats, report_oracle.DAILY_SPEED_STATS_SQL),
     "hourly_demand": (session_reports.hourly_demand, report_oracle.HOURLY_DEMAND_SQL),
