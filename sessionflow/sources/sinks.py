@@ -107,8 +107,16 @@ class DayPartitionedTable:
         self._point_to(version)
 
     # -- reads ------------------------------------------------------------
-    def read(self) -> DataFrame:
-        version = self.current_version()
+    def versions(self) -> list[str]:
+        """All versions whose files are still in the table's folder."""
+        if not self._fs.exists(self._fs.path):
+            return []
+        names = (s.getPath().getName() for s in self._fs.fs.listStatus(self._fs.path) if s.isDirectory())
+        return sorted(name for name in names if name.startswith("v-"))
+
+    def read(self, version: str | None = None) -> DataFrame:
+        """The table's rows; those of an older ``version`` if one is named."""
+        version = version or self.current_version()
         if version is None:
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self.schema).parquet(self._version_path(version))
@@ -191,20 +199,27 @@ class DayPartitionedTable:
             self._move_files(self._version_path(old), self.current_version(), but=set(self._fs.read_text(read).split("\t")))
 
     def replace_partition(self, day: dt.date, df: DataFrame) -> None:
-        """Overwrite the partition of one day with ``df``, which has rows of that day only; without rows it ends up empty.
+        """Overwrite the partition of one day with ``df``, which has rows of that day only."""
+        self.create_if_missing()
+        self.replace_partitions([day], df)
+
+    def replace_partitions(self, days: list[dt.date], df: DataFrame, version: str | None = None) -> None:
+        """Overwrite the partitions of ``days`` with ``df``, which has rows of those days only; days without rows end up empty.
 
-        Spark writes the new files aside and swaps the partition when all are complete.
+        Spark writes the new files aside and swaps the partitions when all are complete,
+        so ``df`` may read the rows that it replaces.
         """
-        self.create_if_missing()
-        version = self._version_path(self.current_version())
+        path, day_col = self._version_path(version or self.current_version()), self.partition_col
         rows = conform(df, self.schema).persist()
         try:
-            if rows.isEmpty():
-                rows.drop(self.partition_col).write.mode("overwrite").parquet(f"{version}/{self.partition_col}={day.isoformat()}")
-            else:
-                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col).parquet(version)
+            filled = {r[day_col] for r in rows.select(day_col).distinct().collect()}
+            if filled:
+                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
         finally:
             rows.unpersist()
+        nothing = self.spark.createDataFrame([], self.schema).drop(day_col)
+        for day in set(days) - filled:
+            nothing.write.mode("overwrite").parquet(f"{path}/{day_col}={day.isoformat()}")
 
     def replace(self, df: DataFrame) -> None:
         """Replace the whole content atomically with a new version."""
