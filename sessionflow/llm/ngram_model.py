@@ -4,7 +4,8 @@ Words are 48-bit hashes and bigrams 64-bit keys. Map tasks count their part and
 packed arrays, one per key range, so that every range is counted by one task however
 frequent a word is: the followers of a word are spread over 16 ranges. The counts are
 stored as sorted key arrays, one file per range, in the job's shared folder. Workers
-map the files into memory to look up the n-grams of the texts that they score.
+map one range after the other into memory to look up the n-grams of the texts that they
+score, so a model of any number of ranges needs few open files.
 """
 
 from __future__ import annotations
@@ -86,6 +87,15 @@ def merge(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[starts], *(np.add.reduceat(c[order], starts) for c in columns)
 
 
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest unsigned type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max())) if counts.size else np.uint8)
+
+
+def _from_narrow(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // size}").astype(np.int64) if size else np.empty(0, np.int64)
+
+
 def _six(hashes: np.ndarray) -> bytes:
     return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
@@ -130,7 +140,7 @@ def _count_bigrams(ranges: int):
                     starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
                     runs = np.diff(np.append(starts, b - a))
                     row = {"range": r, "first": _six(first[starts]), "runs": runs.astype(np.uint32).tobytes(),
-                           "second": _six(merged.second[a:b]), "counts": merged.counts[a:b].astype(np.uint32).tobytes()}
+                           "second": _six(merged.second[a:b]), "counts": _narrow(merged.counts[a:b]).tobytes()}
                     yield pa.RecordBatch.from_pylist([row], PACKED)
 
         for batch in batches:
@@ -162,24 +172,40 @@ def _write(folder: str, name: str, *arrays: np.ndarray) -> None:
         store.move(temporary, f"{path}/{name}.{i}")
 
 
-def _mapped(folder: str, name: str, kinds: tuple[str, ...]) -> list[np.ndarray]:
-    """The arrays of a file set, mapped into memory; from remote storage through an unlinked local copy."""
-    store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
-    out = []
-    for i, kind in enumerate(kinds):
-        file = f"{path}/{name}.{i}"
-        info = store.get_file_info(file)
-        if not info.size:
-            out.append(np.empty(0, kind))
-        elif isinstance(store, fs.LocalFileSystem):
-            out.append(np.memmap(file, kind, "r"))
+class _StoredArrays:
+    """Sorted keys with their values, by range: files of a shared folder, or one local copy of remote files."""
+
+    def __init__(self, folder: str, name: str, ranges: int):
+        remote = "://" in folder or folder.startswith("file:")
+        self.store, path = fs.FileSystem.from_uri(folder) if remote else (fs.LocalFileSystem(), folder)
+        self.files = [[f"{path}/{name}-{r}.{i}" for i in (0, 1)] for r in range(ranges)]
+
+    @cached_property
+    def copied(self) -> tuple[np.ndarray, dict[str, tuple[int, int]]]:
+        """All files one after the other in an unlinked local file, and where each begins and ends."""
+        names = [file for pair in self.files for file in pair]
+        spans, at = {}, 0
+        with tempfile.TemporaryFile() as copy:
+            for info in self.store.get_file_info(names):
+                if info.size:
+                    with self.store.open_input_stream(info.path) as source:
+                        while data := source.read(16 << 20):
+                            copy.write(data)
+                    spans[info.path] = at, at + info.size
+                    at += info.size + -info.size % 8
+                    copy.seek(at)
+            copy.truncate(at)
+            copy.flush()
+            return np.memmap(copy, np.uint8, "r") if at else np.empty(0, np.uint8), spans
+
+    def of_range(self, r: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and values of a range, empty where it has none. They stay mapped only while the caller holds them."""
+        if isinstance(self.store, fs.LocalFileSystem):
+            raw = [np.memmap(file, np.uint8, "r") if os.path.exists(file) else np.empty(0, np.uint8) for file in self.files[r]]
         else:
-            with tempfile.TemporaryFile() as copy, store.open_input_stream(file) as source:
-                while data := source.read(16 << 20):
-                    copy.write(data)
-                copy.flush()
-                out.append(np.memmap(copy, kind, "r"))
-    return out
+            data, spans = self.copied
+            raw = [data[slice(*spans.get(file, (0, 0)))] for file in self.files[r]]
+        return raw[0].view("<u8"), raw[1]
 
 
 def _store_bigrams(folder: str, ranges: int):
@@ -188,11 +214,11 @@ def _store_bigrams(folder: str, ranges: int):
     def run(table: pa.Table) -> pa.Table:
         rows = [
             (np.repeat(_from_six(r["first"]), np.frombuffer(r["runs"], np.uint32)), _from_six(r["second"]),
-             np.frombuffer(r["counts"], np.uint32).astype(np.int64))
+             _from_narrow(r["counts"], len(r["second"]) // 6))
             for r in table.to_pylist()
         ]
         merged = _Bigrams().plus(rows)
-        _write(folder, f"bigrams-{table.column('range')[0].as_py()}", merged.keys, merged.counts.astype(np.uint32))
+        _write(folder, f"bigrams-{table.column('range')[0].as_py()}", merged.keys, _narrow(merged.counts))
         n, one = merged.counts, np.ones(len(merged.counts), np.int64)
         none = np.zeros(len(n), np.int64)
         as_second = merge(merged.second, n, one)
@@ -214,7 +240,7 @@ def _by_range(words: tuple[np.ndarray, ...], ranges: int, histogram: list[int])
     place = range_of(words[0] << np.uint64(16), ranges)
     at = np.searchsorted(place, np.arange(ranges + 1))
     rows = [
-        {"range": r, "hashes": _six(words[0][a:b]), "totals": np.stack([c[a:b] for c in words[1:]]).astype(np.uint32).tobytes(), "histogram": None}
+        {"range": r, "hashes": _six(words[0][a:b]), "totals": _narrow(np.stack([c[a:b] for c in words[1:]])).tobytes(), "histogram": None}
         for r, (a, b) in enumerate(zip(at, at[1:])) if a < b
     ]
     rows[0]["histogram"] = histogram
@@ -227,9 +253,9 @@ def _store_words(folder: str):
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         hashes = [_from_six(r["hashes"]) for r in rows]
-        totals = np.concatenate([np.frombuffer(r["totals"], np.uint32).reshape(len(TOTALS), -1) for r in rows], axis=1).astype(np.int64)
+        totals = np.concatenate([_from_narrow(r["totals"], len(TOTALS) * len(h)).reshape(len(TOTALS), -1) for r, h in zip(rows, hashes)], axis=1)
         keys, *columns = merge(np.concatenate(hashes), *totals)
-        _write(folder, f"words-{rows[0]['range']}", keys, np.stack(columns, axis=1))
+        _write(folder, f"words-{rows[0]['range']}", keys, _narrow(np.stack(columns, axis=1)))
         count, before = columns[0], columns[1]
         seen = [r["histogram"] for r in rows if r["histogram"]]
         sums = [int(count.sum()), int((count > 0).sum()), int(before.sum()), int((before > 2).sum())]
@@ -262,22 +288,25 @@ class NgramModel:
     bigram_histogram: tuple[int, int, int, int]
 
     @cached_property
-    def words(self) -> list[list[np.ndarray]]:
-        return [_mapped(self.folder, f"words-{r}", ("<u8", "<i8")) for r in range(self.ranges)]
+    def words(self) -> _StoredArrays:
+        return _StoredArrays(self.folder, "words", self.ranges)
 
     @cached_property
-    def pairs(self) -> list[list[np.ndarray]]:
-        return [_mapped(self.folder, f"bigrams-{r}", ("<u8", "<u4")) for r in range(self.ranges)]
+    def pairs(self) -> _StoredArrays:
+        return _StoredArrays(self.folder, "bigrams", self.ranges)
 
-    def _find(self, files: list[list[np.ndarray]], keys: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    def _find(self, arrays: _StoredArrays, keys: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
         """Stored values of sorted ``keys``, whose ranges are ``places``; zeros where a key is missing."""
         out = np.zeros((len(keys), width), np.int64)
         cuts = np.searchsorted(places, np.arange(self.ranges + 1))
-        for (stored, values), a, b in zip(files, cuts, cuts[1:]):
-            if a < b and len(stored):
+        for r in np.flatnonzero(np.diff(cuts)):
+            a, b = cuts[r], cuts[r + 1]
+            stored, values = arrays.of_range(r)
+            if len(stored):
                 at = np.minimum(np.searchsorted(stored, keys[a:b]), len(stored) - 1)
                 hit = stored[at] == keys[a:b]
-                out[a:b][hit] = values.reshape(len(stored), width)[at[hit]]
+                values = values.view(f"<u{len(values) // (len(stored) * width)}").reshape(len(stored), width)
+                out[a:b][hit] = values[at[hit]]
         return out
 
     def word_totals(self, words: np.ndarray) -> np.ndarray:
@@ -294,7 +323,10 @@ class NgramModel:
     def logs(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: its count, its log10 probability by add-one counts, and by the model."""
         previous = before_each(tokens, sizes)
-        own, context = self.word_totals(tokens), self.word_totals(previous)
+        totals = self.word_totals(np.append(tokens, START))
+        own = totals[:-1]
+        context = np.roll(own, 1, axis=0)
+        context[np.cumsum(sizes) - sizes] = totals[-1]
         base = np.log10((own[:, 0] + 1) / (self.tokens + self.types + 1))
         d1, d2, d3 = discounts(*self.word_histogram)
         taken = np.array([0.0, d1, d2, d3])

@@ -3,9 +3,13 @@
 import base64
 import hashlib
 import math
+import os
 import random
+import resource
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sessionflow.llm import near_duplicates, ngram_model, web_archives
@@ -141,6 +145,36 @@ def test_model_equals_plain_kneser_ney(spark):
     assert all(r.score == 0 for r in ngram_model.score_texts(df, ngram_model.count_ngrams(df.limit(0))).collect())
 
 
+def test_model_of_many_ranges_needs_few_open_files(spark):
+    rnd = random.Random(3)
+    texts = [" ".join(str(rnd.randrange(300)) for _ in range(60)) for _ in range(50)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, many = ngram_model.count_ngrams(df), ngram_model.count_ngrams(df, range_bytes=1)
+    assert one.ranges == 1 and many.ranges > 10_000
+    tokens, sizes = ngram_model.token_hashes([t.encode() for t in texts])
+    expected = one.logs(tokens, sizes)
+    limits = resource.getrlimit(resource.RLIMIT_NOFILE)
+    in_use = max(map(int, os.listdir("/proc/self/fd")))
+    resource.setrlimit(resource.RLIMIT_NOFILE, (in_use + 20, limits[1]))
+    try:
+        found = many.logs(tokens, sizes)
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, limits)
+    assert all(np.allclose(a, b) for a, b in zip(expected, found))
+
+
+def test_model_keeps_counts_beyond_32_bits(tmp_path):
+    a, b, _ = ngram_model.token_hashes([b"a b"])[0]
+    counts = np.array([6_000_000_000], np.uint64)
+    packed = {"range": 0, "first": ngram_model._six(np.array([a])), "runs": np.array([1], np.uint32).tobytes(),
+              "second": ngram_model._six(np.array([b])), "counts": counts.tobytes()}
+    words = ngram_model._store_bigrams(str(tmp_path), 1)(pa.Table.from_pylist([packed], ngram_model.PACKED))
+    sums = ngram_model._store_words(str(tmp_path))(words)
+    model = ngram_model.NgramModel(str(tmp_path), 1, 0, 0, 0, 0, (0,) * 4, (0,) * 4)
+    assert model.pair_counts(np.array([a]), np.array([b])).tolist() == [6_000_000_000]
+    assert model.word_totals(np.array([b]))[0, 0] == sums.column(0)[0].as_py()[0] == 6_000_000_000
+
+
 def test_archives_keep_each_payload_once(spark, tmp_path):
     html = ["<p>a\r\n\r\nb</p>", None, "", "é🙂", "<p>a\r\n\r\nb</p>", "é🙂", "single"]
     rows = [(i % 6, f"http://x/{i}\n", h, "r") for i, h in enumerate(html)] + [(9, None, "twice", "r")] * 3 + [(None, "u", "single", "r")]
