@@ -4,7 +4,9 @@ Markup is stripped so that each block element becomes one line. Lines of menus,
 banners, forms and the like count as empty, as their elements say what they are.
 The text lengths of a few neighbouring lines are summed; where the sum first rises
 over a threshold the article begins (surge), and where it last falls to nothing it
-ends (dive). All text between the two points is kept.
+ends (dive). All text between the two points is kept. Where a surge lies inside an
+article element, that element's first and last lines are the two points, so that its
+short headings and last words stay.
 """
 
 from __future__ import annotations
@@ -59,20 +61,20 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     )
 
 
-def text_lines(page: str, shown: frozenset[str] = frozenset({"main"})) -> list[tuple[str, bool]]:
-    """One line per block with its text (empty for furniture), and whether it lies in an article element.
+def text_lines(page: str, shown: frozenset[str] = frozenset({"main"})) -> list[tuple[str, int]]:
+    """One line per block with its text (empty for furniture), and the number of its outermost article element or 0.
 
     An element that holds one of the elements ``shown`` is no furniture from there on.
     """
-    lines: list[tuple[str, bool]] = []
+    lines: list[tuple[str, int]] = []
     held: list[str] = []
     open_elements: list[tuple[str, bool]] = []  # name, furniture
-    hidden = articles = at = 0
+    hidden = articles = seen = at = 0
 
     def close_line() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
-        lines.append((text, articles > 0))
+        lines.append((text, seen if articles else 0))
 
     while True:
         token = TOKEN.search(page, at)
@@ -108,32 +110,41 @@ def text_lines(page: str, shown: frozenset[str] = frozenset({"main"})) -> list[t
                 hidden = 0
             open_elements.append((name, furniture))
             hidden += furniture
+            seen += name in ARTICLE and not articles
             articles += name in ARTICLE
 
 
+def _surges(texts: list[str], width: int, surge: int) -> list[int]:
+    """Lines from which ``width`` lines hold ``surge`` characters or more."""
+    sizes = [len(text) for text in texts]
+    return [i for i in range(len(sizes)) if sum(sizes[i : i + width]) >= surge]
+
+
 def main_text(page: str, width: int = 3, surge: int = 80) -> str:
     """Text between the surge and the dive point, one block per line.
 
-    A page with article elements starts from them alone, and any text there is a
-    surge. Elsewhere ``width`` neighbouring lines must hold ``surge`` characters;
-    a page that never reaches that keeps all its lines. Articles within furniture, such
-    as comments, count only on a page that has no others.
+    A surge is where ``width`` neighbouring lines hold ``surge`` characters. Article
+    elements with a surge are kept whole, and nothing else then; without one, the text
+    between the points found in the rest of the page. A page without any surge keeps its
+    article elements, or all lines if it has none. Articles within furniture, such as
+    comments, count only on a page that has no others.
     """
     lines = text_lines(page)
-    if any(inside for _, inside in lines) and not any(inside and text for text, inside in lines):
+    if any(article for _, article in lines) and not any(article and text for text, article in lines):
         lines = text_lines(page, frozenset(ARTICLE))
-    if any(inside and text for text, inside in lines):
-        lines, surge = [(text, inside) for text, inside in lines if inside], 1
-    sizes = [len(text) for text, _ in lines if text]
-    texts = [text for text, _ in lines if text]
-    blocks = [sum(sizes[i : i + width]) for i in range(len(sizes))]
-    if not blocks or max(blocks) < surge:
-        return "\n".join(texts)
-    start = next(i for i, size in enumerate(blocks) if size >= surge)
-    while surge > 1 and start < len(sizes) - 1 and 4 * sizes[start] < surge:  # the window opens before the text does
-        start += 1
-    end = max(i for i, size in enumerate(blocks) if size >= surge)
-    return "\n".join(texts[start : max(end, start) + (width if surge > 1 else 1)])
+    parts: dict[int, list[str]] = {}
+    for text, article in lines:
+        if text:
+            parts.setdefault(article, []).append(text)
+    rest = parts.pop(0, [])
+    chosen = [texts for texts in parts.values() if _surges(texts, width, surge)]
+    found = [] if chosen else _surges(rest, width, surge)
+    if found:
+        start, end = found[0], found[-1] + width
+        while start < len(rest) - 1 and 4 * len(rest[start]) < surge:  # the window opens before the text does
+            start += 1
+        return "\n".join(rest[start : max(end, start + 1)])
+    return "\n".join(text for texts in chosen or parts.values() or [rest] for text in texts)
 
 
 def extract_text(df: DataFrame, page: str = "html", to: str = "text") -> DataFrame:

@@ -130,6 +130,21 @@ def test_main_text_keeps_all_parts_of_the_article():
     assert text('<article>One.</article><div id="comments"><article>First!</article></div>') == "One."
 
 
+def test_main_text_is_found_by_the_distribution_of_text():
+    """Made-up templates: what surges is the article, whichever elements hold it."""
+    text, long = html_text.main_text, "Running text of a made-up article that goes on for quite a while, as articles do."
+    teasers = "".join(f"<article><h3>Story {i}</h3></article>" for i in range(3))
+    article = f"<article><h1>Head</h1><p>{long}</p><p>End.</p></article>"
+    whole = f"Head\n{long}\nEnd."
+    assert text(teasers + article + teasers) == whole
+    assert text(f"<div>{long}</div>{article}") == whole
+    assert text(f"{article}<hr>{article}") == f"{whole}\n{whole}"
+    assert text(f"<div>Home</div><div>{long}</div><div>{long}</div>{teasers}") == f"{long}\n{long}"
+    table = f"<table><tr><td>Home<td>News</tr></table><table><tr><td>{long}<br>{long}</td></tr></table>"
+    assert text(table) == f"{long} {long}"
+    assert text(teasers) == "Story 0\nStory 1\nStory 2"
+
+
 def test_personal_data_keeps_pattern_spans_and_adds_others(spark):
     # Made-up contacts and numbers.
     texts = [f"write to jo.{i}@mail{i}.example.com or call +1 (017) 555-77{i:02d} from 10.0.{i}.7 today" for i in range(40)]
