@@ -1,6 +1,7 @@
 """Interpolated modified Kneser-Ney bigram model, counted by Spark.
 
-Words are 48-bit hashes and bigrams 64-bit keys. Map tasks count their part and send
+Words are 64-bit hashes. Bigrams are sorted by 64-bit keys; those that share a key are told
+apart by their words when they are counted. Map tasks count their part and send
 packed arrays, one per key range, so that every range is counted by one task however
 frequent a word is: the followers of a word are spread over 16 ranges. The counts are
 stored as sorted key arrays, one file per range, in the job's shared folder. Workers
@@ -26,7 +27,6 @@ from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField
 from sessionflow.llm.columns import chunks, with_python_columns
 from sessionflow.runtime import ship_package, work_dir
 
-WORD_BITS = np.uint64((1 << 48) - 1)
 #: Hashes of the two tokens that are no words: the end of a text, and what comes before its first word.
 END, START = np.uint64(1), np.uint64(0)
 #: UTF-8 bytes of text whose bigrams are counted by one task.
@@ -47,7 +47,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def bigram_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Keys whose upper 36 bits come from the first word and 4 bits of the second, the rest from the second."""
     low = np.uint64((1 << 28) - 1)
-    return (mixed(first + ((second & np.uint64(15)) << np.uint64(48))) & ~low) | (mixed(second) & low)
+    return (mixed(first + ((second & np.uint64(15)) << np.uint64(60))) & ~low) | (mixed(second) & low)
 
 
 def range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -62,7 +62,7 @@ def token_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     for text in texts:
         words = text.lower().split() if text else ()  # of bytes: A-Z only, and only ASCII white space
         part = np.empty(len(words) + 1, np.uint64)
-        part[:-1] = np.fromiter(map(digest, words), np.uint64, len(words)) & WORD_BITS | np.uint64(2)
+        part[:-1] = np.maximum(np.fromiter(map(digest, words), np.uint64, len(words)), np.uint64(2))
         part[-1] = END
         hashes.append(part)
         sizes.append(len(part))
@@ -96,14 +96,8 @@ def _from_narrow(data: bytes, size: int) -> np.ndarray:
     return np.frombuffer(data, f"<u{len(data) // size}").astype(np.int64) if size else np.empty(0, np.int64)
 
 
-def _six(hashes: np.ndarray) -> bytes:
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def _from_six(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return wide.reshape(-1).view("<u8")
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, "<u8")
 
 
 class _Bigrams:
@@ -117,10 +111,15 @@ class _Bigrams:
         first, second, counts = (np.concatenate(x) for x in zip((self.first, self.second, self.counts), *others))
         keys = bigram_keys(first, second)
         order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        starts = np.flatnonzero(np.concatenate([[len(keys) > 0], keys[1:] != keys[:-1]])[: len(keys)])
+        changes = lambda x: x[order[1:]] != x[order[:-1]]
+        by_key = changes(keys)
+        by_word = changes(first) | changes(second)
+        if (by_word & ~by_key).any():  # different bigrams share a key: bring the equal ones together
+            order = np.lexsort((second, first, keys))
+            by_word = changes(first) | changes(second)
+        starts = np.flatnonzero(np.concatenate([[len(keys) > 0], by_word])[: len(keys)])
         out = _Bigrams(first[order[starts]], second[order[starts]], np.add.reduceat(counts[order], starts) if len(starts) else [])
-        out.keys = keys[starts]
+        out.keys = keys[order[starts]]
         return out
 
 
@@ -139,8 +138,8 @@ def _count_bigrams(ranges: int):
                     first = merged.first[a:b]
                     starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
                     runs = np.diff(np.append(starts, b - a))
-                    row = {"range": r, "first": _six(first[starts]), "runs": runs.astype(np.uint32).tobytes(),
-                           "second": _six(merged.second[a:b]), "counts": _narrow(merged.counts[a:b]).tobytes()}
+                    row = {"range": r, "first": first[starts].tobytes(), "runs": runs.astype(np.uint32).tobytes(),
+                           "second": merged.second[a:b].tobytes(), "counts": _narrow(merged.counts[a:b]).tobytes()}
                     yield pa.RecordBatch.from_pylist([row], PACKED)
 
         for batch in batches:
@@ -213,8 +212,8 @@ def _store_bigrams(folder: str, ranges: int):
 
     def run(table: pa.Table) -> pa.Table:
         rows = [
-            (np.repeat(_from_six(r["first"]), np.frombuffer(r["runs"], np.uint32)), _from_six(r["second"]),
-             _from_narrow(r["counts"], len(r["second"]) // 6))
+            (np.repeat(_from_bytes(r["first"]), np.frombuffer(r["runs"], np.uint32)), _from_bytes(r["second"]),
+             _from_narrow(r["counts"], len(r["second"]) // 8))
             for r in table.to_pylist()
         ]
         merged = _Bigrams().plus(rows)
@@ -237,10 +236,10 @@ def _store_bigrams(folder: str, ranges: int):
 
 def _by_range(words: tuple[np.ndarray, ...], ranges: int, histogram: list[int]) -> pa.Table:
     """Rows of packed totals, cut by the range of the word's hash; the first row carries the histogram."""
-    place = range_of(words[0] << np.uint64(16), ranges)
+    place = range_of(words[0], ranges)
     at = np.searchsorted(place, np.arange(ranges + 1))
     rows = [
-        {"range": r, "hashes": _six(words[0][a:b]), "totals": _narrow(np.stack([c[a:b] for c in words[1:]])).tobytes(), "histogram": None}
+        {"range": r, "hashes": words[0][a:b].tobytes(), "totals": _narrow(np.stack([c[a:b] for c in words[1:]])).tobytes(), "histogram": None}
         for r, (a, b) in enumerate(zip(at, at[1:])) if a < b
     ]
     rows[0]["histogram"] = histogram
@@ -252,7 +251,7 @@ def _store_words(folder: str):
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        hashes = [_from_six(r["hashes"]) for r in rows]
+        hashes = [_from_bytes(r["hashes"]) for r in rows]
         totals = np.concatenate([_from_narrow(r["totals"], len(TOTALS) * len(h)).reshape(len(TOTALS), -1) for r, h in zip(rows, hashes)], axis=1)
         keys, *columns = merge(np.concatenate(hashes), *totals)
         _write(folder, f"words-{rows[0]['range']}", keys, _narrow(np.stack(columns, axis=1)))
@@ -311,7 +310,7 @@ class NgramModel:
 
     def word_totals(self, words: np.ndarray) -> np.ndarray:
         distinct, back = np.unique(words, return_inverse=True)
-        return self._find(self.words, distinct, range_of(distinct << np.uint64(16), self.ranges), len(TOTALS))[back]
+        return self._find(self.words, distinct, range_of(distinct, self.ranges), len(TOTALS))[back]
 
     def pair_counts(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         keys = bigram_keys(first, second)

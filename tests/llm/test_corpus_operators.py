@@ -166,8 +166,8 @@ def test_model_of_many_ranges_needs_few_open_files(spark):
 def test_model_keeps_counts_beyond_32_bits(tmp_path):
     a, b, _ = ngram_model.token_hashes([b"a b"])[0]
     counts = np.array([6_000_000_000], np.uint64)
-    packed = {"range": 0, "first": ngram_model._six(np.array([a])), "runs": np.array([1], np.uint32).tobytes(),
-              "second": ngram_model._six(np.array([b])), "counts": counts.tobytes()}
+    packed = {"range": 0, "first": np.array([a]).tobytes(), "runs": np.array([1], np.uint32).tobytes(),
+              "second": np.array([b]).tobytes(), "counts": counts.tobytes()}
     words = ngram_model._store_bigrams(str(tmp_path), 1)(pa.Table.from_pylist([packed], ngram_model.PACKED))
     sums = ngram_model._store_words(str(tmp_path))(words)
     model = ngram_model.NgramModel(str(tmp_path), 1, 0, 0, 0, 0, (0,) * 4, (0,) * 4)
@@ -175,6 +175,14 @@ def test_model_keeps_counts_beyond_32_bits(tmp_path):
     assert model.word_totals(np.array([b]))[0, 0] == sums.column(0)[0].as_py()[0] == 6_000_000_000
 
 
+def test_bigrams_that_share_a_key_are_counted_apart():
+    words = np.unique(np.random.default_rng(1).integers(2, 1 << 63, 400_000, np.uint64))
+    first, second = np.zeros(2 * len(words), np.uint64), np.tile(words, 2)
+    assert len(np.unique(ngram_model.bigram_keys(first, second))) < len(words)
+    counted = ngram_model._Bigrams().plus([(first, second, np.ones(len(second), np.int64))])
+    assert np.array_equal(np.sort(counted.second), words) and (counted.counts == 2).all()
+
+
 def test_archives_keep_each_payload_once(spark, tmp_path):
     html = ["<p>a\r\n\r\nb</p>", None, "", "é🙂", "<p>a\r\n\r\nb</p>", "é🙂", "single"]
     rows = [(i % 6, f"http://x/{i}\n", h, "r") for i, h in enumerate(html)] + [(9, None, "twice", "r")] * 3 + [(None, "u", "single", "r")]
