@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import seconds_between, utc_date
 from ..operators.aggregates import speed
+from ..runtime import materialize
 from ..schemas import BATCH_REPORT
 from ..sources.sinks import conform
 
@@ -121,13 +122,14 @@ def waiting_rows_by_ride(spark: SparkSession, checkpoint: str, batch: int | None
 
     ``checkpoint`` is the session query's checkpoint folder, which Spark reads as a table;
     it keeps the state of the last hundred micro-batches, unless set otherwise.
+    ``slices`` is the number of minutes of the clock in which a ride's waiting rows lie.
     """
     reader = spark.read.format("statestore").option("path", checkpoint).option("stateVarName", "waiting")
     state = (reader if batch is None else reader.option("batchId", batch)).load()
-    waiting = state.groupBy(F.col("key.ride_id").alias("ride_id")).agg(
-        F.sum(F.size("user_map_value.rows")).alias("waiting_rows"), F.count(F.lit(1)).alias("slices")
-    )
+    rows = state.select(F.explode("user_map_value.rows").alias("row")).select("row.ride_id", F.floor(F.col("row.clock_us") / 60_000_000).alias("minute"))
+    minutes = rows.groupBy("ride_id", "minute").agg(F.count(F.lit(1)).alias("n"))
+    # Stored, as both the top and the sum over all rides read it.
+    waiting = materialize(minutes.groupBy("ride_id").agg(F.sum("n").alias("waiting_rows"), F.count(F.lit(1)).alias("slices")))
     whole = waiting.agg(F.sum("waiting_rows").alias("all_rows"))
     shares = waiting.orderBy(F.col("waiting_rows").desc(), "ride_id").limit(top).join(F.broadcast(whole))
     return shares.select("ride_id", "waiting_rows", "slices", (F.col("waiting_rows") / F.col("all_rows")).alias("share"))
-

@@ -1,6 +1,6 @@
 """The session rule as a stateful streaming operator.
 
-``transformWithState`` keeps, per ride, a fixed-size summary of the open session and the
+``transformWithState`` keeps, for each ride, a fixed-size summary of the open session and the
 rows that are not yet behind the watermark. Rows are walked only once the watermark (on
 the progress clock, publish time by default) has passed them: no row that is not late can
 still arrive before them, so the walk order is the batch backfill's order and the
@@ -8,8 +8,10 @@ stream's sessions equal the backfill's, redeliveries and slightly late rows incl
 A session closes on a dropoff as soon as the watermark passes it, and on inactivity when
 the watermark passes its deadline (an event-time timer).
 
-Waiting rows are held by minute of their clock, so a micro-batch reads and writes only the
-minutes that it adds to or walks, however many rows a ride has waiting.
+Rides are dealt over a fixed number of groups, and each group's state is read and written
+once per micro-batch for all its rides: with a call of the operator for every ride, most of
+the time would go into calls. Waiting rows are held in blocks by clock, so a micro-batch
+reads and writes only the blocks that it adds or walks, however many rows are waiting.
 
 The state can start from sessions and rows that a backfill has left open (see
 :mod:`sessionflow.streaming.handover`).
@@ -52,24 +54,32 @@ ROW = T.StructType(
         T.StructField("term", T.BooleanType()),
         T.StructField("meter", T.DoubleType()),
         T.StructField("pax", T.LongType()),
+        T.StructField("ride_id", T.StringType()),
     ]
 )
 
 #: Columns of the operator's input, with a flag for each that can be null: pandas would turn a
 #: column of integers with nulls into rounded floats.
-IN_COLUMNS = ("clock_us", "tie", "ts_us", "term", "meter", "pax", "no_tie", "no_meter", "no_pax")
+IN_COLUMNS = ("clock_us", "tie", "ts_us", "term", "meter", "pax", "no_tie", "no_meter", "no_pax", "ride_id")
 
 #: The initial state has waiting rows in the columns above and, where ``is_open``, a ride's open session:
 #: its opening row's clock and tie-break, its last event, and these columns.
 SUMMARY = ("start_us", "end_us", "events")
 
-#: Waiting rows are held in slices of this length.
-SLICE_US = 60_000_000
-SLICE = T.StructType([T.StructField("slice", T.LongType())])
+#: Groups of rides that share state. A stream's checkpoint is bound to their number.
+GROUPS = 1024
+GROUP = "ride_group"
+
+#: Waiting rows are held in blocks of at most this many.
+BLOCK_ROWS = 10_000
+BLOCK = T.StructType([T.StructField("block", T.LongType())])
 ROWS = T.StructType([T.StructField("rows", T.ArrayType(ROW))])
 
-STATE = T.StructType(
+#: A ride with waiting rows or an open session, whose columns are null where there is none.
+HELD = T.StructType(
     [
+        T.StructField("ride_id", T.StringType()),
+        T.StructField("waiting", T.LongType()),
         T.StructField("has_open", T.BooleanType()),
         T.StructField("start_us", T.LongType()),
         T.StructField("end_us", T.LongType()),
@@ -81,10 +91,16 @@ STATE = T.StructType(
         T.StructField("open_clock_us", T.LongType()),
         T.StructField("open_tie", T.LongType()),
         T.StructField("open_rank", T.LongType()),
-        # The timer that is set, and each slice with waiting rows and the least clock among them.
+    ]
+)
+
+STATE = T.StructType(
+    [
+        # The timer that is set, each block of waiting rows with the least clock in it, and the rides.
         T.StructField("wake_ms", T.LongType()),
-        T.StructField("slices", T.ArrayType(T.LongType())),
+        T.StructField("blocks", T.ArrayType(T.LongType())),
         T.StructField("firsts_us", T.ArrayType(T.LongType())),
+        T.StructField("rides", T.ArrayType(HELD)),
     ]
 )
 
@@ -129,6 +145,10 @@ class _OpenSession:
         )
 
 
+def _deadline_us(end_us: int, gap_us: int) -> int:
+    return end_us - (end_us % 1_000_000) + gap_us
+
+
 class _Walker:
     """Applies the session rule to one ride's rows, in walk order."""
 
@@ -149,8 +169,7 @@ class _Walker:
         self.last_start, self.last_rank = session.start_us, session.opening_rank
 
     def deadline_us(self) -> int:
-        end = self.open.end_us
-        return end - (end % 1_000_000) + self.gap_us
+        return _deadline_us(self.open.end_us, self.gap_us)
 
     def emit(self, reason: str, closing_tie: int | None = None) -> None:
         o = self.open
@@ -169,7 +188,7 @@ class _Walker:
         self.open = None
 
     def walk(self, r) -> None:
-        clock, tie, ts, term, meter, pax = r
+        clock, tie, ts, term, meter, pax, _ride = r
         if self.open is not None and clock > self.deadline_us():
             self.emit(GARBAGE_COLLECTION)
         o = self.open
@@ -190,7 +209,7 @@ class _Walker:
 
 def _in_walk_order(rows: list[tuple]) -> list[tuple]:
     def k(r):
-        clock, tie, _ts, term, meter, pax = r
+        clock, tie, _ts, term, meter, pax, _ride = r
         return (
             clock,
             tie is not None, tie if tie is not None else 0,
@@ -210,13 +229,45 @@ def _to_frame(out: list[dict]) -> pd.DataFrame:
 
 def _rows_of(pdf: pd.DataFrame) -> list[tuple]:
     return [
-        (clock, None if no_tie else tie, ts, term, None if no_meter else meter, None if no_pax else pax)
-        for clock, tie, ts, term, meter, pax, no_tie, no_meter, no_pax in zip(*(pdf[c].tolist() for c in IN_COLUMNS))
+        (clock, None if no_tie else tie, ts, term, None if no_meter else meter, None if no_pax else pax, ride)
+        for clock, tie, ts, term, meter, pax, no_tie, no_meter, no_pax, ride in zip(*(pdf[c].tolist() for c in IN_COLUMNS))
     ]
 
 
+def _by_ride(rows: list[tuple]) -> dict[str, list[tuple]]:
+    rides: dict[str, list[tuple]] = {}
+    for row in rows:
+        rides.setdefault(row[-1], []).append(row)
+    return rides
+
+
+class _GroupState:
+    """What is held for a group of rides: the timer, blocks with their least clock, waiting rows and open sessions by ride."""
+
+    def __init__(self, held: tuple | None):
+        self.wake_ms, blocks, firsts, rides = held or (None, (), (), ())
+        self.blocks: dict[int, int] = dict(zip(blocks, firsts))
+        self.waiting: dict[str, int] = {ride[0]: ride[1] for ride in rides if ride[1]}
+        self.open: dict[str, _OpenSession] = {ride[0]: _OpenSession(*ride[3:]) for ride in rides if ride[2]}
+
+    def holds(self, ride: str) -> bool:
+        return ride in self.waiting or ride in self.open
+
+    def count(self, ride: str, rows: int) -> None:
+        self.waiting[ride] = self.waiting.get(ride, 0) + rows
+        if not self.waiting[ride]:
+            del self.waiting[ride]
+
+    def as_state(self) -> tuple:
+        rides = [
+            (ride, self.waiting.get(ride, 0), ride in self.open, *(self.open[ride].as_state() if ride in self.open else (None,) * 10))
+            for ride in self.waiting.keys() | self.open.keys()
+        ]
+        return self.wake_ms, list(self.blocks), list(self.blocks.values()), rides
+
+
 class SessionProcessor(StatefulProcessor):
-    """Walks each ride's rows behind the watermark and returns its closed sessions.
+    """Walks the rows behind the watermark of each ride of a group and returns the closed sessions.
 
     With ``at_once`` rows are walked as they arrive, ordered by the tie-break, and none waits.
     """
@@ -227,99 +278,104 @@ class SessionProcessor(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.summary = handle.getValueState("session", STATE)
-        self.waiting = handle.getMapState("waiting", SLICE, ROWS)
+        self.group = handle.getValueState("group", STATE)
+        self.waiting = handle.getMapState("waiting", BLOCK, ROWS)
 
     def close(self) -> None:
         pass
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived = [row for pdf in rows for row in _rows_of(pdf)]
-        if key[0] != END_KEY:
-            yield from self._advance(key[0], arrived, timerValues.getCurrentWatermarkInMs())
+        arrived = [row for pdf in rows for row in _rows_of(pdf) if row[-1] != END_KEY]
+        yield from self._advance(arrived, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance(key[0], [], timerValues.getCurrentWatermarkInMs())
+        yield from self._advance([], timerValues.getCurrentWatermarkInMs())
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        walker, slices, wake_ms = self._load(key[0])
+        state = _GroupState(self.group.get())
         # A column with nulls only in the session's row would come as floats, so none has any.
         session, waiting = initialState[initialState.is_open], initialState[~initialState.is_open]
-        for (start, end, events), (clock, tie, ts, _, meter, pax) in zip(zip(*(session[c].tolist() for c in SUMMARY)), _rows_of(session)):
-            walker.resume(_OpenSession(start, end, events, False, ts, meter, pax, clock, tie, 1))
-        self._wait(_rows_of(waiting), slices)
-        self._save(walker, slices, wake_ms, timerValues.getCurrentWatermarkInMs())
-
-    def _load(self, ride: str) -> tuple[_Walker, dict[int, int], int | None]:
-        """The ride's walker, its slices with the least waiting clock of each, and the timer that is set."""
-        walker, held = _Walker(ride, *self.rule), self.summary.get()
-        if held is None:
-            return walker, {}, None
-        if held[0]:
-            walker.resume(_OpenSession(*held[1:11]))
-        return walker, dict(zip(held[12], held[13])), held[11]
-
-    def _wait(self, rows: list[tuple], slices: dict[int, int]) -> None:
-        """Add rows to the slices of their clocks."""
-        added: dict[int, list[tuple]] = {}
-        for row in rows:
-            added.setdefault(row[0] // SLICE_US, []).append(row)
-        for number, new in added.items():
-            before = [tuple(r) for r in self.waiting.getValue((number,))[0]] if number in slices else []
-            self.waiting.updateValue((number,), (before + new,))
-            slices[number] = min(r[0] for r in before + new)
-
-    def _passed(self, slices: dict[int, int], watermark_us: int) -> list[tuple]:
-        """Take the waiting rows that are behind the watermark out of their slices."""
+        for (start, end, events), (clock, tie, ts, _, meter, pax, ride) in zip(zip(*(session[c].tolist() for c in SUMMARY)), _rows_of(session)):
+            state.open[ride] = _OpenSession(start, end, events, False, ts, meter, pax, clock, tie, 1)
+        self._wait(_rows_of(waiting), state)
+        self._save(state, timerValues.getCurrentWatermarkInMs())
+
+    def _wait(self, rows: list[tuple], state: _GroupState) -> None:
+        """Add rows to the waiting ones, in blocks of their own."""
+        rows = sorted(rows, key=lambda r: r[0])
+        for start in range(0, len(rows), BLOCK_ROWS):
+            block, number = rows[start : start + BLOCK_ROWS], max(state.blocks, default=-1) + 1
+            self.waiting.updateValue((number,), (block,))
+            state.blocks[number] = block[0][0]
+        for ride, own in _by_ride(rows).items():
+            state.count(ride, len(own))
+
+    def _passed(self, state: _GroupState, watermark_us: int) -> dict[str, list[tuple]]:
+        """Take the waiting rows that are behind the watermark out of their blocks."""
         passed = []
-        for number in [n for n, first in slices.items() if first < watermark_us]:
+        for number in [n for n, first in state.blocks.items() if first < watermark_us]:
             rows = [tuple(r) for r in self.waiting.getValue((number,))[0]]
-            self.waiting.removeKey((number,))
-            del slices[number]
             passed += [r for r in rows if r[0] < watermark_us]
-            self._wait([r for r in rows if r[0] >= watermark_us], slices)
-        return passed
-
-    def _advance(self, ride: str, arrived: list[tuple], watermark_ms: int) -> Iterator[pd.DataFrame]:
-        watermark_us = watermark_ms * 1000
-        walker, slices, wake_ms = self._load(ride)
-        was_held = wake_ms is not None
+            left = [r for r in rows if r[0] >= watermark_us]
+            if left:
+                self.waiting.updateValue((number,), (left,))
+                state.blocks[number] = left[0][0]
+            else:
+                self.waiting.removeKey((number,))
+                del state.blocks[number]
+        rides = _by_ride(passed)
+        for ride, own in rides.items():
+            state.count(ride, -len(own))
+        return rides
+
+    def _advance(self, arrived: list[tuple], watermark_ms: int) -> Iterator[pd.DataFrame]:
+        watermark_us, gap_us = watermark_ms * 1000, self.rule[0]
+        state, received, out = _GroupState(self.group.get()), _by_ride(arrived), []
+        held = state.waiting.keys() | state.open.keys()
         if self.at_once:
-            ready, late = sorted(arrived, key=lambda r: r[1]), []
+            ready, late = {ride: sorted(own, key=lambda r: r[1]) for ride, own in received.items()}, []
         else:
-            ready, late = _in_walk_order(self._passed(slices, watermark_us)), [r for r in arrived if r[0] < watermark_us]
-            self._wait([r for r in arrived if r[0] >= watermark_us], slices)
-        for row in ready:
-            walker.walk(row)
+            ready = {ride: _in_walk_order(own) for ride, own in self._passed(state, watermark_us).items()}
+            late = [r for r in arrived if r[0] < watermark_us]
+            self._wait([r for r in arrived if r[0] >= watermark_us], state)
         # Progress has passed the deadline: no row that is not late can still
         # join the session, so it closes now.
-        if walker.open is not None and min(walker.deadline_us(), END_WATERMARK_US) < watermark_us:
-            walker.emit(GARBAGE_COLLECTION)
-        held = self._save(walker, slices, wake_ms, watermark_ms)
-        out = walker.out + [dict(ride_id=ride, late_tie=r[1], late_clock_us=r[0], late_ts_us=r[2], watermark_us=watermark_us) for r in late]
-        if arrived or held != was_held:
-            out.append(dict(ride_id=ride, received=len(arrived), held=int(held) - int(was_held)))
+        due = lambda session: min(_deadline_us(session.end_us, gap_us), END_WATERMARK_US) < watermark_us
+        for ride in ready.keys() | {ride for ride, session in state.open.items() if due(session)}:
+            walker = _Walker(ride, *self.rule)
+            if ride in state.open:
+                walker.resume(state.open.pop(ride))
+            for row in ready.get(ride, ()):
+                walker.walk(row)
+            if walker.open is not None and due(walker.open):
+                walker.emit(GARBAGE_COLLECTION)
+            if walker.open is not None:
+                state.open[ride] = walker.open
+            out += walker.out
+        out += [dict(ride_id=r[-1], late_tie=r[1], late_clock_us=r[0], late_ts_us=r[2], watermark_us=watermark_us) for r in late]
+        for ride in received.keys() | held:
+            change = int(state.holds(ride)) - int(ride in held)
+            if ride in received or change:
+                out.append(dict(ride_id=ride, received=len(received.get(ride, ())), held=change))
+        self._save(state, watermark_ms)
         if out:
             yield _to_frame(out)
 
-    def _save(self, walker: _Walker, slices: dict[int, int], wake_ms: int | None, watermark_ms: int) -> bool:
-        """Store the ride's state and set its timer; returns whether there is anything to store."""
-        # Wake up when the watermark passes the next waiting row or the deadline.
-        wake = [first // 1000 for first in slices.values()]
-        if walker.open is not None:
-            wake.append(min(walker.deadline_us(), END_WATERMARK_US) // 1000)
-        new = max(min(wake), watermark_ms + 1) if wake else None
-        if new != wake_ms:
-            if wake_ms is not None:
-                self.handle.deleteTimer(wake_ms)
-            if new is not None:
-                self.handle.registerTimer(new)
-        if new is not None:
-            session = walker.open.as_state() if walker.open is not None else (None,) * 10
-            self.summary.update((walker.open is not None, *session, new, list(slices), list(slices.values())))
-        elif wake_ms is not None:
-            self.summary.clear()
-        return new is not None
+    def _save(self, state: _GroupState, watermark_ms: int) -> None:
+        """Store the group's state and set its timer."""
+        # Wake up when the watermark passes the next waiting row or deadline.
+        wake = [first // 1000 for first in state.blocks.values()]
+        wake += [min(_deadline_us(session.end_us, self.rule[0]), END_WATERMARK_US) // 1000 for session in state.open.values()]
+        before, state.wake_ms = state.wake_ms, max(min(wake), watermark_ms + 1) if wake else None
+        if state.wake_ms != before:
+            if before is not None:
+                self.handle.deleteTimer(before)
+            if state.wake_ms is not None:
+                self.handle.registerTimer(state.wake_ms)
+        if state.wake_ms is not None:
+            self.group.update(state.as_state())
+        elif before is not None:
+            self.group.clear()
 
 
 def with_flags(rows: DataFrame, tie: str = "arrival_seq", more: tuple[str, ...] = ()) -> DataFrame:
@@ -368,9 +424,10 @@ def walk_stream(
     ship_package(events.sparkSession)
     # Only a number of the clock goes on: the operator itself decides which rows are late, and reports them.
     rows = with_flags(events.withWatermark(clock, lateness).withColumn("clock_us", F.unix_micros(F.col(clock))), tie)
-    return rows.groupBy("ride_id").transformWithStateInPandas(
+    grouped = lambda df: df.withColumn(GROUP, F.pmod(F.xxhash64("ride_id"), F.lit(GROUPS))).groupBy(GROUP)
+    return grouped(rows).transformWithStateInPandas(
         SessionProcessor(gap_seconds, last_ties, id_from_opening, at_once), OUTPUT, "Append", "EventTime",
-        initial.groupBy("ride_id") if initial is not None else None,
+        grouped(initial) if initial is not None else None,
     )
 
 

@@ -6,13 +6,15 @@ import os
 import random
 import time
 from collections import Counter
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sessionflow.plans import backfill
 from sessionflow.schemas import END_OF_INPUT, ENVELOPE
-from sessionflow.streaming import handover, job, report
+from sessionflow.streaming import handover, job, report, sessionizer
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 END = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
@@ -172,6 +174,42 @@ def test_restart_continues_open_sessions(spark, rows, tmp_path):
     assert stream == _batch(spark, rows, tmp_path)
 
 
+class _Held(dict):
+    """State of one key in memory, which counts the calls it gets."""
+
+    calls = 0
+
+    def _counted(self, result=None):
+        self.calls += 1
+        return result
+
+    def getValueState(self, name, *schemas):
+        return self
+
+    getMapState = getValueState
+    get = lambda self: self._counted(dict.get(self, "value"))
+    update = lambda self, value: self._counted(self.__setitem__("value", value))
+    clear = lambda self: self._counted(self.pop("value"))
+    getValue = lambda self, key: self._counted(self[key])
+    updateValue = lambda self, key, value: self._counted(self.__setitem__(key, value))
+    removeKey = lambda self, key: self._counted(self.pop(key))
+    registerTimer = deleteTimer = lambda self, at: self._counted()
+
+
+def test_calls_of_the_state_store_do_not_grow_with_rides_or_minutes():
+    minute = 60_000_000
+    rows = [(m * minute, m, m * minute, m == 9, 1.0, 1, False, False, False, f"ride-{i}") for i in range(300) for m in range(10)]
+    state, processor = _Held(), sessionizer.SessionProcessor(300.0)
+    processor.init(state)
+    out = []
+    for arrived, watermark_ms in (([pd.DataFrame(rows, columns=sessionizer.IN_COLUMNS)], 0), ([], 5 * 60_000), ([], 10 * 60_000)):
+        times = SimpleNamespace(getCurrentWatermarkInMs=lambda: watermark_ms)
+        out += processor.handleInputRows((1,), iter(arrived), times)
+    sessions = pd.concat(out).dropna(subset="session_id")
+    assert sorted(sessions.ride_id) == sorted({r[-1] for r in rows}) and set(sessions.number_of_ride_events) == {10}
+    assert not state and state.calls <= 20
+
+
 def test_late_rows_are_dropped_not_misplaced(spark, tmp_path):
     """A row far behind the watermark is dropped; the rest still equals batch without it."""
     rows = _messages(seed=11, rides=3, per_ride=30)
