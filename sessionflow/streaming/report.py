@@ -8,14 +8,18 @@ micro-batch: the newest one says it all, and older ones may be deleted at any ti
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import seconds_between, utc_date
 from ..operators.aggregates import speed
-from ..runtime import materialize
+from ..runtime import materialize, ship_package
 from ..schemas import BATCH_REPORT
 from ..sources.sinks import conform
+from .sessionizer import unpack_rows
 
 #: Counts of a micro-batch that are also summed up from the start, as ``total_<name>``.
 SUMMED = ("events_received", "events_processed", "events_dropped", "sessions_processed", "speed_count", "speed_sum")
@@ -117,6 +121,13 @@ def hot_ride_lag(report: JobReport) -> DataFrame:
     )
 
 
+def _clocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ride and clock of every row in blocks of waiting rows."""
+    for batch in blocks:
+        for block in batch.column(0):
+            yield from unpack_rows(block.as_py()).select(["ride_id", "clock_us"]).to_batches()
+
+
 def waiting_rows_by_ride(spark: SparkSession, checkpoint: str, batch: int | None = None, top: int = 20) -> DataFrame:
     """The rides with the most waiting rows in the session job's state after a micro-batch (the newest, unless given).
 
@@ -126,8 +137,9 @@ def waiting_rows_by_ride(spark: SparkSession, checkpoint: str, batch: int | None
     """
     reader = spark.read.format("statestore").option("path", checkpoint).option("stateVarName", "waiting")
     state = (reader if batch is None else reader.option("batchId", batch)).load()
-    rows = state.select(F.explode("user_map_value.rows").alias("row")).select("row.ride_id", F.floor(F.col("row.clock_us") / 60_000_000).alias("minute"))
-    minutes = rows.groupBy("ride_id", "minute").agg(F.count(F.lit(1)).alias("n"))
+    ship_package(spark)
+    rows = state.select("user_map_value.rows").mapInArrow(_clocks, "ride_id string, clock_us bigint")
+    minutes = rows.groupBy("ride_id", F.floor(F.col("clock_us") / 60_000_000).alias("minute")).agg(F.count(F.lit(1)).alias("n"))
     # Stored, as both the top and the sum over all rides read it.
     waiting = materialize(minutes.groupBy("ride_id").agg(F.sum("n").alias("waiting_rows"), F.count(F.lit(1)).alias("slices")))
     whole = waiting.agg(F.sum("waiting_rows").alias("all_rows"))

@@ -11,7 +11,8 @@ the watermark passes its deadline (an event-time timer).
 Rides are dealt over a fixed number of groups, and each group's state is read and written
 once per micro-batch for all its rides: with a call of the operator for every ride, most of
 the time would go into calls. Waiting rows are held in blocks by clock, so a micro-batch
-reads and writes only the blocks that it adds or walks, however many rows are waiting.
+reads and writes only the blocks that it adds or walks, however many rows are waiting. A
+block is one Arrow table: the state store would convert every value of every row.
 
 The state can start from sessions and rows that a backfill has left open (see
 :mod:`sessionflow.streaming.handover`).
@@ -24,12 +25,15 @@ micro-batch closes every open session. It produces no session.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,39 +45,32 @@ from ..schemas import DROPOFF, GARBAGE_COLLECTION, SESSION_TABLE
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: A micro-batch stores what it changed, not a whole copy of every partition's state.
+CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 END_KEY = "\u0000end-of-input"
 #: A watermark beyond the year 2150 can only come from the end of input; it closes every session.
 END_WATERMARK_US = int(datetime(2150, 1, 1, tzinfo=UTC).timestamp()) * 1_000_000
 
-ROW = T.StructType(
-    [
-        T.StructField("clock_us", T.LongType()),
-        T.StructField("tie", T.LongType()),
-        T.StructField("ts_us", T.LongType()),
-        T.StructField("term", T.BooleanType()),
-        T.StructField("meter", T.DoubleType()),
-        T.StructField("pax", T.LongType()),
-        T.StructField("ride_id", T.StringType()),
-    ]
-)
-
 #: Columns of the operator's input, with a flag for each that can be null: pandas would turn a
 #: column of integers with nulls into rounded floats.
 IN_COLUMNS = ("clock_us", "tie", "ts_us", "term", "meter", "pax", "no_tie", "no_meter", "no_pax", "ride_id")
+_KINDS = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.float64(), pa.int64(), pa.bool_(), pa.bool_(), pa.bool_(), pa.string())
+IN_SCHEMA = pa.schema(list(zip(IN_COLUMNS, _KINDS)))
 
 #: The initial state has waiting rows in the columns above and, where ``is_open``, a ride's open session:
 #: its opening row's clock and tie-break, its last event, and these columns.
 SUMMARY = ("start_us", "end_us", "events")
 
-#: Groups of rides that share state. A stream's checkpoint is bound to their number.
-GROUPS = 1024
+#: Groups of rides that share state: each costs some calls in every micro-batch, and is one task's work at most.
+#: A stream's checkpoint is bound to their number.
+GROUPS = 256
 GROUP = "ride_group"
 
 #: Waiting rows are held in blocks of at most this many.
 BLOCK_ROWS = 10_000
 BLOCK = T.StructType([T.StructField("block", T.LongType())])
-ROWS = T.StructType([T.StructField("rows", T.ArrayType(ROW))])
+ROWS = T.StructType([T.StructField("rows", T.BinaryType())])
 
 #: A ride with waiting rows or an open session, whose columns are null where there is none.
 HELD = T.StructType(
@@ -221,10 +218,16 @@ def _in_walk_order(rows: list[tuple]) -> list[tuple]:
     return sorted(rows, key=k)
 
 
+def _column(values: list, kind: T.DataType) -> pd.api.extensions.ExtensionArray | np.ndarray:
+    # Values and nulls apart: pandas would round large numbers in a column with nulls.
+    if kind == T.StringType():
+        return np.array(values, dtype=object)
+    array, number = (pd.arrays.IntegerArray, "int64") if kind == T.LongType() else (pd.arrays.FloatingArray, "float64")
+    return array(np.array([0 if v is None else v for v in values], number), np.array([v is None for v in values], bool))
+
+
 def _to_frame(out: list[dict]) -> pd.DataFrame:
-    # Whole columns by type: pandas would round large numbers in a column with nulls.
-    kinds = {T.LongType(): "Int64", T.DoubleType(): "Float64", T.StringType(): "object"}
-    return pd.DataFrame({f.name: pd.Series([r.get(f.name) for r in out], dtype=kinds[f.dataType]) for f in OUTPUT.fields})
+    return pd.DataFrame({f.name: _column([r.get(f.name) for r in out], f.dataType) for f in OUTPUT.fields})
 
 
 def _rows_of(pdf: pd.DataFrame) -> list[tuple]:
@@ -234,6 +237,18 @@ def _rows_of(pdf: pd.DataFrame) -> list[tuple]:
     ]
 
 
+def pack_rows(rows: pd.DataFrame) -> bytes:
+    """Rows with :data:`IN_COLUMNS` as a block of waiting rows."""
+    block = pa.BufferOutputStream()
+    with pa.ipc.new_stream(block, IN_SCHEMA) as stream:
+        stream.write_table(pa.Table.from_pandas(rows, IN_SCHEMA, preserve_index=False))
+    return block.getvalue().to_pybytes()
+
+
+def unpack_rows(block: bytes) -> pa.Table:
+    return pa.ipc.open_stream(pa.py_buffer(block)).read_all()
+
+
 def _by_ride(rows: list[tuple]) -> dict[str, list[tuple]]:
     rides: dict[str, list[tuple]] = {}
     for row in rows:
@@ -285,11 +300,11 @@ class SessionProcessor(StatefulProcessor):
         pass
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        arrived = [row for pdf in rows for row in _rows_of(pdf) if row[-1] != END_KEY]
-        yield from self._advance(arrived, timerValues.getCurrentWatermarkInMs())
+        frames = [pdf[pdf.ride_id != END_KEY] for pdf in rows]
+        yield from self._advance(pd.concat(frames) if frames else None, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance([], timerValues.getCurrentWatermarkInMs())
+        yield from self._advance(None, timerValues.getCurrentWatermarkInMs())
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         state = _GroupState(self.group.get())
@@ -297,29 +312,31 @@ class SessionProcessor(StatefulProcessor):
         session, waiting = initialState[initialState.is_open], initialState[~initialState.is_open]
         for (start, end, events), (clock, tie, ts, _, meter, pax, ride) in zip(zip(*(session[c].tolist() for c in SUMMARY)), _rows_of(session)):
             state.open[ride] = _OpenSession(start, end, events, False, ts, meter, pax, clock, tie, 1)
-        self._wait(_rows_of(waiting), state)
+        self._wait(waiting, state)
         self._save(state, timerValues.getCurrentWatermarkInMs())
 
-    def _wait(self, rows: list[tuple], state: _GroupState) -> None:
+    def _wait(self, rows: pd.DataFrame, state: _GroupState) -> None:
         """Add rows to the waiting ones, in blocks of their own."""
-        rows = sorted(rows, key=lambda r: r[0])
+        rows = rows.sort_values("clock_us")
         for start in range(0, len(rows), BLOCK_ROWS):
-            block, number = rows[start : start + BLOCK_ROWS], max(state.blocks, default=-1) + 1
-            self.waiting.updateValue((number,), (block,))
-            state.blocks[number] = block[0][0]
-        for ride, own in _by_ride(rows).items():
-            state.count(ride, len(own))
+            block, number = rows.iloc[start : start + BLOCK_ROWS], max(state.blocks, default=-1) + 1
+            self.waiting.updateValue((number,), (pack_rows(block),))
+            state.blocks[number] = int(block.clock_us.iloc[0])
+        for ride, n in Counter(rows.ride_id.tolist()).items():
+            state.count(ride, n)
 
     def _passed(self, state: _GroupState, watermark_us: int) -> dict[str, list[tuple]]:
         """Take the waiting rows that are behind the watermark out of their blocks."""
         passed = []
         for number in [n for n, first in state.blocks.items() if first < watermark_us]:
-            rows = [tuple(r) for r in self.waiting.getValue((number,))[0]]
-            passed += [r for r in rows if r[0] < watermark_us]
-            left = [r for r in rows if r[0] >= watermark_us]
-            if left:
-                self.waiting.updateValue((number,), (left,))
-                state.blocks[number] = left[0][0]
+            rows = unpack_rows(self.waiting.getValue((number,))[0]).to_pandas()
+            # Rows of a block are in order of the clock.
+            split = int(rows.clock_us.searchsorted(watermark_us))
+            passed += _rows_of(rows.iloc[:split])
+            left = rows.iloc[split:]
+            if len(left):
+                self.waiting.updateValue((number,), (pack_rows(left),))
+                state.blocks[number] = int(left.clock_us.iloc[0])
             else:
                 self.waiting.removeKey((number,))
                 del state.blocks[number]
@@ -328,16 +345,20 @@ class SessionProcessor(StatefulProcessor):
             state.count(ride, -len(own))
         return rides
 
-    def _advance(self, arrived: list[tuple], watermark_ms: int) -> Iterator[pd.DataFrame]:
+    def _advance(self, arrived: pd.DataFrame | None, watermark_ms: int) -> Iterator[pd.DataFrame]:
         watermark_us, gap_us = watermark_ms * 1000, self.rule[0]
-        state, received, out = _GroupState(self.group.get()), _by_ride(arrived), []
+        state, late, out = _GroupState(self.group.get()), [], []
+        received = Counter(arrived.ride_id.tolist() if arrived is not None else ())
         held = state.waiting.keys() | state.open.keys()
         if self.at_once:
-            ready, late = {ride: sorted(own, key=lambda r: r[1]) for ride, own in received.items()}, []
+            rides = _by_ride(_rows_of(arrived)) if arrived is not None else {}
+            ready = {ride: sorted(own, key=lambda r: r[1]) for ride, own in rides.items()}
         else:
             ready = {ride: _in_walk_order(own) for ride, own in self._passed(state, watermark_us).items()}
-            late = [r for r in arrived if r[0] < watermark_us]
-            self._wait([r for r in arrived if r[0] >= watermark_us], state)
+            if arrived is not None:
+                behind = arrived.clock_us < watermark_us
+                late = _rows_of(arrived[behind])
+                self._wait(arrived[~behind], state)
         # Progress has passed the deadline: no row that is not late can still
         # join the session, so it closes now.
         due = lambda session: min(_deadline_us(session.end_us, gap_us), END_WATERMARK_US) < watermark_us
@@ -356,7 +377,7 @@ class SessionProcessor(StatefulProcessor):
         for ride in received.keys() | held:
             change = int(state.holds(ride)) - int(ride in held)
             if ride in received or change:
-                out.append(dict(ride_id=ride, received=len(received.get(ride, ())), held=change))
+                out.append(dict(ride_id=ride, received=received[ride], held=change))
         self._save(state, watermark_ms)
         if out:
             yield _to_frame(out)
@@ -441,9 +462,15 @@ def closed_sessions(walked: DataFrame) -> DataFrame:
 @contextmanager
 def keyed_state_store(spark: SparkSession) -> Iterator[None]:
     """Stream queries started inside keep their state in RocksDB, which the session operator needs."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    wanted = {STATE_STORE: ROCKSDB, CHANGES_ONLY: "true"}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -210,6 +210,27 @@ def test_calls_of_the_state_store_do_not_grow_with_rides_or_minutes():
     assert not state and state.calls <= 20
 
 
+def test_waiting_rows_are_stored_as_whole_blocks():
+    """Rows that wait come back as they were, large numbers included, from one value per block."""
+    rows = [(m, m, 2**53 + m, False, 0.5, 2**53 + 1, False, False, m == 3, f"ride-{m % 7}") for m in range(25_000)]
+    state, processor = _Held(), sessionizer.SessionProcessor(300.0)
+    processor.init(state)
+    times = SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)
+    list(processor.handleInputRows((1,), iter([pd.DataFrame(rows, columns=sessionizer.IN_COLUMNS)]), times))
+    blocks = [value[0] for name, value in state.items() if name != "value"]
+    assert len(blocks) == 3 and all(isinstance(block, bytes) for block in blocks)
+    assert [tuple(r.values()) for block in blocks for r in sessionizer.unpack_rows(block).to_pylist()] == rows
+
+
+def test_state_store_settings_are_put_back(spark):
+    """Inside, a micro-batch stores only its changes to the state."""
+    names = (sessionizer.STATE_STORE, sessionizer.CHANGES_ONLY)
+    before = [spark.conf.get(name, None) for name in names]
+    with sessionizer.keyed_state_store(spark):
+        assert [spark.conf.get(name) for name in names] == [sessionizer.ROCKSDB, "true"]
+    assert [spark.conf.get(name, None) for name in names] == before
+
+
 def test_late_rows_are_dropped_not_misplaced(spark, tmp_path):
     """A row far behind the watermark is dropped; the rest still equals batch without it."""
     rows = _messages(seed=11, rides=3, per_ride=30)
