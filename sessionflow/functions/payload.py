@@ -13,8 +13,9 @@ null. The first failing check names the reject reason:
 Decoding uses Spark's VARIANT type: ``try_parse_json`` rejects repeated keys,
 single quotes and NaN, and keeps the exact JSON type of every value. Parsing
 stops after the first complete value, so trailing text is caught with a second
-cheap check: the payload wrapped as ``{"x": payload}`` and as ``[payload]``
-must both parse, which is only possible when nothing follows the object.
+check. A payload with no braces but those around it cannot have ended earlier; any
+other one must also parse when wrapped as ``[payload]``, which is only possible when
+nothing follows the object.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,9 @@ REASONS = (MALFORMED, MISSING_FIELD, BAD_TIMESTAMP, NULL_KEY)
 
 DOC = "_doc"
 
+#: Text with one opening brace, first, and one closing brace, last.
+FLAT_OBJECT = r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*\z"
+
 
 def _value(value_col) -> Column:
     return F.col(value_col) if isinstance(value_col, str) else value_col
@@ -46,16 +50,19 @@ def wrapped_document(value_col="value") -> Column:
     return F.try_parse_json(F.concat(F.lit('{"x":'), v, F.lit("}")))
 
 
-def with_document(df: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_doc``, the wrapped payload parsed once per row.
+def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, each computed once per row however often it is used.
 
-    The parse is produced by a generator over a one-element array. Catalyst
-    never pushes a filter below a generator's output, so filters on fields of
-    the document (such as ``reason IS NULL``) cannot inline the parse and run
-    it once per referenced field.
+    They are produced by a generator over a one-element array. Catalyst never
+    merges expressions or pushes a filter below a generator's output, so neither
+    later columns nor filters (such as ``reason IS NULL``) repeat the work.
     """
-    parsed = F.array(F.struct(wrapped_document(F.col(value_col)).alias(DOC)))
-    return df.select("*", F.inline(parsed))
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def with_document(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``_doc``, the wrapped payload parsed once per row."""
+    return _computed_once(df, **{DOC: wrapped_document(F.col(value_col))})
 
 
 def is_single_object(value_col="value", doc: Column | None = None) -> Column:
@@ -65,8 +72,13 @@ def is_single_object(value_col="value", doc: Column | None = None) -> Column:
     return (
         v.isNotNull()
         & doc.isNotNull()
-        & F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False))
-        & v.rlike(r"^[ \t\r\n]*\{")
+        & (
+            v.rlike(FLAT_OBJECT)
+            | (
+                F.coalesce(F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1, F.lit(False))
+                & v.rlike(r"^[ \t\r\n]*\{")
+            )
+        )
     )
 
 
@@ -116,15 +128,10 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     payload fields typed as in the raw event table, with ``timestamp`` the UTC
     event time. ``reason`` is null for accepted messages.
 
-    The checks and typed values are computed in one projection; ``reason`` is
-    then produced by a generator over them, so a filter on ``reason`` stays
-    above that projection and never re-runs the JSON lookups or the
-    timestamp parse.
+    Each step reads what the step before has computed once: the document, its
+    nine fields, their typed values, and the event time.
     """
-    v = F.col(value_col)
-    d = with_document(df, value_col)
-    doc = F.col(DOC)
-    d = d.withColumn("_parts", F.try_variant_get(doc, "$.x", PARTS_TYPE))
+    d = _computed_once(with_document(df, value_col), _parts=F.try_variant_get(F.col(DOC), "$.x", PARTS_TYPE))
     parts = {n: F.col("_parts").getField(n) for n in PAYLOAD_FIELDS}
     types_ok = F.lit(True)
     present = F.lit(True)
@@ -132,26 +139,17 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
         types_ok = types_ok & _type_ok(parts[name], name)
         present = present & parts[name].isNotNull()
     typed = {n: F.try_variant_get(parts[n], "$", t) for n, t in _TARGET_TYPES.items()}
-    text = typed["timestamp"]
-    derived = F.struct(
-        is_single_object(v, doc).alias("_one_object"),
-        types_ok.alias("_types_ok"),
-        present.alias("_present"),
-        text.alias("timestamp_text"),
-        *[
-            (parse_event_time(text) if n == "timestamp" else typed[n]).alias(n)
-            for n in PAYLOAD_FIELDS
-        ],
-    )
-    d = d.select("*", derived.alias("_d")).select(*df.columns, DOC, "_d.*")
+    typed["timestamp_text"] = typed.pop("timestamp")
+    failed = F.when(~is_single_object(F.col(value_col), F.col(DOC)) | ~types_ok, F.lit(MALFORMED)).when(~present, F.lit(MISSING_FIELD))
+    d = _computed_once(d, _failed=failed, **typed)
+    d = _computed_once(d, timestamp=parse_event_time("timestamp_text"))
     reason = (
-        F.when(~F.col("_one_object") | ~F.col("_types_ok"), F.lit(MALFORMED))
-        .when(~F.col("_present"), F.lit(MISSING_FIELD))
+        F.when(F.col("_failed").isNotNull(), F.col("_failed"))
         .when(F.col("timestamp").isNull(), F.lit(BAD_TIMESTAMP))
         .when(F.col("ride_id").isNull(), F.lit(NULL_KEY))
     )
-    d = d.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
-    return d.drop("_one_object", "_types_ok", "_present")
+    d = _computed_once(d, reason=reason)
+    return d.select(*df.columns, DOC, "timestamp_text", *PAYLOAD_FIELDS, "reason")
 
 
 def top_level_keys(value_col="value") -> Column:

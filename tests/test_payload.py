@@ -73,6 +73,12 @@ def test_reason(decoded, i):
     assert decoded[i]["reason"] == MESSAGES[i][1], MESSAGES[i][0]
 
 
+def test_fields_are_looked_up_once(spark):
+    """The nine fields are taken out of the document by one expression, whatever reads them."""
+    plan = ingest.decode_messages(spark.createDataFrame([], ENVELOPE)).where("reason IS NULL")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("$.x,") == 1, plan
+
+
 def test_typed_values(decoded):
     r = decoded[0]
     assert r["point_idx"] == 305 and r["latitude"] == 40.776270000000004
