@@ -125,7 +125,8 @@ def _clocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ride and clock of every row in blocks of waiting rows."""
     for batch in blocks:
         for block in batch.column(0):
-            yield from unpack_rows(block.as_py()).select(["ride_id", "clock_us"]).to_batches()
+            rows = unpack_rows(block.as_py())
+            yield from pa.table({"ride_id": rows["ride_id"].cast(pa.string()), "clock_us": rows["clock_us"]}).to_batches()
 
 
 def waiting_rows_by_ride(spark: SparkSession, checkpoint: str, batch: int | None = None, top: int = 20) -> DataFrame:

@@ -12,7 +12,8 @@ Rides are dealt over a fixed number of groups, and each group's state is read an
 once per micro-batch for all its rides: with a call of the operator for every ride, most of
 the time would go into calls. Waiting rows are held in blocks by clock, so a micro-batch
 reads and writes only the blocks that it adds or walks, however many rows are waiting. A
-block is one Arrow table: the state store would convert every value of every row.
+block is one Arrow table: the state store would convert every value of every row. Rows also
+reach the operator in such blocks, since Spark hands rows to it one at a time.
 
 The state can start from sessions and rows that a backfill has left open (see
 :mod:`sessionflow.streaming.handover`).
@@ -25,7 +26,7 @@ micro-batch closes every open session. It produces no session.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,7 @@ from datetime import UTC, datetime
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,7 +57,7 @@ END_WATERMARK_US = int(datetime(2150, 1, 1, tzinfo=UTC).timestamp()) * 1_000_000
 #: Columns of the operator's input, with a flag for each that can be null: pandas would turn a
 #: column of integers with nulls into rounded floats.
 IN_COLUMNS = ("clock_us", "tie", "ts_us", "term", "meter", "pax", "no_tie", "no_meter", "no_pax", "ride_id")
-_KINDS = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.float64(), pa.int64(), pa.bool_(), pa.bool_(), pa.bool_(), pa.string())
+_KINDS = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.float64(), pa.int64(), pa.bool_(), pa.bool_(), pa.bool_(), pa.dictionary(pa.int32(), pa.string()))
 IN_SCHEMA = pa.schema(list(zip(IN_COLUMNS, _KINDS)))
 
 #: The initial state has waiting rows in the columns above and, where ``is_open``, a ride's open session:
@@ -67,6 +69,10 @@ SUMMARY = ("start_us", "end_us", "events")
 GROUPS = 256
 GROUP = "ride_group"
 
+#: Column with blocks of arriving rows, and the rows from which a task makes a block for each group.
+PACKED = "packed_rows"
+PACKED_ROWS = 200_000
+
 #: Waiting rows are held in blocks of at most this many.
 BLOCK_ROWS = 10_000
 BLOCK = T.StructType([T.StructField("block", T.LongType())])
@@ -146,102 +152,60 @@ def _deadline_us(end_us: int, gap_us: int) -> int:
     return end_us - (end_us % 1_000_000) + gap_us
 
 
-class _Walker:
-    """Applies the session rule to one ride's rows, in walk order."""
-
-    def __init__(self, key: str, gap_us: int, last_ties: str, id_from_opening: bool):
-        self.key = key
-        self.gap_us = gap_us
-        self.latest_ties = last_ties == "latest"
-        self.id_from_opening = id_from_opening
-        self.open: _OpenSession | None = None
-        self.out: list[dict] = []
-        # Start and rank of the last session opened: sessions of a ride that
-        # share a start (only repeated rows do) are told apart by their rank.
-        self.last_start: int | None = None
-        self.last_rank = 0
-
-    def resume(self, session: _OpenSession) -> None:
-        self.open = session
-        self.last_start, self.last_rank = session.start_us, session.opening_rank
-
-    def deadline_us(self) -> int:
-        return _deadline_us(self.open.end_us, self.gap_us)
-
-    def emit(self, reason: str, closing_tie: int | None = None) -> None:
-        o = self.open
-        if self.id_from_opening:
-            sid = _uuid_text(self.key, o.opening_clock_us, o.opening_tie)
-        else:
-            sid = _uuid_text(self.key, o.start_us, o.opening_rank)
-        self.out.append(
-            dict(
-                ride_id=self.key, session_id=sid, passenger_count=o.last_passengers,
-                total_meter_reading=None if o.last_meter is None else repr(float(o.last_meter)),
-                journey_length_seconds=(o.end_us - o.start_us) / 1e6, number_of_ride_events=o.events,
-                session_reason=reason, session_start_time=o.start_us, session_end_time=o.end_us, closing_tie=closing_tie,
-            )
-        )
-        self.open = None
-
-    def walk(self, r) -> None:
-        clock, tie, ts, term, meter, pax, _ride = r
-        if self.open is not None and clock > self.deadline_us():
-            self.emit(GARBAGE_COLLECTION)
-        o = self.open
-        if o is None:
-            rank = self.last_rank + 1 if self.last_start == ts else 1
-            self.last_start, self.last_rank = ts, rank
-            self.open = _OpenSession(ts, ts, 1, bool(term), ts, meter, pax, clock, tie, rank)
-        else:
-            o.start_us = min(o.start_us, ts)
-            o.end_us = max(o.end_us, ts)
-            o.events += 1
-            o.has_terminal = o.has_terminal or bool(term)
-            if ts > o.last_ts_us or (self.latest_ties and ts == o.last_ts_us):
-                o.last_ts_us, o.last_meter, o.last_passengers = ts, meter, pax
-        if term:
-            self.emit(DROPOFF, tie)
-
-
-def _in_walk_order(rows: list[tuple]) -> list[tuple]:
-    def k(r):
-        clock, tie, _ts, term, meter, pax, _ride = r
-        return (
-            clock,
-            tie is not None, tie if tie is not None else 0,
-            bool(term),
-            meter is not None, meter if meter is not None else 0.0,
-            pax is not None, pax if pax is not None else 0,
-        )
-
-    return sorted(rows, key=k)
-
-
-def _column(values: list, kind: T.DataType) -> pd.api.extensions.ExtensionArray | np.ndarray:
+def _opening_rows(ride: np.ndarray, clock: np.ndarray, ts: np.ndarray, term: np.ndarray, gap_us: int) -> np.ndarray:
+    """Positions of the rows that open a session; rows are in walk order, ride after ride."""
+    opening, current, end, deadline = [], None, 0, 0
+    for start in range(0, len(ride), BLOCK_ROWS):
+        part = slice(start, start + BLOCK_ROWS)
+        rows = zip(ride[part].tolist(), clock[part].tolist(), ts[part].tolist(), term[part].tolist())
+        for i, (row_ride, row_clock, row_ts, row_term) in enumerate(rows, start):
+            if row_ride != current or row_clock > deadline:
+                opening.append(i)
+                current, end = row_ride, row_ts
+                deadline = _deadline_us(end, gap_us)
+            elif row_ts > end:
+                end = row_ts
+                deadline = _deadline_us(end, gap_us)
+            if row_term:
+                current = None
+    return np.array(opening, np.int64)
+
+
+def _column(parts: list[dict], field: T.StructField) -> pd.api.extensions.ExtensionArray | np.ndarray:
     # Values and nulls apart: pandas would round large numbers in a column with nulls.
-    if kind == T.StringType():
-        return np.array(values, dtype=object)
-    array, number = (pd.arrays.IntegerArray, "int64") if kind == T.LongType() else (pd.arrays.FloatingArray, "float64")
-    return array(np.array([0 if v is None else v for v in values], number), np.array([v is None for v in values], bool))
-
-
-def _to_frame(out: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame({f.name: _column([r.get(f.name) for r in out], f.dataType) for f in OUTPUT.fields})
-
-
-def _rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    return [
-        (clock, None if no_tie else tie, ts, term, None if no_meter else meter, None if no_pax else pax, ride)
-        for clock, tie, ts, term, meter, pax, no_tie, no_meter, no_pax, ride in zip(*(pdf[c].tolist() for c in IN_COLUMNS))
-    ]
+    text = field.dataType == T.StringType()
+    array, number = (pd.arrays.IntegerArray, "int64") if field.dataType == T.LongType() else (pd.arrays.FloatingArray, "float64")
+    values, nulls = [], []
+    for part in parts:
+        n = len(part["ride_id"])
+        known = part.get(field.name, (np.full(n, None, object) if text else np.zeros(n, number), np.ones(n, bool)))
+        value, null = known if isinstance(known, tuple) else (known, np.zeros(n, bool))
+        values.append(np.asarray(value, object if text else number))
+        nulls.append(null)
+    return np.concatenate(values) if text else array(np.concatenate(values), np.concatenate(nulls))
+
+
+def _to_frame(parts: list[dict]) -> pd.DataFrame:
+    """Rows for :data:`OUTPUT`: each part has ``ride_id`` and further columns, as values or as a pair of values and nulls."""
+    return pd.DataFrame({f.name: _column(parts, f) for f in OUTPUT.fields})
+
+
+def as_rows(frames: list[pd.DataFrame]) -> pa.Table:
+    """Rows with :data:`IN_COLUMNS`, each ride's id being held once; frames have these columns, or whole blocks of rows."""
+    rows = [IN_SCHEMA.empty_table()]
+    for frame in frames:
+        if PACKED in frame:
+            rows += [unpack_rows(block) for block in frame[PACKED]]
+        else:
+            rows.append(pa.Table.from_pandas(frame, IN_SCHEMA, preserve_index=False))
+    return pa.concat_tables(rows).unify_dictionaries()
 
 
-def pack_rows(rows: pd.DataFrame) -> bytes:
+def pack_rows(rows: pa.Table) -> bytes:
     """Rows with :data:`IN_COLUMNS` as a block of waiting rows."""
     block = pa.BufferOutputStream()
     with pa.ipc.new_stream(block, IN_SCHEMA) as stream:
-        stream.write_table(pa.Table.from_pandas(rows, IN_SCHEMA, preserve_index=False))
+        stream.write_table(rows.combine_chunks())
     return block.getvalue().to_pybytes()
 
 
@@ -249,11 +213,36 @@ def unpack_rows(block: bytes) -> pa.Table:
     return pa.ipc.open_stream(pa.py_buffer(block)).read_all()
 
 
-def _by_ride(rows: list[tuple]) -> dict[str, list[tuple]]:
-    rides: dict[str, list[tuple]] = {}
-    for row in rows:
-        rides.setdefault(row[-1], []).append(row)
-    return rides
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each group of rides as blocks, without the marker of the end of input."""
+    held, n = [], 0
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+            n += len(batch)
+        if held and (batch is None or n >= PACKED_ROWS):
+            rows = pa.Table.from_batches(held)
+            rows = rows.filter(pc.not_equal(rows["ride_id"], END_KEY)).sort_by(GROUP).combine_chunks()
+            groups, starts = np.unique(rows[GROUP].to_numpy(), return_index=True)
+            blocks = []
+            for start, end in itertools.pairwise([*starts.tolist(), len(rows)]):
+                block = rows.slice(start, end - start).select(IN_COLUMNS)
+                ride = block["ride_id"].combine_chunks().cast(pa.string()).dictionary_encode()
+                blocks.append(pack_rows(block.set_column(len(IN_COLUMNS) - 1, "ride_id", ride).cast(IN_SCHEMA)))
+            yield pa.RecordBatch.from_arrays([pa.array(groups, pa.int64()), pa.array(blocks, pa.binary())], [GROUP, PACKED])
+            held, n = [], 0
+
+
+def _rides(rows: pa.Table) -> tuple[np.ndarray, list[str]]:
+    """Each row's ride as a position in the list of ride ids."""
+    ride = rows["ride_id"].unify_dictionaries().combine_chunks()
+    ride = ride.chunk(0) if isinstance(ride, pa.ChunkedArray) else ride
+    return ride.indices.to_numpy(zero_copy_only=False), ride.dictionary.to_pylist()
+
+
+def _rows_by_ride(rows: pa.Table) -> dict[str, int]:
+    ride, names = _rides(rows)
+    return {name: n for name, n in zip(names, np.bincount(ride, minlength=len(names)).tolist()) if n}
 
 
 class _GroupState:
@@ -300,86 +289,143 @@ class SessionProcessor(StatefulProcessor):
         pass
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        frames = [pdf[pdf.ride_id != END_KEY] for pdf in rows]
-        yield from self._advance(pd.concat(frames) if frames else None, timerValues.getCurrentWatermarkInMs())
+        yield from self._advance(as_rows(list(rows)), timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance(None, timerValues.getCurrentWatermarkInMs())
+        yield from self._advance(IN_SCHEMA.empty_table(), timerValues.getCurrentWatermarkInMs())
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
         state = _GroupState(self.group.get())
         # A column with nulls only in the session's row would come as floats, so none has any.
-        session, waiting = initialState[initialState.is_open], initialState[~initialState.is_open]
-        for (start, end, events), (clock, tie, ts, _, meter, pax, ride) in zip(zip(*(session[c].tolist() for c in SUMMARY)), _rows_of(session)):
-            state.open[ride] = _OpenSession(start, end, events, False, ts, meter, pax, clock, tie, 1)
-        self._wait(waiting, state)
+        for r in initialState[initialState.is_open].to_dict("records"):
+            state.open[r["ride_id"]] = _OpenSession(
+                r["start_us"], r["end_us"], r["events"], False, r["ts_us"], None if r["no_meter"] else r["meter"],
+                None if r["no_pax"] else r["pax"], r["clock_us"], None if r["no_tie"] else r["tie"], 1,
+            )
+        self._wait(as_rows([initialState[~initialState.is_open]]), state)
         self._save(state, timerValues.getCurrentWatermarkInMs())
 
-    def _wait(self, rows: pd.DataFrame, state: _GroupState) -> None:
+    def _wait(self, rows: pa.Table, state: _GroupState) -> None:
         """Add rows to the waiting ones, in blocks of their own."""
-        rows = rows.sort_values("clock_us")
+        rows = rows.take(np.argsort(rows["clock_us"].to_numpy(), kind="stable"))
         for start in range(0, len(rows), BLOCK_ROWS):
-            block, number = rows.iloc[start : start + BLOCK_ROWS], max(state.blocks, default=-1) + 1
+            block, number = rows.slice(start, BLOCK_ROWS), max(state.blocks, default=-1) + 1
             self.waiting.updateValue((number,), (pack_rows(block),))
-            state.blocks[number] = int(block.clock_us.iloc[0])
-        for ride, n in Counter(rows.ride_id.tolist()).items():
+            state.blocks[number] = block["clock_us"][0].as_py()
+        for ride, n in _rows_by_ride(rows).items():
             state.count(ride, n)
 
-    def _passed(self, state: _GroupState, watermark_us: int) -> dict[str, list[tuple]]:
+    def _passed(self, state: _GroupState, watermark_us: int) -> pa.Table:
         """Take the waiting rows that are behind the watermark out of their blocks."""
-        passed = []
+        passed = [IN_SCHEMA.empty_table()]
         for number in [n for n, first in state.blocks.items() if first < watermark_us]:
-            rows = unpack_rows(self.waiting.getValue((number,))[0]).to_pandas()
+            rows = unpack_rows(self.waiting.getValue((number,))[0])
             # Rows of a block are in order of the clock.
-            split = int(rows.clock_us.searchsorted(watermark_us))
-            passed += _rows_of(rows.iloc[:split])
-            left = rows.iloc[split:]
+            split = int(rows["clock_us"].to_numpy().searchsorted(watermark_us))
+            passed.append(rows.slice(0, split))
+            left = rows.slice(split)
             if len(left):
                 self.waiting.updateValue((number,), (pack_rows(left),))
-                state.blocks[number] = int(left.clock_us.iloc[0])
+                state.blocks[number] = left["clock_us"][0].as_py()
             else:
                 self.waiting.removeKey((number,))
                 del state.blocks[number]
-        rides = _by_ride(passed)
-        for ride, own in rides.items():
-            state.count(ride, -len(own))
-        return rides
-
-    def _advance(self, arrived: pd.DataFrame | None, watermark_ms: int) -> Iterator[pd.DataFrame]:
-        watermark_us, gap_us = watermark_ms * 1000, self.rule[0]
-        state, late, out = _GroupState(self.group.get()), [], []
-        received = Counter(arrived.ride_id.tolist() if arrived is not None else ())
-        held = state.waiting.keys() | state.open.keys()
-        if self.at_once:
-            rides = _by_ride(_rows_of(arrived)) if arrived is not None else {}
-            ready = {ride: sorted(own, key=lambda r: r[1]) for ride, own in rides.items()}
-        else:
-            ready = {ride: _in_walk_order(own) for ride, own in self._passed(state, watermark_us).items()}
-            if arrived is not None:
-                behind = arrived.clock_us < watermark_us
-                late = _rows_of(arrived[behind])
-                self._wait(arrived[~behind], state)
+        rows = pa.concat_tables(passed).unify_dictionaries()
+        for ride, n in _rows_by_ride(rows).items():
+            state.count(ride, -n)
+        return rows
+
+    def _walk(self, rows: pa.Table, state: _GroupState, watermark_us: int) -> dict:
+        """Walk ``rows`` and return the sessions that close; the others stay open in ``state``.
+
+        An open session is walked before its ride's rows, as a row that stands for several events.
+        """
+        gap_us, last_ties, id_from_opening = self.rule
+        opened = list(state.open.items())
+        state.open = {}
+        resumed = as_rows([pd.DataFrame(
+            [(s.opening_clock_us, s.opening_tie or 0, s.last_ts_us, False, s.last_meter or 0.0, s.last_passengers or 0,
+              s.opening_tie is None, s.last_meter is None, s.last_passengers is None, ride) for ride, s in opened],
+            columns=IN_COLUMNS,
+        )])
+        n, m = len(opened), len(rows)
+        ride, names = _rides(pa.concat_tables([resumed, rows]))
+        column = {c: np.concatenate([resumed[c].to_numpy(), rows[c].to_numpy()]) for c in IN_COLUMNS[:-1]}
+        column["start_us"] = np.concatenate([np.array([s.start_us for _, s in opened], np.int64), column["ts_us"][n:]])
+        column["events"] = np.concatenate([np.array([s.events for _, s in opened], np.int64), np.ones(m, np.int64)])
+        column["rank"] = np.concatenate([np.array([s.opening_rank for _, s in opened], np.int64), np.ones(m, np.int64)])
+        fresh = np.arange(n + m) >= n
+        by = ("tie",) if self.at_once else ("pax", "no_pax", "meter", "no_meter", "term", "tie", "no_tie", "clock_us")
+        # Nulls come first.
+        order = np.lexsort([*(~column[c] if c.startswith("no_") else column[c] for c in by), fresh, ride])
+        ride, column = ride[order], {c: values[order] for c, values in column.items()}
+        ts, term = column["ts_us"], column["term"]
+
+        first = _opening_rows(ride, column["clock_us"], ts, term, gap_us)
+        if not len(first):
+            return {"ride_id": []}
+        final = np.append(first[1:], len(ride)) - 1
+        of_ride, start, end = ride[first], np.minimum.reduceat(column["start_us"], first), np.maximum.reduceat(ts, first)
+        events, rank, opening = np.add.reduceat(column["events"], first), column["rank"][first], column["start_us"][first]
+        # Sessions of a ride that share a start (only repeated rows do) are told apart by their rank.
+        for i in np.flatnonzero((of_ride[1:] == of_ride[:-1]) & (opening[1:] == opening[:-1])).tolist():
+            rank[i + 1] = rank[i] + 1
+        # The last event: of several at that time, the first or the last one walked.
+        session = np.repeat(np.arange(len(first)), final - first + 1)
+        latest = np.flatnonzero(ts == end[session])
+        changes = session[latest][1:] != session[latest][:-1]
+        last = latest[np.append(changes, True) if last_ties == "latest" else np.insert(changes, 0, True)]
+
+        dropoff, goes_on = term[final], np.append(of_ride[1:] != of_ride[:-1], True)
         # Progress has passed the deadline: no row that is not late can still
         # join the session, so it closes now.
-        due = lambda session: min(_deadline_us(session.end_us, gap_us), END_WATERMARK_US) < watermark_us
-        for ride in ready.keys() | {ride for ride, session in state.open.items() if due(session)}:
-            walker = _Walker(ride, *self.rule)
-            if ride in state.open:
-                walker.resume(state.open.pop(ride))
-            for row in ready.get(ride, ()):
-                walker.walk(row)
-            if walker.open is not None and due(walker.open):
-                walker.emit(GARBAGE_COLLECTION)
-            if walker.open is not None:
-                state.open[ride] = walker.open
-            out += walker.out
-        out += [dict(ride_id=r[-1], late_tie=r[1], late_clock_us=r[0], late_ts_us=r[2], watermark_us=watermark_us) for r in late]
-        for ride in received.keys() | held:
-            change = int(state.holds(ride)) - int(ride in held)
-            if ride in received or change:
-                out.append(dict(ride_id=ride, received=received[ride], held=change))
+        due = np.minimum(_deadline_us(end, gap_us), END_WATERMARK_US) < watermark_us
+        still_open = goes_on & ~dropoff & ~due
+        text = lambda values, nulls: [None if null else value for value, null in zip(values.tolist(), nulls.tolist())]
+        meter, passengers = text(column["meter"][last], column["no_meter"][last]), text(column["pax"][last], column["no_pax"][last])
+        clock, tie = column["clock_us"][first].tolist(), text(column["tie"][first], column["no_tie"][first])
+        for i in np.flatnonzero(still_open).tolist():
+            state.open[names[of_ride[i]]] = _OpenSession(
+                int(start[i]), int(end[i]), int(events[i]), False, int(end[i]), meter[i], passengers[i], clock[i], tie[i], int(rank[i])
+            )
+        done = np.flatnonzero(~still_open)
+        keys = [names[i] for i in of_ride[done].tolist()]
+        openings = ((clock[i], tie[i]) for i in done.tolist()) if id_from_opening else zip(start[done].tolist(), rank[done].tolist())
+        return dict(
+            ride_id=keys,
+            session_id=[_uuid_text(key, *opening) for key, opening in zip(keys, openings)],
+            passenger_count=(column["pax"][last][done], column["no_pax"][last][done]),
+            total_meter_reading=[None if meter[i] is None else repr(meter[i]) for i in done.tolist()],
+            journey_length_seconds=(end[done] - start[done]) / 1e6,
+            number_of_ride_events=events[done],
+            session_reason=np.where(dropoff[done], DROPOFF, GARBAGE_COLLECTION),
+            session_start_time=start[done],
+            session_end_time=end[done],
+            closing_tie=(column["tie"][final][done], ~dropoff[done] | column["no_tie"][final][done]),
+        )
+
+    def _advance(self, arrived: pa.Table, watermark_ms: int) -> Iterator[pd.DataFrame]:
+        watermark_us = watermark_ms * 1000
+        state = _GroupState(self.group.get())
+        received, held = _rows_by_ride(arrived), state.waiting.keys() | state.open.keys()
+        late = IN_SCHEMA.empty_table()
+        if self.at_once:
+            ready = arrived
+        else:
+            ready = self._passed(state, watermark_us)
+            behind = arrived["clock_us"].to_numpy() < watermark_us
+            late = arrived.filter(behind)
+            self._wait(arrived.filter(~behind), state)
+        out = [self._walk(ready, state, watermark_us)]
+        out.append(dict(
+            ride_id=late["ride_id"].to_pylist(), late_tie=(late["tie"].to_numpy(), late["no_tie"].to_numpy()), late_clock_us=late["clock_us"].to_numpy(),
+            late_ts_us=late["ts_us"].to_numpy(), watermark_us=np.full(len(late), watermark_us),
+        ))
+        changes = [(ride, received.get(ride, 0), int(state.holds(ride)) - int(ride in held)) for ride in received.keys() | held]
+        changes = [c for c in changes if c[1] or c[2]]
+        out.append(dict(ride_id=[c[0] for c in changes], received=[c[1] for c in changes], held=[c[2] for c in changes]))
         self._save(state, watermark_ms)
-        if out:
+        if any(len(part["ride_id"]) for part in out):
             yield _to_frame(out)
 
     def _save(self, state: _GroupState, watermark_ms: int) -> None:
@@ -445,10 +491,11 @@ def walk_stream(
     ship_package(events.sparkSession)
     # Only a number of the clock goes on: the operator itself decides which rows are late, and reports them.
     rows = with_flags(events.withWatermark(clock, lateness).withColumn("clock_us", F.unix_micros(F.col(clock))), tie)
-    grouped = lambda df: df.withColumn(GROUP, F.pmod(F.xxhash64("ride_id"), F.lit(GROUPS))).groupBy(GROUP)
-    return grouped(rows).transformWithStateInPandas(
+    grouped = lambda df: df.withColumn(GROUP, F.pmod(F.xxhash64("ride_id"), F.lit(GROUPS)))
+    packed = grouped(rows).mapInArrow(_packed, f"{GROUP} bigint, {PACKED} binary")
+    return packed.groupBy(GROUP).transformWithStateInPandas(
         SessionProcessor(gap_seconds, last_ties, id_from_opening, at_once), OUTPUT, "Append", "EventTime",
-        grouped(initial) if initial is not None else None,
+        grouped(initial).groupBy(GROUP) if initial is not None else None,
     )
 
 

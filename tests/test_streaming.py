@@ -9,6 +9,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -222,6 +223,19 @@ def test_waiting_rows_are_stored_as_whole_blocks():
     assert [tuple(r.values()) for block in blocks for r in sessionizer.unpack_rows(block).to_pylist()] == rows
 
 
+def test_rows_reach_the_operator_in_one_block_per_group():
+    """However many rows a group has, Spark hands over one; the marker of the end of input is left out."""
+    rows = [(m, m, 2**53 + m, False, 0.5, 1, False, m == 5, False, f"ride-{m % 4}", m % 2) for m in range(1000)]
+    rows.append((9, 9, 9, False, 0.0, 0, True, True, True, sessionizer.END_KEY, 7))
+    kinds = [pa.string() if name == "ride_id" else kind for name, kind in zip(sessionizer.IN_COLUMNS, sessionizer.IN_SCHEMA.types)]
+    names = [*sessionizer.IN_COLUMNS, sessionizer.GROUP]
+    table = pa.table({name: pa.array(column, kind) for name, kind, column in zip(names, [*kinds, pa.int64()], zip(*rows))})
+    packed = pa.Table.from_batches(sessionizer._packed(iter(table.to_batches(max_chunksize=100)))).to_pandas()
+    assert packed[sessionizer.GROUP].tolist() == [0, 1]
+    for group, frame in packed.groupby(sessionizer.GROUP):
+        assert [tuple(r.values()) for r in sessionizer.as_rows([frame]).to_pylist()] == [r[:-1] for r in rows[:-1] if r[-1] == group]
+
+
 def test_state_store_settings_are_put_back(spark):
     """Inside, a micro-batch stores only its changes to the state."""
     names = (sessionizer.STATE_STORE, sessionizer.CHANGES_ONLY)
