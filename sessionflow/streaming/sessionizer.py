@@ -49,6 +49,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: A micro-batch stores what it changed, not a whole copy of every partition's state.
 CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 END_KEY = "\u0000end-of-input"
 #: A watermark beyond the year 2150 can only come from the end of input; it closes every session.
@@ -508,8 +509,13 @@ def closed_sessions(walked: DataFrame) -> DataFrame:
 
 @contextmanager
 def keyed_state_store(spark: SparkSession) -> Iterator[None]:
-    """Stream queries started inside keep their state in RocksDB, which the session operator needs."""
-    wanted = {STATE_STORE: ROCKSDB, CHANGES_ONLY: "true"}
+    """Stream queries started inside keep their state in RocksDB, which the session operator needs.
+
+    Each partition of state is opened and stored by every micro-batch, and opened again by whoever
+    reads it, so there are no more of them than two for each core.
+    """
+    partitions = min(int(spark.conf.get(PARTITIONS)), 2 * spark.sparkContext.defaultParallelism)
+    wanted = {STATE_STORE: ROCKSDB, CHANGES_ONLY: "true", PARTITIONS: str(partitions)}
     before = {name: spark.conf.get(name, None) for name in wanted}
     for name, value in wanted.items():
         spark.conf.set(name, value)

@@ -245,6 +245,17 @@ def test_state_store_settings_are_put_back(spark):
     assert [spark.conf.get(name, None) for name in names] == before
 
 
+def test_state_has_no_more_partitions_than_cores_can_use(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        with sessionizer.keyed_state_store(spark):
+            assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 2 * spark.sparkContext.defaultParallelism
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_late_rows_are_dropped_not_misplaced(spark, tmp_path):
     """A row far behind the watermark is dropped; the rest still equals batch without it."""
     rows = _messages(seed=11, rides=3, per_ride=30)
