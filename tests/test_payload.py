@@ -74,9 +74,9 @@ def test_reason(decoded, i):
 
 
 def test_fields_are_looked_up_once(spark):
-    """The nine fields are taken out of the document by one expression, whatever reads them."""
+    """The payload's time is taken out of the document by one expression, whatever reads it."""
     plan = ingest.decode_messages(spark.createDataFrame([], ENVELOPE)).where("reason IS NULL")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("$.x,") == 1, plan
+    assert plan.count("$.x,") == 1 and plan.count("timestamp, $") == 1, plan
 
 
 def test_typed_values(decoded):
