@@ -16,8 +16,13 @@ stops after the first complete value, so trailing text is caught with a second
 check. A payload with no braces but those around it cannot have ended earlier; any
 other one must also parse when wrapped as ``[payload]``, which is only possible when
 nothing follows the object.
+
+A payload with nothing but the nine keys and plain values is recognized by a pattern and read
+as typed columns, which takes less time; VARIANT values are made for the others only.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +97,22 @@ def json_type(doc: Column, name: str) -> Column:
     return F.schema_of_variant(field(doc, name))
 
 
+def _plain_object() -> str:
+    """Pattern of an object with as many keys as there are known ones, each with a value that reads the same as VARIANT and as typed column.
+
+    These are texts without escapes and numbers without exponent. Keys are told apart by their
+    first letter only, which settles the type.
+    """
+    space, number = r"[ \t\r\n]*", r"-?\d+"
+    kinds = ((TEXT_FIELDS, r'"[^"\\]*"'), (INTEGER_FIELDS, number), (NUMBER_FIELDS, rf"{number}(?:\.\d+)?"))
+    pairs = [rf'[{"".join(sorted({name[0] for name in names}))}][^"\\]*"{space}:{space}{value}' for names, value in kinds]
+    pair = rf'{space}"(?>{"|".join(pairs)}){space}'
+    return rf"^{space}\{{{pair}" + rf",{pair}" * (len(PAYLOAD_FIELDS) - 1) + rf"\}}{space}\z"
+
+
+PLAIN_OBJECT = _plain_object()
+
+
 # The nine known fields as variants, fetched with one lookup; an absent key
 # gives SQL NULL and an explicit JSON null a VOID variant.
 PARTS_TYPE = "struct<" + ",".join(f"{n}:variant" for n in PAYLOAD_FIELDS) + ">"
@@ -128,19 +149,33 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
     payload fields typed as in the raw event table, with ``timestamp`` the UTC
     event time. ``reason`` is null for accepted messages.
 
-    Each step reads what the step before has computed once: the document, its
-    nine fields, their typed values, and the event time.
+    Each step reads what the step before has computed once: the fields of a plain payload
+    or else those of its document, their typed values, and the event time.
     """
-    d = _computed_once(with_document(df, value_col), _parts=F.try_variant_get(F.col(DOC), "$.x", PARTS_TYPE))
+    v, read = F.col(value_col), F.col("_read")
+    typed_fields = ",".join(f"{n} {t}" for n, t in _TARGET_TYPES.items())
+    d = _computed_once(df, _read=F.when(v.rlike(PLAIN_OBJECT), F.from_json(v, typed_fields)))
+    # There are as many keys as known ones, so none is repeated or unknown if none is missing.
+    plain = functools.reduce(Column.__and__, [read.getField(n).isNotNull() for n in PAYLOAD_FIELDS])
+    d = _computed_once(d, _plain=plain, _parts=F.when(~plain, F.try_variant_get(wrapped_document(v), "$.x", PARTS_TYPE)))
+    plain = F.col("_plain")
     parts = {n: F.col("_parts").getField(n) for n in PAYLOAD_FIELDS}
     types_ok = F.lit(True)
     present = F.lit(True)
     for name in PAYLOAD_FIELDS:
         types_ok = types_ok & _type_ok(parts[name], name)
         present = present & parts[name].isNotNull()
-    typed = {n: F.try_variant_get(parts[n], "$", t) for n, t in _TARGET_TYPES.items()}
+    typed = {}
+    for name, type_ in _TARGET_TYPES.items():
+        # A decimal has no negative zero; adding zero removes it from a double.
+        known = read.getField(name) + F.lit(0.0) if type_ == "double" else read.getField(name)
+        typed[name] = F.when(plain, known).otherwise(F.try_variant_get(parts[name], "$", type_))
     typed["timestamp_text"] = typed.pop("timestamp")
-    failed = F.when(~is_single_object(F.col(value_col), F.col(DOC)) | ~types_ok, F.lit(MALFORMED)).when(~present, F.lit(MISSING_FIELD))
+    failed = (
+        F.when(plain, F.lit(None).cast("string"))
+        .when(~is_single_object(v, F.col("_parts")) | ~types_ok, F.lit(MALFORMED))
+        .when(~present, F.lit(MISSING_FIELD))
+    )
     d = _computed_once(d, _failed=failed, **typed)
     d = _computed_once(d, timestamp=parse_event_time("timestamp_text"))
     reason = (
@@ -149,7 +184,8 @@ def with_decoded(df: DataFrame, value_col: str = "value") -> DataFrame:
         .when(F.col("ride_id").isNull(), F.lit(NULL_KEY))
     )
     d = _computed_once(d, reason=reason)
-    return d.select(*df.columns, DOC, "timestamp_text", *PAYLOAD_FIELDS, "reason")
+    # The document is only parsed for those who read it.
+    return d.select(*df.columns, wrapped_document(v).alias(DOC), "timestamp_text", *PAYLOAD_FIELDS, "reason")
 
 
 def top_level_keys(value_col="value") -> Column:

@@ -3,7 +3,9 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from sessionflow.functions import payload
 from sessionflow.plans import ingest, oracle
 from sessionflow.schemas import ENVELOPE
 
@@ -97,3 +99,20 @@ def test_matches_reference_sql(spark, data_dir, folder):
     n_parsed = ingest.parse_ride_messages(spark, d).count()
     n_rejected = ingest.rejected_messages(ingest.tables.ride_messages(spark, d)).count()
     assert n_parsed + n_rejected == len(expected)
+
+
+def test_plain_payloads_read_like_others(spark):
+    """A payload of plain values is read as typed columns, one with a further key as VARIANT; both give the same."""
+    # Made-up values at the borders of what the two ways of reading agree on.
+    changes = [("latitude", "-0.0"), ("latitude", "0." + "123456789" * 5), ("meter_reading", "9" * 40), ("point_idx", "9" * 19),
+               ("passenger_count", "-0"), ("ride_status", '"a{b}"'), ("ride_id", "12"), ("point_idx", "1.0"), ("longitude", '"NaN"')]
+    payloads = []
+    for name, value in changes:
+        pairs = ",".join(f'"{k}":{value if k == name else json.dumps(v)}' for k, v in SAMPLE.items())
+        payloads += ["{" + pairs + "}", "{" + pairs + ',"source":"gw-1"}']
+    df = spark.createDataFrame([(i, str(i), None, None, v) for i, v in enumerate(payloads)], ENVELOPE)
+    columns = ["timestamp", "reason", *SAMPLE]
+    rows = [repr(r[1:]) for r in payload.with_decoded(df).select("arrival_seq", *columns).orderBy("arrival_seq").collect()]
+    assert rows[::2] == rows[1::2]
+    plain = df.select(F.col("value").rlike(payload.PLAIN_OBJECT).alias("plain"), "arrival_seq").orderBy("arrival_seq").collect()
+    assert [r.plain for r in plain] == [True, False] * 6 + [False] * 6
