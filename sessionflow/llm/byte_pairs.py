@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import cache, lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -134,7 +134,7 @@ class _Ambiguous(Exception):
 
 
 class TextEncoder:
-    """Encodes whole texts, remembering the ids of words.
+    """Encodes whole texts, remembering the ids of words as the bytes of an int32 array.
 
     A piece never runs from a character into a following space, so a text can be
     cut before single spaces and around single newlines, and each word looked up.
@@ -146,35 +146,42 @@ class TextEncoder:
 
         self.codec, self.find = codec, regex.compile(pattern).findall
         self.by_words = pattern == SPLIT_PATTERN
-        self.pieces = Remembered(lambda piece: codec.encode_piece(piece.encode("utf-8")), REMEMBERED_PIECES)
+        self.pieces = Remembered(self._ids, REMEMBERED_PIECES)
         self.spaced = Remembered(lambda word: self._word(word, " "), 2 * REMEMBERED_PIECES)
         self.bare = Remembered(lambda word: self._word(word, ""), REMEMBERED_PIECES // 4)
-        self.newline = codec.ranks.get(b"\n")
+        self.newline = self._ids("\n") if b"\n" in codec.ranks else None
 
-    def _word(self, word: str, space: str) -> tuple[int, ...]:
+    def _ids(self, piece: str) -> bytes:
+        return array("i", self.codec.encode_piece(piece.encode("utf-8"))).tobytes()
+
+    def _word(self, word: str, space: str) -> bytes:
         """Ids of a word with the space before it, if any."""
         if word.isalpha():
-            return self.codec.encode_piece((space + word).encode("utf-8"))
+            return self._ids(space + word)
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Ambiguous
         if word[-1] in ".,;:!?" and word[:-1].isalpha():
             return (self.spaced if space else self.bare)[word[:-1]] + self.pieces[word[-1]]
-        return tuple(chain.from_iterable(map(self._piece, self.find(space + word))))
+        return b"".join(map(self._piece, self.find(space + word)))
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
-        return self.pieces[piece] if len(piece) < 64 else self.codec.encode_piece(piece.encode("utf-8"))
+    def _piece(self, piece: str) -> bytes:
+        return self.pieces[piece] if len(piece) < 64 else self._ids(piece)
 
     def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(self.encode_to_bytes(text), np.int32)
+
+    def encode_to_bytes(self, text: str) -> bytes:
+        """The ids of ``text`` as the bytes of an int32 array."""
         try:
             if self.by_words and text and self.newline is not None:
-                parts: list[tuple[int, ...]] = []
+                parts: list[bytes] = []
                 for line in text.split("\n"):
                     first, *rest = line.split(" ")
-                    parts += (self.bare[first], *map(self.spaced.__getitem__, rest), (self.newline,))
-                return np.fromiter(chain.from_iterable(parts[:-1]), np.int32)
+                    parts += (self.bare[first], *map(self.spaced.__getitem__, rest), self.newline)
+                return b"".join(parts[:-1])
         except _Ambiguous:
             pass
-        return np.fromiter(chain.from_iterable(map(self._piece, self.find(text))), np.int32)
+        return b"".join(map(self._piece, self.find(text)))
 
 
 @cache
@@ -189,10 +196,19 @@ def read_ranks(folder: str | None = None) -> bytes:
         return f.read()
 
 
-def _list_array(lengths: list[int], values: np.ndarray) -> pa.Array:
+def _offsets(lengths: list[int] | np.ndarray) -> np.ndarray:
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+    return offsets
+
+
+def join_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes behind each list of ids, where ``tokens`` has those of every id."""
+    # Tokens that are taken in order lie one after the other: only the borders between lists are left to find.
+    taken = tokens.take(lists.flatten())
+    starts = np.frombuffer(taken.buffers()[1], np.int32) if len(taken) else np.zeros(1, np.int32)
+    ends = pa.array(starts[_offsets(lists.value_lengths().fill_null(0).to_numpy())])
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, ends.buffers()[1], taken.buffers()[2]])
 
 
 def encode(df: DataFrame, rank_data: bytes, text: str = "text", to: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -208,8 +224,9 @@ def encode(df: DataFrame, rank_data: bytes, text: str = "text", to: str = "token
         encoder = TextEncoder(_codec(ranks.value), pattern)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
-            ids = [encoder.encode(t or "") for t in texts.to_pylist()]
-            return [_list_array([len(x) for x in ids], np.concatenate(ids) if ids else np.empty(0, np.int32))]
+            ids = [encoder.encode_to_bytes(t or "") for t in texts.to_pylist()]
+            values = np.frombuffer(b"".join(ids), np.int32)
+            return [pa.ListArray.from_arrays(pa.array(_offsets([len(x) // values.itemsize for x in ids])), pa.array(values))]
 
         return compute
 
@@ -225,14 +242,8 @@ def decode(df: DataFrame, rank_data: bytes, ids: str = "token_ids", to: str = "d
     ranks = df.sparkSession.sparkContext.broadcast(rank_data)
 
     def make():
-        token = tokens_by_rank(parse_ranks(ranks.value)).__getitem__
-
-        def compute(lists: pa.Array) -> list[pa.Array]:
-            values = lists.flatten().to_pylist()
-            ends = np.cumsum([n or 0 for n in lists.value_lengths().to_pylist()]).tolist()
-            return [pa.array([b"".join(map(token, values[a:b])) for a, b in zip([0, *ends], ends)], pa.binary())]
-
-        return compute
+        tokens = pa.array(tokens_by_rank(parse_ranks(ranks.value)), pa.binary())
+        return lambda lists: [join_tokens(lists, tokens)]
 
     return with_python_columns(df, [ids], [StructField(to, BinaryType())], make)
 

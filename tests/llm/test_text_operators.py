@@ -5,6 +5,7 @@ import re
 import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,3 +185,12 @@ def test_patterns_agree_with_plain_search_and_stay_linear():
         personal_data.pattern_spans(text)
         [*personal_data._runs(text)]
         assert time.monotonic() - began < 20
+
+
+def test_tokens_are_joined_for_each_list():
+    tokens = pa.array([b"a", b"", b"bc"], pa.binary())
+    lists = pa.array([[2], [0, 2], None, [], [1], [1, 2, 2], [0]], pa.list_(pa.int32()))
+    joined = byte_pairs.join_tokens(lists.slice(1, 5), tokens)
+    joined.validate(full=True)
+    assert joined.to_pylist() == [b"abc", b"", b"", b"", b"bcbc"]
+    assert byte_pairs.join_tokens(lists.slice(0, 0), tokens).to_pylist() == []
